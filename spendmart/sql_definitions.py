@@ -7,18 +7,13 @@ read another one like a table.
 import re
 from pathlib import Path
 
-TABLE_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-
 
 def sql_definitions() -> dict[str, str]:
     """Every definition by name, as one statement over the input tables."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    read_of_definition = re.compile(rf"\b(FROM|JOIN) ({'|'.join(texts)})\b")
 
     def standalone(name: str) -> str:
-        used = dict.fromkeys(table for table in TABLE_READ.findall(texts[name]) if table in texts)
-        if not used:
-            return texts[name]
-        views = ",\n".join(f"{table} AS (\n{standalone(table)})" for table in used)
-        return f"WITH {views}\nSELECT * FROM (\n{texts[name]})\n"
+        return read_of_definition.sub(lambda read: f"{read[1]} (\n{standalone(read[2])})", texts[name])
 
     return {name: standalone(name) for name in texts}
