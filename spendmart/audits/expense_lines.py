@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import period
-from spendmart.operators.sequences import repeat_rows, running_total, with_range_blocks
+from spendmart.operators.sequences import repeat_rows, running_total
 from spendmart.plans.expenses import MONTH, charges, cost_center, month_columns
 from spendmart.schemas import TOTAL
 
@@ -25,10 +25,9 @@ def monetary_unit_sample(raw_expenses: DataFrame, interval: Decimal = Decimal("1
         F.col("va_custo").alias("amount"),
     )
     runs = lines.groupBy(*order).agg(F.count("*").alias("lines"), F.sum("amount").alias("run_amount"))
-    ascending = [F.asc_nulls_last(name) for name in order]
-    summed = running_total(
-        with_range_blocks(runs, ascending, "block"), ["reference_year"], ascending, "block", "run_amount", "run_end"
-    ).withColumns({"run_start": F.col("run_end") - F.col("run_amount"), "step": F.lit(interval)})
+    within_year = [F.asc_nulls_last(name) for name in order[1:]]
+    summed = running_total(runs, order[:1], within_year, "run_amount", "run_end")
+    summed = summed.withColumns({"run_start": F.col("run_end") - F.col("run_amount"), "step": F.lit(interval)})
 
     # Lines of at least the interval are all hit; of smaller ones, each multiple within the run hits a different line.
     drawn = repeat_rows(summed, F.expr("least(lines, run_end div step - run_start div step)"), "nth")

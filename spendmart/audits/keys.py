@@ -37,9 +37,10 @@ def orphan_counts(tables: Mapping[str, DataFrame], links: Sequence[ForeignKeys]
         child = tables[link.child]
         values = child.unpivot([], list(link.columns), "child_column", "id").groupBy("child_column", "id").count()
         parents = tables[link.parent].select("id", F.lit(True).alias("found")).distinct()
+        matched = values.join(parents.hint("merge"), "id", "left")
         # One row without a count keeps the column in the report when the table is empty.
         listed = small_table(child.sparkSession, zip(link.columns), "child_column string")
-        return stack([values.join(parents, "id", "left"), listed]).withColumn("child_table", F.lit(link.child))
+        return stack([matched, listed]).withColumn("child_table", F.lit(link.child))
 
     is_orphan = F.col("id").isNotNull() & F.col("found").isNull()
     return (
@@ -68,8 +69,9 @@ def key_conflicts(table: DataFrame, key: str = "id") -> DataFrame:
 
 def ride_id_collisions(raw_rides: DataFrame) -> DataFrame:
     """Ride ids under which the ride dimension merges rides of different bases."""
-    numbered = distinct_rides(raw_rides.dropna(subset="qru_corrida"))
-    groups = numbered.groupBy("qru_corrida", F.col("destino_efetivo_longitude").alias("dropoff_longitude"))
+    longitude = F.col("destino_efetivo_longitude").alias("dropoff_longitude")
+    rides = distinct_rides(raw_rides, "base_origem", "qru_corrida", longitude, "valor_corrida")
+    groups = rides.dropna(subset="qru_corrida").groupBy("qru_corrida", "dropoff_longitude")
     return groups.agg(
         F.count_distinct("base_origem").alias("base_count"),
         F.min("base_origem").alias("first_base"),

@@ -18,7 +18,7 @@ def snapshot_changes(archives: DataFrame, max_errors: int = RIDES.max_errors, me
     Rows are compared after typing, so repeats, record order and the spelling of numbers do not matter.
     """
     key = list(RIDES.load_key)
-    readable = checkpoint(unzip_member(archives, member).where("content IS NOT NULL"))
+    readable = unzip_member(archives, member).where("content IS NOT NULL")
     parsed = read_csv_records(readable.select("archive_id", "content"), RIDES)
     records = checkpoint(parsed.select("archive_id", *key, "reason", row_fingerprint(RIDES.columns).alias("row")))
 

@@ -12,14 +12,14 @@ from spendmart.plans.rides import distinct_rides
 
 def fare_outliers(raw_rides: DataFrame, factor: int = 2, min_peers: int = 5) -> DataFrame:
     """Rides that cost more than `factor` times the median of their peers: same base, same whole kilometres."""
-    rides = distinct_rides(raw_rides.where("valor_corrida > 0")).selectExpr(
+    rides = distinct_rides(
+        raw_rides.where("valor_corrida > 0"),
         "base_origem",
         "qru_corrida",
-        "data_inicio AS started_at",
-        "km_total AS distance",
-        "valor_corrida AS cost",
-        "floor(km_total) AS whole_km",
-    )
+        F.col("data_inicio").alias("started_at"),
+        F.col("km_total").alias("distance"),
+        F.col("valor_corrida").alias("cost"),
+    ).withColumn("whole_km", F.floor("distance"))
     peers = ["base_origem", "whole_km"]
     usual = exact_percentiles(rides, peers, "cost", {"median_cost": 50}).where(F.col("observations") >= min_peers)
     usual = usual.select(*peers, "median_cost", F.col("observations").alias("peer_count"))

@@ -33,13 +33,14 @@ def is_weekend(timestamp: ColumnOrName, weekend_days: Sequence[int] = WEEKEND) -
     return F.coalesce(day_of_week(timestamp).isin(*weekend_days), F.lit(False))
 
 
-def epoch_minute(timestamp: ColumnOrName) -> Column:
-    """Whole wall-clock minutes since 1970.
+def minute_index(timestamp: ColumnOrName) -> Column:
+    """A number that grows by one at each minute boundary of the wall clock.
 
-    Built from fields because `date_trunc` and `timestampdiff` pass through the session's time zone, which shifts
-    times that fall in a daylight-saving gap.
+    `date_trunc` and `timestampdiff` would pass through the session's time zone, which shifts times that fall in a
+    daylight-saving gap.
     """
-    return F.unix_date(date_of(timestamp)).cast("bigint") * 1440 + F.hour(timestamp) * 60 + F.minute(timestamp)
+    elapsed = as_column(timestamp) - F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
+    return elapsed.cast("interval minute").cast("bigint")
 
 
 def epoch_micros(timestamp: ColumnOrName) -> Column:
@@ -50,7 +51,7 @@ def epoch_micros(timestamp: ColumnOrName) -> Column:
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minute boundaries crossed, so 10:00:59 to 10:01:00 is 1. Negative if `end` comes first."""
-    return epoch_minute(end) - epoch_minute(start)
+    return minute_index(end) - minute_index(start)
 
 
 def period(year: ColumnOrName, month: ColumnOrName) -> Column:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from spendmart.functions import ColumnOrName, as_column
 
-# Spark's JSON writer keeps only milliseconds unless told otherwise.
-EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def natural_key(*parts: ColumnOrName, separator: str = "") -> Column:
     """The parts as one text, or null if any part is null.
@@ -28,5 +25,10 @@ def surrogate_key(*parts: ColumnOrName, separator: str = "") -> Column:
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """32 bytes that stand for a whole row. Column boundaries count, and null differs from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXACT_JSON), 256))
+    """128 bits that stand for a whole row, so that it can be compared without being shuffled or kept in state.
+
+    Among a trillion different rows, the chance that any two agree is below one in 10**14. The hash function skips
+    nulls, so their positions are hashed too.
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"struct(xxhash64('high', {values}) AS high, xxhash64('low', {values}) AS low)")

@@ -65,7 +65,7 @@ def append_files(transaction: Transaction, source: FileFeed, files: DataFrame, m
 def load_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_errors: int | None = None) -> LoadReport:
     """`append_files` as a job of its own, by default with the feed's error budget."""
     with warehouse.transaction() as transaction:
-        return append_files(transaction, source, files, source.feed.max_errors if max_errors is None else max_errors)
+        return append_files(transaction, source, files, source.feed.budget(max_errors))
 
 
 def quarantine_files(source: FileFeed, files: DataFrame, warehouse: Warehouse) -> DataFrame:

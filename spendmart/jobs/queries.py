@@ -12,7 +12,14 @@ from spendmart.functions.calendar import Month, date_of
 from spendmart.functions.numbers import total, total_or_zero
 from spendmart.jobs.daily import run_expenses_daily, run_rides_daily
 from spendmart.jobs.expense_ingestion import LANDED_MONTHS, ingest_expenses, land_expense_fetches
-from spendmart.jobs.file_loads import EXPENSE_FILES, RIDE_FILES, FileFeed, backfill_expenses, load_files, quarantine_files
+from spendmart.jobs.file_loads import (
+    EXPENSE_FILES,
+    RIDE_FILES,
+    FileFeed,
+    backfill_expenses,
+    load_files,
+    quarantine_files,
+)
 from spendmart.jobs.incremental_expenses import LIVE_MONTHLY_EXPENSES, build_monthly_expenses, refresh_monthly_expenses
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, build_daily_rides, refresh_daily_rides
 from spendmart.jobs.json_lines import read_json_lines, write_json_lines

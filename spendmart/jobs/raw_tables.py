@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from spendmart.functions.calendar import Month, in_months
 from spendmart.operators.merge import merge, upsert
 from spendmart.schemas import EXPENSES, RIDES, TIMESTAMP, Feed
+from spendmart.session import estimated_bytes
 from spendmart.storage.warehouse import Partition, Table, Transaction, Warehouse
 
+# A history up to this size is read by so few tasks that each may write its own file to every month.
+SMALL_HISTORY_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -66,7 +70,8 @@ def reset_raw_table(raw: RawTable, warehouse: Warehouse) -> None:
 def import_history(raw: RawTable, history: DataFrame, warehouse: Warehouse) -> None:
     """Let the table hold exactly the typed rows of `history`. They count as older than any load."""
     with warehouse.transaction() as transaction:
-        transaction.replace(raw.table, raw.with_lineage(history))
+        is_small = estimated_bytes(history) <= SMALL_HISTORY_BYTES
+        transaction.replace(raw.table, raw.with_lineage(history), clustered=is_small)
 
 
 def apply_deliveries(raw: RawTable, deliveries: DataFrame, warehouse: Warehouse) -> set[Partition]:

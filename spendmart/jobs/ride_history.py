@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmart.operators.joins import lookup, stack
+from spendmart.functions.keys import row_fingerprint
+from spendmart.operators.joins import lookup, sharing_key, stack
 from spendmart.schemas import RIDES
 from spendmart.storage.warehouse import Table, Warehouse
 
+KEY = list(RIDES.load_key)
 RIDE_VERSIONS = Table("ride_versions", f"{RIDES.ddl}, version int, valid_from date, valid_to date")
 
 
@@ -16,41 +18,40 @@ def ride_versions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     A ride's states are its rows in `history`, then its rows in each delivery. A state that differs from the one before
     opens a version; a plain resend does not. `valid_from` is null for the state from `history`, and `valid_to` for the
     current version.
+    """
+    # Wrapped in a struct, the null date of the stored state is a value like any other, and sorts first.
+    sightings = stack([history, deliveries]).dropna(subset=KEY).withColumn("state", F.struct("delivered_on"))
+    fingerprint = row_fingerprint(RIDES.columns).alias("row")
+    versions = _versions(sharing_key(sightings.select(*KEY, "state", fingerprint), deliveries, KEY))
+    rows = lookup(sightings.distinct(), versions, [*KEY, "state"]).withColumnRenamed("delivered_on", "valid_from")
+    # A stored state is always version 1, which spares the rides that were never delivered again any comparison.
+    version = F.when(F.col("valid_from").isNull(), 1).otherwise(F.col("version"))
+    return rows.withColumn("version", version).dropna(subset="version").selectExpr(*RIDE_VERSIONS.schema.names)
+
+
+def record_ride_versions(history: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> None:
+    """Store `ride_versions`, replacing the earlier history table."""
+    with warehouse.transaction() as transaction:
+        transaction.replace(RIDE_VERSIONS, ride_versions(history, deliveries))
+
+
+def _versions(sightings: DataFrame) -> DataFrame:
+    """The `version` and `valid_to` of each state that differs from the one before.
 
     States are compared without gathering their rows: two are equal if they have as many rows and every row of the
     later one was last seen in the earlier one.
     """
-    key = list(RIDES.load_key)
-    # Wrapped in a struct, the null date of the stored state is a value like any other, and sorts first.
-    sightings = stack([history, deliveries]).dropna(subset=key).withColumn("state", F.struct("delivered_on"))
-    rows = (
-        sightings.groupBy(*RIDES.columns)
-        .agg(F.array_sort(F.collect_set("state")).alias("states"))
-        .select("*", F.posexplode("states").alias("position", "state"))
-        .withColumn("last_seen", F.get("states", F.col("position") - 1))
-    )
-    states = rows.groupBy(*key, "state").agg(
+    same_row = Window.partitionBy("row", *KEY).orderBy("state")
+    rows = sightings.distinct().withColumn("last_seen", F.lag("state").over(same_row))
+    states = rows.groupBy(*KEY, "state").agg(
         F.count("*").alias("size"), F.count("last_seen").alias("seen_before"), F.min("last_seen").alias("last_seen")
     )
-
-    by_date = Window.partitionBy(*key).orderBy("state")
+    by_date = Window.partitionBy(*KEY).orderBy("state")
     resent = (
         (F.col("seen_before") == F.col("size"))
         & (F.col("size") == F.lag("size").over(by_date))
         & (F.col("last_seen") == F.lag("state").over(by_date))
     )
     openings = states.withColumn("resent", resent).where("NOT resent")
-    versions = openings.select(
-        *key,
-        "state",
-        F.row_number().over(by_date).alias("version"),
-        F.col("state.delivered_on").alias("valid_from"),
-        F.lead("state.delivered_on").over(by_date).alias("valid_to"),
-    )
-    return lookup(rows, versions, [*key, "state"], "inner").selectExpr(*RIDE_VERSIONS.schema.names)
-
-
-def record_ride_versions(history: DataFrame, deliveries: DataFrame, warehouse: Warehouse) -> None:
-    """Store `ride_versions`, replacing the earlier history table."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(RIDE_VERSIONS, ride_versions(history, deliveries))
+    valid_to = F.lead("state.delivered_on").over(by_date)
+    return openings.select(*KEY, "state", F.row_number().over(by_date).alias("version"), valid_to.alias("valid_to"))

@@ -27,7 +27,8 @@ def describe_rides(raw_rides: DataFrame) -> DataFrame:
     units = kilometres + 1
     minutes = (epoch_micros("data_final") - epoch_micros("data_inicio")) / MICROS_PER_MINUTE
     requested, actual = F.col("destino_solicitado_endereco"), F.col("destino_efetivo_endereco")
-    return distinct_rides(raw_rides.dropna(subset="data_inicio")).select(
+    return distinct_rides(
+        raw_rides.dropna(subset="data_inicio"),
         "base_origem",
         "qru_corrida",
         F.col("data_inicio").alias("started_at"),

@@ -65,17 +65,17 @@ def count_neighbours(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
         .when(shift > 0, F.array(step(phase, weight)))
         .otherwise(F.array(step(zero, weight), step(phase, zero, asks=True)))
     )
+    # The slot comes first because Spark sorts fastest on a leading number with many values.
+    cell = ["_slot", *axes]
     timeline = (
-        _with_touching_cells(spots, keys, [*axes, "_slot"])
-        .select(*keys, "_cell", F.inline(steps))
-        .groupBy(*keys, "_cell", "_at")
+        _with_touching_cells(spots, keys, cell)
+        .select(*keys, "_cell.*", F.inline(steps))
+        .groupBy(*cell, *keys, "_at")
         .agg(F.sum("_change").alias("_change"), F.max("_asks").alias("_asks"))
     )
     block = floor_quotient(F.col("_at") * BLOCKS_PER_SLOT, reach)
-    counted = running_total(checkpoint(timeline), [*keys, "_cell"], ["_at"], block, "_change", "neighbours")
-    return counted.where("_asks").selectExpr(
-        *keys, *(f"_cell.{axis} AS {axis}" for axis in axes), f"_cell._slot * {reach} + _at AS {time}", "neighbours"
-    )
+    counted = running_total(timeline, [*cell, *keys], ["_at"], "_change", "neighbours", block)
+    return counted.where("_asks").selectExpr(*keys, *axes, f"_slot * {reach} + _at AS {time}", "neighbours")
 
 
 def nearest_km(probes: DataFrame, targets: DataFrame, key: str, name: str, few: int = 16) -> DataFrame:
@@ -88,7 +88,7 @@ def nearest_km(probes: DataFrame, targets: DataFrame, key: str, name: str, few:
     first_places = top_per_key(places, [key], ["position"], few + 1, "_rank")
     listed = checkpoint(first_places.groupBy(key).agg(F.collect_list("position").alias("_places")))
     distances = F.transform("_places", lambda place: great_circle_km("position", place))
-    direct = lookup(probes, listed.where(F.size("_places") <= few), [key], "inner")
+    direct = lookup(probes, listed.where(F.size("_places") <= few).hint("merge"), [key], "inner")
     direct = direct.withColumn(name, F.array_min(distances)).drop("_places")
 
     crowded = listed.where(F.size("_places") > few)
@@ -111,7 +111,7 @@ def _with_touching_cells(spots: DataFrame, keys: Sequence[str], axes: Sequence[s
         cells = cells.withColumn(f"_tile_{axis}", F.explode(around))
     tiles = {f"_tile_{axis}": floor_quotient(axis, NEIGHBOUR_TILE) for axis in axes}
     touching = " AND ".join(f"abs({axis} - _cell.{axis}) <= 1" for axis in axes)
-    return spots.withColumns(tiles).join(cells, [*keys, *tiles]).where(touching)
+    return spots.withColumns(tiles).join(cells.hint("merge"), [*tiles, *keys]).where(touching)
 
 
 def _search_tiles(origins: DataFrame, places: DataFrame, key: str, name: str) -> DataFrame:

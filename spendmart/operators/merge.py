@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.joins import lookup, sharing_key, stack
+from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Partition, Table, Transaction
 
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+# What a key takes in a broadcast besides its text: the version and the row's own layout.
+KEY_OVERHEAD_BYTES = 96
+
 
 def contested_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is delivered again. A key that holds a null matches nothing."""
@@ -26,13 +31,8 @@ def merge(
     A load that is sent again replaces itself. With `partial`, a load may come in pieces instead, and rows of an
     equal version add up.
     """
-    stored = stored.withColumn("_arrival", F.lit(0))
-    incoming = incoming.withColumn("_arrival", F.lit(0 if partial else 1))
-    rank = F.struct(*version, "_arrival")
-    contenders = stack([contested_rows(stored, incoming, keys), incoming.dropna(subset=list(keys))])
-    newest = contenders.groupBy(*keys).agg(F.max(rank).alias("_newest"))
-    ranked = lookup(stack([stored, incoming]), newest, keys)
-    return ranked.where(F.col("_newest").isNull() | (rank == F.col("_newest"))).drop("_arrival", "_newest")
+    stored, incoming = _ranked(stored, version, wins_ties=False), _ranked(incoming, version, wins_ties=not partial)
+    return _survivors(stack([stored, incoming]), _newest(stored, incoming, keys), keys)
 
 
 def upsert(
@@ -43,16 +43,45 @@ def upsert(
     version: Sequence[str],
     *,
     partial: bool = False,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> set[Partition]:
     """`merge` into a partitioned table, rewriting only partitions that can gain or lose a row. Returns these.
 
-    Unless the key fixes the partition, the rows to be replaced are found by a scan of the key columns.
+    A pass over the key columns finds the partitions and measures the delivered keys. If these take at most
+    `broadcast_limit` bytes they are broadcast, and stored rows go from file to file without a shuffle. Larger loads
+    are merged by a shuffle join.
     """
-    involved = incoming
-    if not set(table.partitioning.values()) <= set(keys):
-        involved = stack([incoming, contested_rows(transaction.read(table), incoming, keys)])
-    touched = table.partitions_of(involved)
-    if touched:
-        merged = merge(transaction.read(table, touched), incoming, keys, version, partial=partial)
-        transaction.replace_partitions(table, touched, merged)
-    return touched
+    incoming = _ranked(incoming, version, wins_ties=not partial)
+    places = F.collect_set(F.array(*map(F.expr, table.partitioning.values()))).alias("_places")
+    with Workspace(transaction.spark) as workspace:
+        newest = workspace.stage(_newest(_ranked(transaction.read(table), version, False), incoming, keys, places))
+        key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES
+        sizes = newest.select(F.explode("_places").alias("place"), key_bytes.alias("bytes")).groupBy("place")
+        touched = {tuple(place): size for place, size in sizes.sum("bytes").collect()}
+        if not touched:
+            return set()
+
+        stored = _ranked(transaction.read(table, touched), version, wins_ties=False)
+        fits = sum(touched.values()) <= broadcast_limit
+        if fits:
+            added = table.clustered(_survivors(incoming, F.broadcast(newest), keys))
+            merged = stack([_survivors(stored, F.broadcast(newest), keys), added])
+        else:
+            merged = _survivors(stack([stored, incoming]), newest.hint("merge"), keys)
+        transaction.replace_partitions(table, touched, merged, clustered=fits)
+    return set(touched)
+
+
+def _ranked(rows: DataFrame, version: Sequence[str], wins_ties: bool) -> DataFrame:
+    return rows.withColumn("_rank", F.struct(*version, F.lit(wins_ties).alias("wins_ties")))
+
+
+def _newest(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The winning rank of every delivered key."""
+    contenders = stack([contested_rows(stored, incoming, keys), incoming])
+    return contenders.groupBy(*keys).agg(F.max("_rank").alias("_newest"), *aggregates)
+
+
+def _survivors(rows: DataFrame, newest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    judged = lookup(rows, newest.select(*keys, "_newest").dropna(), keys)
+    return judged.where("_newest IS NULL OR _rank = _newest").drop("_rank", "_newest")

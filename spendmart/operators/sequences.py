@@ -5,39 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmart.functions import ColumnOrName, as_column
+from spendmart.functions import ColumnOrName
+from spendmart.operators.joins import stack
 from spendmart.storage.scratch import checkpoint
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], block: ColumnOrName, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    value: str,
+    name: str,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add column `name`: the sum of `value` over the key's rows up to and including this one.
 
-    A plain window would sort a whole key in one task. Here `block` cuts the order into stretches (it must never
-    decrease along `order_by`) that are summed in parallel, and only one subtotal per block meets the key's others.
+    A plain window would sort a whole key in one task. Here the order is cut into blocks that are summed in parallel,
+    each starting from an opening balance, and only one subtotal per block meets the key's others. `block` numbers them
+    and must never decrease along `order_by`. Without it Spark samples the order for blocks of about equal size, which
+    costs one more shuffle.
     """
-    blocked = rows.withColumn("_block", F.struct(F.struct(*keys).alias("key"), as_column(block).alias("number")))
-    earlier_blocks = Window.partitionBy("_block.key").orderBy("_block.number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy("_block")
-        .agg(F.sum(value).alias("_subtotal"))
-        .select("_block", F.coalesce(F.sum("_subtotal").over(earlier_blocks), F.lit(0)).alias("_carried"))
-    )
-    within_block = Window.partitionBy("_block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocked.join(carried, "_block")
-        .withColumn(name, F.col("_carried") + F.coalesce(F.sum(value).over(within_block), F.lit(0)))
-        .drop("_block", "_carried")
-    )
-
-
-def with_range_blocks(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add column `name`, which numbers stretches of about equal size along an order that has no natural blocks.
-
-    Spark samples the boundaries, so the result is checkpointed to give every reader the same ones.
-    """
-    return checkpoint(rows.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id()))
+    if block is None:
+        rows, block = rows.repartitionByRange(*keys, *order_by), F.spark_partition_id()
+    # The rows are read twice, and both readers must see the same blocks.
+    blocked = checkpoint(rows.withColumn("_block", block))
+
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias(value))
+    balances = subtotals.withColumn(value, F.sum(value).over(earlier_blocks)).dropna(subset=value)
+    entries = stack([balances.withColumnRenamed(value, "_balance"), blocked])
+
+    within_block = Window.partitionBy("_block", *keys).orderBy(F.col("_balance").isNull(), *order_by)
+    so_far = F.sum(F.coalesce("_balance", value)).over(within_block.rowsBetween(Window.unboundedPreceding, 0))
+    return entries.withColumn(name, so_far).where("_balance IS NULL").select(*rows.columns, name)
 
 
 def repeat_rows(rows: DataFrame, times: Column, index: str, chunk_size: int = 100_000) -> DataFrame:

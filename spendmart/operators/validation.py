@@ -36,13 +36,20 @@ def enforce_schema(records: DataFrame, feed: Feed) -> DataFrame:
     carried = [name for name in records.columns if name not in {*feed.columns, "reason", "column_name"}]
     typed = records.selectExpr("*", *(f"{_typed_sql(field)} AS _typed_{field.name}" for field in feed.fields))
     faults = " ".join(
-        f"WHEN {condition} THEN array('{reason}', '{field.name}')"
+        f"WHEN {condition} THEN struct('{reason}', '{field.name}')"
         for field in feed.fields
         for condition, reason in _faults_sql(field)
     )
-    judged = typed.selectExpr("*", f"CASE WHEN reason IS NOT NULL THEN array(reason, NULL) {faults} END AS _fault")
+    fault = f"CASE WHEN reason IS NOT NULL THEN struct(reason AS col1, NULL) {faults} END"
+    # A generator is evaluated once. Past a projection, every later filter on `reason` would get a copy of all casts.
+    judged = typed.selectExpr("*", f"inline_outer(array({fault})) AS (_reason, _column_name)")
     values = (f"_typed_{name} AS {name}" for name in feed.columns)
-    return judged.selectExpr(*carried, *values, "_fault[0] AS reason", "_fault[1] AS column_name")
+    return judged.selectExpr(*carried, *values, "_reason AS reason", "_column_name AS column_name")
+
+
+def without_valid_text(records: DataFrame) -> DataFrame:
+    """Keep the `record` as written only where the quarantine needs it, which more than halves what is staged."""
+    return records.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
 def valid(records: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def expense_candidates(raw_expenses: DataFrame, grain: Grain = "key") -> DataFra
     nature = "co_natureza_despesa_deta"
     identity = {
         "key": natural_key("co_situacao_icc", nature, "me_referencia", "an_referencia", nature),
-        "line": F.hex(row_fingerprint(EXPENSES.columns)),
+        "line": natural_key(row_fingerprint(EXPENSES.columns)),
     }[grain]
     return charges(raw_expenses).select(
         identity.alias("id"),

@@ -6,8 +6,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions import ColumnOrName
 from spendmart.functions.calendar import WEEKEND, date_of, day_of_week, is_weekend, minutes_between
-from spendmart.functions.keys import natural_key, surrogate_key
+from spendmart.functions.keys import natural_key, row_fingerprint, surrogate_key
 from spendmart.functions.numbers import truncated_quotient, whole_quotient
 from spendmart.operators.ranking import first_per_key
 from spendmart.schemas import AMOUNT, RIDE_LIFECYCLE, RIDES, TOTAL
@@ -64,38 +65,35 @@ def driven(raw_rides: DataFrame) -> DataFrame:
     return raw_rides.where(F.col("km_total") > 0)
 
 
-def distinct_rides(raw_rides: DataFrame) -> DataFrame:
-    """The driven rows without exact repeats, for reports that need columns the ride dimension lacks."""
-    return driven(raw_rides).dropDuplicates(RIDES.columns)
+def distinct_rides(raw_rides: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The given `columns` of the driven rows, counting rows that are equal in every raw column once."""
+    narrow = driven(raw_rides).select(*columns, row_fingerprint(RIDES.columns).alias("_row"))
+    return narrow.distinct().drop("_row")
 
 
 def dim_requests(raw_rides: DataFrame) -> DataFrame:
     """Every distinct request, also those that led to no ride. Rows that contradict each other repeat an id."""
-    return raw_rides.select(
+    # The id is hashed after the shuffle, which it would double. Where there is none, spellings need not be kept apart.
+    spelling = F.when(F.col("data_abertura").isNull(), F.upper("nome_orgao")).otherwise(F.col("nome_orgao"))
+    details = {
+        "approved_at": F.col("data_despacho"),
+        "reason": F.upper("motivo_corrida"),
+        "requested_dropoff_latitude": F.col("destino_solicitado_latitude"),
+        "requested_dropoff_longitude": F.col("destino_solicitado_longitude"),
+        "commentary": F.col("conteste_info"),
+    }
+    requests = raw_rides.withColumns(details).select("data_abertura", spelling.alias("nome_orgao"), *details).distinct()
+    return requests.select(
         request_id().alias("id"),
         F.upper("nome_orgao").alias("requested_by"),
         F.col("data_abertura").alias("requested_at"),
-        F.col("data_despacho").alias("approved_at"),
-        F.upper("motivo_corrida").alias("reason"),
-        F.col("destino_solicitado_latitude").alias("requested_dropoff_latitude"),
-        F.col("destino_solicitado_longitude").alias("requested_dropoff_longitude"),
-        F.col("conteste_info").alias("commentary"),
-    ).distinct()
+        *details,
+    )
 
 
 def dim_rides(raw_rides: DataFrame) -> DataFrame:
     """One row per driven ride. Of several rows with one id the least is kept, so reruns agree."""
-    candidates = driven(raw_rides).select(
-        ride_key().alias("id"),
-        request_id().alias("request_id"),
-        F.col("data_inicio").alias("started_at"),
-        F.col("data_final").alias("ended_at"),
-        *(F.col(raw).alias(name) for raw, name in ROUTE.items()),
-        F.col("km_total").alias("distance"),
-        F.col("valor_corrida").alias("cost"),
-    )
-    # The short key is shuffled, and only the survivors are hashed.
-    return first_per_key(candidates, ["id"]).withColumn("id", surrogate_key("id"))
+    return _chosen_rides(raw_rides).withColumns({"id": surrogate_key("id"), "request_id": F.lower(F.hex("request_id"))})
 
 
 def dim_dates(raw_rides: DataFrame, weekend_days: Sequence[int] = WEEKEND) -> DataFrame:
@@ -115,12 +113,37 @@ def dim_dates(raw_rides: DataFrame, weekend_days: Sequence[int] = WEEKEND) -> Da
 def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis = "rides") -> DataFrame:
     """Requests, rides, cost, duration, approval wait and distance per start date. Quotients are truncated.
 
-    The measures are those of each ride paired with every row of its request. Both sides are summed per request before
-    they meet and the number of request rows becomes a weight, so a hot or repeated request id multiplies no rows.
-
     `average_cost_per_kilometer` is by default the cost per ride, which is what existing readers of the column get.
     With `cost_basis="distance"` it is what its name says.
     """
+    return _daily_measures(rides.withColumn("request_id", F.unhex("request_id")), requests, cost_basis)
+
+
+def daily_rides(raw_rides: DataFrame, cost_basis: CostBasis = "rides") -> DataFrame:
+    """The daily fact straight from the raw table, without stored dimensions or gates."""
+    return _daily_measures(_chosen_rides(raw_rides), dim_requests(raw_rides), cost_basis)
+
+
+def _chosen_rides(raw_rides: DataFrame) -> DataFrame:
+    """The ride dimension with both ids in their shortest form, for shuffling: the ride's key, the request's bytes."""
+    candidates = driven(raw_rides).select(
+        ride_key().alias("id"),
+        F.unhex(request_id()).alias("request_id"),
+        F.col("data_inicio").alias("started_at"),
+        F.col("data_final").alias("ended_at"),
+        *(F.col(raw).alias(name) for raw, name in ROUTE.items()),
+        F.col("km_total").alias("distance"),
+        F.col("valor_corrida").alias("cost"),
+    )
+    return first_per_key(candidates, ["id"])
+
+
+def _daily_measures(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis) -> DataFrame:
+    """The measures over each ride paired with every row of its request.
+
+    Both sides are summed per request before they meet, and the number of request rows becomes a weight. So a hot or
+    repeated request id neither skews the join nor multiplies rows.
+    """
     duration = minutes_between("started_at", "ended_at")
     booked = rides.groupBy("request_id", date_of("started_at").alias("date")).agg(
         F.count("*").alias("rows"),
@@ -133,7 +156,8 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasi
         F.count(duration).alias("durations"),
     )
     wait = minutes_between("requested_at", "approved_at")
-    requested = requests.groupBy(F.col("id").alias("request_id")).agg(
+    # No ride has an empty request id. Were the key nullable, Spark would hash every request twice to filter on it.
+    requested = requests.groupBy(F.coalesce(F.unhex("id"), F.lit(b"")).alias("request_id")).agg(
         F.count("*").alias("versions"), F.sum(wait).alias("wait"), F.count(wait).alias("waits")
     )
 
@@ -146,7 +170,7 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasi
     cost, distance = over_rides("cost"), over_rides("distance")
     basis = {"rides": F.sum("rides"), "distance": distance}[cost_basis]
     return (
-        booked.join(requested, "request_id", "left")
+        booked.join(requested.hint("merge"), "request_id", "left")
         .groupBy("date")
         .agg(
             F.count("versions").alias("ride_requests_count"),
@@ -159,8 +183,3 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasi
             truncated_quotient(distance, over_rides("distances"), 18, 2).alias("average_ride_distance"),
         )
     )
-
-
-def daily_rides(raw_rides: DataFrame, cost_basis: CostBasis = "rides") -> DataFrame:
-    """The daily fact straight from the raw table, without stored dimensions or gates."""
-    return fact_daily_rides(dim_rides(raw_rides), dim_requests(raw_rides), cost_basis)

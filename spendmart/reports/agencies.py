@@ -16,7 +16,7 @@ def monthly_spend(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """Per agency and month: rides, cost, distance, the true cost per kilometre, and its share and rank by cost."""
     # The agency is part of a request's id, so this has one row per id.
     agencies = requests.dropna(subset="id").selectExpr("id AS request_id", "trim(requested_by) AS agency").distinct()
-    attributed = lookup(rides.dropna(subset="started_at"), agencies, ["request_id"])
+    attributed = lookup(rides.dropna(subset="started_at"), agencies.hint("merge"), ["request_id"])
     priced_distance = F.sum(F.when(F.col("cost").isNotNull(), F.col("distance")))
     spend = attributed.groupBy("agency", month_start("started_at").alias("month")).agg(
         F.count("*").alias("rides"),
@@ -40,7 +40,7 @@ def request_fulfilment(rides: DataFrame, requests: DataFrame) -> DataFrame:
     asked = asked.agg(F.max("approved_at").isNotNull().alias("was_approved"))
     ridden = rides.groupBy(F.col("request_id").alias("id")).agg(F.count("*").alias("rides"))
     fulfilled = F.col("rides").isNotNull()
-    funnel = lookup(asked, ridden, ["id"]).groupBy("agency", "reason")
+    funnel = lookup(asked, ridden.hint("merge"), ["id"]).groupBy("agency", "reason")
     return funnel.agg(
         F.count("*").alias("requests"),
         F.count_if("was_approved").alias("approved"),
@@ -66,7 +66,8 @@ def approval_waits(raw_rides: DataFrame) -> DataFrame:
 def attestation_backlog(raw_rides: DataFrame) -> DataFrame:
     """Per agency and month, without gaps: finished rides, attested rides, and those still open at the month's end."""
     opens, attested = month_start("data_final"), month_start("ateste_setorial_data")
-    rides = distinct_rides(raw_rides.dropna(subset="data_final")).select(
+    rides = distinct_rides(
+        raw_rides.dropna(subset="data_final"),
         canonical("nome_orgao").alias("agency"),
         opens.alias("opens"),
         F.when(attested.isNotNull(), F.greatest(opens, attested)).alias("closes"),

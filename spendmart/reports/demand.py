@@ -67,8 +67,9 @@ def daily_trend(daily_rides: DataFrame) -> DataFrame:
 
 def top_routes(raw_rides: DataFrame, routes_per_base: int = 10) -> DataFrame:
     """Each base's busiest routes between map cells, with their cost and how many agencies use them."""
-    rides = distinct_rides(raw_rides.dropna(subset=list(ROUTE))).withColumnsRenamed(ROUTE)
     route = list(ROUTE.values())
+    rides = distinct_rides(raw_rides, "base_origem", *ROUTE, "nome_orgao", "valor_corrida")
+    rides = rides.withColumnsRenamed(ROUTE).dropna(subset=route)
     routes = rides.groupBy("base_origem", *route).agg(
         F.count("*").alias("rides"),
         total("valor_corrida").alias("total_cost"),
@@ -80,9 +81,9 @@ def top_routes(raw_rides: DataFrame, routes_per_base: int = 10) -> DataFrame:
 
 def pickup_hotspots(raw_rides: DataFrame, min_rides: int = 3) -> DataFrame:
     """Each busy pickup cell with the hotspot of touching busy cells that it belongs to."""
-    rides = distinct_rides(raw_rides.dropna(subset=["origem_latitude", "origem_longitude"]))
-    cells = rides.groupBy(cell_index("origem_latitude").alias("x"), cell_index("origem_longitude").alias("y"))
-    cells = cells.agg(F.count("*").alias("rides"), total("valor_corrida").alias("cost"))
+    x, y = cell_index("origem_latitude").alias("x"), cell_index("origem_longitude").alias("y")
+    rides = distinct_rides(raw_rides.dropna(subset=["origem_latitude", "origem_longitude"]), x, y, "valor_corrida")
+    cells = rides.groupBy("x", "y").agg(F.count("*").alias("rides"), total("valor_corrida").alias("cost"))
     labelled = label_islands(checkpoint(cells.where(F.col("rides") >= min_rides)))
     hotspots = labelled.groupBy("island").agg(
         F.count("*").alias("hotspot_cells"),

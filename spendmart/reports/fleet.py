@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.calendar import MICROS_PER_MINUTE, date_of, epoch_micros, epoch_minute, month_start
+from spendmart.functions.calendar import MICROS_PER_MINUTE, date_of, epoch_micros, minute_index, month_start
 from spendmart.functions.geo import cell_index
 from spendmart.functions.numbers import floor_quotient
 from spendmart.functions.text import canonical
@@ -26,8 +26,8 @@ def peak_concurrency(raw_rides: DataFrame) -> DataFrame:
     events = rides.selectExpr("base_origem", "stack(2, data_inicio, 1, data_final, -1) AS (instant, step)")
     instants = events.groupBy("base_origem", "instant")
     instants = instants.agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("started"))
-    hour = floor_quotient(epoch_minute("instant"), 60)
-    starts = running_total(instants, ["base_origem"], ["instant"], hour, "change", "under_way").where("started > 0")
+    hour = floor_quotient(minute_index("instant"), 60)
+    starts = running_total(instants, ["base_origem"], ["instant"], "change", "under_way", hour).where("started > 0")
     return starts.groupBy("base_origem", date_of("instant").alias("date")).agg(
         F.sum("started").alias("rides_started"),
         F.max("under_way").alias("peak_rides"),
@@ -61,8 +61,9 @@ def poolable_trips(raw_rides: DataFrame, within_minutes: int = 15) -> DataFrame:
             lambda: count_neighbours(corrected, ["agency", *ride], axes, "start", reach),
         ],
     )
-    spot = ["agency", *axes, "start"]
-    counted = lookup(lookup(trips, nearby, spot), own.withColumnRenamed("neighbours", "own"), [*spot, *ride])
+    spot = ["start", "agency", *axes]
+    counted = lookup(trips, nearby.hint("merge"), spot)
+    counted = lookup(counted, own.withColumnRenamed("neighbours", "own"), [*spot, *ride])
     partners = F.col("neighbours") - F.coalesce("own", F.lit(1))
     return counted.groupBy("agency", "month").agg(
         F.count("*").alias("trips"),

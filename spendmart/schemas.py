@@ -38,6 +38,9 @@ class Feed:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def budget(self, override: int | None) -> int:
+        return self.max_errors if override is None else override
+
 
 # The columns of the ride CSV, in file order.
 RIDES = Feed(

@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Size estimates from compressed files are far too low, so only sides that Spark has measured are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has a few hundred generated classes, which every micro-batch would otherwise compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +40,11 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of `rows`; for a plain scan, the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A handful of rows, such as a job's report, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(columns)

@@ -7,7 +7,7 @@ regular expression and each record goes through `from_csv`; nothing leaves the J
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.validation import enforce_schema
+from spendmart.operators.validation import enforce_schema, without_valid_text
 from spendmart.schemas import Feed
 
 # A record runs to the first line end outside quotes. Only a quote at the start of a field opens a quoted value, so a
@@ -21,8 +21,8 @@ def read_csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record in each file's `content`, bound to the feed's columns by position.
 
     The first record is the header and is skipped. The result has the other columns of `files`, `record_number`, the
-    `record` as written, the typed columns, and `reason` and `column_name` as `enforce_schema` gives them. Empty text
-    stays empty text; an empty field of another type is null.
+    typed columns, `reason` and `column_name` as `enforce_schema` gives them, and an invalid `record` as written. Empty
+    text stays empty text; an empty field of another type is null.
     """
     carried = [name for name in files.columns if name != "content"]
     texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD), 0)
@@ -36,11 +36,11 @@ def read_csv_records(files: DataFrame, feed: Feed) -> DataFrame:
 
     as_text = ", ".join(f"{name} string" for name in [*feed.columns, "_malformed"])
     parsed = F.from_csv("record", as_text, {"escape": '"', "columnNameOfCorruptRecord": "_malformed"})
-    # Under a generator the record is parsed once; in a projection, later filters would each get their own copy.
+    text_columns = {field.name for field in feed.fields if field.type == "string"}
     fields = spread.select("*", F.inline(F.array(parsed))).selectExpr(
         *records.columns,
-        *(f"coalesce({field.name}, '') AS {field.name}" if field.type == "string" else field.name for field in feed.fields),
+        *(f"coalesce({name}, '') AS {name}" if name in text_columns else name for name in feed.columns),
         "CASE WHEN _malformed IS NOT NULL THEN 'field_count' END AS reason",
         "CAST(NULL AS string) AS column_name",
     )
-    return enforce_schema(fields, feed)
+    return without_valid_text(enforce_schema(fields, feed))

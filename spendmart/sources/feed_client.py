@@ -77,7 +77,8 @@ def fetch_pages(
     requests = months.withColumns(
         {"fetched_at": F.lit(fetched_at.isoformat()).cast("timestamp_ntz"), "request": F.struct(*MONTH_KEY)}
     )
-    responses = expand_column(requests, "request", fetch, "page_offset int, status_code int, body string", batch_rows=64)
+    answer = "page_offset int, status_code int, body string"
+    responses = expand_column(requests, "request", fetch, answer, batch_rows=64)
     # A fetch stays within one task, so its responses are numbered in the order in which they came.
     return responses.select(
         F.monotonically_increasing_id().alias("response_id"), *FETCH_KEY, "page_offset", "status_code", "body"

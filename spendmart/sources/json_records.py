@@ -13,12 +13,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.validation import blanks_as_null, enforce_schema
+from spendmart.operators.validation import blanks_as_null, enforce_schema, without_valid_text
 from spendmart.schemas import Feed
 from spendmart.sources.arrow import expand_column
 
 UNREADABLE = "unreadable"
-BOUND_COLUMNS = "fields array<string>, reason string, column_name string"
 NOT_JSON = (ValueError, RecursionError)
 
 BETWEEN_OBJECTS = re.compile(r"[ \t\r\n,\[\]]*")
@@ -50,7 +49,8 @@ def read_json_records(files: DataFrame, feed: Feed) -> DataFrame:
         for number, text, value in _objects(content):
             yield number, text, *bind(value, names)
 
-    return check_bound(expand_json(files, "content", split, f"record_number bigint, record string, {BOUND_COLUMNS}"), feed)
+    bound = expand_json(files, "content", split, f"record_number bigint, record string, {bound_columns(names)}")
+    return without_valid_text(check_bound(bound, feed))
 
 
 def parse_json_column(rows: DataFrame, column: str, feed: Feed) -> DataFrame:
@@ -61,7 +61,7 @@ def parse_json_column(rows: DataFrame, column: str, feed: Feed) -> DataFrame:
         value = next(_objects(text))[2] if text and text.startswith("{") else None
         return [bind(value, names)]
 
-    return check_bound(expand_column(rows, column, parse, BOUND_COLUMNS), feed)
+    return check_bound(expand_column(rows, column, parse, bound_columns(names)), feed)
 
 
 def read_json_shapes(files: DataFrame) -> DataFrame:
@@ -99,21 +99,25 @@ def decode_at(decoder: json.JSONDecoder, content: str, start: int) -> tuple[str,
     return text, value
 
 
+def bound_columns(names: Sequence[str]) -> str:
+    """What `bind` returns, as DDL."""
+    return ", ".join(f"{name} string" for name in [*names, "reason", "column_name"])
+
+
 def bind(value: Any, names: Sequence[str]) -> tuple:
-    """A decoded record as a row of `BOUND_COLUMNS`. Unknown keys are ignored and missing ones give null."""
+    """A decoded record as the input of `enforce_schema`. Unknown keys are ignored and missing ones give null."""
     if not isinstance(value, dict):
-        return None, UNREADABLE, None
+        return *[None] * len(names), UNREADABLE, None
     fields = list(map(value.get, names))
     if PLAIN_TYPES.issuperset(map(type, fields)):
-        return fields, None, None
+        return *fields, None, None
     nested = next(name for name, field in zip(names, fields) if type(field) not in PLAIN_TYPES)
-    return [field if type(field) in PLAIN_TYPES else None for field in fields], None, nested
+    return *(field if type(field) in PLAIN_TYPES else None for field in fields), None, nested
 
 
 def check_bound(records: DataFrame, feed: Feed) -> DataFrame:
-    """Turn `BOUND_COLUMNS` into the feed's typed columns, reading blank strings as null."""
-    texts = records.selectExpr("*", *(f"fields[{at}] AS {name}" for at, name in enumerate(feed.columns)))
-    return enforce_schema(blanks_as_null(texts.drop("fields"), feed.columns), feed)
+    """Type and check what `bind` returned, reading blank strings as null."""
+    return enforce_schema(blanks_as_null(records, feed.columns), feed)
 
 
 def _objects(content: str) -> Iterator[tuple[int, str, dict | None]]:

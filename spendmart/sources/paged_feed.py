@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from spendmart.functions.text import WHITE_SPACE
 from spendmart.operators.joins import lookup
 from spendmart.schemas import Feed
-from spendmart.sources.json_records import BOUND_COLUMNS, NOT_JSON, bind, check_bound, decode_at, exact_decoder, expand_json
+from spendmart.sources.json_records import (
+    NOT_JSON,
+    bind,
+    bound_columns,
+    check_bound,
+    decode_at,
+    exact_decoder,
+    expand_json,
+)
 
 MONTH_KEY = ("organizacao", "ano", "mes")
 FETCH_KEY = (*MONTH_KEY, "fetched_at")
@@ -50,7 +58,7 @@ def read_page_items(responses: DataFrame, feed: Feed | None = None) -> DataFrame
         for number, (text, value) in enumerate(items, 1):
             yield has_more, len(items), number, text, *bind(value, names)
 
-    columns = f"has_more boolean, item_count int, item_number bigint, record string, {BOUND_COLUMNS}"
+    columns = f"has_more boolean, item_count int, item_number bigint, record string, {bound_columns(names)}"
     bound = expand_json(_bodies(responses), "body", rows, columns)
     return check_bound(bound, feed) if feed else bound.select(*HEADER, "item_number", "record")
 

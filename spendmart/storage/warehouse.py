@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendmart.functions.keys import EXACT_JSON
 from spendmart.session import small_table
 from spendmart.storage.filesystem import FileSystem
 from spendmart.storage.scratch import new_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's JSON files keep only milliseconds unless told otherwise.
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 Partition = tuple[int | None, ...]
 
@@ -50,6 +51,13 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({level: F.expr(value) for level, value in self.partitioning.items()})
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled so that each partition gets a few well-sized files, a hot one from many tasks."""
+        return self.with_levels(rows).hint("rebalance", *self.partitioning) if self.partitioning else rows
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
         return {tuple(row) for row in rows.selectExpr(*self.partitioning.values()).distinct().collect()}
@@ -111,18 +119,17 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the transaction's own writes."""
 
-    def write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write `rows` to new folders and return these, without making them part of the table."""
+    def write(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> list[str]:
+        """Write `rows` to new folders and return these, without making them part of the table.
+
+        Pass `clustered` if the rows need no shuffle to keep the number of files down.
+        """
         location, write = self._location(table), f"write={self.version + 1}-{uuid.uuid4().hex}"
-        levels = list(table.partitioning)
         schema = table.schema
         rows = rows.selectExpr(*schema.names).to(schema)
-        if levels:
-            # Rebalancing gives each partition a few well-sized files and splits a hot one over many tasks.
-            rows = rows.withColumns({level: F.expr(table.partitioning[level]) for level in levels})
-            rows = rows.hint("rebalance", *levels)
-        rows.write.format(table.format).options(**EXACT_JSON).partitionBy(*levels).save(f"{location}/{write}")
-        return self._warehouse.files.glob(location, "/".join([write, *(f"{level}=*" for level in levels)]))
+        writer = (table.with_levels(rows) if clustered else table.clustered(rows)).write
+        writer.format(table.format).options(**EXACT_JSON).partitionBy(*table.partitioning).save(f"{location}/{write}")
+        return self._warehouse.files.glob(location, _pattern(write, table))
 
     def publish(self, table: Table, folders: Collection[str]) -> None:
         """Let the table consist of exactly these folders."""
@@ -132,8 +139,8 @@ class Transaction(Snapshot):
         """Drop the table and recreate it empty."""
         self.publish(table, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.publish(table, self.write(table, rows))
+    def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
+        self.publish(table, self.write(table, rows, clustered=clustered))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table and return them as stored."""
@@ -141,10 +148,12 @@ class Transaction(Snapshot):
         self.publish(table, self.folders(table) + added)
         return self.read_folders(table, added)
 
-    def replace_partitions(self, table: Table, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def replace_partitions(
+        self, table: Table, partitions: Collection[Partition], rows: DataFrame, *, clustered: bool = False
+    ) -> None:
         """Put `rows` in place of the given partitions. One left without rows vanishes; all others stay untouched."""
         untouched = set(self.folders(table)) - set(self.folders(table, partitions))
-        self.publish(table, untouched.union(self.write(table, rows)))
+        self.publish(table, untouched.union(self.write(table, rows, clustered=clustered)))
 
     def manifest(self) -> dict:
         return {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
@@ -174,6 +183,21 @@ class Warehouse:
     def find(self, name: str) -> DataFrame | None:
         return self.snapshot().find(name)
 
+    def unused_folders(self, keep_versions: int = 7) -> list[str]:
+        """The folders that none of the latest `keep_versions` versions reads, for a retention policy to remove.
+
+        Writes from these versions or later are never listed, so a running job loses none.
+        """
+        latest = self.snapshot().version
+        kept = [self._manifest(version) for version in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        unused = []
+        for name, entry in kept[-1]["tables"].items() if kept else ():
+            used = {folder for manifest in kept for folder in manifest["tables"].get(name, {}).get("folders", [])}
+            for folder in self.files.glob(f"{self.root}/{name}", _pattern("write=*", Table(**entry["table"]))):
+                if folder not in used and int(folder.removeprefix("write=").partition("-")[0]) < kept[0]["version"]:
+                    unused.append(f"{self.root}/{name}/{folder}")
+        return unused
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, or none of them if it raises."""
@@ -202,6 +226,10 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _pattern(write: str, table: Table) -> str:
+    return "/".join([write, *(f"{level}=*" for level in table.partitioning)])
+
+
 def _partition_in(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/")[1:])
     return tuple(None if value == NULL_PARTITION else int(value) for value in values)

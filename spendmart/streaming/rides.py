@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendmart.functions.calendar import date_of, epoch_minute, minutes_between
+from spendmart.functions.calendar import date_of, minute_index, minutes_between
 from spendmart.functions.keys import row_fingerprint
 from spendmart.functions.numbers import floor_quotient, whole_quotient
 from spendmart.functions.text import canonical
@@ -106,7 +106,7 @@ def _merge_into_bursts(transaction: Transaction, requests: DataFrame) -> None:
     if not within_reach:
         return
     quarters = {quarter for quarter in transaction.partitions(BURSTS) if quarter >= min(within_reach)}
-    slot = floor_quotient(epoch_minute("data_abertura"), BURST_GAP_MINUTES)
+    slot = floor_quotient(minute_index("data_abertura"), BURST_GAP_MINUTES)
     slots = requests.groupBy("agency", slot.alias("slot")).agg(
         F.min("data_abertura").alias("first_request_at"),
         F.max("data_abertura").alias("last_request_at"),
