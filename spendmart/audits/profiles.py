@@ -10,6 +10,7 @@ from spendmart.operators.joins import stack
 from spendmart.schemas import RIDE_LIFECYCLE, Feed
 from spendmart.session import small_table
 from spendmart.sources.json_records import read_json_shapes
+from spendmart.sources.paged_feed import COMPLETE, MONTH_KEY
 
 
 def column_profile(table_name: str, table: DataFrame) -> DataFrame:
@@ -68,3 +69,18 @@ def lifecycle_violations(raw_rides: DataFrame) -> DataFrame:
     return judged.groupBy("base_origem", month_start("data_abertura").alias("month")).agg(
         F.count("*").alias("row_count"), *(F.count_if(rule).alias(rule) for rule in [*rules, "any_violation"])
     )
+
+
+def feed_freshness(fetches: DataFrame) -> DataFrame:
+    """Per organisation and month of the walked `fetches`: how many failed, and whether the latest one did.
+
+    The input gate only sees that the raw table has rows, not that a month in it is out of date.
+    """
+    is_complete = F.col("outcome") == COMPLETE
+    months = fetches.groupBy(*MONTH_KEY).agg(
+        F.count("*").alias("fetches"),
+        F.count_if(~is_complete).alias("failed_fetches"),
+        F.max("fetched_at").alias("last_tried_at"),
+        F.max(F.when(is_complete, F.col("fetched_at"))).alias("last_complete_at"),
+    )
+    return months.withColumn("is_stale", F.expr("last_tried_at IS DISTINCT FROM last_complete_at"))

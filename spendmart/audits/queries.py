@@ -15,6 +15,7 @@ from spendmart.plans.rides import dim_requests, dim_rides
 from spendmart.schemas import EXPENSES
 from spendmart.session import small_table
 from spendmart.sources.files import find_parquet, read_input
+from spendmart.sources.paged_feed import read_page_headers, walk_fetches
 from spendmart.storage.warehouse import Warehouse
 
 RAW_TABLES = ("raw_rides", "raw_expenses")
@@ -81,6 +82,18 @@ def expense_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.restatements(history, deliveries)
 
 
+def expense_displaced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each organisation lost because another delivered under the same load key."""
+    history, deliveries = read_input(spark, data_dir, "raw_expenses"), read_input(spark, data_dir, "expense_updates")
+    return reconciliation.displaced_lines(history, deliveries)
+
+
+def expense_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation and month, when the feed was last read in full and whether a later fetch failed."""
+    headers = read_page_headers(read_input(spark, data_dir, "expense_pages"))
+    return profiles.feed_freshness(walk_fetches(headers).fetches)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, skew and width of every column of both raw tables."""
     return stack(profiles.column_profile(name, read_input(spark, data_dir, name)) for name in RAW_TABLES)

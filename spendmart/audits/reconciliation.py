@@ -1,6 +1,6 @@
 """Bridges from one total to another: raw tables to marts, and one day's raw table to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import month_start
@@ -83,3 +83,26 @@ def restatements(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     after = F.sum("change").over(Window.partitionBy(*MONTH).orderBy("delivered_on"))
     totals = days.withColumns({"total_before": (after - F.col("change")).cast(TOTAL), "total_after": after.cast(TOTAL)})
     return totals.dropna(subset="delivered_on").drop("change")
+
+
+def displaced_lines(history: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery and organisation, the lines that it lost to other organisations' lines, and their amount.
+
+    The load key leaves out the organisation, so delivering a key also removes the lines that others hold under it.
+    """
+    key = list(EXPENSES.load_key)
+    lines = stack([history, deliveries]).dropna(subset=key).withColumnRenamed("co_siorg_n04", "organisation")
+
+    def next_delivery(*group: str) -> Column:
+        return F.lead("delivered_on").over(Window.partitionBy(*group).orderBy("delivered_on"))
+
+    replacements = lines.select(*key, "delivered_on").distinct().withColumn("replaced_on", next_delivery(*key))
+    held = lines.groupBy(*key, "organisation", "delivered_on")
+    held = held.agg(F.count("*").alias("lines"), F.sum("va_custo").alias("amount"))
+    held = held.withColumn("redelivered_on", next_delivery(*key, "organisation"))
+    return (
+        lookup(held, replacements.dropna(subset="replaced_on"), [*key, "delivered_on"], "inner")
+        .where("replaced_on IS DISTINCT FROM redelivered_on")
+        .groupBy(F.col("replaced_on").alias("delivered_on"), "organisation")
+        .agg(F.sum("lines").alias("lost_lines"), total_or_zero("amount").alias("lost_amount"))
+    )

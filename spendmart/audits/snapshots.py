@@ -7,7 +7,7 @@ from spendmart.functions.keys import row_fingerprint
 from spendmart.operators.joins import lookup
 from spendmart.operators.validation import LOADED, budget_status, count_records, valid
 from spendmart.schemas import RIDES
-from spendmart.sources.archives import RIDE_MEMBER, unzip_member
+from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
 from spendmart.storage.scratch import checkpoint
 
@@ -18,12 +18,12 @@ def snapshot_changes(archives: DataFrame, max_errors: int = RIDES.max_errors, me
     Rows are compared after typing, so repeats, record order and the spelling of numbers do not matter.
     """
     key = list(RIDES.load_key)
-    readable = unzip_member(archives, member).where("content IS NOT NULL")
-    parsed = read_csv_records(readable.select("archive_id", "content"), RIDES)
+    blocks = unzip_csv(archives, member)
+    parsed = read_csv_records(blocks.select("archive_id", "records_before", "content"), RIDES)
     records = checkpoint(parsed.select("archive_id", *key, "reason", row_fingerprint(RIDES.columns).alias("row")))
 
     in_order = Window.partitionBy("file_name").orderBy("downloaded_at", "archive_id")
-    loads = count_records(records, readable.drop("content"), ["archive_id"])
+    loads = count_records(records, one_per_archive(blocks).where("is_readable"), ["archive_id"])
     snapshots = loads.where(budget_status(max_errors) == LOADED).select(
         "archive_id",
         "file_name",

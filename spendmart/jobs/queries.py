@@ -47,6 +47,7 @@ from spendmart.plans.expenses import FACT_MONTHLY_EXPENSES, LEVELS, MONTH
 from spendmart.plans.rides import FACT_DAILY_RIDES
 from spendmart.schemas import EXPENSES, RIDES, TOTAL
 from spendmart.session import run_together, small_table
+from spendmart.sources.archives import member_digests, one_per_archive
 from spendmart.sources.files import find_parquet, read_input
 from spendmart.sources.json_records import parse_json_column
 from spendmart.sources.paged_feed import FETCH_KEY
@@ -163,12 +164,8 @@ def land_ride_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the size and digest of the snapshot that remains landed, and how many archives were unusable."""
     warehouse = Warehouse.temporary(spark)
     land_ride_archives(read_input(spark, data_dir, "ride_archives"), warehouse)
-    landed = warehouse.read(LANDED_SNAPSHOTS).select(
-        "file_name",
-        "archive_id",
-        F.octet_length("content").cast("bigint").alias("csv_bytes"),
-        F.sha2("content", 256).alias("csv_sha256"),
-    )
+    blocks = warehouse.read(LANDED_SNAPSHOTS)
+    landed = one_per_archive(blocks).select("file_name", "archive_id").join(member_digests(blocks), "archive_id")
     unusable = warehouse.read(UNUSABLE_ARCHIVES).groupBy("file_name").agg(F.count("*").alias("unusable_archives"))
     return landed.join(unusable, "file_name", "left").fillna(0, ["unusable_archives"])
 

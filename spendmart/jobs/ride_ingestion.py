@@ -10,7 +10,7 @@ from spendmart.jobs.raw_tables import RAW_RIDES
 from spendmart.operators.merge import upsert
 from spendmart.schemas import RIDES
 from spendmart.session import run_together
-from spendmart.sources.archives import RIDE_MEMBER, unzip_member
+from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
@@ -22,7 +22,7 @@ ARCHIVE_COLUMNS = "archive_id bigint, file_name string, downloaded_at timestamp_
 
 LANDED_SNAPSHOTS = Table(
     "landed_ride_snapshots",
-    f"{ARCHIVE_COLUMNS}, content binary",
+    f"{ARCHIVE_COLUMNS}, block int, records_before bigint, content binary",
     {"download_day": "year(downloaded_at) * 10000 + month(downloaded_at) * 100 + day(downloaded_at)"},
 )
 UNUSABLE_ARCHIVES = Table("unusable_ride_archives", ARCHIVE_COLUMNS)
@@ -40,11 +40,12 @@ def land_ride_archives(archives: DataFrame, warehouse: Warehouse, member: str =
     many were added to that list.
     """
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        snapshots = workspace.stage(unzip_member(archives, member))
-        unusable = snapshots.where("content IS NULL").join(transaction.read(UNUSABLE_ARCHIVES), "archive_id", "anti")
+        blocks = workspace.stage(unzip_csv(archives, member))
+        unusable = one_per_archive(blocks).where("NOT is_readable")
+        unlisted = unusable.join(transaction.read(UNUSABLE_ARCHIVES), "archive_id", "anti")
         _, count = run_together(
             warehouse.spark,
-            [lambda: _land(transaction, snapshots), lambda: transaction.append(UNUSABLE_ARCHIVES, unusable).count()],
+            [lambda: _land(transaction, blocks), lambda: transaction.append(UNUSABLE_ARCHIVES, unlisted).count()],
         )
     if count:
         log.warning("%d archives are unusable; see table %s", count, UNUSABLE_ARCHIVES.name)
@@ -65,20 +66,20 @@ def ingest_rides(
         if pending.isEmpty():
             log.info("no new archives")
             return LoadReport()
-        snapshots = workspace.stage(unzip_member(pending, member))
+        blocks = workspace.stage(unzip_csv(pending, member))
 
         def load() -> LoadReport:
-            files = snapshots.select("archive_id", F.col("downloaded_at").alias("delivered_at"), "content")
+            files = blocks.select("archive_id", "downloaded_at", "records_before", "content")
             records = workspace.stage(read_csv_records(files, RIDES))
-            loads = snapshots.withColumn("failure", F.when(F.col("content").isNull(), UNREADABLE))
+            loads = one_per_archive(blocks).withColumn("failure", F.when(~F.col("is_readable"), UNREADABLE))
             accepted, report = admit(transaction, ARCHIVE_LOADS, loads, records, max_errors)
-            RAW_RIDES.upsert(transaction, accepted)
+            RAW_RIDES.upsert(transaction, accepted.withColumnRenamed("downloaded_at", "delivered_at"))
             return report
 
-        report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, snapshots)])
+        report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, blocks)])
         return report
 
 
-def _land(transaction: Transaction, snapshots: DataFrame) -> None:
-    usable = snapshots.where("content IS NOT NULL")
+def _land(transaction: Transaction, blocks: DataFrame) -> None:
+    usable = blocks.where("content IS NOT NULL")
     upsert(transaction, LANDED_SNAPSHOTS, usable, keys=["file_name"], version=["downloaded_at", "archive_id"])

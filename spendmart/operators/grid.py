@@ -54,16 +54,17 @@ def count_neighbours(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
     linear in the points, however many of them are neighbours.
     """
 
-    def step(at: Column, change: Column, asks: bool = False) -> Column:
+    def step(at: Column, change: Column, asks: Column | bool = False) -> Column:
         return F.struct(at.alias("_at"), change.alias("_change"), F.lit(asks).alias("_asks"))
 
     spots = points.groupBy(*keys, *axes, time).count().withColumn("_slot", floor_quotient(time, reach))
     phase, weight, zero = F.pmod(time, F.lit(reach)), F.col("count"), F.lit(0)
     shift = F.col("_slot") - F.col("_cell._slot")
+    is_own_cell = F.expr(" AND ".join(f"{axis} = _cell.{axis}" for axis in axes))
     steps = (
         F.when(shift < 0, F.array(step(zero, weight), step(phase + 1, -weight)))
         .when(shift > 0, F.array(step(phase, weight)))
-        .otherwise(F.array(step(zero, weight), step(phase, zero, asks=True)))
+        .otherwise(F.array(step(zero, weight), step(phase, zero, asks=is_own_cell)))
     )
     # The slot comes first because Spark sorts fastest on a leading number with many values.
     cell = ["_slot", *axes]

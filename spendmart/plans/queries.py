@@ -26,6 +26,17 @@ def fact_daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.daily_rides(read_input(spark, data_dir, "raw_rides"))
 
 
+def fact_daily_rides_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fact with a cost per kilometre that is divided by kilometres."""
+    return rides.daily_rides(read_input(spark, data_dir, "raw_rides"), cost_basis="distance")
+
+
+def ride_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides behind the daily fact, each with its request."""
+    raw = read_input(spark, data_dir, "raw_rides")
+    return rides.ride_details(rides.dim_rides(raw), rides.dim_requests(raw))
+
+
 def dim_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name for each unit that expenses are booked on."""
     return expenses.dim_cost_centers(read_input(spark, data_dir, "raw_expenses"))
@@ -44,3 +55,8 @@ def dim_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_monthly_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total expense per month and hierarchy path."""
     return expenses.monthly_expenses(read_input(spark, data_dir, "raw_expenses"))
+
+
+def fact_monthly_expenses_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly fact over every distinct charge instead of one per status, nature and month."""
+    return expenses.monthly_expenses(read_input(spark, data_dir, "raw_expenses"), grain="line")

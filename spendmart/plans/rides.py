@@ -10,6 +10,7 @@ from spendmart.functions import ColumnOrName
 from spendmart.functions.calendar import WEEKEND, date_of, day_of_week, is_weekend, minutes_between
 from spendmart.functions.keys import natural_key, row_fingerprint, surrogate_key
 from spendmart.functions.numbers import truncated_quotient, whole_quotient
+from spendmart.operators.joins import lookup
 from spendmart.operators.ranking import first_per_key
 from spendmart.schemas import AMOUNT, RIDE_LIFECYCLE, RIDES, TOTAL
 from spendmart.storage.warehouse import Table
@@ -110,6 +111,20 @@ def dim_dates(raw_rides: DataFrame, weekend_days: Sequence[int] = WEEKEND) -> Da
     )
 
 
+def ride_details(rides: DataFrame, requests: DataFrame) -> DataFrame:
+    """One wide row per ride, with its request and its minutes under way and waiting for approval.
+
+    A ride without a request stays. Where a request id repeats, its least row is shown.
+    """
+    asked = first_per_key(requests.dropna(subset="id"), ["id"]).withColumnRenamed("id", "request_id")
+    return lookup(rides, asked.hint("merge"), ["request_id"]).withColumns(
+        {
+            "ride_minutes": minutes_between("started_at", "ended_at"),
+            "approval_minutes": minutes_between("requested_at", "approved_at"),
+        }
+    )
+
+
 def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis = "rides") -> DataFrame:
     """Requests, rides, cost, duration, approval wait and distance per start date. Quotients are truncated.
 

@@ -11,7 +11,7 @@ from spendmart.schemas import AMOUNT
 from spendmart.storage.scratch import checkpoint
 from spendmart.storage.warehouse import Table
 
-# 2**14 registers take 8 KB and give a standard error below 1 percent.
+# 2**14 registers take a byte each and give a standard error below 1 percent.
 HLL_BITS = 14
 
 # Quantile ranks are off by at most one part in this many.

@@ -1,28 +1,89 @@
-"""ZIP archives, which Spark's readers cannot open."""
+"""CSV files inside ZIP archives, which Spark's readers cannot open.
 
+A snapshot of the whole history can be far larger than a task's memory. So a member is never held whole: it is
+streamed out as blocks of whole records, which Spark then stores, shuffles and parses like any other rows.
+"""
+
+import hashlib
 import io
 import lzma
+import re
 import zipfile
 import zlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendmart.sources.arrow import expand_column
+from spendmart.sources.csv_records import RECORD
 
 RIDE_MEMBER = "corridas.csv"
+BLOCK_BYTES = 4 * 2**20
 
 # What the standard library raises for a missing member and for cut, corrupt, encrypted or exotic archives.
 UNREADABLE = (zipfile.BadZipFile, KeyError, EOFError, OSError, RuntimeError, ValueError, zlib.error, lzma.LZMAError)
 
 
-def unzip_member(archives: DataFrame, member: str = RIDE_MEMBER) -> DataFrame:
-    """Replace each archive's `content` with the bytes of the member named exactly so; null if it cannot be read."""
+def unzip_csv(archives: DataFrame, member: str = RIDE_MEMBER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Replace each archive's `content` with the member named exactly so, in blocks of about `block_bytes`.
+
+    Blocks are numbered from 0 in `block`, tell the `records_before` them, and joined give the member's bytes unchanged.
+    An archive without a readable member has a single block of nulls.
+    """
 
-    def extract(content: bytes) -> list[tuple]:
+    def extract(content: bytes) -> Iterator[tuple]:
         try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                return [(archive.read(member),)]
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            # The checksum is only known at the end, and no block of a corrupt member may be given out.
+            with archive.open(member) as stream:
+                while stream.read(block_bytes):
+                    pass
         except UNREADABLE:
-            return [(None,)]
+            yield 0, None, None
+            return
+        with archive.open(member) as stream:
+            yield from _blocks(stream, block_bytes)
+
+    columns = "block int, records_before bigint, content binary"
+    return expand_column(archives, "content", extract, columns, batch_rows=16)
+
+
+def one_per_archive(blocks: DataFrame) -> DataFrame:
+    """The archives that `blocks` came from, with whether each `is_readable`."""
+    archives = blocks.where("block = 0").selectExpr("*", "records_before IS NOT NULL AS is_readable")
+    return archives.drop("block", "records_before", "content")
+
+
+def member_digests(blocks: DataFrame) -> DataFrame:
+    """Per `archive_id`, the `csv_bytes` and `csv_sha256` of its blocks, which are hashed one at a time."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digests = []
+        for archive_id, own in groupby(rows, itemgetter("archive_id")):
+            sha256, size = hashlib.sha256(), 0
+            for block in own:
+                sha256.update(block["content"])
+                size += len(block["content"])
+            digests.append({"archive_id": archive_id, "csv_bytes": size, "csv_sha256": sha256.hexdigest()})
+        yield from pa.Table.from_pylist(digests).to_batches()
+
+    in_order = blocks.repartition("archive_id").sortWithinPartitions("archive_id", "block")
+    columns = "archive_id bigint, csv_bytes bigint, csv_sha256 string"
+    return in_order.select("archive_id", "content").mapInArrow(digest, columns)
+
 
-    return expand_column(archives, "content", extract, "content binary", batch_rows=16)
+def _blocks(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
+    block, records_before, held = 0, 0, stream.read(size)
+    while more := stream.read(size):
+        # The last record may be unfinished, so it moves on to the next block.
+        starts = [match.start() for match in re.finditer(RECORD.encode(), held)]
+        if len(starts) > 1:
+            yield block, records_before, held[: starts[-1]]
+            block, records_before, held = block + 1, records_before + len(starts) - 1, held[starts[-1] :]
+        held += more
+    yield block, records_before, held

@@ -1,7 +1,7 @@
-"""The one bridge to Python workers that the readers share."""
+"""The bridge to Python workers that the readers share."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -24,12 +24,13 @@ def expand_column(
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns([column])
+            names = [*carried.schema.names, *(field.name for field in added_fields)]
             expanded = ((at, *row) for at, value in enumerate(batch[column]) for row in expand(value.as_py()))
-            for chunk in batched(expanded, batch_rows):
+            while chunk := list(islice(expanded, batch_rows)):
                 origins, *values = zip(*chunk)
                 arrays = [pa.array(cells, field.type) for cells, field in zip(values, added_fields, strict=True)]
-                names = [*carried.schema.names, *(field.name for field in added_fields)]
-                yield pa.record_batch([*carried.take(list(origins)).columns, *arrays], names=names)
+                repeated = [array.take(origins) for array in carried.columns]
+                yield pa.record_batch(repeated + arrays, names=names)
 
     kept = [field for field in rows.schema if field.name != column]
     return rows.mapInArrow(expand_batches, StructType(kept + added.fields))

@@ -1,18 +1,21 @@
 """CSV files as numbered, checked records.
 
-Spark's file reader cannot tell a record's position, which the quarantine needs. So files are cut into records with a
-regular expression and each record goes through `from_csv`; nothing leaves the JVM.
+Spark's CSV parser cannot tell a record's position, which the quarantine needs. It also drops some control characters,
+and one record with too many fields fails the whole job. So records and fields are cut by regular expressions instead;
+nothing leaves the JVM.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.validation import enforce_schema, without_valid_text
-from spendmart.schemas import Feed
+from spendmart.schemas import Feed, Field
 
-# A record runs to the first line end outside quotes. Only a quote at the start of a field opens a quoted value, so a
-# stray one cannot swallow the records after it. Empty lines match nothing.
-RECORD = r'(?:[^"\r\n]++|(?<![^,\n\uFEFF])(?:"[^"]*+")++|"|\r(?!\n))++'
+# A record runs to the first line end outside quotes; empty lines match nothing. Only a quote at the start of a field
+# opens a quoted value, so a stray one cannot swallow the records after it.
+RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?+)++|"|\r(?!\n))++'
+# A field, without its outer quotes, and the comma after it.
+FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 RECORDS_PER_CHUNK = 1000
 
@@ -23,24 +26,29 @@ def read_csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     The first record is the header and is skipped. The result has the other columns of `files`, `record_number`, the
     typed columns, `reason` and `column_name` as `enforce_schema` gives them, and an invalid `record` as written. Empty
     text stays empty text; an empty field of another type is null.
+
+    A large file may come as several rows, each with the number of `records_before` it.
     """
-    carried = [name for name in files.columns if name != "content"]
+    carried = [name for name in files.columns if name not in ("content", "records_before")]
     texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD), 0)
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0).cast("bigint")
     records = (
-        files.select(*carried, F.posexplode(texts).alias("record_number", "record"))
+        files.select("*", F.posexplode(texts).alias("position", "record"))
+        .select(*carried, (before + F.col("position")).alias("record_number"), "record")
         .where("record_number > 0")
-        .withColumn("record_number", F.col("record_number").cast("bigint"))
     )
     # Parsing costs far more than cutting, so the records of a large file are shared among tasks first.
     spread = records.repartition(*carried, F.expr(f"record_number div {RECORDS_PER_CHUNK}"))
 
-    as_text = ", ".join(f"{name} string" for name in [*feed.columns, "_malformed"])
-    parsed = F.from_csv("record", as_text, {"escape": '"', "columnNameOfCorruptRecord": "_malformed"})
-    text_columns = {field.name for field in feed.fields if field.type == "string"}
-    fields = spread.select("*", F.inline(F.array(parsed))).selectExpr(
+    split = spread.withColumn("fields", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD), 1))
+    fields = split.selectExpr(
         *records.columns,
-        *(f"coalesce({name}, '') AS {name}" if name in text_columns else name for name in feed.columns),
-        "CASE WHEN _malformed IS NOT NULL THEN 'field_count' END AS reason",
+        *(f"{_text_sql(field, f'get(fields, {at})')} AS {field.name}" for at, field in enumerate(feed.fields)),
+        f"CASE WHEN size(fields) <> {len(feed.fields)} THEN 'field_count' END AS reason",
         "CAST(NULL AS string) AS column_name",
     )
     return without_valid_text(enforce_schema(fields, feed))
+
+
+def _text_sql(field: Field, written: str) -> str:
+    return f"""replace({written}, '""', '"')""" if field.type == "string" else f"nullif({written}, '')"

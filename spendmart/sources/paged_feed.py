@@ -141,7 +141,8 @@ def _walk_stretches(pages: DataFrame, size: int) -> DataFrame:
             F.sum("received").alias("received"),
         )
     )
-    entered = stretches.select("*", F.posexplode_outer(F.array_intersect("entries", "hops.start")).alias("nth", "start"))
+    ways_in = F.array_intersect("entries", "hops.start")
+    entered = stretches.select("*", F.posexplode_outer(ways_in).alias("nth", "start"))
     walked = entered.withColumn("path", _follow(F.col("hops"), F.col("start")))
     last = F.try_element_at("path", F.lit(-1))
     return walked.select(

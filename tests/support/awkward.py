@@ -19,7 +19,7 @@ from spendmart.sources.files import INPUT_TABLES
 from tests.support.rows import csv_text, moment, zipped
 
 TEXTS = ["Rua A, 1", "rua a, 1 ", 'Bloco "C"', '"', "a\nb", "a\r\nb", "[x] {y},", "\\", "é🚕", "true", " \t", "", None]
-AMOUNTS = ["10.00"] * 6 + ["10.01", "25.50", "33.33", "90.00", "60000.00", "250000.00", "0.00", "-10.00", "-10.00", None]
+AMOUNTS = ["10.00"] * 6 + ["10.01", "25.50", "33.33", "90", "60000", "250000", "0.00", "-10.00", "-10", None]
 # Month and year ends, and two nights on which the test session's time zone changes its clocks.
 HOURS = ["2021-12-31 23:30"] * 4 + ["2021-09-04 23:40", "2022-04-02 23:20", "2022-06-30 23:45", "2022-09-03 12:00"]
 CSV_SPELLINGS = ["1e3", " 1", "1.", "+1.005", "-0", "9" * 19, "NaN", "2022-02-30 10:00:00", "2022-01-01", "é" * 251]

@@ -182,8 +182,8 @@ def fetch_reports(responses: list[dict]) -> Iterable[tuple]:
 
 def complete_fetches(data_dir: str) -> list[dict]:
     """The complete fetches in order of time."""
-    fetches = []
-    for key, group in grouped(read(data_dir, "expense_pages"), itemgetter("fetched_at", "organizacao", "ano", "mes")).items():
+    fetches, responses = [], read(data_dir, "expense_pages")
+    for key, group in grouped(responses, itemgetter("fetched_at", "organizacao", "ano", "mes")).items():
         outcome, _, items = walk(group)
         if outcome == "complete":
             fetches.append({"fetched_at": key[0], "month": key[1:], "records": list(map(check_item, items))})
@@ -257,6 +257,15 @@ def scan_paged_feed(data_dir):
     return fetch_reports(read(data_dir, "expense_pages"))
 
 
+@expects
+def expense_feed_freshness(data_dir):
+    for month, fetches in grouped(scan_paged_feed(data_dir), itemgetter(0, 1, 2)).items():
+        complete = [fetch[3] for fetch in fetches if fetch[4] == "complete"]
+        tried = max(fetch[3] for fetch in fetches)
+        failed = len(fetches) - len(complete)
+        yield *month, len(fetches), failed, tried, max(complete, default=None), tried not in complete
+
+
 @expects
 def job_ingest_rides(data_dir):
     return map(itemgetter(*RIDES.columns), ingested_rides(data_dir))
