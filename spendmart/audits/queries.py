@@ -1,9 +1,9 @@
 """The audits, run on the input tables in `data_dir`."""
 
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendmart.audits import expense_lines, keys, profiles, reconciliation, snapshots, suspect_rides
 from spendmart.jobs.marts import expenses_mart, rides_mart
@@ -13,7 +13,7 @@ from spendmart.operators.joins import stack
 from spendmart.plans.expenses import dim_cost_centers_relationship, dim_expenses
 from spendmart.plans.rides import dim_requests, dim_rides
 from spendmart.schemas import EXPENSES
-from spendmart.session import small_table
+from spendmart.session import run_together, small_table
 from spendmart.sources.files import find_parquet, read_input
 from spendmart.sources.paged_feed import read_page_headers, walk_fetches
 from spendmart.storage.warehouse import Warehouse
@@ -37,11 +37,14 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
         "stored": _dimensions(*(read_input(spark, data_dir, name) for name in RAW_TABLES)),
         "updated": _dimensions(_updated_rides(spark, data_dir), _updated_expenses(spark, data_dir)),
     }
-    return stack(
-        gates.key_statistics(dimension, "id").select(F.lit(state).alias("state"), F.lit(name).alias("table_name"), "*")
-        for state, dimensions in states.items()
-        for name, dimension in dimensions.items()
-    )
+
+    def verdict(state: str, name: str) -> tuple:
+        check = gates.check_unique_key(name, states[state][name])
+        return state, name, check.row_count, check.distinct_keys, check.null_keys, check.passed
+
+    verdicts = run_together(spark, [partial(verdict, state, name) for state in states for name in states[state]])
+    counts = "row_count bigint, distinct_keys bigint, null_keys bigint"
+    return small_table(spark, verdicts, f"state string, table_name string, {counts}, passed boolean")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

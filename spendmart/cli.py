@@ -189,6 +189,12 @@ def stream(spark: SparkSession, args: Namespace) -> object:
     return start(arriving, _warehouse(spark, args), args.every).awaitTermination()
 
 
+@command("table", "--warehouse")
+def compact(spark: SparkSession, args: Namespace) -> object:
+    """Rewrite a table into few, well-sized files."""
+    return _warehouse(spark, args).compact(args.table)
+
+
 @command("--warehouse", "--keep-versions")
 def unused_folders(spark: SparkSession, args: Namespace) -> object:
     """List the folders that only older versions of the warehouse read."""

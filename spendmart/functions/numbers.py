@@ -39,7 +39,7 @@ def floor_quotient(dividend: ColumnOrName, divisor: int) -> Column:
 def truncated_quotient(dividend: Column, divisor: Column, precision: int, scale: int) -> Column:
     """The quotient of two numbers with at most two decimals, truncated toward zero at `scale`.
 
-    Spark rounds decimal divisions, so the remainder is taken off first. Null if the divisor is 0.
+    A decimal division would be rounded, so the remainder is taken off first. Null if the divisor is 0.
     """
     scaled = (dividend * 10 ** (scale + 2)).cast("decimal(36,0)")
     cents = F.when(divisor != 0, (divisor * 100).cast("decimal(30,0)"))

@@ -32,7 +32,7 @@ class Ledger:
 def admit(
     transaction: Transaction, ledger: Ledger, loads: DataFrame, records: DataFrame, max_errors: int
 ) -> tuple[DataFrame, LoadReport]:
-    """Judge each load by the error budget, log it and quarantine its invalid records.
+    """Hold each load against the error budget, log it and quarantine its invalid records.
 
     `loads` has one row per load, with a `failure` status for those that could not be read at all. `records` is read
     three times and should be staged. Returns the valid records of the accepted loads, and the loads per status.

@@ -10,7 +10,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A `measure` for the model and for the simple baseline that it has to beat; None if there was nothing to judge."""
+    """A `measure` for the model and for the simple baseline that it has to beat; None without rows to measure on."""
 
     measure: str
     model: float | None

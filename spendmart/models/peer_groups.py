@@ -53,7 +53,7 @@ def _assign_clusters(shares: DataFrame, groups: int) -> DataFrame:
     # The seed only fixes the outcome if the layout is fixed too, so that is derived from the data alone.
     centres, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     tasks = math.ceil(centres / PROFILES_PER_TASK)
-    laid_out = profiles.repartition(tasks, "cost_center").sortWithinPartitions("cost_center")
+    laid_out = profiles.repartition(tasks, F.xxhash64("cost_center")).sortWithinPartitions("cost_center")
     vectors = checkpoint(laid_out.select("cost_center", array_to_vector("profile").alias("features")))
     return _fit(vectors, groups, min(groups, distinct)).transform(vectors).select("cost_center", "cluster")
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.keys import row_fingerprint
+
 log = logging.getLogger(__name__)
 
 
@@ -45,18 +47,16 @@ def check_not_empty(table_name: str, table: DataFrame | None) -> NotEmptyCheck:
     return NotEmptyCheck(table_name, table is not None, row_count, passed=bool(row_count))
 
 
-def key_statistics(table: DataFrame, column: str) -> DataFrame:
-    """One row that tells whether `column` identifies the table's rows. One null fails; an empty table passes."""
-    counts = table.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(column).alias("distinct_keys"),
-        F.count_if(F.col(column).isNull()).alias("null_keys"),
-    )
-    return counts.withColumn("passed", F.col("row_count") == F.col("distinct_keys"))
-
-
 def check_unique_key(table_name: str, table: DataFrame, column: str = "id") -> UniqueKeyCheck:
-    return UniqueKeyCheck(table_name, column, **key_statistics(table, column).first().asDict())
+    """Whether `column` identifies the table's rows. One null key fails; an empty table passes.
+
+    Keys with different fingerprints are different, so the much longer keys are only shuffled if fingerprints repeat.
+    """
+    prints = table.select(F.when(F.col(column).isNotNull(), row_fingerprint([column])).alias("key"))
+    rows, keys, distinct = prints.agg(F.count("*"), F.count("key"), F.count_distinct("key.high", "key.low")).first()
+    if distinct < keys:
+        distinct = table.agg(F.count_distinct(column)).first()[0]
+    return UniqueKeyCheck(table_name, column, rows, distinct, null_keys=rows - keys, passed=rows == distinct)
 
 
 def require(*checks: Check) -> None:

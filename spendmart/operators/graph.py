@@ -7,7 +7,7 @@ from spendmart.operators.joins import lookup, stack
 from spendmart.storage.scratch import checkpoint
 
 # A long stride may produce this many candidates per known pair before single links are the cheaper way on.
-STRIDE_BUDGET = 8
+STRIDE_BUDGET = 2
 
 
 def transitive_closure(links: DataFrame) -> DataFrame:

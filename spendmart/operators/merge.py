@@ -52,7 +52,7 @@ def upsert(
     are merged by a shuffle join.
     """
     incoming = _ranked(incoming, version, wins_ties=not partial)
-    places = F.collect_set(F.array(*map(F.expr, table.partitioning.values()))).alias("_places")
+    places = F.collect_set(table.partition_column()).alias("_places")
     with Workspace(transaction.spark) as workspace:
         newest = workspace.stage(_newest(_ranked(transaction.read(table), version, False), incoming, keys, places))
         key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES

@@ -56,8 +56,16 @@ def unit_history(raw_expenses: DataFrame) -> DataFrame:
 def unit_closure(raw_expenses: DataFrame) -> DataFrame:
     """Every unit with every unit it has ever been under, however indirectly, and whether the reverse holds too."""
     closure = transitive_closure(_sightings(raw_expenses).selectExpr("parent AS ancestor", "code AS descendant"))
-    both_directions = Window.partitionBy(F.least("ancestor", "descendant"), F.greatest("ancestor", "descendant"))
-    return closure.withColumn("in_cycle", F.count("*").over(both_directions) == 2)
+    ancestor, descendant, distance = F.col("ancestor"), F.col("descendant"), F.col("distance")
+    pairs = closure.groupBy(F.least(ancestor, descendant).alias("one"), F.greatest(ancestor, descendant).alias("other"))
+    both_ways = pairs.agg(
+        F.min(F.when(ancestor < descendant, distance)).alias("there"),
+        F.min(F.when(ancestor > descendant, distance)).alias("back"),
+    )
+    return both_ways.selectExpr(
+        "stack(2, one, other, there, other, one, back) AS (ancestor, descendant, distance)",
+        "there IS NOT NULL AND back IS NOT NULL AS in_cycle",
+    ).dropna(subset="distance")
 
 
 def _sightings(raw_expenses: DataFrame) -> DataFrame:

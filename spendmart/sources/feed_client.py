@@ -73,7 +73,8 @@ def fetch_pages(
             if failures:
                 time.sleep(backoff_seconds * 2 ** (failures - 1))
 
-    months = wanted.select(*MONTH_KEY).distinct().repartition(connections, *MONTH_KEY)
+    # On the bare key Spark would reuse the shuffle of `distinct`, and then merge its few rows into a single task.
+    months = wanted.select(*MONTH_KEY).distinct().repartition(connections, F.xxhash64(*MONTH_KEY))
     requests = months.withColumns(
         {"fetched_at": F.lit(fetched_at.isoformat()).cast("timestamp_ntz"), "request": F.struct(*MONTH_KEY)}
     )

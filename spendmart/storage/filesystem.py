@@ -1,5 +1,9 @@
 """The few operations on folders and small files that DataFrames do not offer, on any Hadoop filesystem."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,5 +53,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove_folder(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in `parent`, and remove that folder when the block ends."""
+        folder = f"{parent}/spendmart-work-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

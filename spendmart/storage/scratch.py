@@ -40,13 +40,15 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self.folder = new_folder(spark, "work")
+        shared = shared_folder(spark)
+        self._lifetime = FileSystem(spark, shared).temporary_folder(shared)
 
     def __enter__(self) -> "Workspace":
+        self.folder = self._lifetime.__enter__()
         return self
 
-    def __exit__(self, *_) -> None:
-        FileSystem(self._spark, self.folder).remove_folder(self.folder)
+    def __exit__(self, *failure) -> None:
+        self._lifetime.__exit__(*failure)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into Parquet, so that each later step reads only the columns it needs."""

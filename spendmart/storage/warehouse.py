@@ -51,6 +51,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def partition_column(self) -> Column:
+        """A row's partition, as an array."""
+        return F.array(*map(F.expr, self.partitioning.values()))
+
     def with_levels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({level: F.expr(value) for level, value in self.partitioning.items()})
 
@@ -64,12 +68,8 @@ class Table:
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs to one of the partitions."""
-        levels = self.partitioning.values()
-        tests = [
-            " AND ".join(f"({level}) <=> {json.dumps(value)}" for level, value in zip(levels, partition, strict=True))
-            for partition in partitions
-        ]
-        return F.expr(" OR ".join(tests) or "false")
+        wanted = [F.lit(list(partition)).cast("array<bigint>") for partition in partitions]
+        return self.partition_column().cast("array<bigint>").isin(wanted)
 
 
 class Snapshot:
@@ -89,9 +89,12 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def table(self, name: str) -> Table:
+        return Table(**self._tables[name]["table"])
+
     def find(self, name: str) -> DataFrame | None:
         """The table of that name, or None if it was never created."""
-        return self.read(Table(**self._tables[name]["table"])) if name in self._tables else None
+        return self.read(self.table(name)) if name in self._tables else None
 
     def folders(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
         """The folders that hold the table, or the given partitions of it."""
@@ -188,16 +191,22 @@ class Warehouse:
 
         Writes from these versions or later are never listed, so a running job loses none.
         """
-        latest = self.snapshot().version
-        kept = [self._manifest(version) for version in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        latest = self.snapshot()
+        oldest = max(latest.version - keep_versions + 1, 1)
+        kept = [*map(self.snapshot, range(oldest, latest.version)), latest]
         unused = []
-        for name, entry in kept[-1]["tables"].items() if kept else ():
-            used = {folder for manifest in kept for folder in manifest["tables"].get(name, {}).get("folders", [])}
-            for folder in self.files.glob(f"{self.root}/{name}", _pattern("write=*", Table(**entry["table"]))):
-                if folder not in used and int(folder.removeprefix("write=").partition("-")[0]) < kept[0]["version"]:
-                    unused.append(f"{self.root}/{name}/{folder}")
+        for table in map(latest.table, latest.table_names):
+            used = {folder for snapshot in kept for folder in snapshot.folders(table)}
+            for folder in self.files.glob(f"{self.root}/{table.name}", _pattern("write=*", table)):
+                if folder not in used and int(folder.removeprefix("write=").partition("-")[0]) < oldest:
+                    unused.append(f"{self.root}/{table.name}/{folder}")
         return unused
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered over many files."""
+        with self.transaction() as transaction:
+            transaction.replace(transaction.table(name), transaction.find(name))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, or none of them if it raises."""

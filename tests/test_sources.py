@@ -10,13 +10,14 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from spendmart.jobs.expense_fetching import RECORDED_PAGES, months_of, record_feed
 from spendmart.schemas import EXPENSES, RIDES
 from spendmart.session import small_table
 from spendmart.sources.archives import member_digests, one_per_archive, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
-from spendmart.sources.feed_client import HttpTransport
+from spendmart.sources.feed_client import HttpTransport, fetch_pages
 from spendmart.sources.json_records import read_json_records, split_json_files
 from spendmart.sources.paged_feed import read_page_headers, walk_fetches
 from tests.support import brute_force
@@ -190,3 +191,12 @@ def test_the_http_transport_reports_errors_as_answers(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     answers = [HttpTransport("https://feed.invalid/costs")({"organizacao": "a b", "offset": n}) for n in range(3)]
     assert answers == [(200, "https://feed.invalid/costs?organizacao=a+b&offset=0"), (503, "later"), (None, None)]
+
+
+def test_fetches_are_spread_over_all_connections(spark):
+    def service(_):
+        return 404, str(TaskContext.get().partitionId())
+
+    wanted = months_of(small_table(spark, [("A",)], "organizacao string"), (2001, 1), (2020, 12))
+    responses = fetch_pages(wanted, service, moment("2023-01-09"), connections=8)
+    assert (responses.count(), responses.select("body").distinct().count()) == (240, 8)

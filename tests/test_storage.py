@@ -65,6 +65,14 @@ def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
     assert warehouse.snapshot(1).read(NUMBERS).count() == 20
 
 
+def test_compaction_keeps_the_rows_in_fewer_folders(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        for _ in range(3):
+            transaction.append(NUMBERS, spark.range(2))
+    warehouse.compact("numbers")
+    assert (len(warehouse.snapshot().folders(NUMBERS)), warehouse.read(NUMBERS).count()) == (1, 6)
+
+
 def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     with scratch.Workspace(spark) as workspace:
