@@ -14,7 +14,7 @@ from spendmart.plans.expenses import dim_cost_centers_relationship, dim_expenses
 from spendmart.plans.rides import dim_requests, dim_rides
 from spendmart.schemas import EXPENSES
 from spendmart.session import run_together, small_table
-from spendmart.sources.files import find_parquet, read_input
+from spendmart.sources.files import find_input, read_input
 from spendmart.sources.paged_feed import read_page_headers, walk_fetches
 from spendmart.storage.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input gate's verdict on both raw tables, on a freshly reset one and on one that does not exist."""
     warehouse = Warehouse.temporary(spark)
     reset_raw_table(RAW_RIDES, warehouse)
-    tables = {name: find_parquet(spark, f"{data_dir}/{name}.parquet") for name in RAW_TABLES}
+    tables = {name: find_input(spark, data_dir, name) for name in RAW_TABLES}
     tables |= {"reset_rides": warehouse.find(RAW_RIDES.table.name), "absent": warehouse.find("absent")}
     checks = [astuple(gates.check_not_empty(name, table)) for name, table in tables.items()]
     return small_table(spark, checks, "table_name string, table_exists boolean, row_count bigint, passed boolean")

@@ -152,7 +152,7 @@ def apply_deliveries(spark: SparkSession, args: Namespace) -> object:
 def rebuild_mart(spark: SparkSession, args: Namespace) -> object:
     """Rebuild and publish a mart's three dimensions and its fact, if the gates pass."""
     mart, warehouse = _mart(args.feed, args), _warehouse(spark, args)
-    raw = find_parquet(spark, args.raw) if args.raw else warehouse.find(mart.source)
+    raw = find_parquet(spark, args.raw, INPUT_TABLES[mart.source]) if args.raw else warehouse.find(mart.source)
     return marts.rebuild_mart(mart, raw, warehouse, args.run_id)
 
 
@@ -216,6 +216,7 @@ def query(spark: SparkSession, args: Namespace) -> object:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser("spendmart", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in COMMANDS.items():
         name = function.__name__.replace("_", "-")
@@ -227,8 +228,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendmart").setLevel(logging.INFO)
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:
-        succeeded, report = True, args.run(spark or build_session(), args)
+        succeeded, report = True, args.run(spark, args)
     except DataQualityError as failure:
         succeeded, report = False, failure.checks
     print(json.dumps({"succeeded": succeeded, "report": report}, default=vars, indent=2))

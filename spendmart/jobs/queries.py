@@ -48,7 +48,7 @@ from spendmart.plans.rides import FACT_DAILY_RIDES
 from spendmart.schemas import EXPENSES, RIDES, TOTAL
 from spendmart.session import run_together, small_table
 from spendmart.sources.archives import member_digests, one_per_archive
-from spendmart.sources.files import find_parquet, read_input
+from spendmart.sources.files import find_input, read_input
 from spendmart.sources.json_records import parse_json_column
 from spendmart.sources.paged_feed import FETCH_KEY
 from spendmart.storage.warehouse import Warehouse
@@ -300,7 +300,7 @@ def _try_rebuild(mart: Mart, raw: DataFrame | None, warehouse: Warehouse, run_id
 
 def _rebuilt_fact(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    _try_rebuild(mart, find_parquet(spark, f"{data_dir}/{mart.source}.parquet"), warehouse)
+    _try_rebuild(mart, find_input(spark, data_dir, mart.source), warehouse)
     return warehouse.read(mart.fact)
 
 

@@ -2,7 +2,7 @@
 
 One organisation's history is too short and too noisy to show its seasons, but all organisations share them. So the
 forecast is top-down: the total of the same month a year ago, grown at the recent yearly rate, times the
-organisation's recent share of the total.
+share of the total that the organisation is heading for.
 """
 
 from collections.abc import Mapping
@@ -22,8 +22,6 @@ from spendmart.storage.warehouse import Table, Warehouse
 
 # Months are counted from the last one of the history, which is 0.
 LAST_YEAR = range(-11, 1)
-# In an organisation's share, each month weighs this much of the one after it.
-SHARE_DECAY = 0.85
 
 FORECASTS = Table(
     "expense_forecasts", f"organisation string, {MONTH_DDL}, actual {TOTAL}, forecast double, baseline double"
@@ -45,25 +43,21 @@ def forecast_spending(raw_expenses: DataFrame, history_through: Month, horizon:
         "va_custo",
     )
     spend = checkpoint(lines.dropna().groupBy("organisation", "month").agg(total("va_custo").alias("amount")))
-    totals = dict(spend.where(month.between(-23, 0)).groupBy("month").agg(F.sum(amount).cast("double")).collect())
-    weighted_total = sum(totals.get(past, 0) * SHARE_DECAY**-past for past in LAST_YEAR)
+    two_years = spend.where(month.between(-23, 0))
+    totals = dict(two_years.groupBy("month").agg(F.sum(amount).cast("double")).collect())
 
-    def over_last_year(value: Column) -> Column:
-        return total_or_zero(F.when(month.between(LAST_YEAR[0], 0), value)).cast("double")
-
-    weight = F.pow(SHARE_DECAY, -month).cast("decimal(10,9)")
     organisations = spend.groupBy("organisation").agg(
         F.min("month").alias("first_month"),
-        (over_last_year(amount * weight) / (weighted_total or 1)).alias("share"),
-        (over_last_year(amount) / 12).alias("baseline"),
+        (total_or_zero(F.when(month.isin(*LAST_YEAR), amount)).cast("double") / 12).alias("baseline"),
         F.array(*(total_or_zero(F.when(month == ahead, amount)) for ahead in range(1, horizon + 1))).alias("actuals"),
+        _expected_share(totals, at=(1 + horizon) / 2).alias("share"),
     )
     coming = [
         F.struct(
             F.lit((origin + ahead - 1) // 12).alias("reference_year"),
             F.lit((origin + ahead - 1) % 12 + 1).alias("reference_month"),
             F.col("actuals")[ahead - 1].alias("actual"),
-            (F.col("share") * _expected_total(totals, ahead)).alias("forecast"),
+            F.round(F.col("share") * _expected_total(totals, ahead), 2).alias("forecast"),
         )
         for ahead in range(1, horizon + 1)
     ]
@@ -88,3 +82,24 @@ def _expected_total(totals: Mapping[int, float], ahead: int) -> float:
     paired = [past for past in recent if past - 12 in totals]
     growth = sum(totals[past] for past in paired) / sum(totals[past - 12] for past in paired) if paired else 1
     return totals[ahead - 12] * growth
+
+
+def _expected_share(totals: Mapping[int, float], at: float) -> Column:
+    """An aggregate over one organisation's months: the share of the total that it will typically have in month `at`.
+
+    A straight line is fitted through its monthly shares, and its slope is trusted as far as it stands out from the
+    noise. Erratic spending is skewed, so the result is then lowered from the mean to the median of a log-normal.
+    """
+    if not totals:
+        return F.lit(0.0)
+    month, months, centre = F.col("month"), len(totals), fmean(totals)
+    spread = sum((past - centre) ** 2 for past in totals) or 1
+    total_by_month = F.map_from_arrays(F.lit(list(totals)).cast("array<bigint>"), F.lit(list(totals.values())))
+    share = F.coalesce(F.col("amount") / total_by_month[month], F.lit(0))
+
+    mean, slope = F.sum(share) / months, F.sum(share * (month - centre)) / spread
+    explained = slope * slope * spread
+    noise = F.abs(F.sum(share * share) - mean * mean * months - explained) / max(months - 2, 1)
+    trust = F.greatest(1 - F.try_divide(noise, explained), F.lit(0))
+    typical = F.try_divide(mean, F.sqrt(mean * mean + noise))
+    return F.greatest((mean + trust * slope * (at - centre)) * typical, F.lit(0))

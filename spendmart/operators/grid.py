@@ -53,30 +53,30 @@ def count_neighbours(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
     it from when until when it counts there, and a running total over these steps gives the counts. The work is
     linear in the points, however many of them are neighbours.
     """
-
-    def step(at: Column, change: Column, asks: Column | bool = False) -> Column:
-        return F.struct(at.alias("_at"), change.alias("_change"), F.lit(asks).alias("_asks"))
-
-    spots = points.groupBy(*keys, *axes, time).count().withColumn("_slot", floor_quotient(time, reach))
-    phase, weight, zero = F.pmod(time, F.lit(reach)), F.col("count"), F.lit(0)
-    shift = F.col("_slot") - F.col("_cell._slot")
-    is_own_cell = F.expr(" AND ".join(f"{axis} = _cell.{axis}" for axis in axes))
-    steps = (
-        F.when(shift < 0, F.array(step(zero, weight), step(phase + 1, -weight)))
-        .when(shift > 0, F.array(step(phase, weight)))
-        .otherwise(F.array(step(zero, weight), step(phase, zero, asks=is_own_cell)))
-    )
+    spots = points.groupBy(*keys, *axes, time).count()
+    spots = spots.withColumns({"_slot": floor_quotient(time, reach), "_time": F.col(time)})
     # The slot comes first because Spark sorts fastest on a leading number with many values.
     cell = ["_slot", *axes]
-    timeline = (
+    now, first, last, weight = F.col("_time"), F.col("_first"), F.col("_last"), F.col("count")
+    is_own_cell = F.struct(*cell) == F.col("_cell")
+
+    def step(at: Column, change: Column | int, asks: Column | bool = False) -> Column:
+        return F.struct(F.greatest(at, first).alias(time), F.lit(change).alias("_change"), F.lit(asks).alias("_asks"))
+
+    # Only the stretch from a cell's first to its last point is asked about; earlier steps are moved to its start.
+    steps = F.array(step(now - reach, weight), step(now + reach + 1, -weight), step(now, 0, asks=is_own_cell))
+    timeline = checkpoint(
         _with_touching_cells(spots, keys, cell)
-        .select(*keys, "_cell.*", F.inline(steps))
-        .groupBy(*cell, *keys, "_at")
+        .select(*keys, "_cell.*", first, last, F.inline(steps))
+        .where((F.col(time) <= last) & (F.col("_asks") | (F.col("_change") != 0)))
+        .groupBy(*cell, *keys, time, (first == last).alias("_single"))
         .agg(F.sum("_change").alias("_change"), F.max("_asks").alias("_asks"))
     )
-    block = floor_quotient(F.col("_at") * BLOCKS_PER_SLOT, reach)
-    counted = running_total(timeline, [*cell, *keys], ["_at"], "_change", "neighbours", block)
-    return counted.where("_asks").selectExpr(*keys, *axes, f"_slot * {reach} + _at AS {time}", "neighbours")
+    # Most cells hold a single moment, whose sum is already its count.
+    single = timeline.where("_single").withColumnRenamed("_change", "neighbours")
+    block = floor_quotient(time, max(reach // BLOCKS_PER_SLOT, 1))
+    summed = running_total(timeline.where("NOT _single"), [*cell, *keys], [time], "_change", "neighbours", block)
+    return stack([single, summed]).where("_asks").select(*keys, *axes, time, "neighbours")
 
 
 def nearest_km(probes: DataFrame, targets: DataFrame, key: str, name: str, few: int = 16) -> DataFrame:
@@ -103,9 +103,11 @@ def nearest_km(probes: DataFrame, targets: DataFrame, key: str, name: str, few:
 def _with_touching_cells(spots: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
     """Each spot with every occupied `_cell` that its own touches or is: at most 3 per axis, however crowded they are.
 
-    Cells are found through coarse tiles, which takes a few copies of each instead of one per direction.
+    A cell brings the `_first` and `_last` time in it. Cells are found through coarse tiles, which takes a few copies of
+    each instead of one per direction.
     """
-    cells = spots.select(*keys, *axes).distinct().select(*keys, F.struct(*axes).alias("_cell"))
+    cells = spots.groupBy(*keys, *axes).agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+    cells = cells.withColumn("_cell", F.struct(*axes)).drop(*axes)
     for axis in axes:
         at = F.col("_cell")[axis]
         around = F.sequence(floor_quotient(at - 1, NEIGHBOUR_TILE), floor_quotient(at + 1, NEIGHBOUR_TILE))

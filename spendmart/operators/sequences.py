@@ -45,5 +45,6 @@ def repeat_rows(rows: DataFrame, times: Column, index: str, chunk_size: int = 10
     counted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_times", F.lit(chunk_size))))
     last = F.least(F.col("_first") + (chunk_size - 1), "_times")
-    copies = chunks.repartition(*chunks.columns).withColumn(index, F.explode(F.sequence("_first", last)))
-    return copies.drop("_times", "_first")
+    # The number of tasks is fixed, or Spark would size them by the few chunks instead of by what these expand to.
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    return spread.withColumn(index, F.explode(F.sequence("_first", last))).drop("_times", "_first")

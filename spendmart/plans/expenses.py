@@ -61,7 +61,8 @@ def dim_cost_centers(raw_expenses: DataFrame) -> DataFrame:
         F.coalesce(deepest(UNIT_CODES), F.lit("")).alias("id"),
         F.coalesce(deepest(UNIT_CODES, UNIT_NAMES), F.lit("")).alias("name"),
     )
-    return named.groupBy("id").agg(F.min("name").alias("name"))
+    # Picking a string takes a sort, so the lines are first reduced to their few spellings.
+    return first_per_key(named.distinct(), ["id"])
 
 
 def dim_cost_centers_relationship(raw_expenses: DataFrame) -> DataFrame:

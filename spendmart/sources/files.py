@@ -27,9 +27,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def find_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+def find_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """`read_input`, or None if there is no such table."""
+    return find_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+
+
+def find_parquet(spark: SparkSession, path: str, columns: str) -> DataFrame | None:
     """The Parquet table at `path`, or None if there is none."""
-    return spark.read.parquet(path) if FileSystem(spark, path).exists(path) else None
+    return spark.read.schema(columns).parquet(path) if FileSystem(spark, path).exists(path) else None
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,9 @@ from spendmart.session import build_session
 from spendmart.storage.warehouse import Warehouse
 from tests.support import awkward
 
-BUILT_DATA_SETS = {"awkward": awkward.write_awkward_tables, "empty": awkward.write_empty_tables}
-
 
 def pytest_generate_tests(metafunc):
-    """Run tests of whole queries on each data set in TEST_DATA_SETS: built ones, or folders under TEST_DATA_DIR."""
+    """Run tests of whole queries on each of TEST_DATA_SETS: "awkward[:seed]", "empty" or a folder in TEST_DATA_DIR."""
     if "data_dir" in metafunc.fixturenames:
         names = os.environ.get("TEST_DATA_SETS", "awkward").split(",")
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
@@ -19,10 +17,14 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
-    if request.param not in BUILT_DATA_SETS:
-        return str(Path(os.environ["TEST_DATA_DIR"], request.param))
-    folder = tmp_path_factory.mktemp(request.param)
-    BUILT_DATA_SETS[request.param](folder)
+    name, _, seed = request.param.partition(":")
+    folder = tmp_path_factory.mktemp(name)
+    if name == "awkward":
+        awkward.write_awkward_tables(folder, int(seed or 1))
+    elif name == "empty":
+        awkward.write_empty_tables(folder)
+    else:
+        folder = Path(os.environ["TEST_DATA_DIR"], name)
     return str(folder)
 
 

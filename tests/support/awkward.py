@@ -40,7 +40,7 @@ def write_empty_tables(folder: Path) -> None:
         pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
+def write_awkward_tables(folder: Path, seed: int) -> None:
     dice = Dice(seed)
     rides, expenses = dice.with_repeats(dice.ride, 700), dice.with_repeats(dice.expense, 700)
     tables = {
