@@ -7,8 +7,8 @@ import argparse
 import datetime
 import json
 import logging
-from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +50,7 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "table": {"help": "a table of the warehouse"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query's name; see the command `queries`"},
-    "--warehouse": {"required": True, "help": "the warehouse folder, on any Hadoop filesystem"},
+    "--warehouse": {"dest": "folder", "required": True, "help": "the warehouse folder, on any Hadoop filesystem"},
     "--source": {"required": True, "help": "the input, as a Parquet table"},
     "--files": {"action": "store_true", "help": "the source is a folder of the files themselves"},
     "--pages": {"help": "a Parquet table of responses to read instead of those that fetch-expenses recorded"},
@@ -74,7 +74,40 @@ ARGUMENTS = {
     "--output": {"help": "a new folder to write the result to as Parquet; by default its first rows are shown"},
 }
 
-Command = Callable[[SparkSession, Namespace], object]
+
+class Invocation(argparse.Namespace):
+    """A command's arguments, and the session and tables that they stand for."""
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        settings = dict(setting.split("=", 1) for setting in self.conf)
+        return SparkSession.getActiveSession() or build_session(settings=settings)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+    def source_table(self) -> DataFrame:
+        return self.spark.read.parquet(self.source)
+
+    def archives(self) -> DataFrame:
+        return read_archive_folder(self.spark, self.source) if self.files else self.source_table()
+
+    def text_files(self, pattern: str) -> DataFrame:
+        return read_text_folder(self.spark, self.source, pattern) if self.files else self.source_table()
+
+    def responses(self) -> DataFrame:
+        if self.pages:
+            return self.spark.read.parquet(self.pages)
+        return self.warehouse.read(expense_fetching.RECORDED_PAGES)
+
+    def mart(self, feed: str) -> marts.Mart:
+        if feed == "rides":
+            return marts.rides_mart(cost_basis=self.cost_basis)
+        return marts.expenses_mart(self.grain, self.strict_hierarchy)
+
+
+Command = Callable[[Invocation], object]
 COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -87,93 +120,93 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 @command("feed", "--source", "--warehouse")
-def import_history(spark: SparkSession, args: Namespace) -> object:
+def import_history(args: Invocation) -> object:
     """Start a raw table from typed rows."""
-    return raw_tables.import_history(RAW_TABLES[args.feed], spark.read.parquet(args.source), _warehouse(spark, args))
+    return raw_tables.import_history(RAW_TABLES[args.feed], args.source_table(), args.warehouse)
 
 
 @command("feed", "--warehouse")
-def reset(spark: SparkSession, args: Namespace) -> object:
+def reset(args: Invocation) -> object:
     """Drop a raw table and recreate it empty."""
-    return raw_tables.reset_raw_table(RAW_TABLES[args.feed], _warehouse(spark, args))
+    return raw_tables.reset_raw_table(RAW_TABLES[args.feed], args.warehouse)
 
 
 @command("--source", "--files", "--warehouse", "--max-errors", "--member")
-def ingest_rides(spark: SparkSession, args: Namespace) -> object:
+def ingest_rides(args: Invocation) -> object:
     """Unzip, land, validate and upsert downloaded ride archives."""
     budget = RIDES.budget(args.max_errors)
-    return ride_ingestion.ingest_rides(_archives(spark, args), _warehouse(spark, args), budget, args.member)
+    return ride_ingestion.ingest_rides(args.archives(), args.warehouse, budget, args.member)
 
 
 @command("--url", "--organisations", "--months", "--connections", "--warehouse")
-def fetch_expenses(spark: SparkSession, args: Namespace) -> object:
+def fetch_expenses(args: Invocation) -> object:
     """Record the remote expense feed in the warehouse's table expense_pages; by default the current month."""
     now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-    organisations = small_table(spark, zip(args.organisations), "organizacao string")
+    organisations = small_table(args.spark, zip(args.organisations), "organizacao string")
     wanted = expense_fetching.months_of(organisations, *(args.months or [(now.year, now.month)] * 2))
-    transport, warehouse = HttpTransport(args.url), _warehouse(spark, args)
+    transport, warehouse = HttpTransport(args.url), args.warehouse
     responses = expense_fetching.record_feed(wanted, transport, warehouse, now, connections=args.connections)
     return {"responses": responses.count()}
 
 
 @command("--pages", "--months", "--warehouse", "--max-errors")
-def ingest_expenses(spark: SparkSession, args: Namespace) -> object:
+def ingest_expenses(args: Invocation) -> object:
     """Walk, land, validate and upsert recorded fetches of the expense feed."""
     budget = EXPENSES.budget(args.max_errors)
-    return expense_ingestion.ingest_expenses(_responses(spark, args), _warehouse(spark, args), args.months, budget)
+    return expense_ingestion.ingest_expenses(args.responses(), args.warehouse, args.months, budget)
 
 
 @command("--source", "--files", "--warehouse", "--max-errors")
-def backfill_expenses(spark: SparkSession, args: Namespace) -> object:
+def backfill_expenses(args: Invocation) -> object:
     """Reset the raw expense table and load it from monthly JSON files."""
-    files = _text_files(spark, args, "*.json")
-    return file_loads.backfill_expenses(files, _warehouse(spark, args), EXPENSES.budget(args.max_errors))
+    files = args.text_files("*.json")
+    return file_loads.backfill_expenses(files, args.warehouse, EXPENSES.budget(args.max_errors))
 
 
 @command("feed", "--source", "--files", "--warehouse", "--max-errors")
-def load_files(spark: SparkSession, args: Namespace) -> object:
+def load_files(args: Invocation) -> object:
     """Append the valid records of landed CSV or JSON files, each file once."""
     source, pattern = (file_loads.RIDE_FILES, "*.csv") if args.feed == "rides" else (file_loads.EXPENSE_FILES, "*.json")
-    return file_loads.load_files(source, _text_files(spark, args, pattern), _warehouse(spark, args), args.max_errors)
+    return file_loads.load_files(source, args.text_files(pattern), args.warehouse, args.max_errors)
 
 
 @command("feed", "--source", "--warehouse", "--refresh")
-def apply_deliveries(spark: SparkSession, args: Namespace) -> object:
+def apply_deliveries(args: Invocation) -> object:
     """Upsert typed daily batches into a raw table."""
-    deliveries, warehouse = spark.read.parquet(args.source), _warehouse(spark, args)
+    deliveries, warehouse = args.source_table(), args.warehouse
     if args.refresh:
         months = (refresh_daily_rides if args.feed == "rides" else refresh_monthly_expenses)(deliveries, warehouse)
     else:
         months = raw_tables.apply_deliveries(RAW_TABLES[args.feed], deliveries, warehouse)
-    return {"rewritten_months": sorted(months, key=str)}
+    return {"rewritten_months": sorted(months, key=lambda partition: [value or 0 for value in partition])}
 
 
 @command("feed", "--raw", "--warehouse", "--run-id", "--cost-basis", "--grain", "--strict-hierarchy")
-def rebuild_mart(spark: SparkSession, args: Namespace) -> object:
+def rebuild_mart(args: Invocation) -> object:
     """Rebuild and publish a mart's three dimensions and its fact, if the gates pass."""
-    mart, warehouse = _mart(args.feed, args), _warehouse(spark, args)
-    raw = find_parquet(spark, args.raw, INPUT_TABLES[mart.source]) if args.raw else warehouse.find(mart.source)
+    mart, warehouse = args.mart(args.feed), args.warehouse
+    raw = find_parquet(args.spark, args.raw, INPUT_TABLES[mart.source]) if args.raw else warehouse.find(mart.source)
     return marts.rebuild_mart(mart, raw, warehouse, args.run_id)
 
 
 @command("--source", "--files", "--warehouse", "--max-errors", "--member", "--cost-basis")
-def rides_daily(spark: SparkSession, args: Namespace) -> object:
+def rides_daily(args: Invocation) -> object:
     """The whole daily ride run: ingest the new archives, then rebuild the mart."""
-    archives, budget = _archives(spark, args), RIDES.budget(args.max_errors)
-    return daily.run_rides_daily(archives, _warehouse(spark, args), budget, args.member, _mart("rides", args))
+    archives, budget = args.archives(), RIDES.budget(args.max_errors)
+    return daily.run_rides_daily(archives, args.warehouse, budget, args.member, args.mart("rides"))
 
 
 @command("--pages", "--run-date", "--warehouse", "--max-errors", "--grain", "--strict-hierarchy")
-def expenses_daily(spark: SparkSession, args: Namespace) -> object:
+def expenses_daily(args: Invocation) -> object:
     """The whole daily expense run: ingest the run date's month, then rebuild the mart."""
-    responses, budget = _responses(spark, args), EXPENSES.budget(args.max_errors)
-    return daily.run_expenses_daily(responses, _warehouse(spark, args), args.run_date, budget, _mart("expenses", args))
+    responses, budget = args.responses(), EXPENSES.budget(args.max_errors)
+    return daily.run_expenses_daily(responses, args.warehouse, args.run_date, budget, args.mart("expenses"))
 
 
 @command("table", "--warehouse", "--unique")
-def check(spark: SparkSession, args: Namespace) -> object:
+def check(args: Invocation) -> object:
     """Fail unless a table exists, has rows and is identified by each of the given columns."""
-    table = _warehouse(spark, args).find(args.table)
+    table = args.warehouse.find(args.table)
     checks = [check_not_empty(args.table, table)]
     if table is not None:
         checks += [check_unique_key(args.table, table, column) for column in args.unique]
@@ -182,39 +215,39 @@ def check(spark: SparkSession, args: Namespace) -> object:
 
 
 @command("job", "--source", "--warehouse", "--every")
-def stream(spark: SparkSession, args: Namespace) -> object:
+def stream(args: Invocation) -> object:
     """Run a streaming job on the Parquet files that arrive in the source folder."""
     start, input_table = STREAMS[args.job]
-    arriving = watch_inbox(spark, args.source, INPUT_TABLES[input_table])
-    return start(arriving, _warehouse(spark, args), args.every).awaitTermination()
+    arriving = watch_inbox(args.spark, args.source, INPUT_TABLES[input_table])
+    return start(arriving, args.warehouse, args.every).awaitTermination()
 
 
 @command("table", "--warehouse")
-def compact(spark: SparkSession, args: Namespace) -> object:
+def compact(args: Invocation) -> object:
     """Rewrite a table into few, well-sized files."""
-    return _warehouse(spark, args).compact(args.table)
+    return args.warehouse.compact(args.table)
 
 
 @command("--warehouse", "--keep-versions")
-def unused_folders(spark: SparkSession, args: Namespace) -> object:
+def unused_folders(args: Invocation) -> object:
     """List the folders that only older versions of the warehouse read."""
-    return _warehouse(spark, args).unused_folders(args.keep_versions)
+    return args.warehouse.unused_folders(args.keep_versions)
 
 
 @command()
-def queries(spark: SparkSession, args: Namespace) -> object:
+def queries(args: Invocation) -> object:
     """List the ready-made queries."""
     return {name: function.__doc__ for name, function in all_queries().items()}
 
 
 @command("name", "--data", "--output")
-def query(spark: SparkSession, args: Namespace) -> object:
+def query(args: Invocation) -> object:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data)
+    result = all_queries()[args.name](args.spark, args.data)
     return result.write.parquet(args.output) if args.output else result.show(truncate=False)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("spendmart", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -224,38 +257,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         subparser.set_defaults(run=function)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
-    args = parser.parse_args(argv)
+    args = parser.parse_args(argv, Invocation())
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendmart").setLevel(logging.INFO)
-    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:
-        succeeded, report = True, args.run(spark, args)
+        succeeded, report = True, args.run(args)
     except DataQualityError as failure:
         succeeded, report = False, failure.checks
     print(json.dumps({"succeeded": succeeded, "report": report}, default=vars, indent=2))
     return 0 if succeeded else 1
-
-
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse)
-
-
-def _archives(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_archive_folder(spark, args.source) if args.files else spark.read.parquet(args.source)
-
-
-def _text_files(spark: SparkSession, args: Namespace, pattern: str) -> DataFrame:
-    return read_text_folder(spark, args.source, pattern) if args.files else spark.read.parquet(args.source)
-
-
-def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.pages:
-        return spark.read.parquet(args.pages)
-    return _warehouse(spark, args).read(expense_fetching.RECORDED_PAGES)
-
-
-def _mart(feed: str, args: Namespace) -> marts.Mart:
-    if feed == "rides":
-        return marts.rides_mart(cost_basis=args.cost_basis)
-    return marts.expenses_mart(args.grain, args.strict_hierarchy)

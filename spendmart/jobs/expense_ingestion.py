@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import Month, in_months
-from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger, LoadReport, admit
+from spendmart.jobs.loading import LoadReport, admit
 from spendmart.jobs.raw_tables import RAW_EXPENSES
-from spendmart.operators.merge import upsert
+from spendmart.operators.merge import Upsert
 from spendmart.operators.validation import LOADED, OVER_BUDGET
 from spendmart.schemas import EXPENSES
 from spendmart.session import run_together
+from spendmart.sources.files import FETCH_COLUMNS
 from spendmart.sources.paged_feed import (
     COMPLETE,
-    FETCH_COLUMNS,
     FETCH_KEY,
     MONTH_KEY,
     page_headers,
@@ -30,13 +30,6 @@ LANDED_MONTHS = Table(
     {"ano": "ano", "mes": "mes"},
     format="json",
 )
-FETCH_LOADS = Ledger(
-    key=FETCH_KEY,
-    log=Table("expense_fetch_loads", f"{FETCH_COLUMNS}, resume_offset bigint, {OUTCOME_COLUMNS}"),
-    quarantine=Table(
-        "expense_fetch_rejects", f"{FETCH_COLUMNS}, response_id bigint, item_number bigint, {REJECT_COLUMNS}"
-    ),
-)
 
 
 def land_expense_fetches(responses: DataFrame, warehouse: Warehouse) -> None:
@@ -62,7 +55,7 @@ def ingest_expenses(
     if months:
         responses = responses.where(in_months("ano", "mes", *months))
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        settled = transaction.read(FETCH_LOADS.log).where(F.col("status").isin(LOADED, OVER_BUDGET))
+        settled = transaction.read(RAW_EXPENSES.ledger.log).where(F.col("status").isin(LOADED, OVER_BUDGET))
         rows = workspace.stage(read_page_items(responses.join(settled, list(FETCH_KEY), "anti"), EXPENSES))
         walk = walk_fetches(page_headers(rows))
         fetches, pages = run_together(
@@ -72,9 +65,9 @@ def ingest_expenses(
 
         def load() -> LoadReport:
             loads = fetches.withColumn("failure", F.nullif(F.col("outcome"), F.lit(COMPLETE)))
-            accepted, report = admit(transaction, FETCH_LOADS, loads, page_items(walked), max_errors)
+            accepted, report = admit(transaction, RAW_EXPENSES.ledger, loads, page_items(walked), max_errors)
             # Fetches of one instant form one batch, even if they are completed in different runs.
-            RAW_EXPENSES.upsert(transaction, accepted.withColumnRenamed("fetched_at", "delivered_at"), partial=True)
+            RAW_EXPENSES.load(transaction, accepted, at="fetched_at", partial=True)
             return report
 
         report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, walked)])
@@ -83,4 +76,4 @@ def ingest_expenses(
 
 def _land(transaction: Transaction, walked: DataFrame) -> None:
     items = walked.select(*LANDED_MONTHS.schema.names)
-    upsert(transaction, LANDED_MONTHS, items, keys=MONTH_KEY, version=["fetched_at"])
+    Upsert(keys=MONTH_KEY, version=["fetched_at"]).apply(transaction, LANDED_MONTHS, items)

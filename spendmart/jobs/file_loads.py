@@ -84,7 +84,7 @@ def backfill_expenses(files: DataFrame, warehouse: Warehouse, max_errors: int =
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
         records = workspace.stage(EXPENSE_FILES.records(files.join(latest, "file_id", "semi")))
         accepted, report = admit(transaction, BACKFILL_LOADS, _as_loads(latest), records, max_errors)
-        transaction.reset(RAW_EXPENSES.table)
+        RAW_EXPENSES.start_over(transaction)
         transaction.append(RAW_EXPENSES.table, RAW_EXPENSES.with_lineage(accepted))
     return report
 

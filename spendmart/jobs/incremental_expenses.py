@@ -64,7 +64,7 @@ def refresh_monthly_expenses(deliveries: DataFrame, warehouse: Warehouse) -> set
         build_monthly_expenses(warehouse)
         before = warehouse.snapshot()
     with warehouse.transaction() as transaction:
-        delivered = RAW_EXPENSES.upsert(transaction, deliveries)
+        delivered = RAW_EXPENSES.load(transaction, deliveries)
         raw = transaction.read(RAW_EXPENSES.table, delivered)
         run_together(
             warehouse.spark,

@@ -79,7 +79,8 @@ def rebuild_mart(mart: Mart, raw: DataFrame | None, warehouse: Warehouse, run_id
     was interrupted and is started again under the same `run_id` reuses the dimensions it had already written.
     """
     has_input = check_not_empty(mart.source, raw)
-    require(has_input)
+    if not has_input.passed:
+        require(has_input)
     draft = warehouse.snapshot().marks.get(mart.draft_mark, {})
     if run_id is not None and draft.get("run_id") == run_id:
         log.info("resuming run %s from its stored dimensions", run_id)

@@ -33,13 +33,7 @@ from spendmart.jobs.raw_tables import (
     read_expense_months,
 )
 from spendmart.jobs.ride_history import RIDE_VERSIONS, record_ride_versions
-from spendmart.jobs.ride_ingestion import (
-    ARCHIVE_LOADS,
-    LANDED_SNAPSHOTS,
-    UNUSABLE_ARCHIVES,
-    ingest_rides,
-    land_ride_archives,
-)
+from spendmart.jobs.ride_ingestion import LANDED_SNAPSHOTS, UNUSABLE_ARCHIVES, ingest_rides, land_ride_archives
 from spendmart.operators.gates import Check, DataQualityError, UniqueKeyCheck, check_not_empty
 from spendmart.operators.joins import lookup, stack
 from spendmart.operators.validation import LOADED
@@ -71,7 +65,7 @@ def job_ingest_rides_restart(spark: SparkSession, data_dir: str, restart_on: dat
     for available in (archives.where(date_of("downloaded_at") < restart_on), archives, archives):
         ingest_rides(available, Warehouse(spark, warehouse.root))
     surviving = warehouse.read(RAW_RIDES.table).groupBy("archive_id").agg(F.count("*").alias("rows_in_table"))
-    loads = warehouse.read(ARCHIVE_LOADS.log).drop("file_name", "downloaded_at")
+    loads = warehouse.read(RAW_RIDES.ledger.log).drop("file_name", "downloaded_at")
     return loads.join(surviving, "archive_id", "left").fillna(0, ["rows_in_table"])
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import Month, in_months
-from spendmart.operators.merge import merge, upsert
+from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger
+from spendmart.operators.merge import Upsert
 from spendmart.schemas import EXPENSES, RIDES, TIMESTAMP, Feed
 from spendmart.session import estimated_bytes
+from spendmart.sources.files import ARCHIVE_COLUMNS, FETCH_COLUMNS
+from spendmart.sources.paged_feed import FETCH_KEY
 from spendmart.storage.warehouse import Partition, Table, Transaction, Warehouse
 
 # A history up to this size is read by so few tasks that each may write its own file to every month.
@@ -17,23 +20,39 @@ SMALL_HISTORY_BYTES = 2**30
 
 @dataclass(frozen=True)
 class RawTable:
-    """A feed's stored rows. The `lineage` columns tell which load brought a row, and order the loads."""
+    """A feed's stored rows, and the `ledger` of the loads that ingestion has put into them.
+
+    The `lineage` columns tell which load brought a row, and order the loads.
+    """
 
     feed: Feed
     table: Table
     lineage: tuple[str, ...]
+    ledger: Ledger
 
     def with_lineage(self, rows: DataFrame) -> DataFrame:
-        """`rows` in the table's layout. A `delivered_on` date counts as its midnight; unknown lineage is null."""
+        """`rows` in the table's layout. Lineage that they do not have is null."""
         schema = self.table.schema
-        if "delivered_on" in rows.columns:
-            rows = rows.withColumn("delivered_at", F.col("delivered_on").cast(TIMESTAMP))
         unknown = {name: F.lit(None).cast(schema[name].dataType) for name in self.lineage if name not in rows.columns}
         return rows.withColumns(unknown).selectExpr(*schema.names)
 
-    def upsert(self, transaction: Transaction, rows: DataFrame, *, partial: bool = False) -> set[Partition]:
-        incoming = self.with_lineage(rows)
-        return upsert(transaction, self.table, incoming, self.feed.load_key, self.lineage, partial=partial)
+    def delivered(self, rows: DataFrame, at: str = "delivered_on") -> DataFrame:
+        """`rows` as loads that took effect at the time in column `at`. A date counts as its midnight."""
+        return self.with_lineage(rows.withColumn("delivered_at", F.col(at).cast(TIMESTAMP)))
+
+    def upsert(self, partial: bool = False) -> Upsert:
+        return Upsert(self.feed.load_key, self.lineage, partial)
+
+    def load(
+        self, transaction: Transaction, rows: DataFrame, at: str = "delivered_on", partial: bool = False
+    ) -> set[Partition]:
+        """Upsert `rows` in the order of column `at`, and return the rewritten partitions."""
+        return self.upsert(partial).apply(transaction, self.table, self.delivered(rows, at))
+
+    def start_over(self, transaction: Transaction) -> None:
+        """Drop the table and recreate it empty. Its loads are forgotten with it, so that they can be ingested again."""
+        for table in (self.table, self.ledger.log, self.ledger.quarantine):
+            transaction.reset(table)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The feed's columns of all stored rows."""
@@ -49,6 +68,11 @@ RAW_RIDES = RawTable(
         {"request_month": "year(data_abertura) * 100 + month(data_abertura)"},
     ),
     lineage=("delivered_at", "archive_id"),
+    ledger=Ledger(
+        key=("archive_id",),
+        log=Table("ride_archive_loads", f"{ARCHIVE_COLUMNS}, {OUTCOME_COLUMNS}"),
+        quarantine=Table("ride_archive_rejects", f"archive_id bigint, record_number bigint, {REJECT_COLUMNS}"),
+    ),
 )
 RAW_EXPENSES = RawTable(
     EXPENSES,
@@ -58,18 +82,25 @@ RAW_EXPENSES = RawTable(
         {"an_referencia": "an_referencia", "me_referencia": "me_referencia"},
     ),
     lineage=("delivered_at",),
+    ledger=Ledger(
+        key=FETCH_KEY,
+        log=Table("expense_fetch_loads", f"{FETCH_COLUMNS}, resume_offset bigint, {OUTCOME_COLUMNS}"),
+        quarantine=Table(
+            "expense_fetch_rejects", f"{FETCH_COLUMNS}, response_id bigint, item_number bigint, {REJECT_COLUMNS}"
+        ),
+    ),
 )
 
 
 def reset_raw_table(raw: RawTable, warehouse: Warehouse) -> None:
-    """Drop the table and recreate it empty."""
     with warehouse.transaction() as transaction:
-        transaction.reset(raw.table)
+        raw.start_over(transaction)
 
 
 def import_history(raw: RawTable, history: DataFrame, warehouse: Warehouse) -> None:
-    """Let the table hold exactly the typed rows of `history`. They count as older than any load."""
+    """Start the table over with the typed rows of `history`. They count as older than any load."""
     with warehouse.transaction() as transaction:
+        raw.start_over(transaction)
         is_small = estimated_bytes(history) <= SMALL_HISTORY_BYTES
         transaction.replace(raw.table, raw.with_lineage(history), clustered=is_small)
 
@@ -77,13 +108,12 @@ def import_history(raw: RawTable, history: DataFrame, warehouse: Warehouse) -> N
 def apply_deliveries(raw: RawTable, deliveries: DataFrame, warehouse: Warehouse) -> set[Partition]:
     """Upsert typed rows by the feed's load key, in order of `delivered_on`. Returns the rewritten partitions."""
     with warehouse.transaction() as transaction:
-        return raw.upsert(transaction, deliveries)
+        return raw.load(transaction, deliveries)
 
 
 def preview_deliveries(raw: RawTable, history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What `apply_deliveries` would make of `history`, without writing anything."""
-    merged = merge(raw.with_lineage(history), raw.with_lineage(deliveries), raw.feed.load_key, raw.lineage)
-    return merged.drop(*raw.lineage)
+    return raw.upsert().merge(raw.with_lineage(history), raw.delivered(deliveries)).drop(*raw.lineage)
 
 
 def read_expense_months(warehouse: Warehouse, first: Month, last: Month) -> DataFrame:

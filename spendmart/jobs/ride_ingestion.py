@@ -5,20 +5,20 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger, LoadReport, admit
+from spendmart.jobs.loading import LoadReport, admit
 from spendmart.jobs.raw_tables import RAW_RIDES
-from spendmart.operators.merge import upsert
+from spendmart.operators.merge import Upsert
 from spendmart.schemas import RIDES
 from spendmart.session import run_together
-from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, unzip_csv
+from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, readable, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
+from spendmart.sources.files import ARCHIVE_COLUMNS
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 UNREADABLE = "unreadable"
-ARCHIVE_COLUMNS = "archive_id bigint, file_name string, downloaded_at timestamp_ntz"
 
 LANDED_SNAPSHOTS = Table(
     "landed_ride_snapshots",
@@ -26,11 +26,6 @@ LANDED_SNAPSHOTS = Table(
     {"download_day": "year(downloaded_at) * 10000 + month(downloaded_at) * 100 + day(downloaded_at)"},
 )
 UNUSABLE_ARCHIVES = Table("unusable_ride_archives", ARCHIVE_COLUMNS)
-ARCHIVE_LOADS = Ledger(
-    key=("archive_id",),
-    log=Table("ride_archive_loads", f"{ARCHIVE_COLUMNS}, {OUTCOME_COLUMNS}"),
-    quarantine=Table("ride_archive_rejects", f"archive_id bigint, record_number bigint, {REJECT_COLUMNS}"),
-)
 
 
 def land_ride_archives(archives: DataFrame, warehouse: Warehouse, member: str = RIDE_MEMBER) -> int:
@@ -62,7 +57,7 @@ def ingest_rides(
     be repeated after any failure and every archive is applied exactly once.
     """
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        pending = archives.join(transaction.read(ARCHIVE_LOADS.log), "archive_id", "anti")
+        pending = archives.join(transaction.read(RAW_RIDES.ledger.log), "archive_id", "anti")
         if pending.isEmpty():
             log.info("no new archives")
             return LoadReport()
@@ -72,8 +67,8 @@ def ingest_rides(
             files = blocks.select("archive_id", "downloaded_at", "records_before", "content")
             records = workspace.stage(read_csv_records(files, RIDES))
             loads = one_per_archive(blocks).withColumn("failure", F.when(~F.col("is_readable"), UNREADABLE))
-            accepted, report = admit(transaction, ARCHIVE_LOADS, loads, records, max_errors)
-            RAW_RIDES.upsert(transaction, accepted.withColumnRenamed("downloaded_at", "delivered_at"))
+            accepted, report = admit(transaction, RAW_RIDES.ledger, loads, records, max_errors)
+            RAW_RIDES.load(transaction, accepted, at="downloaded_at")
             return report
 
         report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, blocks)])
@@ -81,5 +76,5 @@ def ingest_rides(
 
 
 def _land(transaction: Transaction, blocks: DataFrame) -> None:
-    usable = blocks.where("content IS NOT NULL")
-    upsert(transaction, LANDED_SNAPSHOTS, usable, keys=["file_name"], version=["downloaded_at", "archive_id"])
+    latest_per_export = Upsert(keys=["file_name"], version=["downloaded_at", "archive_id"])
+    latest_per_export.apply(transaction, LANDED_SNAPSHOTS, readable(blocks))

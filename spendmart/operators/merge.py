@@ -1,6 +1,7 @@
 """Keyed upsert: delivered rows replace the stored rows with the same key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,74 +15,81 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 KEY_OVERHEAD_BYTES = 96
 
 
-def contested_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is delivered again. A key that holds a null matches nothing."""
-    return sharing_key(stored, incoming.dropna(subset=list(keys)), keys)
+@dataclass(frozen=True)
+class Upsert:
+    """Merges loads into stored rows, as if the loads were applied one by one in the order of their `version`.
 
+    A key ends with all the rows of its greatest version, repeats included. So any number of loads costs one pass, and
+    a load that comes late never replaces a newer one. Stored rows may have a null version, which is the oldest. A key
+    that holds a null matches nothing in any other load, so such rows accumulate.
 
-def merge(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str], *, partial: bool = False
-) -> DataFrame:
-    """The table after all loads in `incoming`, as if they were applied one by one in `version` order.
-
-    A key ends with all the rows of its greatest version, repeats included; a null version is the oldest. So any
-    number of loads costs one pass, and a load that comes late never replaces a newer one. Rows whose key holds a
-    null all stay.
-
-    A load that is sent again replaces itself. With `partial`, a load may come in pieces instead, and rows of an
-    equal version add up.
+    A load that is sent again replaces itself. With `partial`, a load may come in pieces instead, and rows of an equal
+    version add up.
     """
-    stored, incoming = _ranked(stored, version, wins_ties=False), _ranked(incoming, version, wins_ties=not partial)
-    return _survivors(stack([stored, incoming]), _newest(stored, incoming, keys), keys)
-
-
-def upsert(
-    transaction: Transaction,
-    table: Table,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    *,
-    partial: bool = False,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> set[Partition]:
-    """`merge` into a partitioned table, rewriting only partitions that can gain or lose a row. Returns these.
-
-    A pass over the key columns finds the partitions and measures the delivered keys. If these take at most
-    `broadcast_limit` bytes they are broadcast, and stored rows go from file to file without a shuffle. Larger loads
-    are merged by a shuffle join.
-    """
-    incoming = _ranked(incoming, version, wins_ties=not partial)
-    places = F.collect_set(table.partition_column()).alias("_places")
-    with Workspace(transaction.spark) as workspace:
-        newest = workspace.stage(_newest(_ranked(transaction.read(table), version, False), incoming, keys, places))
-        key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES
-        sizes = newest.select(F.explode("_places").alias("place"), key_bytes.alias("bytes")).groupBy("place")
-        touched = {tuple(place): size for place, size in sizes.sum("bytes").collect()}
-        if not touched:
-            return set()
-
-        stored = _ranked(transaction.read(table, touched), version, wins_ties=False)
-        fits = sum(touched.values()) <= broadcast_limit
-        if fits:
-            added = table.clustered(_survivors(incoming, F.broadcast(newest), keys))
-            merged = stack([_survivors(stored, F.broadcast(newest), keys), added])
-        else:
-            merged = _survivors(stack([stored, incoming]), newest.hint("merge"), keys)
-        transaction.replace_partitions(table, touched, merged, clustered=fits)
-    return set(touched)
-
-
-def _ranked(rows: DataFrame, version: Sequence[str], wins_ties: bool) -> DataFrame:
-    return rows.withColumn("_rank", F.struct(*version, F.lit(wins_ties).alias("wins_ties")))
-
-
-def _newest(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The winning rank of every delivered key."""
-    contenders = stack([contested_rows(stored, incoming, keys), incoming])
-    return contenders.groupBy(*keys).agg(F.max("_rank").alias("_newest"), *aggregates)
-
-
-def _survivors(rows: DataFrame, newest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    judged = lookup(rows, newest.select(*keys, "_newest").dropna(), keys)
-    return judged.where("_newest IS NULL OR _rank = _newest").drop("_rank", "_newest")
+
+    keys: Sequence[str]
+    version: Sequence[str]
+    partial: bool = False
+
+    def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The rows after all loads in `incoming`."""
+        stored, incoming = self._ranked(stored), self._ranked(incoming, wins_ties=not self.partial)
+        return self._survivors(stack([stored, incoming]), self._newest(stored, incoming))
+
+    def contested(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The stored rows that `incoming` may replace."""
+        return sharing_key(self._ranked(stored), self._ranked(incoming), self._group).drop("_rank", "_own_load")
+
+    def apply(
+        self, transaction: Transaction, table: Table, incoming: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    ) -> set[Partition]:
+        """Merge into a partitioned table, rewriting only partitions that can gain or lose a row. Returns these.
+
+        A pass over the key columns finds the partitions and measures the delivered keys. If these take at most
+        `broadcast_limit` bytes they are broadcast, and stored rows go from file to file without a shuffle. Larger loads
+        are merged by a shuffle join.
+        """
+        incoming = self._ranked(incoming, wins_ties=not self.partial)
+        places = F.collect_set(table.partition_column()).alias("_places")
+        # Where the key fixes the partition, only the delivered partitions can hold a row to replace.
+        can_prune = transaction.folders(table) and set(table.partitioning.values()) <= set(self.keys)
+        searched = transaction.read(table, table.partitions_of(incoming) if can_prune else None)
+        with Workspace(transaction.spark) as workspace:
+            newest = workspace.stage(self._newest(self._ranked(searched), incoming, places))
+            key_bytes = F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD_BYTES
+            sizes = newest.select(F.explode("_places").alias("place"), key_bytes.alias("bytes")).groupBy("place")
+            touched = {tuple(place): size for place, size in sizes.sum("bytes").collect()}
+            if not touched:
+                return set()
+
+            stored = self._ranked(transaction.read(table, touched))
+            fits = sum(touched.values()) <= broadcast_limit
+            if fits:
+                added = table.clustered(self._survivors(incoming, F.broadcast(newest)))
+                merged = stack([self._survivors(stored, F.broadcast(newest)), added])
+            else:
+                merged = self._survivors(stack([stored, incoming]), newest.hint("merge"))
+            transaction.replace_partitions(table, touched, merged, clustered=fits)
+        return set(touched)
+
+    @property
+    def _group(self) -> list[str]:
+        """The columns on which rows compete."""
+        return [*self.keys, "_own_load"]
+
+    def _ranked(self, rows: DataFrame, wins_ties: bool = False) -> DataFrame:
+        version, has_null = ", ".join(self.version), " OR ".join(f"{key} IS NULL" for key in self.keys)
+        return rows.selectExpr(
+            "*",
+            f"struct({version}, {wins_ties} AS wins_ties) AS _rank",
+            f"CASE WHEN {has_null} THEN string(struct({version})) END AS _own_load",
+        )
+
+    def _newest(self, stored: DataFrame, incoming: DataFrame, *aggregates: Column) -> DataFrame:
+        """The winning rank of every delivered key."""
+        contenders = stack([sharing_key(stored, incoming, self._group), incoming])
+        return contenders.groupBy(*self._group).agg(F.max("_rank").alias("_newest"), *aggregates)
+
+    def _survivors(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
+        matched = lookup(rows, newest.select(*self._group, "_newest"), self._group)
+        return matched.where("_newest IS NULL OR _rank = _newest").drop("_rank", "_own_load", "_newest")

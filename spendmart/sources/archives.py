@@ -22,7 +22,8 @@ from spendmart.sources.arrow import expand_column
 from spendmart.sources.csv_records import RECORD
 
 RIDE_MEMBER = "corridas.csv"
-BLOCK_BYTES = 4 * 2**20
+# Spark reads Parquet 4096 rows at a time, and that many blocks must fit in a task.
+BLOCK_BYTES = 32 * 2**10
 
 # What the standard library raises for a missing member and for cut, corrupt, encrypted or exotic archives.
 UNREADABLE = (zipfile.BadZipFile, KeyError, EOFError, OSError, RuntimeError, ValueError, zlib.error, lzma.LZMAError)
@@ -49,7 +50,12 @@ def unzip_csv(archives: DataFrame, member: str = RIDE_MEMBER, block_bytes: int =
             yield from _blocks(stream, block_bytes)
 
     columns = "block int, records_before bigint, content binary"
-    return expand_column(archives, "content", extract, columns, batch_rows=16)
+    return expand_column(archives, "content", extract, columns, batch_rows=256)
+
+
+def readable(blocks: DataFrame) -> DataFrame:
+    """The blocks of the readable archives, told apart without reading their content."""
+    return blocks.where("records_before IS NOT NULL")
 
 
 def one_per_archive(blocks: DataFrame) -> DataFrame:

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from spendmart.schemas import EXPENSES, RIDES
 from spendmart.storage.filesystem import FileSystem
 
+ARCHIVE_COLUMNS = "archive_id bigint, file_name string, downloaded_at timestamp_ntz"
+FETCH_COLUMNS = "organizacao string, ano int, mes int, fetched_at timestamp_ntz"
 FILE_COLUMNS = "file_id bigint, file_name string, content string"
 
 # The tables of a data set. Declaring them saves a Spark job per read and fails early on a changed type.
 INPUT_TABLES = {
     "raw_rides": RIDES.ddl,
     "ride_updates": f"delivered_on date, {RIDES.ddl}",
-    "ride_archives": "archive_id bigint, file_name string, downloaded_at timestamp_ntz, content binary",
+    "ride_archives": f"{ARCHIVE_COLUMNS}, content binary",
     "ride_csv_files": FILE_COLUMNS,
     "raw_expenses": EXPENSES.ddl,
     "expense_updates": f"delivered_on date, {EXPENSES.ddl}",
-    "expense_pages": "response_id bigint, organizacao string, ano int, mes int, fetched_at timestamp_ntz, "
-    "page_offset int, status_code int, body string",
+    "expense_pages": f"response_id bigint, {FETCH_COLUMNS}, page_offset int, status_code int, body string",
     "expense_files": FILE_COLUMNS,
 }
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.numbers import floor_quotient
 from spendmart.functions.text import WHITE_SPACE
 from spendmart.operators.joins import lookup
 from spendmart.schemas import Feed
@@ -25,7 +26,6 @@ from spendmart.sources.json_records import (
 
 MONTH_KEY = ("organizacao", "ano", "mes")
 FETCH_KEY = (*MONTH_KEY, "fetched_at")
-FETCH_COLUMNS = "organizacao string, ano int, mes int, fetched_at timestamp_ntz"
 HEADER = (*FETCH_KEY, "response_id", "page_offset", "has_more", "item_count")
 COMPLETE, MISSING_PAGE, NO_PROGRESS = "complete", "missing_page", "no_progress"
 
@@ -128,12 +128,16 @@ def _walk_stretches(pages: DataFrame, size: int) -> DataFrame:
 
     A stretch without a way in keeps a row with a null `start`, so that `received` still adds up per fetch.
     """
-    own = f"named_struct('stretch', page_offset div {size}, 'hop', hop, 'received', received, 'entry', "
-    own += "CASE WHEN page_offset = 0 THEN 0L END)"
-    onward = f"CASE WHEN hop.outcome IS NULL AND hop.end div {size} > page_offset div {size} THEN "
-    onward += f"named_struct('stretch', hop.end div {size}, 'hop', NULL, 'received', 0L, 'entry', hop.end) END"
+    stretch, next_stretch = floor_quotient("page_offset", size), floor_quotient("hop.end", size)
+    offset_zero = F.when(F.col("page_offset") == 0, F.col("hop.start"))
+    in_own = F.struct(stretch.alias("stretch"), "hop", "received", offset_zero.alias("entry"))
+    # A page that leads beyond its own stretch also tells the next one where it may be entered.
+    nothing = (F.lit(None).alias(name) for name in ("hop", "received"))
+    leads_out = F.col("hop.outcome").isNull() & (next_stretch > stretch)
+    in_next = F.when(leads_out, F.struct(next_stretch.alias("stretch"), *nothing, F.col("hop.end").alias("entry")))
     stretches = (
-        pages.selectExpr(*FETCH_KEY, f"inline(array_compact(array({own}, {onward})))")
+        pages.select(*FETCH_KEY, F.inline(F.array(in_own, in_next)))
+        .dropna(subset="stretch")
         .groupBy(*FETCH_KEY, "stretch")
         .agg(
             F.array_sort(F.collect_list("hop")).alias("hops"),
@@ -156,15 +160,24 @@ def _walk_stretches(pages: DataFrame, size: int) -> DataFrame:
 
 
 def _follow(hops: Column, start: Column) -> Column:
-    """Of `hops`, sorted by their start, those that lead on from `start` until one has an outcome."""
+    """Of `hops`, sorted by their start, those that lead on from `start` until one has an outcome.
 
-    def step(state: Column, hop: Column) -> Column:
-        onward = F.when(hop["outcome"].isNull(), hop["end"])
-        taken = F.struct(onward.alias("at"), F.array_append(state["path"], hop).alias("path"))
-        return F.when(hop["start"] == state["at"], taken).otherwise(state)
+    The fold remembers the few hops that it jumps over rather than the many that it takes, which keeps it linear.
+    """
+
+    def state(at: Column, last: Column, jumped: Column) -> Column:
+        return F.struct(at.cast("bigint").alias("at"), last.cast("bigint").alias("last"), jumped.alias("jumped"))
+
+    def step(now: Column, hop: Column) -> Column:
+        taken = state(F.when(hop["outcome"].isNull(), hop["end"]), hop["start"], now["jumped"])
+        jumped = now.withField("jumped", F.array_append(now["jumped"], hop["start"]))
+        return F.when(hop["start"] == now["at"], taken).when(hop["start"] < now["at"], jumped).otherwise(now)
+
+    def path(end: Column) -> Column:
+        reached = F.filter(hops, lambda hop: hop["start"] <= end["last"])
+        return F.filter(reached, lambda hop: ~F.array_contains(end["jumped"], hop["start"]))
 
-    initial = F.struct(start.cast("bigint").alias("at"), F.slice(hops, 1, 0).alias("path"))
-    return F.aggregate(hops, initial, step, lambda state: state["path"])
+    return F.aggregate(hops, state(start, F.lit(None), F.array().cast("array<bigint>")), step, path)
 
 
 def _bodies(responses: DataFrame) -> DataFrame:

@@ -189,16 +189,17 @@ class Warehouse:
     def unused_folders(self, keep_versions: int = 7) -> list[str]:
         """The folders that none of the latest `keep_versions` versions reads, for a retention policy to remove.
 
-        Writes from these versions or later are never listed, so a running job loses none.
+        Neither the writes of a running job are listed, nor folders that a mark names, such as a mart's draft.
         """
         latest = self.snapshot()
         oldest = max(latest.version - keep_versions + 1, 1)
         kept = [*map(self.snapshot, range(oldest, latest.version)), latest]
-        unused = []
+        unused, marks = [], json.dumps(latest.marks)
         for table in map(latest.table, latest.table_names):
             used = {folder for snapshot in kept for folder in snapshot.folders(table)}
             for folder in self.files.glob(f"{self.root}/{table.name}", _pattern("write=*", table)):
-                if folder not in used and int(folder.removeprefix("write=").partition("-")[0]) < oldest:
+                written_for = int(folder.removeprefix("write=").partition("-")[0])
+                if written_for < oldest and folder not in used and folder not in marks:
                     unused.append(f"{self.root}/{table.name}/{folder}")
         return unused
 

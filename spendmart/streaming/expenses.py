@@ -12,7 +12,8 @@ from spendmart.operators.validation import LOADED, budget_status, valid
 from spendmart.plans.expenses import cost_center
 from spendmart.schemas import EXPENSES
 from spendmart.session import run_together
-from spendmart.sources.paged_feed import FETCH_COLUMNS, FETCH_KEY, HEADER, MONTH_KEY, read_page_items, walk_fetches
+from spendmart.sources.files import FETCH_COLUMNS
+from spendmart.sources.paged_feed import FETCH_KEY, HEADER, MONTH_KEY, read_page_items, walk_fetches
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
 from spendmart.streaming.sink import start_stream

@@ -47,7 +47,7 @@ def stream_deliveries(deliveries: DataFrame, warehouse: Warehouse, every: str |
     """Keep the raw ride table current. A delivery may come in pieces, and a late one never replaces a newer."""
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        RAW_RIDES.upsert(transaction, batch, partial=True)
+        RAW_RIDES.load(transaction, batch, partial=True)
 
     return start_stream(deliveries, warehouse, "ride_deliveries", merge, every)
 

@@ -31,18 +31,18 @@ def start_stream(
     lies in the warehouse. Spark repeats a batch whose completion it could not record; the batch number is therefore
     committed with the tables, and a repeated batch is not applied again.
     """
-    mark = f"{name}.batch"
 
     def commit(batch: DataFrame, number: int) -> None:
         with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
             # Staged even when repeated: stateful operators must see all of a batch, and only once.
             rows = workspace.stage(batch)
-            applied = transaction.marks.get(mark, -1)
-            if number < applied:
-                raise RuntimeError(f"the checkpoint of stream {name} is older than its tables")
-            if number > applied:
+            checkpoint_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            progress = transaction.marks.setdefault(f"{name}.stream", {"checkpoint": checkpoint_id, "batch": -1})
+            if progress["checkpoint"] != checkpoint_id:
+                raise RuntimeError(f"stream {name} has lost its checkpoint and would apply its input again")
+            if number > progress["batch"]:
                 apply_batch(transaction, rows)
-                transaction.marks[mark] = number
+                progress["batch"] = number
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -12,7 +12,7 @@ def run(spark, capsys):
     """A function that runs a command and returns its exit status and its report."""
 
     def run_command(*words):
-        status = cli.main(list(map(str, words)), spark)
+        status = cli.main(list(map(str, words)))
         return status, json.loads(capsys.readouterr().out)["report"]
 
     return run_command

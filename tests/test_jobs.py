@@ -4,12 +4,12 @@ import pytest
 
 from spendmart.jobs import marts
 from spendmart.jobs.daily import run_expenses_daily, run_rides_daily
-from spendmart.jobs.expense_ingestion import FETCH_LOADS, LANDED_MONTHS, ingest_expenses
+from spendmart.jobs.expense_ingestion import LANDED_MONTHS, ingest_expenses
 from spendmart.jobs.file_loads import BACKFILL_LOADS, backfill_expenses
 from spendmart.jobs.incremental_expenses import LIVE_MONTHLY_EXPENSES, refresh_monthly_expenses
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, refresh_daily_rides
-from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, import_history
-from spendmart.jobs.ride_ingestion import ARCHIVE_LOADS, LANDED_SNAPSHOTS, ingest_rides
+from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, import_history, reset_raw_table
+from spendmart.jobs.ride_ingestion import LANDED_SNAPSHOTS, ingest_rides
 from spendmart.operators.gates import DataQualityError
 from spendmart.plans.expenses import FACT_MONTHLY_EXPENSES, monthly_expenses
 from spendmart.plans.rides import FACT_DAILY_RIDES, daily_rides
@@ -31,7 +31,7 @@ def test_the_daily_ride_run_on_both_sides_of_the_error_budget(spark, warehouse):
     assert [check.table_name for check in report.checks] == ["raw_rides", "dim_requests", "dim_rides", "dim_dates"]
     assert rows_of(warehouse.read(FACT_DAILY_RIDES), "ride_requests_count", "total_rides_cost") == [(1, 1)]
     assert rows_of(warehouse.read(LANDED_SNAPSHOTS), "archive_id") == [(2,)]
-    assert rows_of(warehouse.read(ARCHIVE_LOADS.quarantine), "record") == [tuple(BROKEN_RECORD)] * 199
+    assert rows_of(warehouse.read(RAW_RIDES.ledger.quarantine), "record") == [tuple(BROKEN_RECORD)] * 199
 
 
 def test_archives_apply_once_and_in_download_order_despite_a_crash(spark, warehouse, monkeypatch):
@@ -53,6 +53,14 @@ def test_archives_apply_once_and_in_download_order_despite_a_crash(spark, wareho
     assert rows_of(RAW_RIDES.read(warehouse), "qru_corrida", "km_total") == [(1, 2), (None, 1), (None, 2)]
 
 
+def test_a_reset_table_can_be_ingested_again(spark, warehouse):
+    archives = table(spark, "ride_archives", [archive(1, "2023-01-02", [ride()])])
+    ingest_rides(archives, warehouse)
+    reset_raw_table(RAW_RIDES, warehouse)
+    assert ingest_rides(archives, warehouse) == {"loaded": 1}
+    assert RAW_RIDES.read(warehouse).count() == 1
+
+
 def test_an_incomplete_fetch_is_loaded_once_its_last_page_is_there(spark, warehouse):
     import_history(RAW_EXPENSES, table(spark, "raw_expenses", [expense(), expense(me_referencia=2)]), warehouse)
     february = warehouse.snapshot().folders(RAW_EXPENSES.table, {(2022, 2)})
@@ -62,12 +70,12 @@ def test_an_incomplete_fetch_is_loaded_once_its_last_page_is_there(spark, wareho
         response(3, 2, [expense(va_custo="2")], False),
     ]
     assert ingest_expenses(table(spark, "expense_pages", pages[:2]), warehouse) == {"loaded": 1, "missing_page": 1}
-    assert rows_of(warehouse.read(FETCH_LOADS.log), "resume_offset") == [(2,), (None,)]
+    assert rows_of(warehouse.read(RAW_EXPENSES.ledger.log), "resume_offset") == [(2,), (None,)]
     assert ingest_expenses(table(spark, "expense_pages", pages), warehouse) == {"loaded": 1}
 
     assert rows_of(RAW_EXPENSES.read(warehouse), "me_referencia", "va_custo") == [(1, 1), (1, 2), (1, 3), (2, 10)]
     assert warehouse.snapshot().folders(RAW_EXPENSES.table, {(2022, 2)}) == february
-    assert rows_of(warehouse.read(FETCH_LOADS.quarantine), "record", "reason") == [("{}", "missing")]
+    assert rows_of(warehouse.read(RAW_EXPENSES.ledger.quarantine), "record", "reason") == [("{}", "missing")]
     assert warehouse.read(LANDED_MONTHS).count() == 4
 
 

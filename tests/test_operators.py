@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.geo import great_circle_km, position
 from spendmart.operators import gates, graph, grid, ranking, sequences
 from spendmart.operators.joins import lookup
-from spendmart.operators.merge import merge, upsert
+from spendmart.operators.merge import Upsert
 from spendmart.session import small_table
 from spendmart.storage.warehouse import Table
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,8 +35,9 @@ def test_exact_percentiles_use_the_nearest_rank(spark):
 
 @pytest.mark.parametrize(("partial", "copies"), [(False, 1), (True, 2)])
 def test_a_load_sent_again_replaces_itself_unless_it_comes_in_pieces(spark, partial, copies):
-    rows = small_table(spark, [(1, 5, 1)], VERSIONED.columns)
-    assert merge(rows, rows, ["key"], ["version"], partial=partial).count() == copies
+    load = [(1, 5, 1), (None, 5, 1)]
+    rows = small_table(spark, load, VERSIONED.columns)
+    assert_same_rows(Upsert(["key"], ["version"], partial).merge(rows, rows), load * copies)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20], ids=["shuffled", "broadcast"])
@@ -47,7 +48,7 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, warehouse, broad
         transaction.replace(VERSIONED, small_table(spark, stored, VERSIONED.columns))
         untouched = transaction.folders(VERSIONED, {(1,)})
         batch = small_table(spark, incoming, VERSIONED.columns)
-        touched = upsert(transaction, VERSIONED, batch, ["key"], ["version"], broadcast_limit=broadcast_limit)
+        touched = Upsert(["key"], ["version"]).apply(transaction, VERSIONED, batch, broadcast_limit)
 
     assert touched == {(2,), (3,), (4,), (None,)}
     assert warehouse.snapshot().folders(VERSIONED, {(1,)}) == untouched

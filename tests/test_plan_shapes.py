@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendmart.catalog import all_queries
 from spendmart.jobs.raw_tables import RAW_EXPENSES, import_history, read_expense_months
 from spendmart.operators.joins import lookup
-from spendmart.operators.merge import merge
+from spendmart.operators.merge import Upsert
 from tests.support.rows import expense, table
 
 QUERIES = all_queries()
@@ -63,7 +63,7 @@ def test_a_hot_key_is_split_among_tasks(spark, settings, plan_of, operator):
     if operator == "lookup":
         result = lookup(rows, rows.groupBy("key").count(), ["key"])
     else:
-        result = merge(rows, rows.withColumn("version", F.lit(2)), ["key"], ["version"])
+        result = Upsert(["key"], ["version"]).merge(rows, rows.withColumn("version", F.lit(2)))
     assert len(result.collect()) == 30_000
     assert "skew=true" in plan_of(result)
 

@@ -149,6 +149,21 @@ def test_walks_across_many_stretches(spark, offsets_per_stretch):
     assert_same_rows(walk.pages.groupBy("mes").count(), pages)
 
 
+def test_a_fetch_of_very_many_pages(spark):
+    pages = 200_000
+    headers = spark.range(pages).selectExpr(
+        "'A' AS organizacao",
+        "2022 AS ano",
+        "1 AS mes",
+        "TIMESTAMP_NTZ '2023-01-02' AS fetched_at",
+        "id AS response_id",
+        "int(id * 3) AS page_offset",
+        f"id < {pages - 1} AS has_more",
+        "3 AS item_count",
+    )
+    assert rows_of(walk_fetches(headers).fetches, "outcome", "pages_read") == [("complete", pages)]
+
+
 def test_fetching_skips_no_page_retries_and_records_every_response(spark, warehouse):
     asked_before = set()
 

@@ -36,6 +36,15 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, warehouse, de
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_stream_refuses_tables_that_another_checkpoint_filled(warehouse, deliver):
+    deliver(rides.stream_daily_totals, "raw_rides", [ride(qru_corrida=1)])
+    with warehouse.transaction() as transaction:
+        transaction.marks["daily_rides.stream"]["checkpoint"] += "-other"
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        deliver(rides.stream_daily_totals, "raw_rides", [ride(qru_corrida=2)])
+    assert rows_of(rides.read_daily_totals(warehouse), "rides") == [(1,)]
+
+
 def test_a_late_request_joins_two_bursts_across_the_years_end(warehouse, deliver):
     def opened(*times):
         return [ride(data_abertura=time) for time in times]
