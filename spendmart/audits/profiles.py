@@ -32,7 +32,7 @@ def column_profile(table_name: str, table: DataFrame) -> DataFrame:
             sum_or_zero(F.when(value.isNull(), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
-            F.when(is_text, sum_or_zero(F.when(is_blank(value), count))).alias("blank_count"),
+            F.when(is_text, sum_or_zero(F.when(is_blank("value"), count))).alias("blank_count"),
             F.when(is_text, F.max(F.octet_length(value)).cast("bigint")).alias("max_bytes"),
         )
     )

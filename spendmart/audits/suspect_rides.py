@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.geo import position
+from spendmart.functions.keys import packed, unpacked
 from spendmart.operators.grid import nearest_km
 from spendmart.operators.joins import lookup
 from spendmart.operators.ranking import exact_percentiles
-from spendmart.plans.rides import distinct_rides
+from spendmart.plans.rides import distinct_rides, with_id
 
 
 def fare_outliers(raw_rides: DataFrame, factor: int = 2, min_peers: int = 5) -> DataFrame:
@@ -29,14 +30,15 @@ def fare_outliers(raw_rides: DataFrame, factor: int = 2, min_peers: int = 5) ->
 def destination_deviations(rides: DataFrame, requests: DataFrame, tolerance_km: float = 3) -> DataFrame:
     """Rides that ended more than `tolerance_km` from every destination that their request names."""
     asked = position("requested_dropoff_latitude", "requested_dropoff_longitude")
-    destinations = requests.select(F.col("id").alias("request_id"), asked.alias("position")).dropna()
+    destinations = with_id(requests).select(packed("id").alias("request"), asked.alias("position"))
     dropoffs = rides.select(
         F.col("id").alias("ride_id"),
-        "request_id",
+        packed("request_id").alias("request"),
         "started_at",
         "distance",
         "cost",
         position("dropoff_latitude", "dropoff_longitude").alias("position"),
-    ).dropna(subset=["request_id", "position"])
-    measured = nearest_km(dropoffs, destinations, "request_id", "deviation_km")
-    return measured.where(F.col("deviation_km") > tolerance_km).drop("position")
+    )
+    measured = nearest_km(dropoffs, destinations, "request", "deviation_km").where(F.col("deviation_km") > tolerance_km)
+    request_id = unpacked("request").alias("request_id")
+    return measured.select("ride_id", request_id, "started_at", "distance", "cost", "deviation_km")

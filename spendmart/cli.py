@@ -178,7 +178,7 @@ def apply_deliveries(args: Invocation) -> object:
         months = (refresh_daily_rides if args.feed == "rides" else refresh_monthly_expenses)(deliveries, warehouse)
     else:
         months = raw_tables.apply_deliveries(RAW_TABLES[args.feed], deliveries, warehouse)
-    return {"rewritten_months": sorted(months, key=lambda partition: [value or 0 for value in partition])}
+    return {"changed_months": sorted(months, key=lambda partition: [value or 0 for value in partition])}
 
 
 @command("feed", "--raw", "--warehouse", "--run-id", "--cost-basis", "--grain", "--strict-hierarchy")
@@ -230,7 +230,7 @@ def compact(args: Invocation) -> object:
 
 @command("--warehouse", "--keep-versions")
 def unused_folders(args: Invocation) -> object:
-    """List the folders that only older versions of the warehouse read."""
+    """List the folders, at least a week old, that only older versions of the warehouse read."""
     return args.warehouse.unused_folders(args.keep_versions)
 
 

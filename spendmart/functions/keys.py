@@ -24,6 +24,15 @@ def surrogate_key(*parts: ColumnOrName, separator: str = "") -> Column:
     return F.sha2(natural_key(*parts, separator=separator), 256)
 
 
+def packed(key: ColumnOrName) -> Column:
+    """A surrogate key as bytes. Hashes do not compress, so this halves what they cost in a shuffle."""
+    return F.unhex(key)
+
+
+def unpacked(key: ColumnOrName) -> Column:
+    return F.lower(F.hex(key))
+
+
 def row_fingerprint(columns: Sequence[str]) -> Column:
     """128 bits that stand for a whole row, so that it can be compared without being shuffled or kept in state.
 

@@ -8,9 +8,14 @@ from spendmart.functions import ColumnOrName
 WHITE_SPACE = " \t\r\n"
 
 
-def is_blank(text: ColumnOrName) -> Column:
+def is_blank(column: str) -> Column:
     """Whether the text is empty or only spaces, tabs and line breaks; null for null."""
-    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
+    return F.expr(blank_sql(column))
+
+
+def blank_sql(column: str) -> str:
+    """`is_blank` as SQL. Trimming is slow, and only text that sorts before the first visible character needs it."""
+    return f"(`{column}` < '!' AND btrim(`{column}`, '{WHITE_SPACE}') = '')"
 
 
 def canonical(text: ColumnOrName) -> Column:

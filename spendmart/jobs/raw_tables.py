@@ -46,7 +46,7 @@ class RawTable:
     def load(
         self, transaction: Transaction, rows: DataFrame, at: str = "delivered_on", partial: bool = False
     ) -> set[Partition]:
-        """Upsert `rows` in the order of column `at`, and return the rewritten partitions."""
+        """Upsert `rows` in the order of column `at`, and return the partitions that changed."""
         return self.upsert(partial).apply(transaction, self.table, self.delivered(rows, at))
 
     def start_over(self, transaction: Transaction) -> None:
@@ -106,7 +106,7 @@ def import_history(raw: RawTable, history: DataFrame, warehouse: Warehouse) -> N
 
 
 def apply_deliveries(raw: RawTable, deliveries: DataFrame, warehouse: Warehouse) -> set[Partition]:
-    """Upsert typed rows by the feed's load key, in order of `delivered_on`. Returns the rewritten partitions."""
+    """Upsert typed rows by the feed's load key, in order of `delivered_on`. Returns the changed partitions."""
     with warehouse.transaction() as transaction:
         return raw.load(transaction, deliveries)
 

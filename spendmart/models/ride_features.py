@@ -26,7 +26,7 @@ def describe_rides(raw_rides: DataFrame) -> DataFrame:
     kilometres = F.col("km_total").cast("double")
     units = kilometres + 1
     minutes = (epoch_micros("data_final") - epoch_micros("data_inicio")) / MICROS_PER_MINUTE
-    requested, actual = F.col("destino_solicitado_endereco"), F.col("destino_efetivo_endereco")
+    requested, actual = "destino_solicitado_endereco", "destino_efetivo_endereco"
     return distinct_rides(
         raw_rides.dropna(subset="data_inicio"),
         "base_origem",
@@ -38,7 +38,7 @@ def describe_rides(raw_rides: DataFrame) -> DataFrame:
         (F.col("valor_corrida") / units).alias("unit_price"),
         F.when(minutes.between(0, units * SLOWEST_PACE), minutes).otherwise(kilometres * USUAL_PACE).alias("minutes"),
         (is_weekend(booked) | ~F.hour(booked).between(FIRST_DAY_HOUR, LAST_DAY_HOUR)).alias("off_hours"),
-        F.coalesce(requested != actual, F.lit(False)).alias("address_differs"),
+        F.coalesce(F.col(requested) != F.col(actual), F.lit(False)).alias("address_differs"),
         F.coalesce(is_blank(requested) | is_blank(actual), F.lit(True)).alias("address_unknown"),
         F.coalesce(~is_blank("conteste_info"), F.lit(False)).alias("contested"),
     )

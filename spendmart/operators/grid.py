@@ -82,10 +82,11 @@ def count_neighbours(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
 def nearest_km(probes: DataFrame, targets: DataFrame, key: str, name: str, few: int = 16) -> DataFrame:
     """Add column `name` to `probes`: how far its `position` is from the nearest one in `targets` with the same `key`.
 
-    Probes without a target are left out. A key with `few` targets or fewer carries them in one row; any other is
-    searched, exactly, through ever finer map tiles.
+    Probes without a position or a target are left out. A key with `few` targets or fewer carries them in one row; any
+    other is searched, exactly, through ever finer map tiles.
     """
-    places = targets.select(key, "position").distinct()
+    probes = probes.dropna(subset="position")
+    places = targets.select(key, "position").dropna(subset="position").distinct()
     first_places = top_per_key(places, [key], ["position"], few + 1, "_rank")
     listed = checkpoint(first_places.groupBy(key).agg(F.collect_list("position").alias("_places")))
     distances = F.transform("_places", lambda place: great_circle_km("position", place))

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.numbers import sum_or_zero
 from spendmart.operators.joins import lookup, sharing_key, stack
-from spendmart.storage.scratch import Workspace
+from spendmart.storage.scratch import Workspace, checkpoint
 from spendmart.storage.warehouse import Partition, Table, Transaction
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
-# What a key takes in a broadcast besides its text: the version and the row's own layout.
-KEY_OVERHEAD_BYTES = 96
+# The bytes that a key takes in a broadcast besides its text: the version and the row's own layout.
+KEY_OVERHEAD = 96
+
+RANKING = ("_is_new", "_rank", "_own_load")
 
 
 @dataclass(frozen=True)
@@ -25,71 +27,82 @@ class Upsert:
 
     A load that is sent again replaces itself. With `partial`, a load may come in pieces instead, and rows of an equal
     version add up.
+
+    A pass over the key columns finds and measures the keys that rows compete for. If these take at most
+    `broadcast_limit` bytes they are broadcast, and stored rows pass without a shuffle. Beyond that, both sides are
+    shuffled.
     """
 
     keys: Sequence[str]
     version: Sequence[str]
     partial: bool = False
+    broadcast_limit: int = 64 * 2**20
 
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows after all loads in `incoming`."""
-        stored, incoming = self._ranked(stored), self._ranked(incoming, wins_ties=not self.partial)
-        return self._survivors(stack([stored, incoming]), self._newest(stored, incoming))
+        stored, incoming = self._ranked(stored), self._ranked(incoming, is_new=True)
+        standings = checkpoint(self._standings(stored, incoming).where("_contested"))
+        fits = standings.agg(sum_or_zero(self._broadcast_bytes())).first()[0] <= self.broadcast_limit
+        return self._survivors(stack([stored, incoming]), standings, fits)
 
     def contested(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The stored rows that `incoming` may replace."""
-        return sharing_key(self._ranked(stored), self._ranked(incoming), self._group).drop("_rank", "_own_load")
+        return sharing_key(self._ranked(stored), self._ranked(incoming), self._group).drop(*RANKING)
 
-    def apply(
-        self, transaction: Transaction, table: Table, incoming: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-    ) -> set[Partition]:
-        """Merge into a partitioned table, rewriting only partitions that can gain or lose a row. Returns these.
+    def apply(self, transaction: Transaction, table: Table, incoming: DataFrame) -> set[Partition]:
+        """Merge into a partitioned table, and return the partitions that may have changed.
 
-        A pass over the key columns finds the partitions and measures the delivered keys. If these take at most
-        `broadcast_limit` bytes they are broadcast, and stored rows go from file to file without a shuffle. Larger loads
-        are merged by a shuffle join.
+        Only partitions that hold a delivered key are rewritten; new rows are appended to the others.
         """
-        incoming = self._ranked(incoming, wins_ties=not self.partial)
-        places = F.collect_set(table.partition_column()).alias("_places")
+        incoming = self._ranked(incoming, is_new=True)
         # Where the key fixes the partition, only the delivered partitions can hold a row to replace.
         can_prune = transaction.folders(table) and set(table.partitioning.values()) <= set(self.keys)
         searched = transaction.read(table, table.partitions_of(incoming) if can_prune else None)
+        places = F.collect_set(F.struct(table.partition_column().alias("partition"), "_is_new")).alias("_places")
         with Workspace(transaction.spark) as workspace:
-            newest = workspace.stage(self._newest(self._ranked(searched), incoming, places))
-            key_bytes = F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD_BYTES
-            sizes = newest.select(F.explode("_places").alias("place"), key_bytes.alias("bytes")).groupBy("place")
-            touched = {tuple(place): size for place, size in sizes.sum("bytes").collect()}
-            if not touched:
+            standings = workspace.stage(self._standings(self._ranked(searched), incoming, places))
+            sizes = standings.select(F.inline("_places"), self._broadcast_bytes().alias("bytes"))
+            sizes = sizes.groupBy("partition", "_is_new").sum("bytes").collect()
+            if not sizes:
                 return set()
 
-            stored = self._ranked(transaction.read(table, touched))
-            fits = sum(touched.values()) <= broadcast_limit
+            rewritten = {tuple(partition) for partition, is_new, _ in sizes if not is_new}
+            stored = self._ranked(transaction.read(table, rewritten))
+            fits = sum(size for *_, size in sizes) <= self.broadcast_limit
             if fits:
-                added = table.clustered(self._survivors(incoming, F.broadcast(newest)))
-                merged = stack([self._survivors(stored, F.broadcast(newest)), added])
+                kept, added = (self._survivors(rows, standings, fits) for rows in (stored, incoming))
+                merged = stack([kept, table.clustered(added)])
             else:
-                merged = self._survivors(stack([stored, incoming]), newest.hint("merge"))
-            transaction.replace_partitions(table, touched, merged, clustered=fits)
-        return set(touched)
+                merged = self._survivors(stack([stored, incoming]), standings, fits)
+            transaction.replace_partitions(table, rewritten, merged, clustered=fits)
+        return {tuple(partition) for partition, *_ in sizes}
 
     @property
     def _group(self) -> list[str]:
         """The columns on which rows compete."""
         return [*self.keys, "_own_load"]
 
-    def _ranked(self, rows: DataFrame, wins_ties: bool = False) -> DataFrame:
+    def _ranked(self, rows: DataFrame, is_new: bool = False) -> DataFrame:
+        """Add the `RANKING` columns."""
         version, has_null = ", ".join(self.version), " OR ".join(f"{key} IS NULL" for key in self.keys)
         return rows.selectExpr(
             "*",
-            f"struct({version}, {wins_ties} AS wins_ties) AS _rank",
+            f"{is_new} AS _is_new",
+            f"struct({version}, {is_new and not self.partial} AS wins_ties) AS _rank",
             f"CASE WHEN {has_null} THEN string(struct({version})) END AS _own_load",
         )
 
-    def _newest(self, stored: DataFrame, incoming: DataFrame, *aggregates: Column) -> DataFrame:
-        """The winning rank of every delivered key."""
-        contenders = stack([sharing_key(stored, incoming, self._group), incoming])
-        return contenders.groupBy(*self._group).agg(F.max("_rank").alias("_newest"), *aggregates)
+    def _standings(self, stored: DataFrame, incoming: DataFrame, *aggregates: Column) -> DataFrame:
+        """For every delivered key, the winning rank and whether any row loses to it."""
+        contenders = stack([sharing_key(stored, incoming, self._group), incoming]).groupBy(*self._group)
+        newest = F.max("_rank")
+        return contenders.agg(newest.alias("_newest"), (F.min("_rank") < newest).alias("_contested"), *aggregates)
+
+    def _broadcast_bytes(self) -> Column:
+        """What one row of the standings would add to a broadcast."""
+        return F.when(F.col("_contested"), F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD).otherwise(0)
 
-    def _survivors(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
-        matched = lookup(rows, newest.select(*self._group, "_newest"), self._group)
-        return matched.where("_newest IS NULL OR _rank = _newest").drop("_rank", "_own_load", "_newest")
+    def _survivors(self, rows: DataFrame, standings: DataFrame, fits: bool) -> DataFrame:
+        winners = standings.where("_contested").select(*self._group, "_newest")
+        matched = lookup(rows, F.broadcast(winners) if fits else winners.hint("merge"), self._group)
+        return matched.where("_newest IS NULL OR _rank = _newest").drop(*RANKING, "_newest")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.text import is_blank
+from spendmart.functions.text import blank_sql
 from spendmart.schemas import AMOUNT, TIMESTAMP, Feed, Field
 
 # The accepted spelling of each type. Spark's casts alone would also take exponents, padding, zones and bare dates.
@@ -22,7 +22,7 @@ LOADED, OVER_BUDGET = "loaded", "over_budget"
 
 def blanks_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn empty and white-space-only text into null; other text is not trimmed."""
-    return rows.withColumns({name: F.when(~is_blank(name), F.col(name)) for name in columns})
+    return rows.withColumns({name: F.expr(f"if({blank_sql(name)}, NULL, `{name}`)") for name in columns})
 
 
 def enforce_schema(records: DataFrame, feed: Feed) -> DataFrame:

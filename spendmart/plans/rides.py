@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions import ColumnOrName
 from spendmart.functions.calendar import WEEKEND, date_of, day_of_week, is_weekend, minutes_between
-from spendmart.functions.keys import natural_key, row_fingerprint, surrogate_key
+from spendmart.functions.keys import natural_key, packed, row_fingerprint, surrogate_key, unpacked
 from spendmart.functions.numbers import truncated_quotient, whole_quotient
 from spendmart.operators.joins import lookup
 from spendmart.operators.ranking import first_per_key
@@ -92,9 +92,14 @@ def dim_requests(raw_rides: DataFrame) -> DataFrame:
     )
 
 
+def with_id(requests: DataFrame) -> DataFrame:
+    """The requests that have an id. A filter on the id itself would be pushed down and hash every row twice."""
+    return requests.dropna(subset=["requested_at", "requested_by"])
+
+
 def dim_rides(raw_rides: DataFrame) -> DataFrame:
     """One row per driven ride. Of several rows with one id the least is kept, so reruns agree."""
-    return _chosen_rides(raw_rides).withColumns({"id": surrogate_key("id"), "request_id": F.lower(F.hex("request_id"))})
+    return _chosen_rides(raw_rides).withColumns({"id": surrogate_key("id"), "request_id": unpacked("request_id")})
 
 
 def dim_dates(raw_rides: DataFrame, weekend_days: Sequence[int] = WEEKEND) -> DataFrame:
@@ -116,7 +121,7 @@ def ride_details(rides: DataFrame, requests: DataFrame) -> DataFrame:
 
     A ride without a request stays. Where a request id repeats, its least row is shown.
     """
-    asked = first_per_key(requests.dropna(subset="id"), ["id"]).withColumnRenamed("id", "request_id")
+    asked = first_per_key(with_id(requests), ["id"]).withColumnRenamed("id", "request_id")
     return lookup(rides, asked.hint("merge"), ["request_id"]).withColumns(
         {
             "ride_minutes": minutes_between("started_at", "ended_at"),
@@ -131,7 +136,7 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasi
     `average_cost_per_kilometer` is by default the cost per ride, which is what existing readers of the column get.
     With `cost_basis="distance"` it is what its name says.
     """
-    return _daily_measures(rides.withColumn("request_id", F.unhex("request_id")), requests, cost_basis)
+    return _daily_measures(rides.withColumn("request_id", packed("request_id")), requests, cost_basis)
 
 
 def daily_rides(raw_rides: DataFrame, cost_basis: CostBasis = "rides") -> DataFrame:
@@ -143,7 +148,7 @@ def _chosen_rides(raw_rides: DataFrame) -> DataFrame:
     """The ride dimension with both ids in their shortest form, for shuffling: the ride's key, the request's bytes."""
     candidates = driven(raw_rides).select(
         ride_key().alias("id"),
-        F.unhex(request_id()).alias("request_id"),
+        packed(request_id()).alias("request_id"),
         F.col("data_inicio").alias("started_at"),
         F.col("data_final").alias("ended_at"),
         *(F.col(raw).alias(name) for raw, name in ROUTE.items()),
@@ -172,7 +177,7 @@ def _daily_measures(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis
     )
     wait = minutes_between("requested_at", "approved_at")
     # No ride has an empty request id. Were the key nullable, Spark would hash every request twice to filter on it.
-    requested = requests.groupBy(F.coalesce(F.unhex("id"), F.lit(b"")).alias("request_id")).agg(
+    requested = requests.groupBy(F.coalesce(packed("id"), F.lit(b"")).alias("request_id")).agg(
         F.count("*").alias("versions"), F.sum(wait).alias("wait"), F.count(wait).alias("waits")
     )
 

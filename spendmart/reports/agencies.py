@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import minutes_between, month_start
+from spendmart.functions.keys import packed
 from spendmart.functions.numbers import ratio, total, total_or_zero
 from spendmart.functions.text import canonical
 from spendmart.operators.joins import lookup
 from spendmart.operators.ranking import exact_percentiles
-from spendmart.plans.rides import distinct_rides
+from spendmart.plans.rides import distinct_rides, with_id
 from spendmart.schemas import TOTAL
 
 
 def monthly_spend(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """Per agency and month: rides, cost, distance, the true cost per kilometre, and its share and rank by cost."""
     # The agency is part of a request's id, so this has one row per id.
-    agencies = requests.dropna(subset="id").selectExpr("id AS request_id", "trim(requested_by) AS agency").distinct()
-    attributed = lookup(rides.dropna(subset="started_at"), agencies.hint("merge"), ["request_id"])
+    agencies = _identified(requests).select("request_id", "agency").distinct()
+    started = rides.dropna(subset="started_at").withColumn("request_id", packed("request_id"))
+    attributed = lookup(started, agencies.hint("merge"), ["request_id"])
     priced_distance = F.sum(F.when(F.col("cost").isNotNull(), F.col("distance")))
     spend = attributed.groupBy("agency", month_start("started_at").alias("month")).agg(
         F.count("*").alias("rides"),
@@ -36,11 +38,11 @@ def monthly_spend(rides: DataFrame, requests: DataFrame) -> DataFrame:
 def request_fulfilment(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """Per agency and reason, how many requests were approved and how many led to one or several rides."""
     reason = F.nullif(F.trim("reason"), F.lit(""))
-    asked = requests.dropna(subset="id").groupBy("id", F.trim("requested_by").alias("agency"), reason.alias("reason"))
+    asked = _identified(requests).groupBy("request_id", "agency", reason.alias("reason"))
     asked = asked.agg(F.max("approved_at").isNotNull().alias("was_approved"))
-    ridden = rides.groupBy(F.col("request_id").alias("id")).agg(F.count("*").alias("rides"))
+    ridden = rides.groupBy(packed("request_id").alias("request_id")).agg(F.count("*").alias("rides"))
     fulfilled = F.col("rides").isNotNull()
-    funnel = lookup(asked, ridden.hint("merge"), ["id"]).groupBy("agency", "reason")
+    funnel = lookup(asked, ridden.hint("merge"), ["request_id"]).groupBy("agency", "reason")
     return funnel.agg(
         F.count("*").alias("requests"),
         F.count_if("was_approved").alias("approved"),
@@ -97,3 +99,8 @@ def attestation_backlog(raw_rides: DataFrame) -> DataFrame:
         "open_rides",
         "open_cost",
     )
+
+
+def _identified(requests: DataFrame) -> DataFrame:
+    """The requests with an id, with that as a packed `request_id` and with their `agency`."""
+    return with_id(requests).withColumns({"request_id": packed("id"), "agency": F.trim("requested_by")})

@@ -94,7 +94,7 @@ def decode_at(decoder: json.JSONDecoder, content: str, start: int) -> tuple[str,
     """The JSON value that begins at `start`, both as written and decoded."""
     value, end = decoder.raw_decode(content, start)
     text = content[start:end]
-    if isinstance(value, dict) and ("\\ud" in text or "\\uD" in text):
+    if "\\" in text and ("\\ud" in text or "\\uD" in text) and isinstance(value, dict):
         value = {_encodable(key): _encodable(member) for key, member in value.items()}
     return text, value
 

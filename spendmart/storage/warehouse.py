@@ -3,17 +3,20 @@
 Spark cannot safely overwrite files that it is reading, nor replace several tables at once. So every write goes to a
 new folder, and a small JSON manifest, written last, says which folders make up each table:
 
-    root/raw_expenses/write=7-1f3c.../an_referencia=2022/me_referencia=11/part-....parquet
+    root/raw_expenses/write=1673200000-1f3c.../an_referencia=2022/me_referencia=11/part-....parquet
     root/_manifests/0000000007.json
 
 A job that dies leaves the previous manifest in force. Nothing is ever overwritten or deleted.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ Partition = tuple[int | None, ...]
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed while this one was running."""
+    """While this job ran, another changed one of the same tables."""
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,7 @@ class Transaction(Snapshot):
 
         Pass `clustered` if the rows need no shuffle to keep the number of files down.
         """
-        location, write = self._location(table), f"write={self.version + 1}-{uuid.uuid4().hex}"
+        location, write = self._location(table), f"write={int(time.time())}-{uuid.uuid4().hex}"
         schema = table.schema
         rows = rows.selectExpr(*schema.names).to(schema)
         writer = (table.with_levels(rows) if clustered else table.clustered(rows)).write
@@ -158,12 +161,13 @@ class Transaction(Snapshot):
         untouched = set(self.folders(table)) - set(self.folders(table, partitions))
         self.publish(table, untouched.union(self.write(table, rows, clustered=clustered)))
 
-    def manifest(self) -> dict:
-        return {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
-
 
 class Warehouse:
-    """The tables under `root`, on any Hadoop filesystem. Many jobs may read it; one at a time may write."""
+    """The tables under `root`, on any Hadoop filesystem.
+
+    Jobs that write different tables may run at the same time, provided that the filesystem renames atomically and
+    refuses to overwrite, as HDFS does. Elsewhere, give each concurrent job a warehouse of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -186,20 +190,20 @@ class Warehouse:
     def find(self, name: str) -> DataFrame | None:
         return self.snapshot().find(name)
 
-    def unused_folders(self, keep_versions: int = 7) -> list[str]:
+    def unused_folders(self, keep_versions: int = 7, min_age: timedelta = timedelta(days=7)) -> list[str]:
         """The folders that none of the latest `keep_versions` versions reads, for a retention policy to remove.
 
-        Neither the writes of a running job are listed, nor folders that a mark names, such as a mart's draft.
+        Folders younger than `min_age` may belong to a running job and are not listed, nor are those that a mark names.
         """
-        latest = self.snapshot()
+        latest, written_before = self.snapshot(), time.time() - min_age.total_seconds()
         oldest = max(latest.version - keep_versions + 1, 1)
         kept = [*map(self.snapshot, range(oldest, latest.version)), latest]
         unused, marks = [], json.dumps(latest.marks)
         for table in map(latest.table, latest.table_names):
             used = {folder for snapshot in kept for folder in snapshot.folders(table)}
             for folder in self.files.glob(f"{self.root}/{table.name}", _pattern("write=*", table)):
-                written_for = int(folder.removeprefix("write=").partition("-")[0])
-                if written_for < oldest and folder not in used and folder not in marks:
+                written_at = int(folder.removeprefix("write=").partition("-")[0])
+                if written_at <= written_before and folder not in used and folder not in marks:
                     unused.append(f"{self.root}/{table.name}/{folder}")
         return unused
 
@@ -211,11 +215,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, or none of them if it raises."""
-        transaction = Transaction(self, self._manifest())
-        unchanged = json.dumps(transaction.manifest())
-        yield transaction
-        if json.dumps(transaction.manifest()) != unchanged:
-            self._commit(transaction.manifest())
+        base = self._manifest()
+        changed = deepcopy(base)
+        yield Transaction(self, changed)
+        if changed != base:
+            self._commit(base, changed)
 
     def _manifest(self, version: int | None = None) -> dict:
         name = self.files.last_name(self._manifests, "*.json") if version is None else _manifest_name(version)
@@ -223,13 +227,26 @@ class Warehouse:
             return {"version": 0, "marks": {}, "tables": {}}
         return json.loads(self.files.read_text(f"{self._manifests}/{name}"))
 
-    def _commit(self, manifest: dict) -> None:
-        draft = f"{self._manifests}/{uuid.uuid4().hex}.draft"
-        self.files.create_text(draft, json.dumps(manifest, indent=1))
-        try:
-            self.files.rename(draft, f"{self._manifests}/{_manifest_name(manifest['version'])}")
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} changed while this job ran; run it again") from error
+    def _commit(self, base: dict, changed: dict) -> None:
+        """Publish the changes as the next version, trying again if another job takes that number first."""
+        while True:
+            manifest = _carried_over(base, changed, onto=self._manifest())
+            draft = f"{self._manifests}/{uuid.uuid4().hex}.draft"
+            self.files.create_text(draft, json.dumps(manifest, indent=1))
+            with suppress(FileExistsError):
+                return self.files.rename(draft, f"{self._manifests}/{_manifest_name(manifest['version'])}")
+
+
+def _carried_over(base: dict, changed: dict, onto: dict) -> dict:
+    """The manifest that follows `onto`, with the tables and marks in which `changed` differs from `base`."""
+    manifest = {"version": onto["version"] + 1}
+    for part in ("marks", "tables"):
+        names = {name for name in base[part] | changed[part] if base[part].get(name) != changed[part].get(name)}
+        if clashes := sorted(name for name in names if base[part].get(name) != onto[part].get(name)):
+            raise ConcurrentWriteError(f"{', '.join(clashes)} changed while this job ran; run it again")
+        theirs = {name: entry for name, entry in onto[part].items() if name not in names}
+        manifest[part] = theirs | {name: entry for name, entry in changed[part].items() if name in names}
+    return manifest
 
 
 def _manifest_name(version: int) -> str:

@@ -63,7 +63,7 @@ def test_a_hot_key_is_split_among_tasks(spark, settings, plan_of, operator):
     if operator == "lookup":
         result = lookup(rows, rows.groupBy("key").count(), ["key"])
     else:
-        result = Upsert(["key"], ["version"]).merge(rows, rows.withColumn("version", F.lit(2)))
+        result = Upsert(["key"], ["version"], broadcast_limit=0).merge(rows, rows.withColumn("version", F.lit(2)))
     assert len(result.collect()) == 30_000
     assert "skew=true" in plan_of(result)
 

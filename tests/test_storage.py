@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,12 +46,21 @@ def test_a_write_that_fails_midway_changes_nothing(spark, warehouse):
     assert rows_of(warehouse.read(NUMBERS)) == [(0,), (1,)]
 
 
-def test_the_second_of_two_writers_is_refused(spark, warehouse):
-    with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
+def test_jobs_on_different_tables_may_overlap(warehouse):
+    with warehouse.transaction() as slow:
         slow.reset(NOTES)
         with warehouse.transaction() as fast:
             fast.reset(NUMBERS)
-    assert warehouse.snapshot().table_names == ["numbers"]
+    assert warehouse.snapshot().table_names == ["notes", "numbers"]
+
+
+def test_the_second_of_two_writers_of_one_table_is_refused(spark, warehouse):
+    with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
+        slow.reset(NOTES)
+        slow.append(NUMBERS, spark.range(1))
+        with warehouse.transaction() as fast:
+            fast.append(NUMBERS, spark.range(2))
+    assert (warehouse.snapshot().table_names, warehouse.read(NUMBERS).count()) == (["numbers"], 2)
 
 
 def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
@@ -60,8 +70,9 @@ def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace_partitions(NUMBERS, {(1,)}, spark.range(15, 17))
     assert warehouse.read(NUMBERS).count() == 12
-    assert warehouse.unused_folders(keep_versions=2) == []
-    assert warehouse.unused_folders(keep_versions=1) == [f"{warehouse.root}/numbers/{superseded}"]
+    assert warehouse.unused_folders(keep_versions=1) == []
+    assert warehouse.unused_folders(keep_versions=2, min_age=timedelta(0)) == []
+    assert warehouse.unused_folders(keep_versions=1, min_age=timedelta(0)) == [f"{warehouse.root}/numbers/{superseded}"]
     assert warehouse.snapshot(1).read(NUMBERS).count() == 20
 
 
