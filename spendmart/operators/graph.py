@@ -1,30 +1,32 @@
-"""Graph operators as iterated joins. Every step is checkpointed, so a lost executor costs one step at most."""
+"""Graph operators as iterated joins.
+
+Every step is written to the shared folder, so a lost executor costs one step at most. A checkpoint would do that too,
+but it keeps the plan's size estimate, which squares with each self-join until planning itself stalls.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.joins import lookup, stack
-from spendmart.storage.scratch import checkpoint
+from spendmart.storage.scratch import Workspace, checkpoint
 
-# A long stride may produce this many candidates per known pair before single links are the cheaper way on.
-STRIDE_BUDGET = 2
+# A long stride is taken if it makes no more candidates per known pair than this, or so few that they cost nothing.
+CANDIDATES_PER_PAIR = 2
+FREE_CANDIDATES = 5_000_000
 
 
-def transitive_closure(links: DataFrame) -> DataFrame:
+def transitive_closure(links: DataFrame, free_candidates: int = FREE_CANDIDATES) -> DataFrame:
     """Every `ancestor` and different `descendant` that a chain of `links` connects, with the shortest `distance`.
 
     Each step extends only the longest chains found so far, by any known chain. That doubles the reach, so depth d
     takes log d steps. Where the graph is so dense that such a step would explode, it extends by single links.
     """
     direct = links.where("ancestor <> descendant").select("ancestor", "descendant").distinct()
-    known, reach = checkpoint(direct.withColumn("distance", F.lit(1))), 1
-    while stride := _next_stride(known, reach):
-        longest = known.where(F.col("distance") == reach).selectExpr("ancestor", "descendant AS via")
-        onward = known.where(F.col("distance") <= stride).withColumnRenamed("ancestor", "via")
-        longer = longest.join(onward, "via").selectExpr("ancestor", "descendant", f"distance + {reach} AS distance")
-        pairs = stack([known, longer.where("ancestor <> descendant")]).groupBy("ancestor", "descendant")
-        known, reach = checkpoint(pairs.agg(F.min("distance").alias("distance"))), reach + stride
-    return known
+    with Workspace(links.sparkSession) as workspace:
+        known, reach = workspace.stage(direct.withColumn("distance", F.lit(1))), 1
+        while stride := _next_stride(known, reach, free_candidates):
+            known, reach = workspace.stage(_extended(known, reach, stride)), reach + stride
+        return checkpoint(known)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,13 +36,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), which never add edges and need few steps even for long chains.
     """
     ordered = edges.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = checkpoint(ordered.distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    return edges.withColumnRenamed("other", "root")
+    with Workspace(edges.sparkSession) as workspace:
+        edges = workspace.stage(ordered.distinct())
+        while not _are_stars(edges):
+            edges = workspace.stage(_small_star(workspace.stage(_large_star(edges))))
+        return checkpoint(edges.withColumnRenamed("other", "root"))
+
+
+def _extended(known: DataFrame, reach: int, stride: int) -> DataFrame:
+    """The `known` pairs, and those that up to `stride` more links add to the chains of length `reach`."""
+    longest = known.where(F.col("distance") == reach).selectExpr("ancestor", "descendant AS via")
+    onward = known.where(F.col("distance") <= stride).withColumnRenamed("ancestor", "via")
+    longer = longest.join(onward, "via").selectExpr("ancestor", "descendant", f"distance + {reach} AS distance")
+    pairs = stack([known, longer.where("ancestor <> descendant")]).groupBy("ancestor", "descendant")
+    return pairs.agg(F.min("distance").alias("distance"))
 
 
-def _next_stride(known: DataFrame, reach: int) -> int:
+def _next_stride(known: DataFrame, reach: int, free_candidates: int) -> int:
     """How many links the next step may add; 0 if no chain can be extended."""
     arriving = known.where(F.col("distance") == reach).selectExpr("descendant AS via", "1 AS arriving")
     leaving = known.selectExpr("ancestor AS via", "1 AS leaving")
@@ -49,7 +61,7 @@ def _next_stride(known: DataFrame, reach: int) -> int:
     candidates, pairs = degrees.selectExpr("sum(arriving * leaving)", "sum(leaving)").first()
     if not candidates:
         return 0
-    return reach if candidates <= STRIDE_BUDGET * pairs else 1
+    return reach if candidates <= max(CANDIDATES_PER_PAIR * pairs, free_candidates) else 1
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:

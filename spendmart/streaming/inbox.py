@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendmart.session import lent_settings
 from spendmart.storage.filesystem import FileSystem
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Warehouse
@@ -26,7 +27,9 @@ def replay(
     its checkpoint for the next.
     """
     spark = table.sparkSession
-    with Workspace(spark) as workspace:
+    # State partitions are never merged, and a rehearsal needs no room to grow.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with Workspace(spark) as workspace, lent_settings(spark, one_per_core):
         files = FileSystem(spark, workspace.folder)
         waiting, inbox = f"{workspace.folder}/waiting", f"{workspace.folder}/inbox"
         table.withColumn("arrival", F.floor(F.rand(seed=1) * arrivals)).write.partitionBy("arrival").parquet(waiting)

@@ -1,11 +1,11 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendmart.session import lent_settings
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Transaction, Warehouse
 
@@ -46,18 +46,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with lent_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it does not set itself; a stream copies them when it starts."""
-    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

@@ -120,7 +120,7 @@ def test_every_organisation_with_a_history_gets_three_forecasts(spark, data_dir)
             ifnull(sum(va_custo) FILTER (an_referencia = 2022 AND me_referencia = month), 0)
         FROM (SELECT *, unnest([10, 11, 12]) AS month FROM raw_expenses)
         WHERE va_custo > 0 AND me_referencia BETWEEN 1 AND 12 AND co_siorg_n04 <> '-9'
-        GROUP BY co_siorg_n04, month HAVING min(an_referencia * 100 + me_referencia) <= 202209
+        GROUP BY co_siorg_n04, month HAVING min(an_referencia::BIGINT * 100 + me_referencia) <= 202209
     """
     forecasts = queries.forecast_monthly_expenses(spark, data_dir)
     assert_same_rows(forecasts.drop("forecast"), run_sql(sql, data_dir).fetchall())

@@ -84,7 +84,14 @@ def test_transitive_closure_around_a_hub(spark):
     spokes = range(1, 30)
     links = small_table(spark, [(0, n) for n in spokes] + [(n, 0) for n in spokes], "ancestor int, descendant int")
     expected = [(a, b, 1 if 0 in (a, b) else 2) for a, b in product(range(30), repeat=2) if a != b]
-    assert_same_rows(graph.transitive_closure(links), expected)
+    assert_same_rows(graph.transitive_closure(links, free_candidates=0), expected)
+
+
+def test_transitive_closure_of_a_deep_and_dense_graph(spark):
+    nodes = range(200)
+    links = [(a, b) for a, b in product(nodes, nodes) if b // 5 - a // 5 == 1]
+    expected = [(a, b, b // 5 - a // 5) for a, b in product(nodes, nodes) if b // 5 > a // 5]
+    assert_same_rows(graph.transitive_closure(small_table(spark, links, "ancestor int, descendant int")), expected)
 
 
 def test_islands_that_span_many_tiles(spark):
