@@ -6,6 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow `rows` for broadcast if there are few of them, so that the other side of a join is not shuffled.
+
+    They are counted unless `count` is given, so they should be stored already. Too many are joined by a shuffle.
+    """
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `summary` that has one row per key. Nulls match each other, as they do in `groupBy`.
