@@ -9,10 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.llm.blocks import map_blocks
+from spendmart.llm.blocks import map_blocks, texts_of
 from spendmart.llm.bpe import decode_documents, encode_documents
+from spendmart.llm.fingerprints import add_fingerprints, build_lexicon
+from spendmart.llm.language import identify_languages, train_language_model
+from spendmart.llm.near_duplicates import find_near_duplicates
+from spendmart.llm.neighbours import build_index, search
 from spendmart.llm.packing import cut_pieces, pack_pieces
+from spendmart.llm.quality import classify_quality
 from spendmart.llm.ragged import from_lists
+from spendmart.llm.substrings import remove_repeated_passages
 from spendmart.llm.token_counts import count_tokens
 from spendmart.llm.token_store import read_token_store, write_token_store
 from spendmart.llm.vocabulary import Vocabulary, tokenizer_file
@@ -24,6 +30,10 @@ CONTEXT_TOKENS = 1024
 STORE_END_ID = 0
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END_ID = 2
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+# Any run of ASCII white space but a single space.
+IRREGULAR_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +41,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    return read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the third of them that is `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    identified = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted documents, and whether that keeps it."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 80% of their word pairs, and which document of each is kept."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words, and a digest of those that it keeps."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
+    kept_words = F.trim(F.regexp_replace("text", IRREGULAR_SPACING, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint under the lexicon of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return add_fingerprints(texts_of(documents), build_lexicon(documents))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary(tokenizer_file(BYTE_TOKENIZER)))
@@ -66,7 +118,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with the checksum of its ids."""
-    vocabulary = Vocabulary(tokenizer_file(WORD_TOKENIZER))
-    pieces = cut_pieces(read_table(spark, data_dir, "documents"), vocabulary, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """`packed_pieces` for any documents."""
+    pieces = cut_pieces(documents, Vocabulary(tokenizer_file(WORD_TOKENIZER)), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digests, SEQUENCE_TOKENS)
