@@ -15,6 +15,7 @@ from spendmart.functions.calendar import Month, month_index
 from spendmart.functions.hierarchy import if_present
 from spendmart.functions.numbers import total, total_or_zero
 from spendmart.models.evaluation import Evaluation
+from spendmart.operators.joins import broadcast_if_few
 from spendmart.plans.expenses import MONTH_DDL, calendar_months, charges
 from spendmart.schemas import TOTAL
 from spendmart.storage.scratch import checkpoint
@@ -22,6 +23,8 @@ from spendmart.storage.warehouse import Table, Warehouse
 
 # Months are counted from the last one of the history, which is 0.
 LAST_YEAR = range(-11, 1)
+# All history counts. Before this many months, a month's weight halves with each year.
+RECENT_MONTHS = 24
 
 FORECASTS = Table(
     "expense_forecasts", f"organisation string, {MONTH_DDL}, actual {TOTAL}, forecast double, baseline double"
@@ -43,21 +46,23 @@ def forecast_spending(raw_expenses: DataFrame, history_through: Month, horizon:
         "va_custo",
     )
     spend = checkpoint(lines.dropna().groupBy("organisation", "month").agg(total("va_custo").alias("amount")))
-    two_years = spend.where(month.between(-23, 0))
-    totals = dict(two_years.groupBy("month").agg(F.sum(amount).cast("double")).collect())
+    weight = F.pow(0.5, F.greatest(1 - RECENT_MONTHS - month, F.lit(0)) / 12)
+    months = spend.where(month <= 0).groupBy("month").agg(F.sum(amount).cast("double").alias("total"))
+    months = checkpoint(months.withColumn("weight", weight))
+    last_year, growth = dict(months.where(month.isin(*LAST_YEAR)).select("month", "total").collect()), _growth(months)
 
-    organisations = spend.groupBy("organisation").agg(
+    organisations = spend.join(broadcast_if_few(months), "month", "left").groupBy("organisation").agg(
         F.min("month").alias("first_month"),
         (total_or_zero(F.when(month.isin(*LAST_YEAR), amount)).cast("double") / 12).alias("baseline"),
         F.array(*(total_or_zero(F.when(month == ahead, amount)) for ahead in range(1, horizon + 1))).alias("actuals"),
-        _expected_share(totals, at=(1 + horizon) / 2).alias("share"),
+        _expected_share(months, at=(1 + horizon) / 2).alias("share"),
     )
     coming = [
         F.struct(
             F.lit((origin + ahead - 1) // 12).alias("reference_year"),
             F.lit((origin + ahead - 1) % 12 + 1).alias("reference_month"),
             F.col("actuals")[ahead - 1].alias("actual"),
-            F.round(F.col("share") * _expected_total(totals, ahead), 2).alias("forecast"),
+            F.round(F.col("share") * _expected_total(last_year, growth, ahead), 2).alias("forecast"),
         )
         for ahead in range(1, horizon + 1)
     ]
@@ -74,32 +79,42 @@ def publish_forecast(
         return Evaluation("total absolute error", *errors.first()).record(transaction, FORECASTS)
 
 
-def _expected_total(totals: Mapping[int, float], ahead: int) -> float:
+def _growth(months: DataFrame) -> float:
+    """By what factor the total grows in a year, over all months that are also known a year earlier."""
+    paired = months.join(months.selectExpr("month + 12 AS month", "total AS earlier"), "month")
+    now, before = (_exact_sum(F.col("weight") * F.col(name)) for name in ("total", "earlier"))
+    return paired.select(F.try_divide(now, before)).first()[0] or 1.0
+
+
+def _expected_total(last_year: Mapping[int, float], growth: float, ahead: int) -> float:
     """What all organisations together will spend; their recent mean if that month is unknown a year earlier."""
-    recent = [past for past in LAST_YEAR if past in totals]
-    if ahead - 12 not in totals:
-        return fmean(totals[past] for past in recent) if recent else 0.0
-    paired = [past for past in recent if past - 12 in totals]
-    growth = sum(totals[past] for past in paired) / sum(totals[past - 12] for past in paired) if paired else 1
-    return totals[ahead - 12] * growth
+    if ahead - 12 in last_year:
+        return last_year[ahead - 12] * growth
+    return fmean(last_year.values()) if last_year else 0.0
 
 
-def _expected_share(totals: Mapping[int, float], at: float) -> Column:
+def _expected_share(months: DataFrame, at: float) -> Column:
     """An aggregate over one organisation's months: the share of the total that it will typically have in month `at`.
 
-    A straight line is fitted through its monthly shares, and its slope is trusted as far as it stands out from the
-    noise. Erratic spending is skewed, so the result is then lowered from the mean to the median of a log-normal.
+    A weighted straight line is fitted through its monthly shares, and its slope is trusted as far as it stands out from
+    the noise. Erratic spending is skewed, so the result is then lowered from the mean to the median of a log-normal.
     """
-    if not totals:
+    month, weight = F.col("month"), F.col("weight")
+    weights, first, second = months.select(*(_exact_sum(weight * F.pow(month, power)) for power in range(3))).first()
+    if not weights:
         return F.lit(0.0)
-    month, months, centre = F.col("month"), len(totals), fmean(totals)
-    spread = sum((past - centre) ** 2 for past in totals) or 1
-    total_by_month = F.map_from_arrays(F.lit(list(totals)).cast("array<bigint>"), F.lit(list(totals.values())))
-    share = F.coalesce(F.col("amount") / total_by_month[month], F.lit(0))
+    centre = first / weights
+    spread = max(second - first * centre, 0) or 1
+    share = F.col("amount") / F.col("total")
 
-    mean, slope = F.sum(share) / months, F.sum(share * (month - centre)) / spread
+    mean, slope = F.sum(weight * share) / weights, F.sum(weight * share * (month - centre)) / spread
     explained = slope * slope * spread
-    noise = F.abs(F.sum(share * share) - mean * mean * months - explained) / max(months - 2, 1)
+    noise = F.abs(F.sum(weight * share * share) - mean * mean * weights - explained) / max(weights - 2, 1)
     trust = F.greatest(1 - F.try_divide(noise, explained), F.lit(0))
     typical = F.try_divide(mean, F.sqrt(mean * mean + noise))
     return F.greatest((mean + trust * slope * (at - centre)) * typical, F.lit(0))
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum of doubles that does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(38,12)")).cast("double")

@@ -1,90 +1,102 @@
 """Peer groups of cost centres that spend on the same things, whatever their size."""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.functions.keys import row_fingerprint
 from spendmart.functions.numbers import ratio, total
 from spendmart.operators.joins import lookup
+from spendmart.operators.sequences import running_total
 from spendmart.plans.expenses import charges, cost_center
-from spendmart.storage.scratch import checkpoint
+from spendmart.storage.scratch import Workspace, checkpoint
 
-# Bounds the centroids that k-means broadcasts. Elements beyond the most widely used share dimensions by their hash.
-MAX_DIMENSIONS = 1024
-PROFILES_PER_TASK = 20_000
-MAX_ITERATIONS = 100
-SEEDS = range(1, 11)
+PROFILES_PER_TASK = 2_000
+ITERATIONS_PER_ATTEMPT = 100
+ATTEMPTS = 10
+# A grouping is settled once this share of the centres is no nearer to another group's mean than to their own.
+SETTLED_SHARE = 0.95
 
 
 def peer_groups(raw_expenses: DataFrame, groups: int = 5) -> DataFrame:
     """Each cost centre with its total, its main element, its k-means `cluster` and its `distance` from that mean.
 
-    A centre's profile is the share of its charges that goes to each expense element.
+    A centre's profile is the share of its charges that goes to each expense element. Equal profiles share a group, and
+    all groups are used if there are that many profiles. Raises RuntimeError if no settled grouping is found.
     """
     spend = charges(raw_expenses).groupBy(cost_center(), F.col("id_elemento_despesa_nade").alias("element"))
     spend = spend.agg(total("va_custo").alias("amount")).dropna()
     # Whole cents are exact as doubles, so centres with equal proportions get identical profiles.
     cents = F.col("amount") * 100
     shares = checkpoint(spend.withColumn("share", ratio(cents, F.sum(cents).over(Window.partitionBy("cost_center")))))
-    labels = _assign_clusters(shares, groups)
-    return _describe_members(shares.join(labels, "cost_center"), labels.groupBy("cluster").count())
 
+    elements = shares.select("element", F.lit(1).alias("one")).distinct()
+    axes = running_total(elements, [], ["element"], "one", "axis").selectExpr("element", "int(axis - 1) AS axis")
+    entries = F.array_sort(F.collect_list(F.struct("axis", "share"))).alias("entries")
+    centres = lookup(shares, axes, ["element"], "inner").groupBy("cost_center").agg(entries)
+    centres = checkpoint(centres.withColumn("profile", row_fingerprint(["entries"])))
+    profiles = centres.groupBy("profile").agg(F.first("entries").alias("entries"), F.count("*").alias("centres"))
+    count, last_axis = profiles.agg(F.count("*"), F.max(F.array_max("entries.axis"))).first()
 
-def _assign_clusters(shares: DataFrame, groups: int) -> DataFrame:
-    """`cost_center` and `cluster`."""
-    usage = shares.groupBy("element").count().orderBy(F.desc("count"), "element")
-    elements = [row.element for row in usage.take(MAX_DIMENSIONS)]
-    if not elements:
-        return shares.select("cost_center", F.lit(0).alias("cluster"))
+    if count <= groups:
+        attempts = [profiles.select("profile", (F.row_number().over(Window.orderBy("entries")) - 1).alias("cluster"))]
+    else:
+        attempts = _kmeans_attempts(_vectors(profiles, count, last_axis + 1), groups)
+    for clusters in attempts:
+        labels = checkpoint(lookup(centres, clusters, ["profile"], "inner").select("cost_center", "cluster"))
+        sizes = dict(labels.groupBy("cluster").count().collect())
+        if len(sizes) == min(groups, count):
+            members = checkpoint(_describe_members(shares.join(labels, "cost_center"), sizes or {0: 1}))
+            if members.where("settled").count() >= SETTLED_SHARE * sum(sizes.values()):
+                return members.drop("settled")
+    raise RuntimeError(f"k-means found no {groups} settled groups in {ATTEMPTS} attempts")
 
-    listed = F.nullif(F.array_position(F.lit(elements), F.col("element")), F.lit(0))
-    dimension = F.coalesce(listed, F.pmod(F.xxhash64("element"), F.lit(len(elements))) + 1)
-    profiles = (
-        shares.groupBy("cost_center", dimension.alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("cost_center")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("sparse"))
-        .selectExpr("cost_center", f"transform(sequence(1, {len(elements)}), at -> coalesce(sparse[at], 0)) AS profile")
-    )
 
-    # The seed only fixes the outcome if the layout is fixed too, so that is derived from the data alone.
-    centres, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
-    tasks = math.ceil(centres / PROFILES_PER_TASK)
-    laid_out = profiles.repartition(tasks, F.xxhash64("cost_center")).sortWithinPartitions("cost_center")
-    vectors = checkpoint(laid_out.select("cost_center", array_to_vector("profile").alias("features")))
-    return _fit(vectors, groups, min(groups, distinct)).transform(vectors).select("cost_center", "cluster")
+def _vectors(profiles: DataFrame, count: int, dimensions: int) -> DataFrame:
+    """Each `profile` with its number of `centres` and its sparse vector of `features`, one dimension per element."""
+    sparse = f"struct(0Y AS type, {dimensions} AS size, entries.axis AS indices, entries.share AS values) AS features"
+    rows = profiles.selectExpr("profile", "centres", sparse)
+    with Workspace(rows.sparkSession) as workspace:
+        # Spark has no function that makes a sparse vector, but it reads one from this struct.
+        vectors = workspace.stage(rows, rows.drop("features").schema.add("features", VectorUDT()))
+        # The seed only fixes the outcome if the layout is fixed too, so that is derived from the data alone.
+        laid_out = vectors.repartition(math.ceil(count / PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
+        return checkpoint(laid_out)
 
 
-def _fit(vectors: DataFrame, groups: int, attainable: int) -> KMeansModel:
-    """K-means, seeded anew in the rare case that it leaves a cluster empty."""
-    for seed in SEEDS:
-        kmeans = KMeans(k=groups, seed=seed, initSteps=seed + 1, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-        model = kmeans.fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= attainable:
-            break
-    return model
+def _kmeans_attempts(vectors: DataFrame, groups: int) -> Iterator[DataFrame]:
+    """Each `profile`'s `cluster`, from ever more thorough runs."""
+    for attempt in range(1, ATTEMPTS + 1):
+        effort = {"seed": attempt, "initSteps": attempt + 1, "maxIter": attempt * ITERATIONS_PER_ATTEMPT}
+        kmeans = KMeans(k=groups, weightCol="centres", predictionCol="cluster", solver="row", **effort)
+        yield kmeans.fit(vectors).transform(vectors).select("profile", "cluster")
 
 
-def _describe_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Distances from the clusters' mean profiles, exact over all elements."""
-    sums = members.groupBy("cluster", "element").agg(F.sum("share").alias("sum"))
-    means = checkpoint(sums.join(sizes, "cluster").selectExpr("cluster", "element", "sum / count AS mean"))
-    norms = means.groupBy("cluster").agg(F.sum(F.pow("mean", 2)).alias("norm"))
-    centres = (
-        lookup(members, means, ["cluster", "element"])
-        .groupBy("cost_center", "cluster")
-        .agg(
-            total("amount").alias("total_expense"),
-            F.min_by("element", F.struct(-F.col("amount"), "element")).alias("main_element"),
-            F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("gaps"),
-            F.sum(F.pow("mean", 2)).alias("covered"),
-        )
-    )
+def _describe_members(members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each centre's distance from its cluster's mean profile, exact over all elements, and whether it is `settled`."""
+    clusters, share = range(len(sizes)), F.col("share")
+    sums = (F.sum(F.when(F.col("cluster") == at, share).otherwise(0)) / sizes[at] for at in clusters)
+    means = checkpoint(members.groupBy("element").agg(F.array(*sums).alias("means")))
+    squares = [F.sum(F.pow(F.col("means")[at], 2)) for at in clusters]
     # On an element that a centre does not use, its gap is the mean itself.
-    distance = F.sqrt(F.col("gaps") + F.round(F.abs(F.col("norm") - F.col("covered")), 14))
-    return lookup(centres, norms, ["cluster"]).select(
-        "cost_center", "total_expense", "main_element", "cluster", distance.alias("distance")
+    distances = (
+        F.sqrt(F.sum(F.pow(share - F.col("means")[at], 2)) + F.round(F.abs(F.lit(norm or 0.0) - squares[at]), 14))
+        for at, norm in enumerate(means.agg(*squares).first())
+    )
+    centres = lookup(members, means, ["element"]).groupBy("cost_center", "cluster").agg(
+        total("amount").alias("total_expense"),
+        F.min_by("element", F.struct(-F.col("amount"), "element")).alias("main_element"),
+        F.array(*distances).alias("distances"),
+    )
+    return centres.selectExpr(
+        "cost_center",
+        "total_expense",
+        "main_element",
+        "cluster",
+        "distances[cluster] AS distance",
+        "distances[cluster] <= array_min(distances) + 1e-12 AS settled",
     )

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendmart.storage.filesystem import FileSystem
 
@@ -50,8 +51,8 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self._lifetime.__exit__(*failure)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Compute `rows` once into Parquet, so that each later step reads only the columns it needs."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(read_as or rows.schema).parquet(path)

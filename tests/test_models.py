@@ -114,6 +114,46 @@ def test_centres_with_equal_proportions_share_a_group(spark):
     assert large[2] == 0
 
 
+def spending(spark, amounts: dict[str, dict[int, int]]):
+    lines = [
+        expense(centre, id_elemento_despesa_nade=str(element), va_custo=str(amount))
+        for centre, elements in amounts.items()
+        for element, amount in elements.items()
+    ]
+    return table(spark, "raw_expenses", lines)
+
+
+@pytest.mark.parametrize("centres", [1, 4, 6])
+def test_a_few_centres_over_many_elements_get_a_group_each(spark, centres):
+    amounts = {f"c{n}": {element: 1 + element * n for element in range(15)} for n in range(centres)}
+    labels = [label for (label,) in rows_of(peer_groups(spending(spark, amounts)), "cluster")]
+    assert len(labels) == centres and set(labels) == set(range(min(centres, 5)))
+
+
+def test_thousands_of_elements_stay_apart(spark):
+    amounts = {f"c{n}": {5000 + n % 5: 10_000} | dict.fromkeys(range(n * 60, n * 60 + 60), 1) for n in range(25)}
+    rows = rows_of(peer_groups(spending(spark, amounts)), "cost_center", "cluster")
+    profiles = np.array([[amounts[centre].get(element, 0) for element in range(5005)] for centre, _ in rows])
+    labels = np.array([label for _, label in rows])
+    distances = [np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in range(5)]
+    assert np.bincount(labels).tolist() == [5] * 5 and (np.argmin(distances, axis=0) == labels).all()
+
+
+def test_a_grouping_that_does_not_settle_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("spendmart.models.peer_groups.SETTLED_SHARE", 1.1)
+    with pytest.raises(RuntimeError, match="settled"):
+        peer_groups(spending(spark, {"only": {1: 1}}))
+
+
+def test_history_older_than_two_years_counts_in_the_forecast(spark):
+    def forecast(oldest_cost: str) -> list[tuple]:
+        costs = {2019: oldest_cost, 2020: "100", 2021: "100"}
+        lines = [expense(an_referencia=year, me_referencia=10, va_custo=cost) for year, cost in costs.items()]
+        return rows_of(forecast_spending(table(spark, "raw_expenses", lines), (2022, 9), horizon=1), "forecast")
+
+    assert forecast("100") == [(100,)] < forecast("50")
+
+
 def test_every_organisation_with_a_history_gets_three_forecasts(spark, data_dir):
     sql = """
         SELECT co_siorg_n04, 2022, month,
