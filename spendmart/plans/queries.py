@@ -58,5 +58,9 @@ def fact_monthly_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_monthly_expenses_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly fact over every distinct charge instead of one per status, nature and month."""
+    """The monthly fact over every distinct charge instead of one per status, nature and month.
+
+    As in that fact, a cost centre that has moved counts under each of its paths, so the totals exceed those of the
+    lines. `monthly_expenses_all_lines` counts every line once.
+    """
     return expenses.monthly_expenses(read_input(spark, data_dir, "raw_expenses"), grain="line")

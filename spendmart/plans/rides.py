@@ -134,7 +134,7 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame, cost_basis: CostBasi
     """Requests, rides, cost, duration, approval wait and distance per start date. Quotients are truncated.
 
     `average_cost_per_kilometer` is by default the cost per ride, which is what existing readers of the column get.
-    With `cost_basis="distance"` it is what its name says.
+    With `cost_basis="distance"` it is what its name says, over the rides whose cost is known.
     """
     return _daily_measures(rides.withColumn("request_id", packed("request_id")), requests, cost_basis)
 
@@ -172,6 +172,7 @@ def _daily_measures(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis
         F.count("cost").alias("costs"),
         F.sum("distance").alias("distance"),
         F.count("distance").alias("distances"),
+        F.sum(F.when(F.col("cost").isNotNull(), F.col("distance"))).alias("priced_distance"),
         F.sum(duration).alias("duration"),
         F.count(duration).alias("durations"),
     )
@@ -188,7 +189,7 @@ def _daily_measures(rides: DataFrame, requests: DataFrame, cost_basis: CostBasis
         return F.sum(F.col(measure) * F.col("rows"))
 
     cost, distance = over_rides("cost"), over_rides("distance")
-    basis = {"rides": F.sum("rides"), "distance": distance}[cost_basis]
+    basis = {"rides": F.sum("rides"), "distance": over_rides("priced_distance")}[cost_basis]
     return (
         booked.join(requested.hint("merge"), "request_id", "left")
         .groupBy("date")

@@ -1,5 +1,5 @@
 WITH distances AS (
-    SELECT started_at::DATE AS day, (sum(distance) * 100)::HUGEINT AS decametres
+    SELECT started_at::DATE AS day, (sum(distance) FILTER (cost IS NOT NULL) * 100)::HUGEINT AS decametres
     FROM dim_rides AS ride
     LEFT JOIN dim_requests AS request ON request.id = ride.request_id
     GROUP BY day

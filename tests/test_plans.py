@@ -32,7 +32,7 @@ def test_daily_measures(spark):
     total, per_ride, mean_cost, mean_distance = map(Decimal, ("20.01", "6.67", "10.00", "1.66"))
     expected = (day("2022-03-01"), 1, 3, total, per_ride, 1, None, mean_cost, mean_distance)
     assert rows_of(rides.daily_rides(raw)) == [expected]
-    assert rows_of(rides.daily_rides(raw, "distance"), "average_cost_per_kilometer") == [(Decimal("4.002"),)]
+    assert rows_of(rides.daily_rides(raw, "distance"), "average_cost_per_kilometer") == [(Decimal("6.67"),)]
 
 
 def test_a_repeated_request_id_repeats_its_rides_in_the_sums(spark):
