@@ -1,13 +1,16 @@
 """The audits, run on the input tables in `data_dir`."""
 
+from collections.abc import Callable
 from dataclasses import astuple
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.audits import expense_lines, keys, profiles, reconciliation, snapshots, suspect_rides
-from spendmart.jobs.marts import expenses_mart, rides_mart
-from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, preview_deliveries, reset_raw_table
+from spendmart.audits import expense_lines, keys, profiles, reconciliation, snapshots, source_lines, suspect_rides
+from spendmart.jobs.expense_ingestion import ingest_expenses
+from spendmart.jobs.marts import Dimension, Mart, expenses_mart, rides_mart
+from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, import_history, preview_deliveries, reset_raw_table
 from spendmart.operators import gates
 from spendmart.operators.joins import stack
 from spendmart.plans.expenses import dim_cost_centers_relationship, dim_expenses
@@ -16,6 +19,7 @@ from spendmart.schemas import EXPENSES
 from spendmart.session import run_together, small_table
 from spendmart.sources.files import find_input, read_input
 from spendmart.sources.paged_feed import read_page_headers, walk_fetches
+from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Warehouse
 
 RAW_TABLES = ("raw_rides", "raw_expenses")
@@ -33,16 +37,19 @@ def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key gate's verdict on all six dimensions, before and after the deliveries."""
-    states = {
-        "stored": _dimensions(*(read_input(spark, data_dir, name) for name in RAW_TABLES)),
-        "updated": _dimensions(_updated_rides(spark, data_dir), _updated_expenses(spark, data_dir)),
-    }
 
-    def verdict(state: str, name: str) -> tuple:
-        check = gates.check_unique_key(name, states[state][name])
-        return state, name, check.row_count, check.distinct_keys, check.null_keys, check.passed
+    def verdict(state: str, dimension: Dimension, raw: DataFrame) -> tuple:
+        check = gates.check_unique_key(dimension.table.name, dimension.build(raw))
+        return state, check.table_name, check.row_count, check.distinct_keys, check.null_keys, check.passed
 
-    verdicts = run_together(spark, [partial(verdict, state, name) for state in states for name in states[state]])
+    def judge(state: str, mart: Mart, updated: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
+        raw = read_input(spark, data_dir, mart.source) if state == "stored" else workspace.stage(updated(spark, data_dir))
+        return run_together(spark, [partial(verdict, state, dimension, raw) for dimension in mart.dimensions])
+
+    feeds = ((rides_mart(), _updated_rides), (expenses_mart(), _updated_expenses))
+    with Workspace(spark) as workspace:
+        judged = run_together(spark, [partial(judge, state, *feed) for state in ("updated", "stored") for feed in feeds])
+    verdicts = chain.from_iterable(judged)
     counts = "row_count bigint, distinct_keys bigint, null_keys bigint"
     return small_table(spark, verdicts, f"state string, table_name string, {counts}, passed boolean")
 
@@ -97,6 +104,14 @@ def expense_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.feed_freshness(walk_fetches(headers).fetches)
 
 
+def expense_source_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organisation and month, the feed's lines that ingestion lost, and the stored ones that it no longer sends."""
+    warehouse, responses = Warehouse.temporary(spark), read_input(spark, data_dir, "expense_pages")
+    import_history(RAW_EXPENSES, read_input(spark, data_dir, "raw_expenses"), warehouse)
+    ingest_expenses(responses, warehouse)
+    return source_lines.source_mismatches(RAW_EXPENSES.read(warehouse), responses)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, skew and width of every column of both raw tables."""
     return stack(profiles.column_profile(name, read_input(spark, data_dir, name)) for name in RAW_TABLES)

@@ -9,7 +9,7 @@ from spendmart.operators.validation import LOADED, budget_status, count_records,
 from spendmart.schemas import RIDES
 from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
-from spendmart.storage.scratch import checkpoint
+from spendmart.storage.scratch import Workspace, checkpoint
 
 
 def snapshot_changes(archives: DataFrame, max_errors: int = RIDES.max_errors, member: str = RIDE_MEMBER) -> DataFrame:
@@ -18,12 +18,13 @@ def snapshot_changes(archives: DataFrame, max_errors: int = RIDES.max_errors, me
     Rows are compared after typing, so repeats, record order and the spelling of numbers do not matter.
     """
     key = list(RIDES.load_key)
-    blocks = unzip_csv(archives, member)
-    parsed = read_csv_records(blocks.select("archive_id", "records_before", "content"), RIDES)
-    records = checkpoint(parsed.select("archive_id", *key, "reason", row_fingerprint(RIDES.columns).alias("row")))
+    with Workspace(archives.sparkSession) as workspace:
+        unzipped = unzip_csv(archives, workspace, member)
+        parsed = read_csv_records(unzipped.blocks.select("archive_id", "records_before", "content"), RIDES)
+        records = checkpoint(parsed.select("archive_id", *key, "reason", row_fingerprint(RIDES.columns).alias("row")))
+        loads = checkpoint(count_records(records, one_per_archive(unzipped.blocks), ["archive_id"]))
 
     in_order = Window.partitionBy("file_name").orderBy("downloaded_at", "archive_id")
-    loads = count_records(records, one_per_archive(blocks).where("is_readable"), ["archive_id"])
     snapshots = loads.where(budget_status(max_errors) == LOADED).select(
         "archive_id",
         "file_name",

@@ -17,6 +17,8 @@ from spendmart.functions.calendar import Month
 from spendmart.jobs import daily, expense_fetching, expense_ingestion, file_loads, marts, raw_tables, ride_ingestion
 from spendmart.jobs.incremental_expenses import refresh_monthly_expenses
 from spendmart.jobs.incremental_rides import refresh_daily_rides
+from spendmart.jobs.json_lines import write_json_lines
+from spendmart.jobs.ride_history import record_ride_versions
 from spendmart.operators.gates import DataQualityError, check_not_empty, check_unique_key, require
 from spendmart.schemas import EXPENSES, RIDES
 from spendmart.session import build_session, small_table
@@ -62,6 +64,9 @@ ARGUMENTS = {
     "--run-id": {"help": "resume an interrupted rebuild that had this id"},
     "--url": {"required": True, "help": "the paged expense service"},
     "--organisations": {"nargs": "+", "required": True},
+    "--reset": {"action": "store_true", "help": "start from an empty table, in the same commit"},
+    "--landing": {"help": "the warehouse folder whose landing area to read; by default the same warehouse"},
+    "--history": {"required": True, "help": "the rides before the deliveries, as a Parquet table"},
     "--connections": {"type": int, "default": 8, "help": "requests in flight at once"},
     "--refresh": {"action": "store_true", "help": "also bring the live fact up to date"},
     "--cost-basis": {"choices": ("rides", "distance"), "default": "rides"},
@@ -101,6 +106,14 @@ class Invocation(argparse.Namespace):
             return self.spark.read.parquet(self.pages)
         return self.warehouse.read(expense_fetching.RECORDED_PAGES)
 
+    def organisation_table(self) -> DataFrame:
+        return small_table(self.spark, zip(self.organisations), "organizacao string")
+
+    def record(self, fetches: DataFrame) -> dict:
+        transport = HttpTransport(self.url)
+        responses = expense_fetching.record_feed(fetches, transport, self.warehouse, connections=self.connections)
+        return {"responses": responses.count()}
+
     def mart(self, feed: str) -> marts.Mart:
         if feed == "rides":
             return marts.rides_mart(cost_basis=self.cost_basis)
@@ -131,29 +144,40 @@ def reset(args: Invocation) -> object:
     return raw_tables.reset_raw_table(RAW_TABLES[args.feed], args.warehouse)
 
 
-@command("--source", "--files", "--warehouse", "--max-errors", "--member")
+@command("--source", "--files", "--warehouse", "--max-errors", "--member", "--reset")
 def ingest_rides(args: Invocation) -> object:
     """Unzip, land, validate and upsert downloaded ride archives."""
     budget = RIDES.budget(args.max_errors)
-    return ride_ingestion.ingest_rides(args.archives(), args.warehouse, budget, args.member)
+    return ride_ingestion.ingest_rides(args.archives(), args.warehouse, budget, args.member, args.reset)
 
 
 @command("--url", "--organisations", "--months", "--connections", "--warehouse")
 def fetch_expenses(args: Invocation) -> object:
     """Record the remote expense feed in the warehouse's table expense_pages; by default the current month."""
-    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-    organisations = small_table(args.spark, zip(args.organisations), "organizacao string")
-    wanted = expense_fetching.months_of(organisations, *(args.months or [(now.year, now.month)] * 2))
-    transport, warehouse = HttpTransport(args.url), args.warehouse
-    responses = expense_fetching.record_feed(wanted, transport, warehouse, now, connections=args.connections)
-    return {"responses": responses.count()}
+    now = datetime.datetime.now(datetime.UTC)
+    months = args.months or [(now.year, now.month)] * 2
+    return args.record(expense_fetching.new_fetches(args.organisation_table(), *months))
+
+
+@command("--url", "--connections", "--warehouse")
+def resume_fetches(args: Invocation) -> object:
+    """Record the missing pages of the fetches that ingestion found incomplete."""
+    return args.record(expense_fetching.interrupted_fetches(args.warehouse))
 
 
-@command("--pages", "--months", "--warehouse", "--max-errors")
+@command("--pages", "--months", "--warehouse", "--max-errors", "--reset")
 def ingest_expenses(args: Invocation) -> object:
     """Walk, land, validate and upsert recorded fetches of the expense feed."""
     budget = EXPENSES.budget(args.max_errors)
-    return expense_ingestion.ingest_expenses(args.responses(), args.warehouse, args.months, budget)
+    return expense_ingestion.ingest_expenses(args.responses(), args.warehouse, args.months, budget, args.reset)
+
+
+@command("feed", "--landing", "--warehouse", "--max-errors")
+def rebuild_raw(args: Invocation) -> object:
+    """Replace a raw table by what is in the landing area, so that withdrawn rows disappear."""
+    rebuild = ride_ingestion.rebuild_rides if args.feed == "rides" else expense_ingestion.rebuild_expenses
+    landing = Warehouse(args.spark, args.landing or args.folder)
+    return rebuild(landing, args.warehouse, RAW_TABLES[args.feed].feed.budget(args.max_errors))
 
 
 @command("--source", "--files", "--warehouse", "--max-errors")
@@ -165,9 +189,28 @@ def backfill_expenses(args: Invocation) -> object:
 
 @command("feed", "--source", "--files", "--warehouse", "--max-errors")
 def load_files(args: Invocation) -> object:
-    """Append the valid records of landed CSV or JSON files, each file once."""
+    """Append the valid records of landed CSV or JSON files, each file once. A changed file replaces its rows."""
     source, pattern = (file_loads.RIDE_FILES, "*.csv") if args.feed == "rides" else (file_loads.EXPENSE_FILES, "*.json")
-    return file_loads.load_files(source, args.text_files(pattern), args.warehouse, args.max_errors)
+    load = file_loads.mirror_files if args.files else file_loads.load_files
+    return load(source, args.text_files(pattern), args.warehouse, args.max_errors)
+
+
+@command("--warehouse")
+def replay_quarantine(args: Invocation) -> object:
+    """Load the rejected records of ride files that failed only on local number or date formats."""
+    return {"recovered": file_loads.replay_ride_quarantine(args.warehouse)}
+
+
+@command("--source", "--files", "--warehouse")
+def reframe_json(args: Invocation) -> object:
+    """Rewrite JSON files of any framing as the JSON Lines table json_lines."""
+    return {"cut_files": write_json_lines(args.text_files("*.json"), args.warehouse)}
+
+
+@command("--history", "--source", "--warehouse")
+def ride_versions(args: Invocation) -> object:
+    """Store every version that the deliveries in the source make of each ride, with the dates it was in force."""
+    return record_ride_versions(args.spark.read.parquet(args.history), args.source_table(), args.warehouse)
 
 
 @command("feed", "--source", "--warehouse", "--refresh")
@@ -203,6 +246,16 @@ def expenses_daily(args: Invocation) -> object:
     return daily.run_expenses_daily(responses, args.warehouse, args.run_date, budget, args.mart("expenses"))
 
 
+@command(
+    "--url", "--organisations", "--run-date", "--connections", "--warehouse", "--max-errors", "--grain", "--strict-hierarchy"
+)
+def live_expenses_daily(args: Invocation) -> object:
+    """The whole daily expense run against the service: fetch, land and load the run date's month, then the mart."""
+    service = HttpTransport(args.url), args.organisation_table()
+    run = args.warehouse, args.run_date, EXPENSES.budget(args.max_errors), args.mart("expenses")
+    return daily.run_live_expenses_daily(*service, *run, connections=args.connections)
+
+
 @command("table", "--warehouse", "--unique")
 def check(args: Invocation) -> object:
     """Fail unless a table exists, has rows and is identified by each of the given columns."""
@@ -264,6 +317,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         succeeded, report = True, args.run(args)
     except DataQualityError as failure:
-        succeeded, report = False, failure.checks
+        succeeded, report = False, failure.report
     print(json.dumps({"succeeded": succeeded, "report": report}, default=vars, indent=2))
     return 0 if succeeded else 1

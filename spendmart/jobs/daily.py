@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spendmart.jobs.expense_fetching import fetch_and_load_expenses
 from spendmart.jobs.expense_ingestion import ingest_expenses
 from spendmart.jobs.loading import LoadReport
 from spendmart.jobs.marts import Mart, expenses_mart, rebuild_mart, rides_mart
 from spendmart.jobs.ride_ingestion import ingest_rides
-from spendmart.operators.gates import Check
+from spendmart.operators.gates import Check, DataQualityError
 from spendmart.schemas import EXPENSES, RIDES
 from spendmart.sources.archives import RIDE_MEMBER
+from spendmart.sources.feed_client import Transport
 from spendmart.storage.warehouse import Warehouse
 
 
@@ -30,8 +32,8 @@ def run_rides_daily(
 ) -> DailyReport:
     """Ingest the new archives, then rebuild the ride mart.
 
-    A failed load is reported and does not stop the run. A failed gate raises `DataQualityError`; the raw table then
-    keeps its new rows and the mart its last good version.
+    A failed load is reported and does not stop the run. A failed gate raises `DataQualityError`, which carries the
+    run's report; the raw table then keeps its new rows and the mart its last good version.
     """
     loads = ingest_rides(archives, warehouse, max_errors, member)
     return _publish(mart or rides_mart(), warehouse, loads)
@@ -53,5 +55,22 @@ def run_expenses_daily(
     return _publish(mart or expenses_mart(), warehouse, loads)
 
 
+def run_live_expenses_daily(
+    transport: Transport,
+    organisations: DataFrame,
+    warehouse: Warehouse,
+    run_date: datetime.date,
+    max_errors: int = EXPENSES.max_errors,
+    mart: Mart | None = None,
+    **options,
+) -> DailyReport:
+    """`run_expenses_daily` that first asks the service for the month of `run_date`. `options` go to `fetch_pages`."""
+    loads = fetch_and_load_expenses(transport, organisations, run_date, warehouse, max_errors, **options)
+    return _publish(mart or expenses_mart(), warehouse, loads)
+
+
 def _publish(mart: Mart, warehouse: Warehouse, loads: LoadReport) -> DailyReport:
-    return DailyReport(loads, rebuild_mart(mart, warehouse.find(mart.source), warehouse))
+    try:
+        return DailyReport(loads, rebuild_mart(mart, warehouse.find(mart.source), warehouse))
+    except DataQualityError as failure:
+        raise DataQualityError(failure.checks, DailyReport(loads, failure.checks)) from None

@@ -1,4 +1,4 @@
-"""Recording the remote expense feed, so that ingestion can be repeated without asking the service again."""
+"""Asking the remote expense feed. Every response is recorded, so that ingestion can be repeated without the service."""
 
 import datetime
 
@@ -6,32 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import Month
+from spendmart.jobs.expense_ingestion import LEDGER, land_then_load
+from spendmart.jobs.loading import LoadReport
+from spendmart.operators.ranking import first_per_key
+from spendmart.schemas import EXPENSES
 from spendmart.sources.feed_client import Transport, fetch_pages
 from spendmart.sources.files import INPUT_TABLES
+from spendmart.sources.paged_feed import MONTH_KEY
 from spendmart.storage.warehouse import Table, Warehouse
 
-RECORDED_PAGES = Table("expense_pages", INPUT_TABLES["expense_pages"])
+# These months are the ones that were asked for, so they need no guard against implausible values.
+RECORDED_PAGES = Table("expense_pages", INPUT_TABLES["expense_pages"], {"ano": "ano", "mes": "mes"})
 NEXT_ID_MARK = "expense_pages.next_response_id"
 
 
-def months_of(organisations: DataFrame, first: Month, last: Month) -> DataFrame:
-    """Each `organizacao` with every `ano` and `mes` from `first` to `last`."""
+def new_fetches(
+    organisations: DataFrame, first: Month, last: Month, fetched_at: datetime.datetime | None = None
+) -> DataFrame:
+    """A fetch for each `organizacao` and every month from `first` to `last`, begun at `fetched_at` or now, in UTC."""
+    began = (fetched_at or datetime.datetime.now(datetime.UTC)).replace(tzinfo=None)
     start, end = (year * 12 + month - 1 for year, month in (first, last))
     indexed = organisations.select("organizacao", F.explode(F.sequence(F.lit(start), F.lit(end), F.lit(1))).alias("at"))
-    return indexed.selectExpr("organizacao", "CAST(at div 12 AS int) AS ano", "at % 12 + 1 AS mes")
+    return indexed.selectExpr(
+        "organizacao", "CAST(at div 12 AS int) AS ano", "at % 12 + 1 AS mes", f"TIMESTAMP_NTZ '{began}' AS fetched_at"
+    )
 
 
-def record_feed(
-    wanted: DataFrame, transport: Transport, warehouse: Warehouse, fetched_at: datetime.datetime, **options
-) -> DataFrame:
-    """Fetch the `wanted` organisations and months, append every response to `expense_pages` and return the new ones.
+def interrupted_fetches(warehouse: Warehouse) -> DataFrame:
+    """The fetches that ingestion found incomplete, with their `resume_offset`, unless a later one has been made."""
+    latest = first_per_key(warehouse.read(LEDGER.log), MONTH_KEY, [F.desc("fetched_at")])
+    return latest.where("resume_offset IS NOT NULL")
+
+
+def record_feed(fetches: DataFrame, transport: Transport, warehouse: Warehouse, **options) -> DataFrame:
+    """Make or resume `fetches`, append every response to `expense_pages` and return the new ones.
 
     `options` go to `fetch_pages`. Response ids keep growing from run to run.
     """
     with warehouse.transaction() as transaction:
         first_id = transaction.marks.get(NEXT_ID_MARK, 1)
-        responses = fetch_pages(wanted, transport, fetched_at, **options)
+        responses = fetch_pages(fetches, transport, **options)
         numbered = responses.withColumn("response_id", F.col("response_id") + first_id)
-        recorded = transaction.append(RECORDED_PAGES, numbered)
+        # A task that is run again may get other answers, so its rows must not pass through a shuffle.
+        recorded = transaction.append(RECORDED_PAGES, numbered, clustered=True)
         transaction.marks[NEXT_ID_MARK] = recorded.agg(F.max("response_id") + 1).first()[0] or first_id
     return recorded
+
+
+def fetch_and_load_expenses(
+    transport: Transport,
+    organisations: DataFrame,
+    run_date: datetime.date,
+    warehouse: Warehouse,
+    max_errors: int = EXPENSES.max_errors,
+    **options,
+) -> LoadReport:
+    """Ask the service for each `organizacao`'s month of `run_date`, land its answers and load the landed files.
+
+    The run's fetches are one batch. One that fails is reported and does not hold up the others.
+    """
+    month = (run_date.year, run_date.month)
+    responses = record_feed(new_fetches(organisations, month, month), transport, warehouse, **options)
+    return land_then_load(responses, warehouse, max_errors)

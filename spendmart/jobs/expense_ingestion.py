@@ -1,43 +1,34 @@
 """Expense ingestion: from the responses of the paged feed to the raw expense table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import Month, in_months
+from spendmart.jobs.expense_landing import LANDED_FETCHES, land_fetches, parse_landed_lines, read_landed_lines
 from spendmart.jobs.loading import LoadReport, admit
 from spendmart.jobs.raw_tables import RAW_EXPENSES
-from spendmart.operators.merge import Upsert
-from spendmart.operators.validation import LOADED, OVER_BUDGET
-from spendmart.schemas import EXPENSES
+from spendmart.operators.joins import IdSet, broadcast_if_few, lookup
+from spendmart.operators.validation import LOADED
+from spendmart.schemas import EXPENSES, Feed
 from spendmart.session import run_together
-from spendmart.sources.files import FETCH_COLUMNS
-from spendmart.sources.paged_feed import (
-    COMPLETE,
-    FETCH_KEY,
-    MONTH_KEY,
-    page_headers,
-    page_items,
-    read_page_items,
-    walk_fetches,
-)
+from spendmart.sources.paged_feed import COMPLETE, FETCH_KEY, page_headers, page_items, read_page_items, walk_fetches
 from spendmart.storage.scratch import Workspace
-from spendmart.storage.warehouse import Table, Transaction, Warehouse
+from spendmart.storage.warehouse import Snapshot, Transaction, Warehouse
+
+log = logging.getLogger(__name__)
 
-# One row per item, in JSON Lines. A month that was fetched empty keeps a single row without an item.
-LANDED_MONTHS = Table(
-    "landed_expense_months",
-    f"{FETCH_COLUMNS}, page_offset int, item_number bigint, record string",
-    {"ano": "ano", "mes": "mes"},
-    format="json",
-)
+LEDGER = RAW_EXPENSES.ledger
+# The partition of the load log that lists the fetches with missing pages.
+INCOMPLETE = {(0,)}
 
 
 def land_expense_fetches(responses: DataFrame, warehouse: Warehouse) -> None:
     """Keep the items of the latest complete fetch of every organisation and month as written, without loading them."""
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        rows = workspace.stage(read_page_items(responses))
-        pages = workspace.stage(walk_fetches(page_headers(rows)).pages)
-        _land(transaction, rows.join(pages, "response_id", "semi"))
+        fetches, items = _walk(responses, workspace)
+        land_fetches(transaction, _complete(fetches), items)
 
 
 def ingest_expenses(
@@ -45,35 +36,107 @@ def ingest_expenses(
     warehouse: Warehouse,
     months: tuple[Month, Month] | None = None,
     max_errors: int = EXPENSES.max_errors,
+    reset: bool = False,
 ) -> LoadReport:
     """Walk, land, validate and upsert the fetches in `responses`, or only those for the first to the last of `months`.
 
     Fetches take effect in order of `fetched_at`. One that is incomplete or over the error budget changes no line and
-    does not hold up the others. The load log makes a complete fetch count exactly once; an incomplete one is tried
-    again by the next run, and the log tells at which offset to resume it.
+    does not hold up the others. The load log has one entry per fetch and makes a complete one count exactly once. An
+    incomplete one is judged again when more of its responses are there, and its entry tells where to resume it.
+
+    With `reset` the table and its log start empty, in the same commit, so that readers never see it in between.
     """
     if months:
         responses = responses.where(in_months("ano", "mes", *months))
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        settled = transaction.read(RAW_EXPENSES.ledger.log).where(F.col("status").isin(LOADED, OVER_BUDGET))
-        rows = workspace.stage(read_page_items(responses.join(settled, list(FETCH_KEY), "anti"), EXPENSES))
-        walk = walk_fetches(page_headers(rows))
-        fetches, pages = run_together(
-            warehouse.spark, [lambda: workspace.stage(walk.fetches), lambda: workspace.stage(walk.pages)]
+        LEDGER.begin_run(transaction)
+        if reset:
+            RAW_EXPENSES.start_over(transaction)
+        pending = _unjudged(responses, transaction)
+        if pending is None:
+            log.info("no new responses")
+            return LoadReport()
+        fetches, items = _walk(pending, workspace, EXPENSES)
+        report, _ = run_together(
+            warehouse.spark,
+            [
+                lambda: _load(transaction, fetches, items, max_errors),
+                lambda: land_fetches(transaction, _complete(fetches), items),
+            ],
         )
-        walked = rows.join(pages, "response_id", "semi")
+        return report
 
-        def load() -> LoadReport:
-            loads = fetches.withColumn("failure", F.nullif(F.col("outcome"), F.lit(COMPLETE)))
-            accepted, report = admit(transaction, RAW_EXPENSES.ledger, loads, page_items(walked), max_errors)
-            # Fetches of one instant form one batch, even if they are completed in different runs.
-            RAW_EXPENSES.load(transaction, accepted, at="fetched_at", partial=True)
-            return report
 
-        report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, walked)])
-        return report
+def land_then_load(responses: DataFrame, warehouse: Warehouse, max_errors: int = EXPENSES.max_errors) -> LoadReport:
+    """`ingest_expenses` for fetches that are newer than any landed one, loading them from the files that it lands."""
+    with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
+        LEDGER.begin_run(transaction)
+        pending = _unjudged(responses, transaction)
+        if pending is None:
+            return LoadReport()
+        fetches, items = _walk(pending, workspace)
+        complete = _complete(fetches).select(*FETCH_KEY)
+        months = land_fetches(transaction, complete, items)
+        if not complete.subtract(transaction.read(LANDED_FETCHES, months)).isEmpty():
+            raise ValueError("a later fetch is landed already; load these responses with ingest_expenses")
+        lines = read_landed_lines(transaction, months).join(broadcast_if_few(complete), list(FETCH_KEY), "semi")
+        return _load(transaction, fetches, workspace.stage(parse_landed_lines(lines)), max_errors)
+
+
+def rebuild_expenses(landing: Warehouse, target: Warehouse, max_errors: int = EXPENSES.max_errors) -> LoadReport:
+    """Replace the raw expense table of `target` by the months landed in `landing`, which may be the same warehouse.
+
+    Each organisation's month is one load within the error budget. Together they are one batch, in which no line
+    replaces another. If no load succeeds, the table stays as it was.
+    """
+    landed = landing.snapshot()
+    fetches = landed.read(LANDED_FETCHES)
+    with Workspace(target.spark) as workspace, target.transaction() as transaction:
+        LEDGER.begin_run(transaction)
+        LEDGER.forget(transaction, fetches)
+        records = workspace.stage(parse_landed_lines(read_landed_lines(landed)))
+        loads = fetches.withColumns(dict.fromkeys(("responses", "resume_offset"), F.lit(None).cast("bigint")))
+        accepted, report = admit(transaction, LEDGER, loads, records, max_errors)
+        if report[LOADED]:
+            transaction.replace(RAW_EXPENSES.table, RAW_EXPENSES.delivered(accepted, at="fetched_at"))
+    return report
+
+
+def _unjudged(responses: DataFrame, snapshot: Snapshot) -> DataFrame | None:
+    """The responses of the fetches that are new, or incomplete and have grown; None if there are none.
+
+    They are found by their keys alone, so the bodies of the others are not shuffled, and mostly not even read.
+    """
+    keys = responses.select(*FETCH_KEY, "response_id")
+    if not snapshot.folders(LEDGER.log):
+        return None if keys.isEmpty() else responses
+    fetches = lookup(keys.groupBy(*FETCH_KEY).count(), snapshot.read(LEDGER.log), FETCH_KEY)
+    pending = fetches.where("status IS NULL OR (resume_offset IS NOT NULL AND count <> responses)").select(*FETCH_KEY)
+    ids = IdSet(lookup(keys, pending, FETCH_KEY, "left_semi").select("response_id"))
+    return ids.keep(responses) if ids else None
+
+
+def _walk(responses: DataFrame, workspace: Workspace, feed: Feed | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every fetch with its outcome, and the items of the complete ones. Each body is parsed once."""
+    rows = workspace.stage(read_page_items(responses, feed))
+    walk = walk_fetches(page_headers(rows))
+    fetches, read = run_together(
+        responses.sparkSession,
+        [lambda: workspace.stage(walk.fetches), lambda: IdSet(workspace.stage(walk.pages.select("response_id")))],
+    )
+    return fetches, page_items(read.keep(rows))
+
+
+def _complete(fetches: DataFrame) -> DataFrame:
+    return fetches.where(F.col("outcome") == COMPLETE)
 
 
-def _land(transaction: Transaction, walked: DataFrame) -> None:
-    items = walked.select(*LANDED_MONTHS.schema.names)
-    Upsert(keys=MONTH_KEY, version=["fetched_at"]).apply(transaction, LANDED_MONTHS, items)
+def _load(transaction: Transaction, fetches: DataFrame, records: DataFrame, max_errors: int) -> LoadReport:
+    if transaction.folders(LEDGER.log, INCOMPLETE):
+        still_waiting = transaction.read(LEDGER.log, INCOMPLETE).join(fetches, list(FETCH_KEY), "anti")
+        transaction.replace_partitions(LEDGER.log, INCOMPLETE, still_waiting)
+    loads = fetches.selectExpr("*", f"nullif(outcome, '{COMPLETE}') AS failure", "pages_read + unused_responses AS responses")
+    accepted, report = admit(transaction, LEDGER, loads, records, max_errors)
+    # Fetches of one instant form one batch, even if they are completed in different runs.
+    RAW_EXPENSES.load(transaction, accepted, at="fetched_at", partial=True)
+    return report

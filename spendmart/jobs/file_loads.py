@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger, LoadReport, admit
+from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger, LoadReport, admit, unlisted
 from spendmart.jobs.raw_tables import RAW_EXPENSES
-from spendmart.operators.validation import invalid
+from spendmart.operators.joins import IdSet, stack
+from spendmart.operators.validation import LOADED, invalid, valid
 from spendmart.schemas import EXPENSES, RIDES, Feed
-from spendmart.sources.csv_records import read_csv_records
+from spendmart.sources.csv_records import parse_csv_records, read_csv_records
 from spendmart.sources.json_records import read_json_records
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
@@ -33,6 +34,7 @@ class FileFeed:
     feed: Feed
     reader: Callable[[DataFrame, Feed], DataFrame]
     rows: Table
+    digests: Table
     ledger: Ledger
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -40,25 +42,27 @@ class FileFeed:
         return self.reader(files.select("file_id", "content"), self.feed)
 
 
-RIDE_FILES = FileFeed(
-    RIDES, read_csv_records, Table("ride_file_rows", f"file_id bigint, {RIDES.ddl}"), file_ledger("ride_file")
-)
-EXPENSE_FILES = FileFeed(
-    EXPENSES,
-    read_json_records,
-    Table("expense_file_rows", f"file_id bigint, {EXPENSES.ddl}"),
-    file_ledger("expense_file"),
-)
+def file_feed(prefix: str, feed: Feed, reader: Callable[[DataFrame, Feed], DataFrame]) -> FileFeed:
+    rows = Table(f"{prefix}_rows", f"file_id bigint, record_number bigint, {feed.ddl}, recovered boolean")
+    digests = Table(f"{prefix}_digests", "file_id bigint, file_name string, sha256 string")
+    return FileFeed(feed, reader, rows, digests, file_ledger(prefix))
+
+
+RIDE_FILES = file_feed("ride_file", RIDES, read_csv_records)
+EXPENSE_FILES = file_feed("expense_file", EXPENSES, read_json_records)
 BACKFILL_LOADS = file_ledger("expense_backfill")
 
 
 def append_files(transaction: Transaction, source: FileFeed, files: DataFrame, max_errors: int) -> LoadReport:
     """Append the valid records of the files that are within the budget. A file already in the log is skipped."""
-    pending = files.join(transaction.read(source.ledger.log), "file_id", "anti")
+    source.ledger.begin_run(transaction)
+    pending = unlisted(files, transaction, source.ledger.log, "file_id")
+    if pending is None:
+        return LoadReport()
     with Workspace(transaction.spark) as workspace:
         records = workspace.stage(source.records(pending))
-        accepted, report = admit(transaction, source.ledger, _as_loads(pending), records, max_errors)
-        transaction.append(source.rows, accepted)
+        accepted, report = admit(transaction, source.ledger, pending.drop("content"), records, max_errors)
+        transaction.append(source.rows, accepted.withColumn("recovered", F.lit(False)))
     return report
 
 
@@ -68,6 +72,46 @@ def load_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_err
         return append_files(transaction, source, files, source.feed.budget(max_errors))
 
 
+def mirror_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_errors: int | None = None) -> LoadReport:
+    """`load_files` for a folder, in which a file is told by its name and gets a new id whenever it is written.
+
+    A file that is written again with the same content changes nothing. One with other content replaces its earlier
+    rows and rejects, unless it is over the error budget.
+    """
+    with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
+        written = unlisted(files, transaction, source.digests, "file_id")
+        if written is None:
+            return LoadReport()
+        digests = workspace.stage(written.select("file_id", "file_name", F.sha2("content", 256).alias("sha256")))
+        known, earlier_loads = transaction.read(source.digests), transaction.read(source.ledger.log)
+        changed = IdSet(digests.join(known, ["file_name", "sha256"], "anti").select("file_id"))
+        transaction.replace(source.digests, stack([known.join(digests, "file_name", "anti"), digests]))
+
+        report = append_files(transaction, source, changed.keep(files), source.feed.budget(max_errors))
+        loaded = changed.keep(transaction.read(source.ledger.log)).where(F.col("status") == LOADED)
+        if outdated := IdSet(earlier_loads.join(loaded.select("file_name"), "file_name", "semi").select("file_id")):
+            for table in (source.rows, source.ledger.quarantine):
+                _remove_files(transaction, table, outdated)
+    return report
+
+
+def replay_ride_quarantine(warehouse: Warehouse, ledger: Ledger = RIDE_FILES.ledger, target: Table = RIDE_FILES.rows) -> int:
+    """Read the quarantined records of `ledger` again, accepting local forms. Returns how many that recovers.
+
+    They move from the quarantine to `target` in one commit, so each is loaded exactly once. The others stay, with the
+    reason that still holds. So do all records of a file that the error budget refused as a whole.
+    """
+    with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
+        refused = IdSet(transaction.read(ledger.log).where(F.col("status") != LOADED).select("file_id"))
+        quarantined = transaction.read(ledger.quarantine)
+        written = refused.drop(quarantined).select("file_id", "record_number", "record")
+        records = workspace.stage(parse_csv_records(written, RIDES, local_forms=True))
+        if recovered := valid(records).count():
+            transaction.append(target, valid(records).withColumn("recovered", F.lit(True)))
+            transaction.replace(ledger.quarantine, stack([refused.keep(quarantined), invalid(records)]))
+    return recovered
+
+
 def quarantine_files(source: FileFeed, files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """A trial load: put the files' invalid records in the quarantine and return them, loading nothing."""
     with warehouse.transaction() as transaction:
@@ -82,12 +126,18 @@ def backfill_expenses(files: DataFrame, warehouse: Warehouse, max_errors: int =
     """
     latest = files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        records = workspace.stage(EXPENSE_FILES.records(files.join(latest, "file_id", "semi")))
-        accepted, report = admit(transaction, BACKFILL_LOADS, _as_loads(latest), records, max_errors)
+        BACKFILL_LOADS.begin_run(transaction)
+        records = workspace.stage(EXPENSE_FILES.records(IdSet(latest.select("file_id")).keep(files)))
+        accepted, report = admit(transaction, BACKFILL_LOADS, latest, records, max_errors)
         RAW_EXPENSES.start_over(transaction)
         transaction.append(RAW_EXPENSES.table, RAW_EXPENSES.with_lineage(accepted))
     return report
 
 
-def _as_loads(files: DataFrame) -> DataFrame:
-    return files.select("file_id", "file_name", F.lit(None).cast("string").alias("failure"))
+def _remove_files(transaction: Transaction, table: Table, file_ids: IdSet) -> None:
+    """Rewrite just the folders that hold rows of these files. There is one folder per run."""
+    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+    located = file_ids.keep(transaction.read(table).select("file_id", folder.alias("folder")))
+    holding = {row.folder for row in located.select("folder").distinct().collect()}
+    rewritten = transaction.write(table, file_ids.drop(transaction.read_folders(table, holding)))
+    transaction.publish(table, set(transaction.folders(table)).difference(holding).union(rewritten))

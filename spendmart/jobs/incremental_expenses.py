@@ -26,9 +26,9 @@ from spendmart.plans.expenses import (
     path_columns,
 )
 from spendmart.session import run_together
-from spendmart.storage.warehouse import Partition, Snapshot, Table, Warehouse
+from spendmart.storage.warehouse import Partition, Snapshot, Table, Warehouse, by_month
 
-BY_MONTH = {name: name for name in MONTH}
+BY_MONTH = by_month(*MONTH)
 LIVE_CANDIDATES = replace(DIM_EXPENSES, name="live_expense_candidates", partitioning=BY_MONTH)
 LIVE_PATHS = Table("live_expense_paths", f"{MONTH_DDL}, {LEVELS_DDL}", BY_MONTH)
 LIVE_MONTHLY_EXPENSES = replace(FACT_MONTHLY_EXPENSES, name="live_monthly_expenses", partitioning=BY_MONTH)

@@ -1,43 +1,36 @@
 """Rewriting JSON files of any framing as JSON Lines, which Spark and most loaders can split and read in parallel."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spendmart.functions.keys import row_fingerprint
+from spendmart.operators.joins import lookup
 from spendmart.operators.validation import invalid, valid
 from spendmart.session import run_together
-from spendmart.sources.json_records import split_json_files
+from spendmart.sources.json_records import on_one_line, split_json_files
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 JSON_LINES = Table("json_lines", "value string", format="text")
+# Where each line came from. Lines are told by their fingerprint, since text files do not number them.
+LINE_ORIGINS = Table("json_line_origins", "file_id bigint, record_number bigint, line struct<high: bigint, low: bigint>")
 UNREADABLE_RESTS = Table("json_unreadable_rests", "file_id bigint, record_number bigint, record string")
 
-# A line wraps one object, as it was written, with where it came from.
-LINE = '{"file_id":%d,"record_number":%d,"record":%s}'
-LINE_START = r'^\{"file_id":(-?\d+),"record_number":(\d+),"record":'
-
 
 def write_json_lines(files: DataFrame, warehouse: Warehouse) -> int:
     """Write each whole object of each file on a line of its own. Returns how many files end in an unreadable rest.
 
-    Objects are never decoded and encoded again, so no value can change. A line break cannot stand inside a JSON
-    string, which makes it safe to turn those between values into spaces.
+    Objects are never decoded and encoded again, so no value can change, and nothing is added to them.
     """
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
         records = workspace.stage(split_json_files(files.select("file_id", "content")))
-        one_line = F.replace(F.replace("record", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        lines = valid(records).select(F.format_string(LINE, "file_id", "record_number", one_line).alias("value"))
-        run_together(
-            warehouse.spark,
-            [
-                lambda: transaction.replace(JSON_LINES, lines),
-                lambda: transaction.replace(UNREADABLE_RESTS, invalid(records)),
-            ],
-        )
+        lines = _fingerprinted(valid(records).withColumn("value", on_one_line("record")))
+        writes = ((JSON_LINES, lines), (LINE_ORIGINS, lines), (UNREADABLE_RESTS, invalid(records)))
+        run_together(warehouse.spark, [partial(transaction.replace, *write) for write in writes])
         cut_files = transaction.read(UNREADABLE_RESTS).count()
     if cut_files:
         log.warning("%d files end in an unreadable rest; see table %s", cut_files, UNREADABLE_RESTS.name)
@@ -46,9 +39,11 @@ def write_json_lines(files: DataFrame, warehouse: Warehouse) -> int:
 
 def read_json_lines(warehouse: Warehouse) -> DataFrame:
     """The written objects as `file_id`, `record_number` and `json_line`."""
-    start = F.length(F.regexp_extract("value", LINE_START, 0))
-    return warehouse.read(JSON_LINES).select(
-        F.regexp_extract("value", LINE_START, 1).cast("bigint").alias("file_id"),
-        F.regexp_extract("value", LINE_START, 2).cast("bigint").alias("record_number"),
-        F.substring("value", start + 1, F.length("value") - start - 1).alias("json_line"),
-    )
+    snapshot = warehouse.snapshot()
+    lines = _fingerprinted(snapshot.read(JSON_LINES).distinct())
+    located = lookup(snapshot.read(LINE_ORIGINS), lines, ["line"], "inner")
+    return located.selectExpr("file_id", "record_number", "value AS json_line")
+
+
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", row_fingerprint(["value"]))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.joins import lookup
+from spendmart.operators.joins import IdSet, broadcast_if_few, lookup
 from spendmart.operators.validation import LOADED, budget_status, count_records, invalid, valid
 from spendmart.session import run_together
-from spendmart.storage.warehouse import Table, Transaction
+from spendmart.storage.warehouse import Snapshot, Table, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +28,46 @@ class Ledger:
     log: Table
     quarantine: Table
 
+    @property
+    def run_mark(self) -> str:
+        return f"{self.log.name}.runs"
+
+    def begin_run(self, transaction: Transaction) -> None:
+        """Count a run, also one that will find nothing to do."""
+        transaction.marks[self.run_mark] = transaction.marks.get(self.run_mark, 0) + 1
+
+    def forget(self, transaction: Transaction, loads: DataFrame) -> None:
+        """Remove the entries of `loads`, which are about to be judged again."""
+        for table in filter(transaction.folders, (self.log, self.quarantine)):
+            transaction.replace(table, transaction.read(table).join(loads, list(self.key), "anti"))
+
+
+def unlisted(files: DataFrame, snapshot: Snapshot, listing: Table, key: str) -> DataFrame | None:
+    """The `files` whose id in column `key` is not in `listing`, or None if there are none.
+
+    They are found by their ids alone, so the content of the others is not shuffled, and mostly not even read.
+    """
+    ids = files.select(key)
+    if not snapshot.folders(listing):
+        return None if ids.isEmpty() else files
+    new = IdSet(ids.join(snapshot.read(listing), key, "anti"))
+    return new.keep(files) if new else None
+
 
 def admit(
     transaction: Transaction, ledger: Ledger, loads: DataFrame, records: DataFrame, max_errors: int
 ) -> tuple[DataFrame, LoadReport]:
-    """Hold each load against the error budget, log it and quarantine its invalid records.
+    """Hold each load of the current run against the error budget, log it and quarantine its invalid records.
 
-    `loads` has one row per load, with a `failure` status for those that could not be read at all. `records` is read
+    `loads` has one row per load, with a `failure` status if some could not be read at all. `records` is read
     three times and should be staged. Returns the valid records of the accepted loads, and the loads per status.
     """
-    counter = f"{ledger.log.name}.runs"
-    transaction.marks[counter] = run_number = transaction.marks.get(counter, 0) + 1
-    was_read = F.col("failure").isNull()
+    run_number = transaction.marks[ledger.run_mark]
+    failure = F.col("failure") if "failure" in loads.columns else F.lit(None)
+    was_read = failure.isNull()
     outcomes = count_records(records, loads, ledger.key).withColumns(
         {
-            "status": F.coalesce("failure", budget_status(max_errors)),
+            "status": F.coalesce(failure, budget_status(max_errors)),
             "valid_records": F.when(was_read, F.col("valid_records")),
             "invalid_records": F.when(was_read, F.col("invalid_records")),
             "run_number": F.lit(run_number),
@@ -59,5 +84,8 @@ def admit(
     for status, count in sorted(report.items()):
         level = logging.INFO if status == LOADED else logging.WARNING
         log.log(level, "%s: %d loads; see run %d in table %s", status, count, run_number, ledger.log.name)
-    accepted = logged.where(F.col("status") == LOADED).select(*ledger.key)
-    return lookup(valid(records), accepted, ledger.key, "left_semi"), report
+    if report.total() == report[LOADED]:
+        return valid(records), report
+    refused = logged.where(F.col("status") != LOADED).select(*ledger.key)
+    refused = broadcast_if_few(refused, report.total() - report[LOADED])
+    return lookup(valid(records), refused, ledger.key, "left_anti"), report

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spendmart.functions.calendar import Month, date_of
 from spendmart.functions.numbers import total, total_or_zero
 from spendmart.jobs.daily import run_expenses_daily, run_rides_daily
-from spendmart.jobs.expense_ingestion import LANDED_MONTHS, ingest_expenses, land_expense_fetches
+from spendmart.jobs.expense_ingestion import ingest_expenses, land_expense_fetches, rebuild_expenses
+from spendmart.jobs.expense_landing import LANDED_FETCHES, parse_landed_lines, read_landed_lines
 from spendmart.jobs.file_loads import (
     EXPENSE_FILES,
     RIDE_FILES,
@@ -19,6 +20,7 @@ from spendmart.jobs.file_loads import (
     backfill_expenses,
     load_files,
     quarantine_files,
+    replay_ride_quarantine,
 )
 from spendmart.jobs.incremental_expenses import LIVE_MONTHLY_EXPENSES, build_monthly_expenses, refresh_monthly_expenses
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, build_daily_rides, refresh_daily_rides
@@ -33,22 +35,28 @@ from spendmart.jobs.raw_tables import (
     read_expense_months,
 )
 from spendmart.jobs.ride_history import RIDE_VERSIONS, record_ride_versions
-from spendmart.jobs.ride_ingestion import LANDED_SNAPSHOTS, UNUSABLE_ARCHIVES, ingest_rides, land_ride_archives
+from spendmart.jobs.ride_ingestion import (
+    LANDED_SNAPSHOTS,
+    UNUSABLE_ARCHIVES,
+    ingest_rides,
+    land_ride_archives,
+    rebuild_rides,
+)
 from spendmart.operators.gates import Check, DataQualityError, UniqueKeyCheck, check_not_empty
 from spendmart.operators.joins import lookup, stack
-from spendmart.operators.validation import LOADED
+from spendmart.operators.validation import LOADED, NO_BUDGET
 from spendmart.plans.expenses import FACT_MONTHLY_EXPENSES, LEVELS, MONTH
 from spendmart.plans.rides import FACT_DAILY_RIDES
-from spendmart.schemas import EXPENSES, RIDES, TOTAL
+from spendmart.schemas import RIDES, TOTAL
 from spendmart.session import run_together, small_table
-from spendmart.sources.archives import member_digests, one_per_archive
+from spendmart.sources.archives import verified_digests
 from spendmart.sources.files import find_input, read_input
-from spendmart.sources.json_records import parse_json_column
 from spendmart.sources.paged_feed import FETCH_KEY
 from spendmart.storage.warehouse import Warehouse
 
 RUN_DATE = datetime.date(2023, 1, 8)
 RESTART_DATE = datetime.date(2023, 1, 5)
+DELAYED_DATE = datetime.date(2023, 1, 3)
 
 
 def job_ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +84,58 @@ def job_ingest_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return RAW_EXPENSES.read(warehouse)
 
 
+def job_ingest_expenses_restart(
+    spark: SparkSession, data_dir: str, restart_on: datetime.date = RESTART_DATE, delayed: datetime.date = DELAYED_DATE
+) -> DataFrame:
+    """The load log after a run that stops before `restart_on`, a run that catches up and one with nothing to do.
+
+    Of the fetches begun on `delayed`, the first run sees only the first page.
+    """
+    warehouse, responses = _holding(spark, data_dir, RAW_EXPENSES), read_input(spark, data_dir, "expense_pages")
+    began = date_of("fetched_at")
+    early = responses.where((began < restart_on) & ((began != delayed) | (F.col("page_offset") == 0)))
+    for available in (early, responses, responses):
+        ingest_expenses(available, Warehouse(spark, warehouse.root))
+
+    surviving = warehouse.read(RAW_EXPENSES.table).withColumnRenamed("delivered_at", "fetched_at").groupBy(*FETCH_KEY)
+    surviving = surviving.agg(F.count("*").alias("rows"), total("va_custo").alias("cost"))
+    loads = warehouse.read(RAW_EXPENSES.ledger.log).join(surviving, list(FETCH_KEY), "left")
+    return loads.selectExpr(
+        *FETCH_KEY,
+        "if(resume_offset IS NULL, status, 'incomplete') AS status",
+        "valid_records",
+        "invalid_records",
+        "if(resume_offset IS NULL, run_number, NULL) AS run_number",
+        "coalesce(rows, 0) AS rows_in_table",
+        "coalesce(cost, 0) AS cost_in_table",
+    )
+
+
+def job_rebuild_rides_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ride table reloaded from each export's landed snapshot alone."""
+    warehouse = _holding(spark, data_dir, RAW_RIDES)
+    land_ride_archives(read_input(spark, data_dir, "ride_archives"), warehouse)
+    rebuild_rides(warehouse, warehouse)
+    return RAW_RIDES.read(warehouse)
+
+
+def job_rebuild_expenses_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw expense table reloaded from each organisation's landed months alone."""
+    warehouse = _holding(spark, data_dir, RAW_EXPENSES)
+    land_expense_fetches(read_input(spark, data_dir, "expense_pages"), warehouse)
+    rebuild_expenses(warehouse, warehouse)
+    return RAW_EXPENSES.read(warehouse)
+
+
+def job_replay_ride_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride records that two replays of the quarantine recover by accepting local number and date formats."""
+    warehouse = Warehouse.temporary(spark)
+    load_files(RIDE_FILES, read_input(spark, data_dir, "ride_csv_files"), warehouse, NO_BUDGET)
+    for _ in range(2):
+        replay_ride_quarantine(warehouse)
+    return warehouse.read(RIDE_FILES.rows).where("recovered").drop("recovered")
+
+
 def job_backfill_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw expense table loaded afresh from the landed monthly files."""
     warehouse = Warehouse.temporary(spark)
@@ -158,8 +218,7 @@ def land_ride_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the size and digest of the snapshot that remains landed, and how many archives were unusable."""
     warehouse = Warehouse.temporary(spark)
     land_ride_archives(read_input(spark, data_dir, "ride_archives"), warehouse)
-    blocks = warehouse.read(LANDED_SNAPSHOTS)
-    landed = one_per_archive(blocks).select("file_name", "archive_id").join(member_digests(blocks), "archive_id")
+    landed = verified_digests(warehouse.read(LANDED_SNAPSHOTS), "file_name", "archive_id")
     unusable = warehouse.read(UNUSABLE_ARCHIVES).groupBy("file_name").agg(F.count("*").alias("unusable_archives"))
     return landed.join(unusable, "file_name", "left").fillna(0, ["unusable_archives"])
 
@@ -171,9 +230,10 @@ def land_expense_months(spark: SparkSession, data_dir: str, second_run_on: datet
     early = date_of("fetched_at") < second_run_on
     for available in (responses.where(early), responses.where(~early)):
         land_expense_fetches(available, warehouse)
-    items = parse_json_column(warehouse.read(LANDED_MONTHS), "record", EXPENSES)
-    return items.groupBy(*FETCH_KEY).agg(
-        F.count("item_number").alias("landed_items"),
+    items = parse_landed_lines(read_landed_lines(warehouse.snapshot())).withColumn("is_item", F.lit(True))
+    fetches = stack([warehouse.read(LANDED_FETCHES), items]).groupBy(*FETCH_KEY)
+    return fetches.agg(
+        F.count("is_item").alias("landed_items"),
         total_or_zero(F.when(F.col("reason").isNull(), F.col("va_custo"))).alias("valid_cost"),
     )
 

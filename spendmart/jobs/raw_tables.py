@@ -9,31 +9,28 @@ from spendmart.functions.calendar import Month, in_months
 from spendmart.jobs.loading import OUTCOME_COLUMNS, REJECT_COLUMNS, Ledger
 from spendmart.operators.merge import Upsert
 from spendmart.schemas import EXPENSES, RIDES, TIMESTAMP, Feed
-from spendmart.session import estimated_bytes
 from spendmart.sources.files import ARCHIVE_COLUMNS, FETCH_COLUMNS
 from spendmart.sources.paged_feed import FETCH_KEY
-from spendmart.storage.warehouse import Partition, Table, Transaction, Warehouse
-
-# A history up to this size is read by so few tasks that each may write its own file to every month.
-SMALL_HISTORY_BYTES = 2**30
+from spendmart.storage.warehouse import Partition, Table, Transaction, Warehouse, by_month
 
 
 @dataclass(frozen=True)
 class RawTable:
     """A feed's stored rows, and the `ledger` of the loads that ingestion has put into them.
 
-    The `lineage` columns tell which load brought a row, and order the loads.
+    The table's columns beyond the feed's are its lineage, which tells the load that brought a row. Of these, the
+    `version` columns order the loads.
     """
 
     feed: Feed
     table: Table
-    lineage: tuple[str, ...]
+    version: tuple[str, ...]
     ledger: Ledger
 
     def with_lineage(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's layout. Lineage that they do not have is null."""
-        schema = self.table.schema
-        unknown = {name: F.lit(None).cast(schema[name].dataType) for name in self.lineage if name not in rows.columns}
+        schema, given = self.table.schema, {*self.feed.columns, *rows.columns}
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in given}
         return rows.withColumns(unknown).selectExpr(*schema.names)
 
     def delivered(self, rows: DataFrame, at: str = "delivered_on") -> DataFrame:
@@ -41,7 +38,7 @@ class RawTable:
         return self.with_lineage(rows.withColumn("delivered_at", F.col(at).cast(TIMESTAMP)))
 
     def upsert(self, partial: bool = False) -> Upsert:
-        return Upsert(self.feed.load_key, self.lineage, partial)
+        return Upsert(self.feed.load_key, self.version, partial)
 
     def load(
         self, transaction: Transaction, rows: DataFrame, at: str = "delivered_on", partial: bool = False
@@ -56,7 +53,7 @@ class RawTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The feed's columns of all stored rows."""
-        return warehouse.read(self.table).drop(*self.lineage)
+        return warehouse.read(self.table).selectExpr(*self.feed.columns)
 
 
 # Corrections mostly concern recent rides, so an upsert leaves the older months alone.
@@ -67,7 +64,7 @@ RAW_RIDES = RawTable(
         f"{RIDES.ddl}, delivered_at timestamp_ntz, archive_id bigint",
         {"request_month": "year(data_abertura) * 100 + month(data_abertura)"},
     ),
-    lineage=("delivered_at", "archive_id"),
+    version=("delivered_at", "archive_id"),
     ledger=Ledger(
         key=("archive_id",),
         log=Table("ride_archive_loads", f"{ARCHIVE_COLUMNS}, {OUTCOME_COLUMNS}"),
@@ -78,13 +75,18 @@ RAW_EXPENSES = RawTable(
     EXPENSES,
     Table(
         "raw_expenses",
-        f"{EXPENSES.ddl}, delivered_at timestamp_ntz",
-        {"an_referencia": "an_referencia", "me_referencia": "me_referencia"},
+        f"{EXPENSES.ddl}, delivered_at timestamp_ntz, organizacao string, ano int, mes int",
+        by_month("an_referencia", "me_referencia"),
     ),
-    lineage=("delivered_at",),
+    version=("delivered_at",),
     ledger=Ledger(
         key=FETCH_KEY,
-        log=Table("expense_fetch_loads", f"{FETCH_COLUMNS}, resume_offset bigint, {OUTCOME_COLUMNS}"),
+        # Only the entries of incomplete fetches ever change, so they are kept apart.
+        log=Table(
+            "expense_fetch_loads",
+            f"{FETCH_COLUMNS}, responses bigint, resume_offset bigint, {OUTCOME_COLUMNS}",
+            {"complete": "int(resume_offset IS NULL)"},
+        ),
         quarantine=Table(
             "expense_fetch_rejects", f"{FETCH_COLUMNS}, response_id bigint, item_number bigint, {REJECT_COLUMNS}"
         ),
@@ -101,8 +103,7 @@ def import_history(raw: RawTable, history: DataFrame, warehouse: Warehouse) -> N
     """Start the table over with the typed rows of `history`. They count as older than any load."""
     with warehouse.transaction() as transaction:
         raw.start_over(transaction)
-        is_small = estimated_bytes(history) <= SMALL_HISTORY_BYTES
-        transaction.replace(raw.table, raw.with_lineage(history), clustered=is_small)
+        transaction.replace(raw.table, raw.with_lineage(history))
 
 
 def apply_deliveries(raw: RawTable, deliveries: DataFrame, warehouse: Warehouse) -> set[Partition]:
@@ -113,9 +114,15 @@ def apply_deliveries(raw: RawTable, deliveries: DataFrame, warehouse: Warehouse)
 
 def preview_deliveries(raw: RawTable, history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What `apply_deliveries` would make of `history`, without writing anything."""
-    return raw.upsert().merge(raw.with_lineage(history), raw.delivered(deliveries)).drop(*raw.lineage)
+    return raw.upsert().merge(raw.with_lineage(history), raw.delivered(deliveries)).selectExpr(*raw.feed.columns)
 
 
 def read_expense_months(warehouse: Warehouse, first: Month, last: Month) -> DataFrame:
     """The stored expense lines from month `first` to `last`. No file of another month is opened."""
-    return RAW_EXPENSES.read(warehouse).where(in_months("an_referencia", "me_referencia", first, last))
+
+    def may_overlap(year: int | None, month: int | None) -> bool:
+        return year is None or (first[0] <= year <= last[0] and (month is None or first <= (year, month) <= last))
+
+    snapshot, table = warehouse.snapshot(), RAW_EXPENSES.table
+    lines = snapshot.read(table, {partition for partition in snapshot.partitions(table) if may_overlap(*partition)})
+    return lines.selectExpr(*EXPENSES.columns).where(in_months("an_referencia", "me_referencia", first, last))

@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.jobs.loading import LoadReport, admit
+from spendmart.jobs.loading import LoadReport, admit, unlisted
 from spendmart.jobs.raw_tables import RAW_RIDES
+from spendmart.operators.joins import stack
 from spendmart.operators.merge import Upsert
+from spendmart.operators.validation import LOADED
 from spendmart.schemas import RIDES
 from spendmart.session import run_together
-from spendmart.sources.archives import RIDE_MEMBER, one_per_archive, readable, unzip_csv
+from spendmart.sources.archives import BLOCK_COLUMNS, RIDE_MEMBER, Unzipped, one_per_archive, unzip_csv
 from spendmart.sources.csv_records import read_csv_records
 from spendmart.sources.files import ARCHIVE_COLUMNS
 from spendmart.storage.scratch import Workspace
@@ -22,7 +24,7 @@ UNREADABLE = "unreadable"
 
 LANDED_SNAPSHOTS = Table(
     "landed_ride_snapshots",
-    f"{ARCHIVE_COLUMNS}, block int, records_before bigint, content binary",
+    f"{ARCHIVE_COLUMNS}, {BLOCK_COLUMNS}",
     {"download_day": "year(downloaded_at) * 10000 + month(downloaded_at) * 100 + day(downloaded_at)"},
 )
 UNUSABLE_ARCHIVES = Table("unusable_ride_archives", ARCHIVE_COLUMNS)
@@ -35,12 +37,11 @@ def land_ride_archives(archives: DataFrame, warehouse: Warehouse, member: str =
     many were added to that list.
     """
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        blocks = workspace.stage(unzip_csv(archives, member))
-        unusable = one_per_archive(blocks).where("NOT is_readable")
-        unlisted = unusable.join(transaction.read(UNUSABLE_ARCHIVES), "archive_id", "anti")
+        unzipped = unzip_csv(archives, workspace, member)
+        unusable = unzipped.unreadable.join(transaction.read(UNUSABLE_ARCHIVES), "archive_id", "anti")
         _, count = run_together(
             warehouse.spark,
-            [lambda: _land(transaction, blocks), lambda: transaction.append(UNUSABLE_ARCHIVES, unlisted).count()],
+            [lambda: _land(transaction, unzipped), lambda: transaction.append(UNUSABLE_ARCHIVES, unusable).count()],
         )
     if count:
         log.warning("%d archives are unusable; see table %s", count, UNUSABLE_ARCHIVES.name)
@@ -48,33 +49,64 @@ def land_ride_archives(archives: DataFrame, warehouse: Warehouse, member: str =
 
 
 def ingest_rides(
-    archives: DataFrame, warehouse: Warehouse, max_errors: int = RIDES.max_errors, member: str = RIDE_MEMBER
+    archives: DataFrame,
+    warehouse: Warehouse,
+    max_errors: int = RIDES.max_errors,
+    member: str = RIDE_MEMBER,
+    reset: bool = False,
 ) -> LoadReport:
     """Unzip, land, validate and upsert every archive that the load log does not list yet.
 
     Archives take effect in order of `downloaded_at`, then `archive_id`. One that is unreadable or over the error
     budget changes no ride and does not hold up the others. The log is committed together with the rides, so a run can
     be repeated after any failure and every archive is applied exactly once.
+
+    With `reset` the table and its log start empty, in the same commit: rides that `archives` lack are gone afterwards,
+    and readers never see the table in between.
     """
     with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
-        pending = archives.join(transaction.read(RAW_RIDES.ledger.log), "archive_id", "anti")
-        if pending.isEmpty():
+        RAW_RIDES.ledger.begin_run(transaction)
+        if reset:
+            RAW_RIDES.start_over(transaction)
+        pending = unlisted(archives, transaction, RAW_RIDES.ledger.log, "archive_id")
+        if pending is None:
             log.info("no new archives")
             return LoadReport()
-        blocks = workspace.stage(unzip_csv(pending, member))
+        unzipped = unzip_csv(pending, workspace, member)
 
         def load() -> LoadReport:
-            files = blocks.select("archive_id", "downloaded_at", "records_before", "content")
-            records = workspace.stage(read_csv_records(files, RIDES))
-            loads = one_per_archive(blocks).withColumn("failure", F.when(~F.col("is_readable"), UNREADABLE))
+            loads = stack([one_per_archive(unzipped.blocks), unzipped.unreadable.withColumn("failure", F.lit(UNREADABLE))])
+            records = workspace.stage(_records(unzipped.blocks))
             accepted, report = admit(transaction, RAW_RIDES.ledger, loads, records, max_errors)
             RAW_RIDES.load(transaction, accepted, at="downloaded_at")
             return report
 
-        report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, blocks)])
+        report, _ = run_together(warehouse.spark, [load, lambda: _land(transaction, unzipped)])
         return report
 
 
-def _land(transaction: Transaction, blocks: DataFrame) -> None:
+def rebuild_rides(landing: Warehouse, target: Warehouse, max_errors: int = RIDES.max_errors) -> LoadReport:
+    """Replace the raw ride table of `target` by the snapshots landed in `landing`, which may be the same warehouse.
+
+    Rides that their export has withdrawn disappear. Each snapshot is one load as in `ingest_rides`; if none succeeds,
+    the table stays as it was. Older archives stay in the log, so that the next ingestion does not bring them back.
+    """
+    blocks, ledger = landing.read(LANDED_SNAPSHOTS), RAW_RIDES.ledger
+    with Workspace(target.spark) as workspace, target.transaction() as transaction:
+        ledger.begin_run(transaction)
+        ledger.forget(transaction, one_per_archive(blocks))
+        records = workspace.stage(_records(blocks))
+        accepted, report = admit(transaction, ledger, one_per_archive(blocks), records, max_errors)
+        if report[LOADED]:
+            transaction.reset(RAW_RIDES.table)
+            RAW_RIDES.load(transaction, accepted, at="downloaded_at")
+    return report
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    return read_csv_records(blocks.select("archive_id", "downloaded_at", "records_before", "content"), RIDES)
+
+
+def _land(transaction: Transaction, unzipped: Unzipped) -> None:
     latest_per_export = Upsert(keys=["file_name"], version=["downloaded_at", "archive_id"])
-    latest_per_export.apply(transaction, LANDED_SNAPSHOTS, readable(blocks))
+    latest_per_export.apply(transaction, LANDED_SNAPSHOTS, unzipped.blocks)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.keys import row_fingerprint
+from spendmart.functions.keys import packed, unpacked
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +34,15 @@ Check = NotEmptyCheck | UniqueKeyCheck
 
 
 class DataQualityError(ValueError):
-    """A gate failed. `checks` holds every outcome that was judged with it, the passed ones too."""
+    """A gate failed. `checks` holds every outcome that was judged with it, the passed ones too.
 
-    def __init__(self, checks: Sequence[Check]):
+    `report` is what the job would have returned: the checks, unless it has more to tell.
+    """
+
+    def __init__(self, checks: Sequence[Check], report: object = None):
         super().__init__("; ".join(str(check) for check in checks if not check.passed))
         self.checks = list(checks)
+        self.report = report or self.checks
 
 
 def check_not_empty(table_name: str, table: DataFrame | None) -> NotEmptyCheck:
@@ -48,14 +52,14 @@ def check_not_empty(table_name: str, table: DataFrame | None) -> NotEmptyCheck:
 
 
 def check_unique_key(table_name: str, table: DataFrame, column: str = "id") -> UniqueKeyCheck:
-    """Whether `column` identifies the table's rows. One null key fails; an empty table passes.
-
-    Keys with different fingerprints are different, so the much longer keys are only shuffled if fingerprints repeat.
-    """
-    prints = table.select(F.when(F.col(column).isNotNull(), row_fingerprint([column])).alias("key"))
-    rows, keys, distinct = prints.agg(F.count("*"), F.count("key"), F.count_distinct("key.high", "key.low")).first()
-    if distinct < keys:
-        distinct = table.agg(F.count_distinct(column)).first()[0]
+    """Whether `column` identifies the table's rows, exactly and in one pass. One null key fails; no rows pass."""
+    key = F.col(column)
+    parts = [key]
+    if table.select(key).dtypes[0][1] == "string":
+        # A hashed id is shuffled as its bytes, which loses nothing and halves its size.
+        is_hex = (unpacked(packed(key)) == key).eqNullSafe(True)
+        parts = [is_hex, F.when(is_hex, packed(key)).otherwise(key.cast("binary"))]
+    rows, keys, distinct = table.agg(F.count("*"), F.count(key), F.count_distinct(*parts)).first()
     return UniqueKeyCheck(table_name, column, rows, distinct, null_keys=rows - keys, passed=rows == distinct)
 
 

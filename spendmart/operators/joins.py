@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.storage.scratch import checkpoint
+
 BROADCAST_ROWS = 500_000
+LISTED_IDS = 10_000
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
@@ -17,6 +20,30 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows
 
 
+class IdSet:
+    """The integers in the only column of `ids`, for picking wide rows by a column of that name.
+
+    A few ids become a filter that reaches the scan, so files and row groups without them are not read. More are joined.
+    """
+
+    def __init__(self, ids: DataFrame):
+        [self._column] = ids.columns
+        self._listed = [str(row[0]) for row in ids.take(LISTED_IDS + 1)]
+        self._joined = broadcast_if_few(checkpoint(ids)) if len(self._listed) > LISTED_IDS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._filter()) if self._joined is None else rows.join(self._joined, self._column, "semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self._filter()) if self._joined is None else rows.join(self._joined, self._column, "anti")
+
+    def _filter(self) -> Column:
+        return F.expr(f"{self._column} IN ({', '.join(self._listed)})" if self._listed else "false")
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `summary` that has one row per key. Nulls match each other, as they do in `groupBy`.
 

@@ -1,13 +1,13 @@
 """Keyed upsert: delivered rows replace the stored rows with the same key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.numbers import sum_or_zero
-from spendmart.operators.joins import lookup, sharing_key, stack
+from spendmart.operators.joins import lookup, stack
 from spendmart.storage.scratch import Workspace, checkpoint
 from spendmart.storage.warehouse import Partition, Table, Transaction
 
@@ -28,9 +28,8 @@ class Upsert:
     A load that is sent again replaces itself. With `partial`, a load may come in pieces instead, and rows of an equal
     version add up.
 
-    A pass over the key columns finds and measures the keys that rows compete for. If these take at most
-    `broadcast_limit` bytes they are broadcast, and stored rows pass without a shuffle. Beyond that, both sides are
-    shuffled.
+    The delivered keys are measured first, and then those that rows compete for. Either set is broadcast if it takes at
+    most `broadcast_limit` bytes, so that stored rows pass without a shuffle. Beyond that, both sides are shuffled.
     """
 
     keys: Sequence[str]
@@ -41,34 +40,39 @@ class Upsert:
     def merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows after all loads in `incoming`."""
         stored, incoming = self._ranked(stored), self._ranked(incoming, is_new=True)
-        standings = checkpoint(self._standings(stored, incoming).where("_contested"))
-        fits = standings.agg(sum_or_zero(self._broadcast_bytes())).first()[0] <= self.broadcast_limit
+        few_keys = incoming.agg(sum_or_zero(self._key_bytes())).first()[0] <= self.broadcast_limit
+        standings = self._standings(stored, incoming, few_keys).where("_contested")
+        if few_keys:
+            return self._survivors(stack([stored, incoming]), standings, fits=True)
+        standings = checkpoint(standings)
+        fits = standings.agg(sum_or_zero(self._key_bytes())).first()[0] <= self.broadcast_limit
         return self._survivors(stack([stored, incoming]), standings, fits)
 
-    def contested(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The stored rows that `incoming` may replace."""
-        return sharing_key(self._ranked(stored), self._ranked(incoming), self._group).drop(*RANKING)
-
-    def apply(self, transaction: Transaction, table: Table, incoming: DataFrame) -> set[Partition]:
+    def apply(
+        self, transaction: Transaction, table: Table, incoming: DataFrame, search: Collection[Partition] | None = None
+    ) -> set[Partition]:
         """Merge into a partitioned table, and return the partitions that may have changed.
 
-        Only partitions that hold a delivered key are rewritten; new rows are appended to the others.
+        Only partitions that hold a delivered key are rewritten; new rows are appended to the others. A caller that
+        knows which partitions can hold such a key names them in `search`, and no other is opened.
         """
         incoming = self._ranked(incoming, is_new=True)
-        # Where the key fixes the partition, only the delivered partitions can hold a row to replace.
-        can_prune = transaction.folders(table) and set(table.partitioning.values()) <= set(self.keys)
-        searched = transaction.read(table, table.partitions_of(incoming) if can_prune else None)
+        key_bytes, delivered = incoming.agg(F.sum(self._key_bytes()), F.collect_set(table.partition_column())).first()
+        if not delivered:
+            return set()
+        if table.partition_sources <= set(self.keys):
+            search = set(map(tuple, delivered))
+        searched, few_keys = self._ranked(transaction.read(table, search)), key_bytes <= self.broadcast_limit
         places = F.collect_set(F.struct(table.partition_column().alias("partition"), "_is_new")).alias("_places")
         with Workspace(transaction.spark) as workspace:
-            standings = workspace.stage(self._standings(self._ranked(searched), incoming, places))
-            sizes = standings.select(F.inline("_places"), self._broadcast_bytes().alias("bytes"))
+            standings = workspace.stage(self._standings(searched, incoming, few_keys, places))
+            contested_bytes = F.when(F.col("_contested"), self._key_bytes()).otherwise(0)
+            sizes = standings.select(F.inline("_places"), contested_bytes.alias("bytes"))
             sizes = sizes.groupBy("partition", "_is_new").sum("bytes").collect()
-            if not sizes:
-                return set()
 
             rewritten = {tuple(partition) for partition, is_new, _ in sizes if not is_new}
             stored = self._ranked(transaction.read(table, rewritten))
-            fits = sum(size for *_, size in sizes) <= self.broadcast_limit
+            fits = few_keys or sum(size for *_, size in sizes) <= self.broadcast_limit
             if fits:
                 kept, added = (self._survivors(rows, standings, fits) for rows in (stored, incoming))
                 merged = stack([kept, table.clustered(added)])
@@ -92,15 +96,16 @@ class Upsert:
             f"CASE WHEN {has_null} THEN string(struct({version})) END AS _own_load",
         )
 
-    def _standings(self, stored: DataFrame, incoming: DataFrame, *aggregates: Column) -> DataFrame:
+    def _standings(self, stored: DataFrame, incoming: DataFrame, few_keys: bool, *aggregates: Column) -> DataFrame:
         """For every delivered key, the winning rank and whether any row loses to it."""
-        contenders = stack([sharing_key(stored, incoming, self._group), incoming]).groupBy(*self._group)
-        newest = F.max("_rank")
+        keys = incoming.select(*self._group)
+        rivals = lookup(stored, F.broadcast(keys) if few_keys else keys.distinct(), self._group, "left_semi")
+        contenders, newest = stack([rivals, incoming]).groupBy(*self._group), F.max("_rank")
         return contenders.agg(newest.alias("_newest"), (F.min("_rank") < newest).alias("_contested"), *aggregates)
 
-    def _broadcast_bytes(self) -> Column:
-        """What one row of the standings would add to a broadcast."""
-        return F.when(F.col("_contested"), F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD).otherwise(0)
+    def _key_bytes(self) -> Column:
+        """What one row's key would add to a broadcast."""
+        return F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD
 
     def _survivors(self, rows: DataFrame, standings: DataFrame, fits: bool) -> DataFrame:
         winners = standings.where("_contested").select(*self._group, "_newest")

@@ -18,6 +18,7 @@ FORMATS = {
 }
 
 LOADED, OVER_BUDGET = "loaded", "over_budget"
+NO_BUDGET = 2**63 - 1
 
 
 def blanks_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

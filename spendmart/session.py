@@ -54,11 +54,6 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [future.result() for future in running]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's guess at the size of `rows`; for a plain scan, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A handful of rows, such as a job's report, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(columns)

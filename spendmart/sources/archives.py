@@ -1,7 +1,7 @@
 """CSV files inside ZIP archives, which Spark's readers cannot open.
 
 A snapshot of the whole history can be far larger than a task's memory. So a member is never held whole: it is
-streamed out as blocks of whole records, which Spark then stores, shuffles and parses like any other rows.
+inflated once and streamed out as blocks of whole records, which Spark then stores and parses like any other rows.
 """
 
 import hashlib
@@ -11,85 +11,105 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import dataclass
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spendmart.operators.joins import IdSet
 from spendmart.sources.arrow import expand_column
 from spendmart.sources.csv_records import RECORD
+from spendmart.storage.scratch import Workspace
 
 RIDE_MEMBER = "corridas.csv"
 # Spark reads Parquet 4096 rows at a time, and that many blocks must fit in a task.
 BLOCK_BYTES = 32 * 2**10
+# A record that runs on for longer has an unclosed quote. It is ended with its first line, which saves those after it.
+LONGEST_RECORD_BYTES = 8 * 2**20
+
+# Only a member's last block has the `whole`: its size, its digest and the sum of its numbered blocks' checksums.
+BLOCK_COLUMNS = (
+    "block int, records_before bigint, content binary, whole struct<size: bigint, sha256: string, checksum: bigint>"
+)
 
 # What the standard library raises for a missing member and for cut, corrupt, encrypted or exotic archives.
 UNREADABLE = (zipfile.BadZipFile, KeyError, EOFError, OSError, RuntimeError, ValueError, zlib.error, lzma.LZMAError)
 
 
-def unzip_csv(archives: DataFrame, member: str = RIDE_MEMBER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Replace each archive's `content` with the member named exactly so, in blocks of about `block_bytes`.
+@dataclass(frozen=True)
+class Unzipped:
+    """The `blocks` of the readable archives, and one row for each archive that is `unreadable`."""
+
+    blocks: DataFrame
+    unreadable: DataFrame
+
+
+def unzip_csv(
+    archives: DataFrame, workspace: Workspace, member: str = RIDE_MEMBER, block_bytes: int = BLOCK_BYTES
+) -> Unzipped:
+    """Stage the member named exactly so of each archive (`archive_id`, `content`), in blocks of about `block_bytes`.
 
     Blocks are numbered from 0 in `block`, tell the `records_before` them, and joined give the member's bytes unchanged.
-    An archive without a readable member has a single block of nulls.
+    A member may only prove corrupt at its end, and then the blocks that it has already given are discarded.
     """
 
     def extract(content: bytes) -> Iterator[tuple]:
+        sha256, size, checksum, records_before = hashlib.sha256(), 0, 0, 0
         try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            # The checksum is only known at the end, and no block of a corrupt member may be given out.
-            with archive.open(member) as stream:
-                while stream.read(block_bytes):
-                    pass
+            with zipfile.ZipFile(io.BytesIO(content)).open(member) as stream:
+                for number, (block, records) in enumerate(cut_records(stream, block_bytes)):
+                    sha256.update(block)
+                    size, checksum = size + len(block), checksum + zlib.crc32(b"%d:%b" % (number, block))
+                    whole = {"size": size, "sha256": sha256.hexdigest(), "checksum": checksum}
+                    yield number, records_before, block, whole if records is None else None
+                    records_before += records or 0
         except UNREADABLE:
-            yield 0, None, None
-            return
-        with archive.open(member) as stream:
-            yield from _blocks(stream, block_bytes)
+            yield None, None, None, None
 
-    columns = "block int, records_before bigint, content binary"
-    return expand_column(archives, "content", extract, columns, batch_rows=256)
+    staged = workspace.stage(expand_column(archives, "content", extract, BLOCK_COLUMNS, batch_rows=256))
+    unreadable = staged.where("block IS NULL").select(archives.drop("content").columns)
+    return Unzipped(IdSet(unreadable.select("archive_id")).drop(staged), unreadable)
 
 
-def readable(blocks: DataFrame) -> DataFrame:
-    """The blocks of the readable archives, told apart without reading their content."""
-    return blocks.where("records_before IS NOT NULL")
+def one_per_archive(blocks: DataFrame) -> DataFrame:
+    """The archives that `blocks` came from."""
+    return blocks.where("block = 0").drop("block", "records_before", "content", "whole")
 
 
-def one_per_archive(blocks: DataFrame) -> DataFrame:
-    """The archives that `blocks` came from, with whether each `is_readable`."""
-    archives = blocks.where("block = 0").selectExpr("*", "records_before IS NOT NULL AS is_readable")
-    return archives.drop("block", "records_before", "content")
-
-
-def member_digests(blocks: DataFrame) -> DataFrame:
-    """Per `archive_id`, the `csv_bytes` and `csv_sha256` of its blocks, which are hashed one at a time."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = []
-        for archive_id, own in groupby(rows, itemgetter("archive_id")):
-            sha256, size = hashlib.sha256(), 0
-            for block in own:
-                sha256.update(block["content"])
-                size += len(block["content"])
-            digests.append({"archive_id": archive_id, "csv_bytes": size, "csv_sha256": sha256.hexdigest()})
-        yield from pa.Table.from_pylist(digests).to_batches()
-
-    in_order = blocks.repartition("archive_id").sortWithinPartitions("archive_id", "block")
-    columns = "archive_id bigint, csv_bytes bigint, csv_sha256 string"
-    return in_order.select("archive_id", "content").mapInArrow(digest, columns)
-
-
-def _blocks(stream: BinaryIO, size: int) -> Iterator[tuple[int, int, bytes]]:
-    block, records_before, held = 0, 0, stream.read(size)
-    while more := stream.read(size):
-        # The last record may be unfinished, so it moves on to the next block.
-        starts = [match.start() for match in re.finditer(RECORD.encode(), held)]
-        if len(starts) > 1:
-            yield block, records_before, held[: starts[-1]]
-            block, records_before, held = block + 1, records_before + len(starts) - 1, held[starts[-1] :]
-        held += more
-    yield block, records_before, held
+def verified_digests(blocks: DataFrame, *keys: str) -> DataFrame:
+    """Per archive, told by `keys`, the `csv_bytes` and `csv_sha256` of its stored blocks.
+
+    One task would have to hash a member from end to end. So the digest is the one taken while unzipping, and the
+    blocks are checked against their checksums in parallel. A missing, repeated or altered block fails the job.
+    """
+    numbered = F.concat(F.format_string("%d:", "block").cast("binary"), "content")
+    members = blocks.groupBy(*keys).agg(
+        F.sum(F.length("content")).alias("csv_bytes"), F.sum(F.crc32(numbered)).alias("sum"), F.max("whole").alias("whole")
+    )
+    intact = (F.col("csv_bytes") == F.col("whole.size")) & (F.col("sum") == F.col("whole.checksum"))
+    damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged snapshot:"), *keys))
+    return members.select(*keys, "csv_bytes", F.when(intact, F.col("whole.sha256")).otherwise(damaged).alias("csv_sha256"))
+
+
+def cut_records(stream: BinaryIO, size: int) -> Iterator[tuple[bytes, int | None]]:
+    """All bytes of a CSV in blocks of whole records, each with their number; the last block has None instead.
+
+    While a record is unfinished each read is as long as all that is held, so no input costs more than linear time.
+    """
+    record = re.compile(RECORD.encode())
+    held, wanted = stream.read(size), size
+    while more := stream.read(wanted):
+        spans = [match.span() for match in record.finditer(held)]
+        cut, records = len(held), len(spans)
+        if spans and spans[-1][1] == len(held):
+            unfinished = spans[-1][0]
+            if len(held) - unfinished <= LONGEST_RECORD_BYTES:
+                cut, records = unfinished, records - 1
+            else:
+                cut = held.find(b"\n", unfinished) + 1 or len(held)
+        if cut:
+            yield held[:cut], records
+        held = held[cut:] + more
+        wanted = size if cut else len(held)
+    yield held, None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.validation import enforce_schema, without_valid_text
-from spendmart.schemas import Feed, Field
+from spendmart.schemas import AMOUNT, TIMESTAMP, Feed, Field
 
 # A record runs to the first line end outside quotes; empty lines match nothing. Only a quote at the start of a field
 # opens a quoted value, so a stray one cannot swallow the records after it.
@@ -19,6 +19,12 @@ FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 RECORDS_PER_CHUNK = 1000
 
+# Brazilian spellings, such as 'R$ 7,35' and '31/12/2022 23:59', and how to write them in the standard form.
+LOCAL_FORMS = {
+    AMOUNT: (r"\A(?:R\$ )?([+-]?[0-9]+)(?:[.,]([0-9]+))?\z", r"$1.$2\0"),
+    TIMESTAMP: (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$2-$1 $4:00"),
+}
+
 
 def read_csv_records(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per record in each file's `content`, bound to the feed's columns by position.
@@ -38,17 +44,23 @@ def read_csv_records(files: DataFrame, feed: Feed) -> DataFrame:
         .where("record_number > 0")
     )
     # Parsing costs far more than cutting, so the records of a large file are shared among tasks first.
-    spread = records.repartition(*carried, F.expr(f"record_number div {RECORDS_PER_CHUNK}"))
+    return parse_csv_records(records.repartition(*carried, F.expr(f"record_number div {RECORDS_PER_CHUNK}")), feed)
+
 
-    split = spread.withColumn("fields", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD), 1))
+def parse_csv_records(records: DataFrame, feed: Feed, local_forms: bool = False) -> DataFrame:
+    """Bind and check the one CSV record in each row's `record`. With `local_forms`, `LOCAL_FORMS` are accepted too."""
+    texts = (_text_sql(field, f"get(fields, {at})", local_forms) for at, field in enumerate(feed.fields))
+    split = records.withColumn("fields", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(FIELD), 1))
     fields = split.selectExpr(
         *records.columns,
-        *(f"{_text_sql(field, f'get(fields, {at})')} AS {field.name}" for at, field in enumerate(feed.fields)),
+        *(f"{text} AS {name}" for text, name in zip(texts, feed.columns)),
         f"CASE WHEN size(fields) <> {len(feed.fields)} THEN 'field_count' END AS reason",
         "CAST(NULL AS string) AS column_name",
     )
     return without_valid_text(enforce_schema(fields, feed))
 
 
-def _text_sql(field: Field, written: str) -> str:
+def _text_sql(field: Field, written: str, local_forms: bool) -> str:
+    if local_forms and field.type in LOCAL_FORMS:
+        written = "regexp_replace({}, r'{}', r'{}')".format(written, *LOCAL_FORMS[field.type])
     return f"""replace({written}, '""', '"')""" if field.type == "string" else f"nullif({written}, '')"

@@ -1,6 +1,5 @@
 """Fetching many organisations and months from the remote paged expense service at once."""
 
-import datetime
 import http.client
 import time
 import urllib.error
@@ -13,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.sources.arrow import expand_column
-from spendmart.sources.paged_feed import FETCH_KEY, MONTH_KEY, parse_page
+from spendmart.sources.paged_feed import FETCH_KEY, parse_page
 
-# Takes the query parameters of one request; gives the HTTP status and the body, both None if no answer came.
-Transport = Callable[[Mapping[str, str | int]], tuple[int | None, str | None]]
+# Takes one request, which is the key of its fetch and an `offset`. Gives the HTTP status and the body, both None if no
+# answer came.
+Transport = Callable[[Mapping[str, object]], tuple[int | None, str | None]]
 
 # Client errors other than these will not go away by asking again.
 RETRYABLE_CLIENT_ERRORS = (408, 429)
@@ -29,7 +29,8 @@ class HttpTransport:
     url: str
     timeout_seconds: float = 60
 
-    def __call__(self, parameters: Mapping[str, str | int]) -> tuple[int | None, str | None]:
+    def __call__(self, request: Mapping[str, object]) -> tuple[int | None, str | None]:
+        parameters = {name: value for name, value in request.items() if name != "fetched_at"}
         address = self.url + ("&" if "?" in self.url else "?") + urllib.parse.urlencode(parameters)
         try:
             try:
@@ -43,14 +44,11 @@ class HttpTransport:
 
 
 def fetch_pages(
-    wanted: DataFrame,
-    transport: Transport,
-    fetched_at: datetime.datetime,
-    connections: int = 8,
-    attempts: int = 4,
-    backoff_seconds: float = 1.0,
+    fetches: DataFrame, transport: Transport, connections: int = 8, attempts: int = 4, backoff_seconds: float = 1.0
 ) -> DataFrame:
-    """Page through each `organizacao`, `ano` and `mes` in `wanted`, and return every response as `expense_pages`.
+    """Page through each of `fetches`, and return every response as `expense_pages`.
+
+    A fetch is an `organizacao`, `ano`, `mes` and `fetched_at`. One with a `resume_offset` goes on from there.
 
     The fetches are shared among `connections` tasks, which bounds the load on the service. Each page is asked for at
     the number of items read so far. A failed request is repeated after a doubling pause; when its `attempts` are used
@@ -59,10 +57,10 @@ def fetch_pages(
     Every action on the result asks the service again, so write it to a table before doing anything else with it.
     """
 
-    def fetch(month: dict) -> Iterator[tuple]:
-        offset = failures = 0
+    def fetch(first_request: dict) -> Iterator[tuple]:
+        offset, failures = first_request["offset"] or 0, 0
         while True:
-            status, body = transport({**month, "offset": offset})
+            status, body = transport({**first_request, "offset": offset})
             yield offset, status, body
             has_more, items = parse_page(body if status == 200 else None)
             if has_more is False:
@@ -73,11 +71,11 @@ def fetch_pages(
             if failures:
                 time.sleep(backoff_seconds * 2 ** (failures - 1))
 
-    # On the bare key Spark would reuse the shuffle of `distinct`, and then merge its few rows into a single task.
-    months = wanted.select(*MONTH_KEY).distinct().repartition(connections, F.xxhash64(*MONTH_KEY))
-    requests = months.withColumns(
-        {"fetched_at": F.lit(fetched_at.isoformat()).cast("timestamp_ntz"), "request": F.struct(*MONTH_KEY)}
-    )
+    start = F.col("resume_offset") if "resume_offset" in fetches.columns else F.lit(0)
+    starts = fetches.groupBy(*FETCH_KEY).agg(F.min(start).alias("offset"))
+    # On the bare key Spark would reuse the shuffle of `groupBy`, and then merge its few rows into a single task.
+    spread = starts.repartition(connections, F.xxhash64(*FETCH_KEY))
+    requests = spread.select(*FETCH_KEY, F.struct(*FETCH_KEY, "offset").alias("request"))
     answer = "page_offset int, status_code int, body string"
     responses = expand_column(requests, "request", fetch, answer, batch_rows=64)
     # A fetch stays within one task, so its responses are numbered in the order in which they came.

@@ -62,5 +62,7 @@ def read_text_folder(spark: SparkSession, folder: str, pattern: str) -> DataFram
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A file's id changes whenever it is written. It comes from the listing, so a filter on it opens no other file."""
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return files.withColumn("file_id", F.xxhash64("path", "modificationTime"))
+    listed = (f"_metadata.{name}" for name in ("file_path", "file_modification_time", "file_size"))
+    return files.withColumn("file_id", F.xxhash64(*listed))

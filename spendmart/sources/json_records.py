@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.operators.validation import blanks_as_null, enforce_schema, without_valid_text
@@ -75,6 +75,11 @@ def read_json_shapes(files: DataFrame) -> DataFrame:
     return expand_json(files, "content", describe, "keys array<string>, types array<string>")
 
 
+def on_one_line(json_text: str) -> Column:
+    """The JSON in that column without line breaks. They cannot stand inside a string, so no value changes."""
+    return F.replace(F.replace(json_text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
 def expand_json(rows: DataFrame, column: str, expand: Callable[[str], Iterable[tuple]], columns: str) -> DataFrame:
     """`expand_column` for JSON text. It is stored so well compressed that input splits say little about the work."""
     spread = rows.repartition(*(name for name in rows.columns if name != column))

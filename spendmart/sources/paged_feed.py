@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.numbers import floor_quotient
 from spendmart.functions.text import WHITE_SPACE
 from spendmart.operators.joins import lookup
+from spendmart.operators.validation import LOADED, budget_status
 from spendmart.schemas import Feed
 from spendmart.sources.json_records import (
     NOT_JSON,
@@ -23,6 +24,7 @@ from spendmart.sources.json_records import (
     exact_decoder,
     expand_json,
 )
+from spendmart.storage.scratch import Workspace
 
 MONTH_KEY = ("organizacao", "ano", "mes")
 FETCH_KEY = (*MONTH_KEY, "fetched_at")
@@ -71,6 +73,21 @@ def page_items(rows: DataFrame) -> DataFrame:
     return rows.where("item_number IS NOT NULL")
 
 
+def page_errors(rows: DataFrame) -> DataFrame:
+    """`page_headers` with each page's number of `invalid_records`."""
+    is_invalid = F.col("item_number").isNotNull() & F.col("reason").isNotNull()
+    return rows.groupBy(*HEADER).agg(F.count_if(is_invalid).alias("invalid_records"))
+
+
+def latest_usable_pages(pages: DataFrame, workspace: Workspace, max_errors: int) -> DataFrame:
+    """Of `page_errors`, those read by each organisation's and month's latest fetch that is complete and in budget."""
+    read = workspace.stage(pages.join(walk_fetches(pages).pages, "response_id", "semi"))
+    fetches = read.groupBy(*FETCH_KEY).agg(F.sum("invalid_records").alias("invalid_records"))
+    usable = fetches.where(budget_status(max_errors) == LOADED)
+    latest = usable.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    return lookup(read, latest, FETCH_KEY, "left_semi")
+
+
 @dataclass(frozen=True)
 class Walk:
     """`fetches` has one row per fetch with its outcome; `pages` lists the responses that complete fetches read."""

@@ -23,11 +23,6 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The greatest name in `folder` that matches `pattern`."""
-        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -48,10 +43,9 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give `source` a new name; fails if that name is taken."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            # HDFS tells the loser of a race only that its rename failed.
+            raise FileExistsError(target) if self.exists(target) else OSError(f"could not rename {source} to {target}")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

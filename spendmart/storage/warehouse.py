@@ -3,15 +3,17 @@
 Spark cannot safely overwrite files that it is reading, nor replace several tables at once. So every write goes to a
 new folder, and a small JSON manifest, written last, says which folders make up each table:
 
-    root/raw_expenses/write=1673200000-1f3c.../an_referencia=2022/me_referencia=11/part-....parquet
+    root/raw_expenses/write=1673200000-1f3c.../year=2022/month=11/part-....parquet
     root/_manifests/0000000007.json
 
 A job that dies leaves the previous manifest in force. Nothing is ever overwritten or deleted.
 """
 
 import json
+import re
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from copy import deepcopy
@@ -20,7 +22,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spendmart.session import small_table
 from spendmart.storage.filesystem import FileSystem
@@ -37,12 +39,20 @@ class ConcurrentWriteError(RuntimeError):
     """While this job ran, another changed one of the same tables."""
 
 
+def by_month(year: str, month: str) -> dict[str, str]:
+    """A partitioning by two integer columns. Implausible values share a null level, so they cannot add folders."""
+    return {
+        "year": f"if({year} BETWEEN 1900 AND 2199, {year}, NULL)",
+        "month": f"if({month} BETWEEN 1 AND 13, {month}, NULL)",
+    }
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as DDL, and its layout.
 
-    `partitioning` maps each folder level to an integer SQL expression over the columns. Levels are calendar periods,
-    so the list of partitions stays short however many rows there are.
+    `partitioning` maps each folder level to an integer SQL expression over the written rows. Levels are calendar
+    periods, so the list of partitions stays short however many rows there are.
     """
 
     name: str
@@ -54,6 +64,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def partition_sources(self) -> set[str]:
+        """The columns that decide a row's partition."""
+        return set(re.findall(r"\w+", " ".join(self.partitioning.values()))) & set(self.schema.names)
+
     def partition_column(self) -> Column:
         """A row's partition, as an array."""
         return F.array(*map(F.expr, self.partitioning.values()))
@@ -63,7 +78,10 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """`rows` shuffled so that each partition gets a few well-sized files, a hot one from many tasks."""
-        return self.with_levels(rows).hint("rebalance", *self.partitioning) if self.partitioning else rows
+        return self.rebalanced(self.with_levels(rows))
+
+    def rebalanced(self, rows_with_levels: DataFrame) -> DataFrame:
+        return rows_with_levels.hint("rebalance", *self.partitioning) if self.partitioning else rows_with_levels
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
@@ -132,8 +150,10 @@ class Transaction(Snapshot):
         """
         location, write = self._location(table), f"write={int(time.time())}-{uuid.uuid4().hex}"
         schema = table.schema
-        rows = rows.selectExpr(*schema.names).to(schema)
-        writer = (table.with_levels(rows) if clustered else table.clustered(rows)).write
+        levels = [StructField(level, LongType()) for level in table.partitioning if level not in schema.names]
+        rows = table.with_levels(rows).selectExpr(*schema.names, *(level.name for level in levels))
+        rows = rows.to(StructType([*schema, *levels]))
+        writer = (rows if clustered else table.rebalanced(rows)).write
         writer.format(table.format).options(**EXACT_JSON).partitionBy(*table.partitioning).save(f"{location}/{write}")
         return self._warehouse.files.glob(location, _pattern(write, table))
 
@@ -148,9 +168,9 @@ class Transaction(Snapshot):
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         self.publish(table, self.write(table, rows, clustered=clustered))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Add `rows` to the table and return them as stored."""
-        added = self.write(table, rows)
+        added = self.write(table, rows, clustered=clustered)
         self.publish(table, self.folders(table) + added)
         return self.read_folders(table, added)
 
@@ -222,10 +242,24 @@ class Warehouse:
             self._commit(base, changed)
 
     def _manifest(self, version: int | None = None) -> dict:
-        name = self.files.last_name(self._manifests, "*.json") if version is None else _manifest_name(version)
-        if name is None:
+        version = self._latest_version() if version is None else version
+        if version == 0:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self.files.read_text(f"{self._manifests}/{name}"))
+        return json.loads(self.files.read_text(self._manifest_path(version)))
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._manifests}/{version:010d}.json"
 
     def _commit(self, base: dict, changed: dict) -> None:
         """Publish the changes as the next version, trying again if another job takes that number first."""
@@ -234,7 +268,7 @@ class Warehouse:
             draft = f"{self._manifests}/{uuid.uuid4().hex}.draft"
             self.files.create_text(draft, json.dumps(manifest, indent=1))
             with suppress(FileExistsError):
-                return self.files.rename(draft, f"{self._manifests}/{_manifest_name(manifest['version'])}")
+                return self.files.rename(draft, self._manifest_path(manifest["version"]))
 
 
 def _carried_over(base: dict, changed: dict, onto: dict) -> dict:
@@ -249,10 +283,6 @@ def _carried_over(base: dict, changed: dict, onto: dict) -> dict:
     return manifest
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
 def _pattern(write: str, table: Table) -> str:
     return "/".join([write, *(f"{level}=*" for level in table.partitioning)])
 

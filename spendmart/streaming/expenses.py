@@ -1,5 +1,6 @@
 """Assembling fetches from a stream of page responses, and publishing a month only once a fetch of it is whole."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,27 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmart.functions.numbers import total_or_zero
-from spendmart.operators.joins import lookup, sharing_key, stack
-from spendmart.operators.validation import LOADED, budget_status, valid
+from spendmart.operators.joins import broadcast_if_few, lookup, sharing_key, stack
+from spendmart.operators.validation import valid
 from spendmart.plans.expenses import cost_center
 from spendmart.schemas import EXPENSES
 from spendmart.session import run_together
 from spendmart.sources.files import FETCH_COLUMNS
-from spendmart.sources.paged_feed import FETCH_KEY, HEADER, MONTH_KEY, read_page_items, walk_fetches
+from spendmart.sources.paged_feed import FETCH_KEY, MONTH_KEY, latest_usable_pages, page_errors, read_page_items
 from spendmart.storage.scratch import Workspace
-from spendmart.storage.warehouse import Table, Transaction, Warehouse
+from spendmart.storage.warehouse import Partition, Snapshot, Table, Transaction, Warehouse, by_month
 from spendmart.streaming.sink import start_stream
 
-BY_YEAR = {"ano": "ano"}
+BY_MONTH = by_month("ano", "mes")
 
 # Every page is parsed once, on arrival. Publishing and withdrawing only change which pages are pointed to.
 HELD_PAGES = Table(
     "streamed_expense_pages",
     f"{FETCH_COLUMNS}, response_id bigint, page_offset int, has_more boolean, item_count int, invalid_records bigint",
-    BY_YEAR,
+    BY_MONTH,
 )
-HELD_LINES = Table("streamed_expense_lines", f"response_id bigint, {EXPENSES.ddl}")
-PUBLISHED_PAGES = Table("published_expense_pages", f"{FETCH_COLUMNS}, response_id bigint", BY_YEAR)
+HELD_LINES = Table("streamed_expense_lines", f"ano int, mes int, response_id bigint, {EXPENSES.ddl}", BY_MONTH)
+PUBLISHED_PAGES = Table("published_expense_pages", f"{FETCH_COLUMNS}, response_id bigint", BY_MONTH)
 
 
 def stream_fetches(
@@ -42,15 +43,16 @@ def stream_fetches(
     return start_stream(read_page_items(responses, EXPENSES), warehouse, "expense_fetches", assemble, every)
 
 
-def read_published_lines(warehouse: Warehouse) -> DataFrame:
-    """The valid lines of the published fetches. A page without any shows as one row of nulls."""
-    snapshot = warehouse.snapshot()
-    return snapshot.read(PUBLISHED_PAGES).join(snapshot.read(HELD_LINES), "response_id", "left")
+def read_published_lines(snapshot: Snapshot, periods: Collection[Partition] | None = None) -> DataFrame:
+    """The valid lines of the published fetches, or only of those for the given years and months."""
+    pages = broadcast_if_few(snapshot.read(PUBLISHED_PAGES, periods))
+    return snapshot.read(HELD_LINES, periods).join(pages, ["ano", "mes", "response_id"])
 
 
 def read_published_months(warehouse: Warehouse) -> DataFrame:
     """Per organisation and month: the published fetch, its lines, their cost centres and their net amount."""
-    months = read_published_lines(warehouse).groupBy(*FETCH_KEY)
+    snapshot = warehouse.snapshot()
+    months = stack([snapshot.read(PUBLISHED_PAGES), read_published_lines(snapshot)]).groupBy(*FETCH_KEY)
     return months.agg(
         F.count("an_referencia").alias("line_count"),
         F.count_distinct(cost_center()).alias("cost_centers"),
@@ -59,23 +61,17 @@ def read_published_months(warehouse: Warehouse) -> DataFrame:
 
 
 def _assemble(transaction: Transaction, items: DataFrame, max_errors: int) -> None:
-    is_invalid = F.col("item_number").isNotNull() & F.col("reason").isNotNull()
-    arrived = items.groupBy(*HEADER).agg(F.count_if(is_invalid).alias("invalid_records"))
-    years, *_ = run_together(
+    periods, *_ = run_together(
         transaction.spark,
         [
             lambda: HELD_PAGES.partitions_of(items),
-            lambda: transaction.append(HELD_PAGES, arrived),
+            lambda: transaction.append(HELD_PAGES, page_errors(items)),
             lambda: transaction.append(HELD_LINES, valid(items)),
         ],
     )
     months = items.select(*MONTH_KEY).distinct()
-    held = sharing_key(transaction.read(HELD_PAGES, years), months, MONTH_KEY)
+    held = sharing_key(transaction.read(HELD_PAGES, periods), months, MONTH_KEY)
     with Workspace(transaction.spark) as workspace:
-        pages = workspace.stage(held.join(walk_fetches(held).pages, "response_id", "semi"))
-        fetches = pages.groupBy(*FETCH_KEY).agg(F.sum("invalid_records").alias("invalid_records"))
-        usable = fetches.where(budget_status(max_errors) == LOADED)
-        latest = usable.groupBy(*MONTH_KEY).agg(F.max("fetched_at").alias("fetched_at"))
-        republished = lookup(pages, latest, FETCH_KEY, "left_semi")
-        others = lookup(transaction.read(PUBLISHED_PAGES, years), months, MONTH_KEY, "left_anti")
-        transaction.replace_partitions(PUBLISHED_PAGES, years, stack([others, republished]))
+        republished = latest_usable_pages(held, workspace, max_errors)
+        others = lookup(transaction.read(PUBLISHED_PAGES, periods), months, MONTH_KEY, "left_anti")
+        transaction.replace_partitions(PUBLISHED_PAGES, periods, stack([others, republished]))

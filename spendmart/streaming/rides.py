@@ -22,7 +22,7 @@ DAILY_SUMS = Table(
     "streamed_daily_rides",
     f"base_origem string, date date, rides bigint, total_cost {TOTAL}, total_distance {TOTAL}, "
     "total_minutes bigint, timed_rides bigint",
-    {"year": "year(date)"},
+    {"month": "year(date) * 100 + month(date)"},
 )
 # A lone request is kept as a burst of one, since a late request may still join it.
 BURSTS = Table(
@@ -89,10 +89,10 @@ def read_bursts(warehouse: Warehouse, min_requests: int = 2) -> DataFrame:
 
 def _add_to_daily_sums(transaction: Transaction, rides: DataFrame) -> None:
     key = ["base_origem", "date"]
-    years = DAILY_SUMS.partitions_of(rides)
-    days = stack([transaction.read(DAILY_SUMS, years), rides]).groupBy(*key)
+    months = DAILY_SUMS.partitions_of(rides)
+    days = stack([transaction.read(DAILY_SUMS, months), rides]).groupBy(*key)
     sums = days.agg(*(F.sum(name).alias(name) for name in rides.columns if name not in key))
-    transaction.replace_partitions(DAILY_SUMS, years, sums)
+    transaction.replace_partitions(DAILY_SUMS, months, sums)
 
 
 def _merge_into_bursts(transaction: Transaction, requests: DataFrame) -> None:

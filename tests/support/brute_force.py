@@ -100,10 +100,22 @@ def check(texts: list, feed: Feed) -> Checked:
     return row
 
 
-def csv_records(content: str) -> list[Checked]:
+def as_written(text: str, field: Field) -> str | None:
+    return text if text or field.type == "string" else None
+
+
+def in_standard_form(text: str, field: Field) -> str | None:
+    if field.type == AMOUNT and text:
+        return text.removeprefix("R$ ").replace(",", ".")
+    if field.type == TIMESTAMP and re.fullmatch(r"../../.... ..:..", text):
+        return f"{text[6:10]}-{text[3:5]}-{text[:2]}{text[10:]}:00"
+    return as_written(text, field)
+
+
+def csv_records(content: str, spelling: Callable = as_written) -> list[Checked]:
     records = [record for record in csv.reader(io.StringIO(content, newline="")) if record][1:]
     return [
-        check([text if text or field.type == "string" else None for text, field in zip(record, RIDES.fields)], RIDES)
+        check(list(map(spelling, record, RIDES.fields)), RIDES)
         if len(record) == len(RIDES.fields)
         else ("field_count", None)
         for record in records
@@ -207,10 +219,15 @@ def ingested_expenses(data_dir: str, only_month: tuple | None = None) -> list[di
     table = read(data_dir, "raw_expenses")
     fetches = [fetch for fetch in loadable(complete_fetches(data_dir), 20) if only_month in (None, fetch["month"][1:])]
     for batch in grouped(fetches, itemgetter("fetched_at")).values():
-        table = upsert(table, [row for fetch in batch for row in valid(fetch["records"])], EXPENSES)
+        rows = [row | {"fetch": (*f["month"], f["fetched_at"])} for f in batch for row in valid(f["records"])]
+        table = upsert(table, rows, EXPENSES)
     return table
 
 
+def latest_per_month(fetches: list[dict]) -> list[dict]:
+    return list({fetch["month"]: fetch for fetch in fetches}.values())
+
+
 def rejects(files: list[dict], parse: Callable) -> Iterable[tuple]:
     for file in files:
         numbered = enumerate(parse(file["content"]), 1)
@@ -293,6 +310,63 @@ def job_ingest_expenses(data_dir):
     return map(itemgetter(*EXPENSES.columns), ingested_expenses(data_dir))
 
 
+@expects
+def job_ingest_expenses_restart(data_dir):
+    def in_first_run(response: dict) -> bool:
+        began = response["fetched_at"].date().isoformat()
+        return began < "2023-01-05" and (began != "2023-01-03" or response["page_offset"] == 0)
+
+    surviving = grouped(ingested_expenses(data_dir), lambda row: row.get("fetch"))
+    fetches = grouped(read(data_dir, "expense_pages"), itemgetter("organizacao", "ano", "mes", "fetched_at"))
+    for key, responses in fetches.items():
+        outcome, _, items = walk(responses)
+        records, entry = list(map(check_item, items)), ("incomplete", None, None, None)
+        if outcome == "complete":
+            run = 1 if walk(list(filter(in_first_run, responses)))[0] == "complete" else 2
+            entry = ("loaded" if errors(records) < 20 else "over_budget", len(valid(records)), errors(records), run)
+        yield *key, *entry, len(surviving[key]), total(surviving[key], "va_custo", 0)
+
+
+@expects
+def job_rebuild_rides_from_landing(data_dir):
+    usable = [load for load in archives(data_dir) if load["csv"] is not None]
+    landed = {load["file_name"]: load["archive_id"] for load in usable}.values()
+    loads = [load for load in loadable(usable, 100) if load["archive_id"] in landed]
+    table = [] if loads else read(data_dir, "raw_rides")
+    for load in loads:
+        table = upsert(table, valid(load["records"]), RIDES)
+    return map(itemgetter(*RIDES.columns), table)
+
+
+@expects
+def job_rebuild_expenses_from_landing(data_dir):
+    loads = loadable(latest_per_month(complete_fetches(data_dir)), 20)
+    table = [row for load in loads for row in valid(load["records"])] if loads else read(data_dir, "raw_expenses")
+    return map(itemgetter(*EXPENSES.columns), table)
+
+
+@expects
+def job_replay_ride_quarantine(data_dir):
+    for file in read(data_dir, "ride_csv_files"):
+        readings = zip(csv_records(file["content"]), csv_records(file["content"], in_standard_form))
+        for number, (strict, lenient) in enumerate(readings, 1):
+            if isinstance(strict, tuple) and isinstance(lenient, dict):
+                yield file["file_id"], number, *lenient.values()
+
+
+@expects
+def expense_source_mismatches(data_dir):
+    group_of, line_of = itemgetter("co_siorg_n04", "an_referencia", "me_referencia"), itemgetter(*EXPENSES.columns)
+    fetches = latest_per_month(loadable(complete_fetches(data_dir), 20))
+    sent = grouped((row for fetch in fetches for row in valid(fetch["records"])), group_of)
+    stored = grouped(ingested_expenses(data_dir), group_of)
+    for group in {*sent, *(fetch["month"] for fetch in fetches)}:
+        theirs, ours = Counter(map(line_of, sent[group])), Counter(map(line_of, stored[group]))
+        unpaired = (theirs - ours, ours - theirs)
+        costs = (sum(line[-1] or 0 for line in lines.elements()) for lines in unpaired)
+        yield *group, (theirs & ours).total(), *map(Counter.total, unpaired), *costs
+
+
 @expects
 def job_expenses_daily_run(data_dir):
     raw = arrow_table("raw_expenses", ingested_expenses(data_dir, only_month=(2023, 1)))

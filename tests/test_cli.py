@@ -46,6 +46,20 @@ def test_a_failed_gate_is_reported_and_fails_the_command(run, warehouse):
     assert run("rebuild-mart", "expenses", "--warehouse", warehouse.root) == (1, [failed])
 
 
+def test_json_files_are_reframed_and_ride_versions_recorded(run, warehouse, sample_dir, tmp_path):
+    (tmp_path / "cut.json").write_text(json_text([expense(), expense()])[:-9])
+    assert run("reframe-json", "--source", tmp_path, "--files", "--warehouse", warehouse.root) == (0, {"cut_files": 1})
+    tables = ["--history", f"{sample_dir}/raw_rides.parquet", "--source", f"{sample_dir}/ride_updates.parquet"]
+    run("ride-versions", *tables, "--warehouse", warehouse.root)
+    assert warehouse.find("json_lines").count() == 1 and warehouse.find("ride_versions").where("version > 1").count()
+
+
+def test_commands_on_an_empty_warehouse_have_nothing_to_do(run, warehouse):
+    assert run("rebuild-raw", "expenses", "--warehouse", warehouse.root) == (0, {})
+    assert run("replay-quarantine", "--warehouse", warehouse.root) == (0, {"recovered": 0})
+    assert run("resume-fetches", "--url", "https://feed.invalid", "--warehouse", warehouse.root) == (0, {"responses": 0})
+
+
 def test_queries_are_described_and_can_be_written_out(spark, run, sample_dir, tmp_path):
     assert all(run("queries")[1].values())
     run("query", "dim_cost_centers", "--data", sample_dir, "--output", tmp_path / "result")

@@ -4,10 +4,11 @@ import pytest
 
 from spendmart.jobs import marts
 from spendmart.jobs.daily import run_expenses_daily, run_rides_daily
-from spendmart.jobs.expense_ingestion import LANDED_MONTHS, ingest_expenses
+from spendmart.jobs.expense_ingestion import ingest_expenses
+from spendmart.jobs.expense_landing import LANDED_MONTHS
 from spendmart.jobs.file_loads import BACKFILL_LOADS, backfill_expenses
 from spendmart.jobs.incremental_expenses import LIVE_MONTHLY_EXPENSES, refresh_monthly_expenses
-from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, refresh_daily_rides
+from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, build_daily_rides, refresh_daily_rides
 from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, import_history, reset_raw_table
 from spendmart.jobs.ride_ingestion import LANDED_SNAPSHOTS, ingest_rides
 from spendmart.operators.gates import DataQualityError
@@ -15,6 +16,7 @@ from spendmart.plans.expenses import FACT_MONTHLY_EXPENSES, monthly_expenses
 from spendmart.plans.rides import FACT_DAILY_RIDES, daily_rides
 from spendmart.storage.filesystem import FileSystem
 from tests.support.compare import rows_of
+from tests.support.plans import spoil
 from tests.support.rows import archive, day, expense, json_text, response, ride, table
 
 BROKEN_RECORD = ["made up for the test"]
@@ -131,6 +133,24 @@ def test_the_ride_refresh_follows_ids_and_requests_into_other_months(spark, ware
     assert warehouse.snapshot().partitions(LIVE_DAILY_RIDES) == {(202200 + month,) for month in (1, 3, 5, 6)}
 
 
+def test_a_delivery_for_one_month_opens_no_raw_file_of_another(spark, warehouse):
+    def trip(number, month, **values):
+        return ride(qru_corrida=number, data_abertura=f"2022-0{month}-01", data_inicio=f"2022-0{month}-02", **values)
+
+    import_history(RAW_RIDES, table(spark, "raw_rides", [trip(month, month) for month in (1, 2, 3)]), warehouse)
+    build_daily_rides(warehouse)
+    unrelated = spoil(warehouse.snapshot().read(RAW_RIDES.table, {(202201,), (202203,)}).inputFiles())
+    for cost in ("7", "8"):
+        resent = [trip(number, 2, valor_corrida=cost, delivered_on="2023-01-02") for number in (2, None)]
+        assert refresh_daily_rides(table(spark, "ride_updates", resent), warehouse) == {(202202,)}
+    assert refresh_daily_rides(table(spark, "ride_updates", []), warehouse) == set()
+
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    assert rows_of(warehouse.read(LIVE_DAILY_RIDES)) == rows_of(daily_rides(RAW_RIDES.read(warehouse)))
+    assert rows_of(warehouse.read(LIVE_DAILY_RIDES), "total_rides_cost") == [(16,), (20,), (20,)]
+
+
 def test_the_expense_refresh_follows_paths_and_ids_into_other_months(spark, warehouse):
     stored = [
         expense("A/U", me_referencia=1),

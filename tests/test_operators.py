@@ -156,3 +156,9 @@ def test_a_failed_gate_stops_its_caller(spark):
     with pytest.raises(gates.DataQualityError) as failure:
         gates.require(*checks)
     assert failure.value.checks == checks
+
+
+def test_the_key_gate_tells_apart_keys_that_spell_the_same_bytes(spark):
+    keys = small_table(spark, zip(["61", "a", "0a", "0A", "A", "", "zz", "zz", None]), "id string")
+    check = gates.check_unique_key("keys", keys)
+    assert (check.row_count, check.distinct_keys, check.null_keys) == (9, 7, 1)

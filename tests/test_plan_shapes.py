@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from spendmart.catalog import all_queries
 from spendmart.jobs.raw_tables import RAW_EXPENSES, import_history, read_expense_months
+from spendmart.operators import joins
 from spendmart.operators.joins import lookup
 from spendmart.operators.merge import Upsert
+from tests.support.compare import rows_of
+from tests.support.plans import plan_text, shuffled_columns
 from tests.support.rows import expense, table
 
 QUERIES = all_queries()
@@ -42,11 +45,26 @@ def test_rides_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark, sa
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial.*PushedFilters: .*GreaterThan\(km_total", plan, re.DOTALL)
 
 
-def test_a_range_of_months_prunes_partitions(spark, warehouse, plan_of):
+def test_a_range_of_months_opens_no_file_of_another(spark, warehouse):
     import_history(RAW_EXPENSES, table(spark, "raw_expenses", [expense(), expense(me_referencia=3)]), warehouse)
-    plan = plan_of(read_expense_months(warehouse, (2021, 11), (2022, 2)))
-    assert re.search(r"PartitionFilters: .*me_referencia", plan)
-    assert ") Filter" not in plan
+    [file] = read_expense_months(warehouse, (2021, 11), (2022, 2)).inputFiles()
+    assert "/year=2022/month=1/" in file
+
+
+def test_implausible_months_share_one_folder_and_can_still_be_read(spark, warehouse):
+    lines = [expense(an_referencia=-number, me_referencia=100 + number) for number in range(30)]
+    import_history(RAW_EXPENSES, table(spark, "raw_expenses", lines), warehouse)
+    assert warehouse.snapshot().partitions(RAW_EXPENSES.table) == {(None, None)}
+    assert read_expense_months(warehouse, (-3, 1), (-1, 1)).count() == 2
+
+
+@pytest.mark.parametrize(("listed", "broadcast", "shuffles"), [(10, 10, False), (1, 10, False), (1, 1, True)])
+def test_rows_are_shuffled_only_for_very_many_ids(spark, monkeypatch, listed, broadcast, shuffles):
+    monkeypatch.setattr(joins, "LISTED_IDS", listed)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast)
+    rows, ids = spark.range(-2, 3).withColumn("content", F.col("id") * 2), joins.IdSet(spark.range(-3, 0))
+    assert (rows_of(ids.keep(rows), "id"), rows_of(ids.drop(rows), "id")) == ([(-2,), (-1,)], [(0,), (1,), (2,)])
+    assert bool(shuffled_columns(plan_text(ids.keep(rows)))) == shuffles
 
 
 @pytest.mark.parametrize("operator", ["lookup", "merge"])

@@ -3,7 +3,7 @@
 import pytest
 
 from spendmart.catalog import all_queries
-from tests.support import brute_force
+from tests.support import brute_force, tidy
 from tests.support.compare import DEFINITIONS, assert_same_rows, rows_of, run_sql
 
 QUERIES = all_queries()
@@ -21,6 +21,42 @@ def test_query_matches_brute_force(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), brute_force.EXPECTED[name](data_dir))
 
 
+@pytest.fixture(scope="module")
+def tidy_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("tidy")
+    tidy.write_tidy_tables(folder)
+    return str(folder)
+
+
+def checked_rows(spark, name: str, data_dir: str) -> list[dict]:
+    """The rows of a query, once they have been found equal to its independent statement."""
+    expected = run_sql(DEFINITIONS[name], data_dir).fetchall() if name in DEFINITIONS else brute_force.EXPECTED[name](data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    return [row.asDict() for row in result.collect()]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("job_rides_mart", 20), ("job_rides_daily_run", 30), ("job_expenses_mart", 23), ("job_expenses_daily_run", 27)],
+)
+def test_a_job_publishes_its_fact_when_the_gates_pass(spark, tidy_dir, name, rows):
+    assert len(checked_rows(spark, name, tidy_dir)) == rows
+
+
+def test_a_refresh_that_passes_the_gates_replaces_the_mart(spark, tidy_dir):
+    assert {row["published_run"] for row in checked_rows(spark, "job_rides_mart_gated_refresh", tidy_dir)} == {2}
+
+
+def test_a_refresh_that_fails_a_gate_leaves_the_first_mart(spark, sample_dir):
+    assert {row["published_run"] for row in checked_rows(spark, "job_rides_mart_gated_refresh", sample_dir)} == {1}
+
+
+def test_readers_see_the_old_mart_while_a_rebuild_is_stopped(spark, tidy_dir):
+    tables = checked_rows(spark, "job_expenses_mart_restart", tidy_dir)
+    assert all(0 < table["rows_while_stopped"] < table["rows_after_restart"] for table in tables)
+
+
 def test_reframed_objects_survive_the_round_trip(spark, data_dir):
     expected = {
         (file["file_id"], number): value

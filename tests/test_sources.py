@@ -3,6 +3,7 @@
 import hashlib
 import io
 import random
+import time
 import urllib.error
 import urllib.request
 import urllib.response
@@ -11,15 +12,17 @@ from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 
-from spendmart.jobs.expense_fetching import RECORDED_PAGES, months_of, record_feed
+from spendmart.jobs.expense_fetching import RECORDED_PAGES, new_fetches, record_feed
 from spendmart.schemas import EXPENSES, RIDES
 from spendmart.session import small_table
-from spendmart.sources.archives import member_digests, one_per_archive, unzip_csv
+from spendmart.sources.archives import BLOCK_BYTES, LONGEST_RECORD_BYTES, cut_records, unzip_csv, verified_digests
 from spendmart.sources.csv_records import read_csv_records
 from spendmart.sources.feed_client import HttpTransport, fetch_pages
 from spendmart.sources.json_records import read_json_records, split_json_files
 from spendmart.sources.paged_feed import read_page_headers, walk_fetches
+from spendmart.storage.scratch import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import csv_text, moment, response, ride, table, zipped
@@ -30,6 +33,14 @@ def files_of(spark, *contents):
     return small_table(spark, enumerate(contents), f"file_id bigint, content {kind}")
 
 
+@pytest.fixture
+def unzip(spark):
+    with Workspace(spark) as workspace:
+        yield lambda *contents, **options: unzip_csv(
+            files_of(spark, *contents).withColumnRenamed("file_id", "archive_id"), workspace, **options
+        )
+
+
 def awkward_texts(count: int) -> list[str]:
     dice = random.Random(1)
     alphabet = [*'"""",,\\ #a\té🚕\x00\uffff', "\n", "\r\n", "\r"]
@@ -75,33 +86,49 @@ def test_a_stray_quote_does_not_swallow_the_following_records(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [61, 1000])
-def test_a_large_member_comes_in_blocks_of_whole_records(spark, block_bytes):
+def test_a_large_member_comes_in_blocks_of_whole_records(unzip, block_bytes):
     texts = awkward_texts(200)
     content = csv_text([ride(conteste_info=text) for text in texts], "\r\n\r\n")
-    archives = files_of(spark, zipped({"corridas.csv": content})).withColumnRenamed("file_id", "archive_id")
-    blocks = unzip_csv(archives, block_bytes=block_bytes)
+    blocks = unzip(zipped({"corridas.csv": content}), block_bytes=block_bytes).blocks
     assert blocks.count() > 10
     records = read_csv_records(blocks, RIDES)
     assert rows_of(records, "record_number", "conteste_info") == list(enumerate(texts, 1))
-    assert rows_of(member_digests(blocks)) == [(0, len(content.encode()), hashlib.sha256(content.encode()).hexdigest())]
-
-
-def test_damaged_archives_are_unreadable_and_give_no_block(spark):
+    digest = hashlib.sha256(content.encode()).hexdigest()
+    assert rows_of(verified_digests(blocks, "archive_id")) == [(0, len(content.encode()), digest)]
+    with pytest.raises(SparkRuntimeException, match="damaged snapshot"):
+        verified_digests(blocks.replace({2: 3, 3: 2}, subset="block"), "archive_id").collect()
+
+
+@pytest.mark.parametrize("line", [b"a," * 99 + b"a\n", b"a" * 200, b"\r\n" * 100], ids=["records", "one line", "blank"])
+def test_an_unclosed_quote_costs_linear_time_and_bounded_memory(line):
+    lines = 64 * 2**20 // len(line)
+    content = b'header\n1,"unclosed\n' + line * lines
+    began = time.process_time()
+    blocks = list(cut_records(io.BytesIO(content), BLOCK_BYTES))
+    assert time.process_time() - began < 20
+    assert b"".join(block for block, _ in blocks) == content
+    assert max(len(block) for block, _ in blocks) <= 4 * LONGEST_RECORD_BYTES
+    if line.startswith(b"a,"):
+        assert sum(records or block.count(b"\n") for block, records in blocks) == 2 + lines
+
+
+def test_damaged_archives_are_unreadable_and_give_no_block(unzip):
     stored = io.BytesIO()
     with zipfile.ZipFile(stored, "w") as writer:
         writer.writestr("corridas.csv", "line\n" * 5000 + "last\n")
     good = stored.getvalue()
     damaged = [good.replace(b"last", b"lost"), good[:-10], b"", zipped({"folder/corridas.csv": "line"})]
-    blocks = unzip_csv(files_of(spark, good, zipped({"corridas.csv": ""}), *damaged), block_bytes=5000)
-    assert [readable for _, readable in rows_of(one_per_archive(blocks))] == [True, True, False, False, False, False]
-    assert blocks.where("file_id > 1 AND content IS NOT NULL").count() == 0
+    unzipped = unzip(good, zipped({"corridas.csv": ""}), *damaged, block_bytes=5000)
+    assert rows_of(unzipped.unreadable) == [(2,), (3,), (4,), (5,)]
+    assert rows_of(unzipped.blocks.select("archive_id").distinct()) == [(0,), (1,)]
 
 
-def test_no_damage_to_an_archive_fails_the_job(spark):
+def test_no_damage_to_an_archive_fails_the_job(unzip):
     good = zipped({"corridas.csv": "header\nrecord\n"})
     damaged = [good[:at] + bytes([byte]) + good[at + 1 :] for at in range(len(good)) for byte in (0, 1, 12, 14, 255)]
-    contents = {row.content for row in unzip_csv(files_of(spark, *damaged)).collect()}
-    assert contents == {None, b"header\nrecord\n"}
+    unzipped = unzip(*damaged)
+    assert {row.content for row in unzipped.blocks.collect()} == {b"header\nrecord\n"}
+    assert 0 < unzipped.unreadable.count() == len(damaged) - unzipped.blocks.count()
 
 
 def test_json_objects_are_split_the_same_in_every_framing(spark):
@@ -178,9 +205,9 @@ def test_fetching_skips_no_page_retries_and_records_every_response(spark, wareho
         return 200, f'{{"items": [{items}], "hasMore": {"true" if offset < 4 else "false"}}}'
 
     names = small_table(spark, zip(["fine", "flaky", "down", "unknown"]), "organizacao string")
-    wanted = months_of(names, (2022, 12), (2022, 12))
     for began in map(moment, ("2023-01-09 06:00", "2023-01-09 07:00")):
-        recorded = record_feed(wanted, service, warehouse, began, attempts=3, backoff_seconds=0)
+        fetches = new_fetches(names, (2022, 12), (2022, 12), began)
+        recorded = record_feed(fetches, service, warehouse, attempts=3, backoff_seconds=0)
 
     requests = brute_force.grouped(recorded.orderBy("response_id").collect(), lambda row: row.organizacao)
     assert {name: [row.page_offset for row in rows] for name, rows in requests.items()} == {
@@ -212,6 +239,6 @@ def test_fetches_are_spread_over_all_connections(spark):
     def service(_):
         return 404, str(TaskContext.get().partitionId())
 
-    wanted = months_of(small_table(spark, [("A",)], "organizacao string"), (2001, 1), (2020, 12))
-    responses = fetch_pages(wanted, service, moment("2023-01-09"), connections=8)
+    wanted = new_fetches(small_table(spark, [("A",)], "organizacao string"), (2001, 1), (2020, 12))
+    responses = fetch_pages(wanted, service, connections=8)
     assert (responses.count(), responses.select("body").distinct().count()) == (240, 8)

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from spendmart.session import small_table
 from spendmart.storage import scratch
-from spendmart.storage.warehouse import ConcurrentWriteError, Table
+from spendmart.storage.warehouse import ConcurrentWriteError, Table, Warehouse
 from tests.support.compare import rows_of
 
 NUMBERS = Table("numbers", "id bigint", {"tens": "id div 10"})
@@ -63,6 +63,29 @@ def test_the_second_of_two_writers_of_one_table_is_refused(spark, warehouse):
     assert (warehouse.snapshot().table_names, warehouse.read(NUMBERS).count()) == (["numbers"], 2)
 
 
+def test_a_commit_that_loses_the_race_for_its_version_tries_the_next(spark, warehouse, monkeypatch):
+    files = warehouse.files._fs
+
+    def lose_once(source, target):
+        monkeypatch.undo()
+        with Warehouse(spark, warehouse.root).transaction() as rival:
+            rival.reset(NOTES)
+        return False
+
+    with warehouse.transaction() as transaction:
+        transaction.reset(NUMBERS)
+        methods = {name: getattr(files, name) for name in ("exists", "create", "open")}
+        monkeypatch.setattr(warehouse.files, "_fs", SimpleNamespace(rename=lose_once, **methods))
+    assert (warehouse.snapshot().version, warehouse.snapshot().table_names) == (2, ["notes", "numbers"])
+
+
+def test_the_latest_of_any_number_of_versions_is_found(warehouse):
+    for version in range(1, 19):
+        with warehouse.transaction() as transaction:
+            transaction.marks["count"] = version
+        assert warehouse.snapshot().version == version
+
+
 def test_superseded_folders_are_listed_but_not_removed(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace(NUMBERS, spark.range(20))

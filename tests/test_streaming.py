@@ -69,3 +69,27 @@ def test_a_fetch_is_held_back_published_and_withdrawn(warehouse, deliver):
     for arriving, published in steps:
         deliver(expenses.stream_fetches, "expense_pages", arriving)
         assert rows_of(expenses.read_published_months(warehouse), "line_count", "net_expense") == [published]
+
+
+def test_a_batch_leaves_the_folders_of_other_months_untouched(warehouse, deliver):
+    deliver(rides.stream_daily_totals, "raw_rides", [ride(data_inicio="2022-03-01")])
+    march = warehouse.snapshot().folders(rides.DAILY_SUMS)
+    deliver(rides.stream_daily_totals, "raw_rides", [ride(data_inicio="2022-04-01")])
+    assert set(march) < set(warehouse.snapshot().folders(rides.DAILY_SUMS))
+
+
+def test_a_month_of_expenses_is_published_and_read_apart_from_the_others(warehouse, deliver):
+    deliver(expenses.stream_fetches, "expense_pages", [response(1, 0, [expense()], False)])
+    january = warehouse.snapshot().folders(expenses.PUBLISHED_PAGES)
+    deliver(expenses.stream_fetches, "expense_pages", [response(2, 0, [expense(va_custo="2")], False, mes=2)])
+    assert set(january) < set(warehouse.snapshot().folders(expenses.PUBLISHED_PAGES))
+    february = expenses.read_published_lines(warehouse.snapshot(), {(2022, 2)})
+    assert rows_of(february, "va_custo") == [(2,)] and all("/month=2/" in file for file in february.inputFiles())
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    table(spark, "raw_rides", [ride(qru_corrida=number) for number in range(2)]).repartition(2).write.parquet(inbox)
+    rides.stream_daily_totals(watch_inbox(spark, inbox, INPUT_TABLES["raw_rides"], 1), warehouse).awaitTermination()
+    assert warehouse.snapshot().marks["daily_rides.stream"]["batch"] == 1
+    assert rows_of(rides.read_daily_totals(warehouse), "rides") == [(2,)]
