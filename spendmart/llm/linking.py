@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendmart.llm.blocks import map_blocks
 from spendmart.llm.ragged import from_lists, offsets_of, ranges, row_numbers, run_starts
 from spendmart.operators.graph import connected_components
-from spendmart.operators.joins import lookup, stack
+from spendmart.operators.joins import broadcast_if_few, lookup, stack
 from spendmart.storage.scratch import Workspace
 
 # Given the members of some tiles and two arrays of positions among them, whether each such pair is alike.
@@ -41,7 +41,7 @@ def link_within_groups(
 
     anchor = F.pmod(F.xxhash64("id", "group"), "size") < F.least(F.lit(ANCHORS), F.col("size") / F.col("tiles"))
     own_tile = F.pmod(F.xxhash64("id"), "tiles")
-    placed = sized.join(payloads, "id").select(
+    placed = payloads.join(broadcast_if_few(sized), "id").select(
         "group",
         F.explode(F.when(anchor, _all_of("tiles")).otherwise(F.array(own_tile))).alias("tile"),
         _member(payloads, F.col("id"), probes=True, probed=True),

@@ -8,6 +8,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import accumulate
 
@@ -15,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.llm.blocks import map_blocks, scratch, texts_of
+from spendmart.llm.blocks import map_blocks, part_count, scratch, texts_of
 from spendmart.llm.linking import TILE_WEIGHT, link_within_groups
-from spendmart.llm.parcels import shares
+from spendmart.llm.parcels import Arrays, concatenate, gaps, join_through_shards, shares
 from spendmart.llm.ragged import (
     Ragged,
     distinct_per_row,
@@ -40,6 +41,7 @@ MISS_RATE = 1e-6
 # A set takes one more place in a tile for this many shingles.
 SHINGLES_PER_WEIGHT = 4096
 CACHE_SHINGLES = 1 << 15
+SHARD_POSTINGS = 1 << 21
 
 
 def find_near_duplicates(
@@ -60,24 +62,24 @@ def find_near_duplicates(
     texts = texts_of(documents).withColumnRenamed("doc_id", "id")
     match = _Match(shingle_words, similarity, coordinates)
     with scratch(documents.sparkSession) as workspace:
-        columns = "id bigint, n_shingles bigint, digest binary, signature array<bigint>, marks binary"
-        sketches = workspace.stage(map_blocks(texts, match.sketch, columns))
-        firsts = sketches.groupBy("digest").agg(F.min("id").alias("item"))
-        with_items = lookup(sketches.select("id", "n_shingles", "digest"), firsts, ["digest"], "inner")
+        digests = workspace.stage(map_blocks(texts, match.digest, "id bigint, n_shingles bigint, digest binary"))
+        with_items = lookup(digests, digests.groupBy("digest").agg(F.min("id").alias("item")), ["digest"], "inner")
         rows = workspace.stage(with_items.selectExpr("id", "n_shingles", "if(n_shingles > 0, item, id) AS item"))
         no_items = rows.groupBy("id").agg(F.expr("any(id = item AND n_shingles > 0) AS item")).where("NOT item")
-        items = sketches.join(broadcast_if_few(workspace.stage(no_items.select("id"))), "id", "left_anti")
+        items = texts.join(broadcast_if_few(workspace.stage(no_items.select("id"))), "id", "left_anti")
 
-        postings = workspace.stage(_prefix_postings(items, match.needed))
-        marks = items.select("id", "marks")
-        clusters = link_within_groups(postings, marks, match.collide, workspace, tile_weight)
+        shard_count = part_count(documents.sparkSession, rows.count() * coordinates, SHARD_POSTINGS)
+        prefixes = workspace.stage(_prefixes(items, match, shard_count).where("size(prefix) > 0"))
+        postings = prefixes.select(F.explode("prefix").alias("group"), "id", F.lit(1).alias("weight"))
+        clusters = link_within_groups(postings, prefixes.drop("prefix"), match.collide, workspace, tile_weight)
 
         candidates = stack([clusters, clusters.selectExpr("root AS id", "root").distinct()])
         candidates = workspace.stage(candidates.withColumnRenamed("root", "group"))
         suspects = texts.join(broadcast_if_few(candidates), "id")
-        sets = workspace.stage(map_blocks(suspects, match.with_sets, "id bigint, group bigint, shingles binary"))
-        members = sets.select("group", "id", (1 + F.floor(F.length("shingles") / 8 / SHINGLES_PER_WEIGHT)).alias("weight"))
-        roots = link_within_groups(members, sets.select("id", "shingles"), match.confirm, workspace, tile_weight)
+        columns = "id bigint, group bigint, weight bigint, shingles binary"
+        sets = workspace.stage(map_blocks(suspects, match.with_sets, columns))
+        members, payloads = sets.drop("shingles"), sets.select("id", "shingles")
+        roots = link_within_groups(members, payloads, match.confirm, workspace, tile_weight)
 
         linked = rows.join(broadcast_if_few(roots.withColumnRenamed("id", "item")), "item", "left")
         result = linked.selectExpr("id AS doc_id", "n_shingles", "coalesce(root, item) AS component_id")
@@ -93,13 +95,39 @@ def needed_collisions(similarity: float, coordinates: int) -> int:
     return max(1, sum(at_most <= MISS_RATE for at_most in accumulate(chances)))
 
 
-def _prefix_postings(items: DataFrame, needed: int) -> DataFrame:
-    """Each item's postings but those in its `needed - 1` longest lists, and those that it shares with no other."""
-    posted = items.select("id", F.posexplode("signature")).select("id", F.xxhash64("pos", "col").alias("group"))
-    shared = posted.groupBy("group").count().where("count > 1")
-    longest_first = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("group"))
-    ranked = lookup(posted, shared, ["group"], "inner").withColumn("rank", F.row_number().over(longest_first))
-    return ranked.where(F.col("rank") >= needed).select("group", "id", F.lit(1).alias("weight"))
+def _prefixes(items: DataFrame, match: "_Match", shard_count: int) -> DataFrame:
+    """Each item's `marks`, and as `prefix` the posting lists that it shares with others, but for its longest ones.
+
+    Marks are one byte of each coordinate. Counting collisions on them errs only upwards.
+    """
+
+    def ask(block: pa.RecordBatch) -> tuple[Arrays, dict[int, Arrays]]:
+        filled, pairs = match.coordinate_pairs(block["text"])
+        lists, counts = np.unique(pairs, return_counts=True)
+        parts = shares((lists >> 32) * shard_count >> 32)
+        questions = {shard: [gaps(lists[part]), counts[part].astype(np.int32)] for shard, part in parts}
+        return [block["doc_id"].to_numpy()[filled], pairs], questions
+
+    def answer(questions: list[Arrays], _: list[Arrays]) -> Iterator[Arrays]:
+        lists, counts = concatenate([np.cumsum(lists), counts] for lists, counts in questions)
+        _, places = np.unique(lists, return_inverse=True)
+        lengths = np.bincount(places, counts).astype(np.int64)[places]
+        return zip(np.split(lengths, np.cumsum([len(counts) for _, counts in questions])[:-1]))
+
+    def finish(outline: Arrays, answers: list[Arrays]) -> list:
+        ids, pairs = outline
+        if not len(ids):
+            return [[], [], []]
+        (lists, places), (lengths,) = np.unique(pairs, return_inverse=True), concatenate(answers)
+        # All blocks must agree on the order of the lists: by length, then by key.
+        in_order = np.sort((lengths[places] * len(lists) + places).reshape(len(ids), -1)) % len(lists)
+        prefixes = in_order[:, : in_order.shape[1] - match.needed + 1]
+        shared = lengths[prefixes] > 1
+        marks = to_strings(pairs.astype(np.uint8), in_order.shape[1] * np.arange(len(ids) + 1))
+        return [ids, marks, to_lists(lists[prefixes[shared]].view(np.int64), offsets_of(shared.sum(axis=1)))]
+
+    columns = "id bigint, marks binary, prefix array<bigint>"
+    return join_through_shards(items.withColumnRenamed("id", "doc_id"), ask, answer, finish, columns)
 
 
 class _Match:
@@ -110,18 +138,21 @@ class _Match:
         self._share = Fraction(similarity).limit_denominator(10_000)
         self.needed = needed_collisions(similarity, coordinates)
 
-    def sketch(self, block: pa.RecordBatch) -> list:
-        """A row's `marks` are one byte of each coordinate. Counting collisions on them errs only upwards."""
+    def digest(self, block: pa.RecordBatch) -> list:
         shingles, offsets = self._sets(block["text"])
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(offsets[:-1], offsets[1:])]
-        signatures = self._signatures(shingles, offsets).ravel()
-        bounds = offsets_of(np.where(np.diff(offsets) > 0, self._coordinates, 0))
-        marks = to_strings(mix(signatures).astype(np.uint8), bounds)
-        return [block["id"], np.diff(offsets), digests, to_lists(signatures.view(np.int64), bounds), marks]
+        return [block["id"], np.diff(offsets), digests]
+
+    def coordinate_pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have a shingle, and for each of those a key for every coordinate and its value there."""
+        shingles, offsets = self._sets(texts)
+        pairs = mix(self._signatures(shingles, offsets)) + np.arange(self._coordinates, dtype=np.uint64)
+        return np.diff(offsets) > 0, pairs.ravel()
 
     def with_sets(self, block: pa.RecordBatch) -> list:
         shingles, offsets = self._sets(block["text"])
-        return [block["id"], block["group"], to_strings(shingles.view(np.uint8), 8 * offsets)]
+        weights = 1 + np.diff(offsets) // SHINGLES_PER_WEIGHT
+        return [block["id"], block["group"], weights, to_strings(shingles.view(np.uint8), 8 * offsets)]
 
     def collide(self, members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         marks = from_strings(members.field("marks"))[0].reshape(-1, self._coordinates)
