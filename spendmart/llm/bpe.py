@@ -1,7 +1,5 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from spendmart.llm.blocks import map_blocks, part_count, texts_of, weigh
-from spendmart.llm.parcels import Arrays, concatenate, join_through_shards, shares
-from spendmart.llm.ragged import from_lists, from_strings, offsets_of, take_rows, to_lists, to_strings
+from spendmart.llm.parcels import Arrays, ShardedJoin
+from spendmart.llm.ragged import from_lists, from_strings, to_lists, to_strings
 from spendmart.llm.vocabulary import TOKEN_BLOCK_BYTES, Vocabulary
 from spendmart.llm.words import Words, hash_words
 
@@ -29,31 +27,28 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, shard_bytes:
     each encoded; rows without an id are left out.
     """
     texts = texts_of(documents)
-    shard_count = part_count(documents.sparkSession, weigh(texts), shard_bytes)
+    text_bytes = weigh(texts)
+    shard_count = part_count(documents.sparkSession, text_bytes, shard_bytes)
 
-    def ask(block: pa.RecordBatch) -> tuple[Arrays, dict[int, Arrays]]:
+    def ask(block: pa.RecordBatch) -> tuple[Arrays, np.ndarray, Arrays]:
         words, positions, offsets = vocabulary.distinct_words(block["text"])
         data, bounds = from_strings(words)
         shards = hash_words(Words(data, bounds[:-1], bounds[1:], offsets)) % shard_count
-        order = np.argsort(shards, kind="stable").astype(np.int32)
-        questions = {shard: _with_lengths(data, bounds, order[share]) for shard, share in shares(shards[order])}
-        return [block["doc_id"].to_numpy(), offsets, positions, order], questions
-
-    def answer(questions: list[Arrays], _: list[Arrays]) -> Iterator[Arrays]:
-        data, lengths = concatenate(questions)
-        table = to_strings(data, offsets_of(lengths)).dictionary_encode()
-        ids, bounds = vocabulary.encode_words(table.dictionary)
-        for picks in np.split(table.indices.to_numpy(), np.cumsum([len(asked) for _, asked in questions])[:-1]):
-            yield _with_lengths(ids, bounds, picks)
-
-    def finish(outline: Arrays, answers: list[Arrays]) -> list:
+        order = np.argsort(shards, kind="stable").astype(np.uint32)
+        return [block["doc_id"].to_numpy(), offsets, positions, order], shards[order], [words.take(order)]
+
+    def answer(questions: Arrays, _: list[Arrays]) -> Arrays:
+        table = questions[0].dictionary_encode()
+        return [to_strings(*vocabulary.encode_words(table.dictionary)).take(table.indices)]
+
+    def finish(outline: Arrays, answers: Arrays) -> list:
         doc_ids, offsets, positions, order = outline
-        word_ids, lengths = concatenate(answers) or np.zeros((2, 0), np.int32)
-        ids, word_offsets = take_rows(word_ids, offsets_of(lengths), np.argsort(order)[positions])
+        in_place = answers[0].take(np.argsort(order)[positions]) if answers else pa.array([], pa.binary())
+        ids, word_offsets = from_strings(in_place, vocabulary.id_type)
         return [doc_ids, to_lists(ids, word_offsets[offsets])]
 
-    columns = "doc_id bigint, ids array<int>"
-    return join_through_shards(texts, ask, answer, finish, columns, block_bytes=TOKEN_BLOCK_BYTES)
+    join = ShardedJoin(ask, answer, finish, "doc_id bigint, ids array<int>", shard_count, TOKEN_BLOCK_BYTES)
+    return join.run(texts, text_bytes)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -74,9 +69,3 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     columns = StructType([*rows.drop("ids").schema]).add("text", "string")
     return map_blocks(rows, decode, columns, sized_by="ids", size=DECODE_BLOCK_IDS)
-
-
-def _with_lengths(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> Arrays:
-    """The picked rows as their values and lengths, which pack better than offsets."""
-    picked, bounds = take_rows(values, offsets, picks)
-    return picked, np.diff(bounds).astype(np.int32)

@@ -88,7 +88,8 @@ def add_fingerprints(
         done = _by_broadcast(boxed, lexicon, slots)
     else:
         done = _by_join(boxed, lexicon, slots)
-    return done.select(*(F.col("carried")[name] for name in others.columns), *slots).toDF(*others.columns, *columns.values())
+    unboxed = done.select(*(F.col("carried")[name] for name in others.columns), *slots)
+    return unboxed.toDF(*others.columns, *columns.values())
 
 
 def likeness(one: Column, other: Column) -> Column:

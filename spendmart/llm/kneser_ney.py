@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.blocks import Layout, map_blocks, part_count, scratch, texts_of, weigh
-from spendmart.llm.parcels import PARCEL, Arrays, concatenate, gaps, join_through_shards, pack, post, shares, unpack
+from spendmart.llm.parcels import PARCEL, Arrays, Mail, Route, ShardedJoin, concatenate, pack
 from spendmart.llm.ragged import offsets_of, ranges, row_sums, run_starts
 from spendmart.llm.words import hash_words, mix, split_words
 from spendmart.operators.joins import stack
@@ -52,38 +52,36 @@ def train_ngram_model(trusted: DataFrame, order: int = 2, shard_bytes: int = SHA
     """
     spark, texts = trusted.sparkSession, texts_of(trusted)
     shard_count = part_count(spark, weigh(texts), shard_bytes)
-    step = Layout(f"{PARCEL}, rare array<bigint>")
+    route, step = Route(shard_count), Layout(f"{PARCEL}, n int, rare array<bigint>")
 
-    def deal(grams: Arrays, fields: Arrays) -> list[list]:
+    def deal(grams: Arrays, fields: Arrays, origin: int) -> list[list]:
         keys, grams, fields = _add_up(grams, fields)
-        columns = [*grams, *map(_narrow, fields)]
-        return post(0, ((shard, [column[part] for column in columns]) for shard, part in _shares(keys, shard_count)))
+        return route.post(Mail.write(origin, _shards(keys, shard_count), [*grams, *map(_narrow, fields)]), origin)
 
     def count_block(block: pa.RecordBatch) -> list[list]:
         tokens, predicted, _ = _tokens(block["text"], order)
-        ones = np.ones(len(predicted), np.int64)
-        return deal([tokens[predicted - back] for back in reversed(range(order))], [ones, *[0 * ones] * 4])
+        ones = np.ones(len(predicted), np.int8)
+        return deal([words[predicted] for words in _ending_at(tokens, order)], [ones, *[0 * ones] * 4], _lot(block))
 
     def merge_shard(key: tuple, parcels: pa.Table) -> pa.Table:
-        """The shard's records, with how many have counts of one to four as `rare`, and parcels for the order below."""
-        columns = concatenate(unpack(content.as_py()) for content in parcels["content"])
+        """The shard's records of order `n`, how many are as `rare` as one to four, and parcels for the order below."""
+        shard, columns = key[0].as_py(), Mail.open(parcels).columns
         keys, grams, fields = _add_up(columns[: -len(FIELDS)], columns[-len(FIELDS) :])
         rare = np.bincount(np.minimum(fields[COUNT], 5), minlength=6)[1:5]
-        parts = [[[key[0].as_py()], [len(grams)], [pack([gaps(keys), *map(_narrow, fields)])], [rare]]]
+        parts = [[[shard], [pack([keys, *map(_narrow, fields)])], [len(grams)], [rare]]]
         for shorter in _contributions(grams, fields[COUNT]):
-            addresses, senders, contents = deal(*shorter)
-            parts.append([addresses, senders, contents, [None] * len(addresses)])
+            addresses, contents = deal(*shorter, shard)
+            parts.append([addresses, contents, *[[None] * len(addresses)] * 2])
         return step.table(parts)
 
     with scratch(spark) as workspace:
         parcels, orders = map_blocks(texts, count_block, PARCEL), []
         for _ in range(order + 1):
-            merged = workspace.stage(parcels.groupBy("address").applyInArrow(merge_shard, step.struct))
-            parcels = merged.where("rare IS NULL")
-            orders.append(merged.where("rare IS NOT NULL"))
-        totals = stack(orders).groupBy("sender").agg(F.array(*(F.sum(F.col("rare")[at]) for at in range(4))))
-        rare = dict(totals.collect())
-        records = checkpoint(stack(orders).drop("rare"))
+            merged = workspace.stage(route.deliver(parcels).applyInArrow(merge_shard, step.struct))
+            parcels = merged.where("n IS NULL")
+            orders.append(merged.where("n IS NOT NULL"))
+        rare = dict(stack(orders).groupBy("n").agg(F.array(*(F.sum(F.col("rare")[at]) for at in range(4)))).collect())
+        records = checkpoint(stack(orders).select("address", "content"))
     return NgramModel(records, shard_count, [discounts(*rare.get(n, [0] * 4)) for n in range(1, order + 1)])
 
 
@@ -100,38 +98,37 @@ def perplexities(
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     shard_count, all_discounts, order = model.shard_count, model.discounts, len(model.discounts)
+    wave_bytes = weigh(texts) // waves
     # Where the corpus dwarfs the trusted text, every shard has several replicas that share the questions.
-    replicas = max(1, math.ceil(weigh(texts) / (waves * shard_count * shard_bytes)))
+    replicas = max(1, math.ceil(wave_bytes / (shard_count * shard_bytes)))
     replica = F.explode(F.sequence(F.col("address"), F.lit(replicas * shard_count - 1), F.lit(shard_count)))
-    stored = model.records.select(replica.alias("address"), "sender", "content")
+    stored = model.records.select(replica.alias("address"), "content")
 
-    def ask(block: pa.RecordBatch) -> tuple[Arrays, dict[int, Arrays]]:
+    def ask(block: pa.RecordBatch) -> tuple[Arrays, np.ndarray, Arrays]:
         tokens, _, lengths = _tokens(block["text"], order)
         keys = [_keys([], 1), *(_keys(_ending_at(tokens, n), len(tokens)) for n in range(1, order + 1))]
         keys, places = np.unique(np.concatenate(keys), return_inverse=True)
-        first = int(mix(block["doc_id"].to_numpy().view(np.uint64))[0] % replicas) * shard_count
-        questions = {first + shard: [gaps(keys[part])] for shard, part in _shares(keys, shard_count)}
-        return [block["doc_id"].to_numpy(), lengths, places.astype(np.int32)], questions
+        shards = _shards(keys, shard_count) + _lot(block) % replicas * shard_count
+        return [block["doc_id"].to_numpy(), lengths, places.astype(np.int32)], shards, [keys]
 
-    def answer(questions: list[Arrays], records: list[Arrays]) -> Iterator[Arrays]:
+    def answer(questions: Arrays, records: list[Arrays]) -> Arrays:
         # The last record is empty, and stands for every n-gram that was never seen.
-        unseen = [np.array([1 << KEY_BITS], np.uint64), *[np.zeros(1, np.uint8)] * len(FIELDS)]
-        keys, *fields = concatenate([np.cumsum(keys), *fields] for keys, *fields in [*records, unseen])
+        unseen = [np.array([1 << KEY_BITS], np.uint64), *[np.zeros(1, np.int8)] * len(FIELDS)]
+        (asked,), (keys, *fields) = questions, concatenate([*records, unseen])
         ascending = np.argsort(keys, kind="stable")
-        keys = keys[ascending]
-        for (asked,) in questions:
-            at = np.searchsorted(keys, np.cumsum(asked))
-            found = ascending[np.where(keys[at] == np.cumsum(asked), at, -1)]
-            yield [_narrow(field[found]) for field in fields]
+        nearest = ascending[np.searchsorted(keys[ascending], asked)]
+        found = np.where(keys[nearest] == asked, nearest, -1)
+        return [_narrow(field[found]) for field in fields]
 
-    def finish(outline: Arrays, answers: list[Arrays]) -> list:
+    def finish(outline: Arrays, fields: Arrays) -> list:
         doc_ids, lengths, places = outline
-        log_probabilities = np.log(_interpolate(concatenate(answers), places, lengths, all_discounts))
+        log_probabilities = np.log(_interpolate(fields, places, lengths, all_discounts))
         return [doc_ids, lengths, np.exp(-row_sums(log_probabilities, offsets_of(lengths + 1)) / (lengths + 1))]
 
+    join = ShardedJoin(ask, answer, finish, "doc_id bigint, n_words bigint, perplexity double", replicas * shard_count)
+
     def score(wave: int) -> DataFrame:
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-        return join_through_shards(share, ask, answer, finish, "doc_id bigint, n_words bigint, perplexity double", stored)
+        return join.run(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), wave_bytes, stored)
 
     with scratch(spark) as workspace:
         return checkpoint(stack([workspace.stage(score(wave)) for wave in range(waves)]))
@@ -152,7 +149,7 @@ def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     words = split_words(texts)
     lengths = np.diff(words.offsets)
     predicted = _predicted(lengths, order)
-    tokens = np.full(predicted[-1] + 1, START, np.uint64)
+    tokens = np.full(predicted[-1] + 1, START, np.int64)
     tokens[predicted] = np.insert(hash_words(words) >> 64 - WORD_BITS, words.offsets[1:], END)
     return tokens, predicted, lengths
 
@@ -169,12 +166,18 @@ def _ending_at(tokens: np.ndarray, n: int) -> Arrays:
 def _keys(grams: Arrays, count: int) -> np.ndarray:
     keys = np.full(count, len(grams) + 1, np.uint64)
     for words in grams:
-        keys = mix(keys) + words
+        keys = mix(keys) + words.view(np.uint64)
     return mix(keys) >> 64 - KEY_BITS
 
 
-def _shares(ascending_keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, slice]]:
-    return shares((ascending_keys >> KEY_BITS - 32) * shard_count >> 32)
+def _shards(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Each key's shard, which rises with the key."""
+    return (keys >> KEY_BITS - 32) * shard_count >> 32
+
+
+def _lot(block: pa.RecordBatch) -> int:
+    """A number that looks random, and is the same whenever the block is read."""
+    return int(mix(block["doc_id"].to_numpy().view(np.uint64))[0] >> 1)
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

@@ -113,7 +113,8 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     # Each language is thinned by hash to about twice the bound, so that no task has to sort all of it.
     counted = lookup(distinct, distinct.groupBy("lang").count(), ["lang"], "inner")
     thinned = counted.where((F.col("hash") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_documents)
-    turns = thinned.select("lang", "hash", F.row_number().over(Window.partitionBy("lang").orderBy("hash")).alias("turn"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    turns = thinned.select("lang", "hash", turn.alias("turn"))
     chosen = hashed.join(F.broadcast(turns.orderBy("turn", "lang").limit(max_documents)), ["lang", "hash"])
 
     def excerpt(size: int) -> Column:

@@ -95,16 +95,15 @@ def _roots(edges: DataFrame) -> DataFrame:
 def _merge_tiles(placed: DataFrame, keys: list[str], alike: Alike) -> DataFrame:
     """Edges (`node`, `other`) between labels that span what is connected within each tile."""
     tiles = placed.repartition(*keys).groupBy(*keys).agg(F.collect_list("member").alias("members")).select("members")
-    return map_blocks(
-        tiles, lambda block: _spanning_edges(block["members"], alike), "node bigint, other bigint", "members", BLOCK_MEMBERS
-    )
+    columns = "node bigint, other bigint"
+    return map_blocks(tiles, lambda block: _spanning_edges(block["members"], alike), columns, "members", BLOCK_MEMBERS)
 
 
 def _spanning_edges(tiles: pa.ListArray, alike: Alike) -> list[np.ndarray]:
     """Merge all tiles at once. In step s, each tile's s-th member probes the later ones it is not connected to yet."""
     members, offsets = from_lists(tiles)
     tile = row_numbers(offsets)
-    label, probes, probed = (members.field(name).to_numpy(zero_copy_only=False) for name in ("label", "probes", "probed"))
+    label, probes, probed = (np.asarray(members.field(name)) for name in ("label", "probes", "probed"))
 
     by_label = np.lexsort((label, tile))
     first = run_starts(tile[by_label], label[by_label])

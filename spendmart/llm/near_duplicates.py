@@ -8,7 +8,6 @@
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import accumulate
 
@@ -19,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.llm.blocks import map_blocks, part_count, scratch, texts_of
+from spendmart.llm.blocks import map_blocks, part_count, scratch, texts_of, weigh
 from spendmart.llm.linking import TILE_WEIGHT, link_within_groups
-from spendmart.llm.parcels import Arrays, concatenate, gaps, join_through_shards, shares
+from spendmart.llm.parcels import Arrays, ShardedJoin
 from spendmart.llm.ragged import (
     Ragged,
     distinct_per_row,
@@ -29,6 +28,7 @@ from spendmart.llm.ragged import (
     offsets_of,
     ranges,
     row_sums,
+    runs,
     to_lists,
     to_strings,
 )
@@ -69,7 +69,8 @@ def find_near_duplicates(
         items = texts.join(broadcast_if_few(workspace.stage(no_items.select("id"))), "id", "left_anti")
 
         shard_count = part_count(documents.sparkSession, rows.count() * coordinates, SHARD_POSTINGS)
-        prefixes = workspace.stage(_prefixes(items, match, shard_count).where("size(prefix) > 0"))
+        prefixes = _prefix_join(match, shard_count).run(items.withColumnRenamed("id", "doc_id"), weigh(texts))
+        prefixes = workspace.stage(prefixes.where("size(prefix) > 0"))
         postings = prefixes.select(F.explode("prefix").alias("group"), "id", F.lit(1).alias("weight"))
         clusters = link_within_groups(postings, prefixes.drop("prefix"), match.collide, workspace, tile_weight)
 
@@ -95,30 +96,28 @@ def needed_collisions(similarity: float, coordinates: int) -> int:
     return max(1, sum(at_most <= MISS_RATE for at_most in accumulate(chances)))
 
 
-def _prefixes(items: DataFrame, match: "_Match", shard_count: int) -> DataFrame:
-    """Each item's `marks`, and as `prefix` the posting lists that it shares with others, but for its longest ones.
+def _prefix_join(match: "_Match", shard_count: int) -> ShardedJoin:
+    """Gives each item its `marks`, and as `prefix` the posting lists that it shares with others but for its longest.
 
     Marks are one byte of each coordinate. Counting collisions on them errs only upwards.
     """
 
-    def ask(block: pa.RecordBatch) -> tuple[Arrays, dict[int, Arrays]]:
+    def ask(block: pa.RecordBatch) -> tuple[Arrays, np.ndarray, Arrays]:
         filled, pairs = match.coordinate_pairs(block["text"])
         lists, counts = np.unique(pairs, return_counts=True)
-        parts = shares((lists >> 32) * shard_count >> 32)
-        questions = {shard: [gaps(lists[part]), counts[part].astype(np.int32)] for shard, part in parts}
-        return [block["doc_id"].to_numpy()[filled], pairs], questions
+        outline = [block["doc_id"].to_numpy()[filled], pairs]
+        return outline, (lists >> 32) * shard_count >> 32, [lists, counts.astype(np.int32)]
 
-    def answer(questions: list[Arrays], _: list[Arrays]) -> Iterator[Arrays]:
-        lists, counts = concatenate([np.cumsum(lists), counts] for lists, counts in questions)
+    def answer(questions: Arrays, _: list[Arrays]) -> Arrays:
+        lists, counts = questions
         _, places = np.unique(lists, return_inverse=True)
-        lengths = np.bincount(places, counts).astype(np.int64)[places]
-        return zip(np.split(lengths, np.cumsum([len(counts) for _, counts in questions])[:-1]))
+        return [np.bincount(places, counts).astype(np.int64)[places]]
 
     def finish(outline: Arrays, answers: list[Arrays]) -> list:
         ids, pairs = outline
         if not len(ids):
             return [[], [], []]
-        (lists, places), (lengths,) = np.unique(pairs, return_inverse=True), concatenate(answers)
+        (lists, places), (lengths,) = np.unique(pairs, return_inverse=True), answers
         # All blocks must agree on the order of the lists: by length, then by key.
         in_order = np.sort((lengths[places] * len(lists) + places).reshape(len(ids), -1)) % len(lists)
         prefixes = in_order[:, : in_order.shape[1] - match.needed + 1]
@@ -127,7 +126,7 @@ def _prefixes(items: DataFrame, match: "_Match", shard_count: int) -> DataFrame:
         return [ids, marks, to_lists(lists[prefixes[shared]].view(np.int64), offsets_of(shared.sum(axis=1)))]
 
     columns = "id bigint, marks binary, prefix array<bigint>"
-    return join_through_shards(items.withColumnRenamed("id", "doc_id"), ask, answer, finish, columns)
+    return ShardedJoin(ask, answer, finish, columns, shard_count)
 
 
 class _Match:
@@ -152,17 +151,16 @@ class _Match:
     def with_sets(self, block: pa.RecordBatch) -> list:
         shingles, offsets = self._sets(block["text"])
         weights = 1 + np.diff(offsets) // SHINGLES_PER_WEIGHT
-        return [block["id"], block["group"], weights, to_strings(shingles.view(np.uint8), 8 * offsets)]
+        return [block["id"], block["group"], weights, to_strings(shingles, offsets)]
 
     def collide(self, members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         marks = from_strings(members.field("marks"))[0].reshape(-1, self._coordinates)
         return np.count_nonzero(marks[left] == marks[right], axis=1) >= self.needed
 
     def confirm(self, members: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        data, bounds = from_strings(members.field("shingles"))
-        shingles, starts, sizes = data.view(np.uint64), bounds[:-1] // 8, np.diff(bounds) // 8
-        common = np.zeros(len(left), np.int64)
-        for probe, share in shares(left):
+        shingles, starts = from_strings(members.field("shingles"), np.uint64)
+        sizes, common = np.diff(starts), np.zeros(len(left), np.int64)
+        for probe, share in runs(left):
             own, others = shingles[starts[probe] : starts[probe] + sizes[probe]], right[share]
             if len(own):
                 theirs = shingles[ranges(starts[others], sizes[others])]
@@ -184,7 +182,7 @@ class _Match:
         multipliers = mix(np.arange(1, self._coordinates + 1, dtype=np.uint64)) | 1
         bounds = np.unique(offsets)
         signatures = np.empty((self._coordinates, len(bounds) - 1), np.uint64)
-        for _, share in shares(bounds[:-1] // CACHE_SHINGLES):
+        for _, share in runs(bounds[:-1] // CACHE_SHINGLES):
             members = shingles[bounds[share.start] : bounds[share.stop]] | 1
             starts = bounds[share] - bounds[share.start]
             for minima, multiplier in zip(signatures, multipliers):

@@ -31,7 +31,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, window
         counts = -(-totals // window)
         document, start = np.repeat(np.arange(len(block)), counts), window * ranges(np.zeros_like(counts), counts)
         bounds = np.append(offsets[document] + start, len(ids))
-        content = to_strings(ids.astype("<u4").view(np.uint8), 4 * bounds)
+        content = to_strings(ids.astype("<u4"), bounds)
         return [block["doc_id"].take(document), start, np.diff(bounds), totals[document], content]
 
     columns = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per `sequence_id`: its unpadded `ids`, and its pieces' `doc_ids` and `lengths`."""
+    """Join packed pieces into one row per `sequence_id`, with its unpadded `ids` and their `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
         "sequence_id",

@@ -53,7 +53,8 @@ def solve_mixture(counts: Mapping[int, int], capacity: int, depth: int) -> list[
     for column, sizes in enumerate(fillings):
         for size in sizes:
             uses[row_of[size], column] += size
-    repeats = np.rint(nonnegative_least_squares(uses, np.array([size * count for size, count in counts.items()], float)))
+    tokens = np.array([size * count for size, count in counts.items()], float)
+    repeats = np.rint(nonnegative_least_squares(uses, tokens))
     return [(fillings[column], int(repeats[column])) for column in np.flatnonzero(repeats)]
 
 

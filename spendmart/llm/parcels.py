@@ -1,123 +1,209 @@
 """Shuffling arrays instead of rows.
 
 A corpus has too many words to give each a Spark row. So a block of documents deals its distinct keys to shards, and
-sends each shard all of its share as one compressed parcel. A key is sent once per block however often it occurs, so
-no shard is hot.
+the keys that go the same way travel together as one compressed parcel. A key is sent once per block however often it
+occurs, so no shard is hot.
+
+The more shards there are, the fewer keys a block has for each. So that parcels do not shrink to single keys, no task
+sends to more than `FAN_OUT` addresses. Beyond that, relays gather the mail of many senders for a range of shards and
+deal it again. Each further relay multiplies the number of shards that can be reached by `FAN_OUT`.
 """
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from spendmart.llm.blocks import BLOCK_BYTES, Layout, cut_blocks
+from spendmart.llm.ragged import from_strings, offsets_of, ranges, row_sums, run_starts, runs, to_strings
+
+# Arrays of integers or of byte strings. Unsigned integers are stored as differences, which suits sorted keys.
+Arrays = Sequence[np.ndarray | pa.LargeBinaryArray]
+# Shards and relays have the addresses from 0 up, and blocks have negative ones.
+PARCEL = "address bigint, content binary"
+FAN_OUT = 256
+PLAIN_BYTES = 256
+
+
+@dataclass(frozen=True)
+class Mail:
+    """Letter `i` goes from `senders[i]` to `recipients[i]`, and holds the next `sizes[i]` records of `columns`."""
+
+    recipients: np.ndarray
+    senders: np.ndarray
+    sizes: np.ndarray
+    columns: Arrays
+
+    @staticmethod
+    def write(sender: int, recipients: np.ndarray, columns: Arrays) -> "Mail":
+        """Mail that brings each record to its entry of `recipients`, in which equal ones stand together."""
+        starts = np.flatnonzero(run_starts(recipients))
+        sizes = np.diff(starts, append=len(recipients))
+        return Mail(recipients[starts].astype(np.int64), np.full(len(starts), sender), sizes, columns)
+
+    @staticmethod
+    def open(parcels: pa.Table) -> "Mail":
+        recipients, senders, sizes, *columns = concatenate(unpack(content.as_py()) for content in parcels["content"])
+        return Mail(recipients, senders, sizes, columns)
+
+    def reply(self, columns: Arrays, only: np.ndarray | None = None) -> "Mail":
+        """Send each record's entry in `columns` back to where it came from, if `only` marks it."""
+        if only is None:
+            return Mail(self.senders, self.recipients, self.sizes, columns)
+        sizes = row_sums(only, offsets_of(self.sizes), np.int64)
+        kept = [column.take(np.flatnonzero(only)) for column in columns]
+        return Mail(self.senders[sizes > 0], self.recipients[sizes > 0], sizes[sizes > 0], kept)
+
+    def ordered_by(self, keys: np.ndarray) -> "Mail":
+        if (keys[:-1] <= keys[1:]).all():
+            return self
+        order = np.argsort(keys, kind="stable")
+        records = ranges(offsets_of(self.sizes)[order], self.sizes[order])
+        columns = [column.take(records) for column in self.columns]
+        return Mail(self.recipients[order], self.senders[order], self.sizes[order], columns)
+
+
+class Route:
+    """The way to about `count` recipients, through as many relays as that takes."""
+
+    def __init__(self, count: int):
+        hops = max(1, math.ceil(math.log(max(count, 1), FAN_OUT)))
+        self._count, self._parcel = count, Layout(PARCEL)
+        # After each hop, a letter is with one of this many relays that together serve as many recipients.
+        self._spans = [math.ceil(count ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def post(self, mail: Mail, origin: int, hop: int = 0) -> list[list]:
+        """The columns of the parcels that the task at address `origin` sends `mail` off in."""
+        span = self._spans[hop]
+        addresses = mail.recipients if span == 1 else mail.recipients % self._count // span * span + origin % span
+        mail, parcels = mail.ordered_by(addresses), {}
+        offsets = offsets_of(mail.sizes)
+        for address, letters in runs(np.sort(addresses)):
+            records = (column[offsets[letters.start] : offsets[letters.stop]] for column in mail.columns)
+            parcels[address] = pack([mail.recipients[letters], mail.senders[letters], mail.sizes[letters], *records])
+        return [list(parcels), list(parcels.values())]
+
+    def send(self, mail: Mail | None, key: tuple, hop: int = 0) -> pa.Table:
+        """`post` as the result of the group with this `key`."""
+        return self._parcel.table([self.post(mail, key[0].as_py(), hop)] if mail else [])
+
+    def deliver(self, posted: DataFrame) -> GroupedData:
+        """Relay the `posted` parcels, and group them by their recipient."""
+
+        def relay(hop: int) -> Callable[[tuple, pa.Table], pa.Table]:
+            return lambda key, parcels: self.send(Mail.open(parcels) if key[0].as_py() >= 0 else None, key, hop)
+
+        for hop in range(1, len(self._spans)):
+            posted = posted.groupBy("address").applyInArrow(relay(hop), PARCEL)
+        return posted.groupBy("address")
+
+
+@dataclass(frozen=True)
+class ShardedJoin:
+    """Joins the keys in texts with a table of `shard_count` shards, which may be too large to broadcast.
+
+    `ask(block)` returns the block's outline, which is what it will need later; the shard of each of its questions, in
+    ascending order; and the columns of those questions. `answer(questions, stored)` runs once per shard, with the
+    content of the parcels that are stored for it, and returns columns with an answer to each question.
+    `finish(outline, answers)` gets a block's answers in the order of its questions, and returns its `columns`.
+    """
 
-Arrays = Sequence[np.ndarray]
-# Shards have the addresses from 0 up, and blocks have negative ones.
-PARCEL = "address bigint, sender bigint, content binary"
+    ask: Callable[[pa.RecordBatch], tuple[Arrays, np.ndarray, Arrays]]
+    answer: Callable[[Arrays, list[Arrays]], Arrays]
+    finish: Callable[[Arrays, Arrays], Iterable]
+    columns: str
+    shard_count: int
+    block_bytes: int = BLOCK_BYTES
+
+    def run(self, texts: DataFrame, text_bytes: int, stored: DataFrame | None = None) -> DataFrame:
+        """The results for `texts`, which weigh about `text_bytes`. No text is shuffled."""
+        parcel, result = Layout(PARCEL), Layout(self.columns)
+        outward, back = Route(self.shard_count), Route(math.ceil(text_bytes / self.block_bytes))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in enumerate(cut_blocks(batches, "text", self.block_bytes)):
+                place = TaskContext.get().partitionId() << 32 | number
+                address = -1 - (xxhash.xxh3_64_intdigest(block["doc_id"].to_numpy().tobytes(), place) >> 1)
+                outline, shards, questions = self.ask(block)
+                yield parcel.batch([[address], [pack([np.array([len(shards)]), *outline])]])
+                yield parcel.batch(outward.post(Mail.write(address, shards, questions), address))
+
+        def reply(key: tuple, received: pa.Table, table: pa.Table | None = None) -> pa.Table:
+            if key[0].as_py() < 0 or not len(received):
+                return back.send(None, key)
+            mail, contents = Mail.open(received), table["content"].to_pylist() if table else []
+            return back.send(mail.reply(self.answer(mail.columns, list(map(unpack, contents)))), key)
+
+        def assemble(key: tuple, notes: pa.Table, replies: pa.Table) -> pa.Table:
+            if key[0].as_py() >= 0:
+                return result.table([])
+            mail = Mail.open(replies) if len(replies) else Mail.write(0, np.zeros(0), [])
+            asked, *outline = unpack(notes["content"][0].as_py()) if len(notes) == 1 else [[None]]
+            if asked[0] != mail.sizes.sum():
+                raise RuntimeError("the documents changed while they were read; write them to a table first")
+            return result.table([self.finish(outline, mail.ordered_by(mail.senders).columns)])
+
+        # Sorting makes a task that is run again cut the same blocks. Both readers of `sent` share one shuffle.
+        sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCEL)
+        if stored is None:
+            replies = outward.deliver(sent).applyInArrow(lambda key, received: reply(key, received), PARCEL)
+        else:
+            replies = outward.deliver(sent).cogroup(stored.groupBy("address")).applyInArrow(reply, PARCEL)
+        return sent.groupBy("address").cogroup(back.deliver(replies)).applyInArrow(assemble, result.struct)
 
 
 def pack(arrays: Arrays) -> bytes:
-    """Compress integer arrays. Bytes of equal significance are stored together, which suits small numbers."""
     packed, compressor = io.BytesIO(), zstandard.ZstdCompressor(level=1)
+
+    def write(numbers: np.ndarray, kind: str) -> None:
+        # Bytes of equal significance are stored together, which suits small numbers.
+        planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+        if numbers.nbytes <= PLAIN_BYTES:
+            content = planes.tobytes()
+        else:
+            stream, end_block = compressor.compressobj(size=numbers.nbytes), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+            content = b"".join([stream.compress(plane.tobytes()) + stream.flush(end_block) for plane in planes])
+            content += stream.flush()
+        packed.write(kind.encode() + numbers.nbytes.to_bytes(4) + len(content).to_bytes(4) + content)
+
     for array in arrays:
-        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        stream = compressor.compressobj(size=array.nbytes)
-        blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        frame = b"".join(blocks) + stream.flush()
-        packed.write(array.dtype.char.encode() + len(frame).to_bytes(4) + frame)
+        if isinstance(array, pa.Array):
+            data, offsets = from_strings(array)
+            write(data, "S")
+            write(np.diff(offsets).astype(np.int32), "i")
+        else:
+            write(np.diff(array, prepend=array.dtype.type(0)) if array.dtype.kind == "u" else array, array.dtype.char)
     return packed.getvalue()
 
 
-def unpack(content: bytes) -> list[np.ndarray]:
+def unpack(content: bytes) -> list:
     packed, decompressor, arrays = io.BytesIO(content), zstandard.ZstdDecompressor(), []
-    while kind := packed.read(1):
-        dtype = np.dtype(kind.decode())
-        planes = np.frombuffer(decompressor.decompress(packed.read(int.from_bytes(packed.read(4)))), np.uint8)
-        arrays.append(planes.reshape(dtype.itemsize, -1).T.copy().reshape(-1).view(dtype))
-    return arrays
 
-
-def gaps(ascending: np.ndarray) -> np.ndarray:
-    """Sorted keys as differences, which pack better. `np.cumsum` restores them."""
-    return np.diff(ascending, prepend=ascending.dtype.type(0))
+    def read(dtype: np.dtype) -> np.ndarray:
+        size, stored = int.from_bytes(packed.read(4)), packed.read(int.from_bytes(packed.read(4)))
+        planes = np.frombuffer(stored if size <= PLAIN_BYTES else decompressor.decompress(stored), np.uint8)
+        return planes.reshape(dtype.itemsize, -1).T.copy().reshape(-1).view(dtype)
+
+    while kind := packed.read(1).decode():
+        if kind == "S":
+            data, lengths = read(np.dtype(np.uint8)), read(np.dtype(packed.read(1).decode()))
+            arrays.append(to_strings(data, offsets_of(lengths)))
+        else:
+            numbers = read(np.dtype(kind))
+            arrays.append(np.cumsum(numbers, dtype=numbers.dtype) if numbers.dtype.kind == "u" else numbers)
+    return arrays
 
 
-def concatenate(parts: Iterable[Arrays]) -> list[np.ndarray]:
+def concatenate(parts: Iterable[Arrays]) -> list:
     """The first arrays of all `parts` as one, then their second arrays, and so on."""
-    return [np.concatenate(arrays) for arrays in zip(*parts, strict=True)]
-
-
-def shares(ascending_shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard that occurs, with the slice that it takes up."""
-    ends = [*(np.flatnonzero(np.diff(ascending_shards)) + 1).tolist(), len(ascending_shards)]
-    for start, end in zip([0, *ends], ends):
-        if start < end:
-            yield int(ascending_shards[start]), slice(start, end)
-
-
-def post(sender: int, letters: Iterable[tuple[int, Arrays]]) -> list[list]:
-    """The columns of the parcels that bring each of `letters` to its address."""
-    packed = [(address, pack(arrays)) for address, arrays in letters]
-    return [[address for address, _ in packed], [sender] * len(packed), [content for _, content in packed]]
-
-
-def open_parcels(parcels: pa.Table) -> dict[int, list[np.ndarray]]:
-    """The arrays that each sender sent, in the order of the senders."""
-    parcels = parcels.sort_by("sender")
-    return {sender.as_py(): unpack(content.as_py()) for sender, content in zip(parcels["sender"], parcels["content"])}
-
-
-def join_through_shards(
-    texts: DataFrame,
-    ask: Callable[[pa.RecordBatch], tuple[Arrays, dict[int, Arrays]]],
-    answer: Callable[[list[Arrays], list[Arrays]], Iterable[Arrays]],
-    finish: Callable[[Arrays, list[Arrays]], Iterable],
-    columns: str,
-    stored: DataFrame | None = None,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Join the keys in `texts` with a sharded table that may be too large to broadcast, without shuffling any text.
-
-    `ask(block)` returns the block's outline, which is what it will need later, and its question to each shard.
-    `answer(questions, stored)` runs once per shard, with the `stored` parcels for it, and answers each question.
-    `finish(outline, answers)` gets a block's answers in the order of the shards, and returns the arrays of `columns`.
-    """
-    parcel, result = Layout(PARCEL), Layout(columns)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(cut_blocks(batches, "text", block_bytes)):
-            place = TaskContext.get().partitionId() << 32 | number
-            address = -1 - (xxhash.xxh3_64_intdigest(block["doc_id"].to_numpy().tobytes(), place) >> 1)
-            outline, questions = ask(block)
-            note = [np.array([len(questions)]), *outline]
-            yield parcel.batch(post(address, [(address, note), *questions.items()]))
-
-    def reply(key: tuple, received: pa.Table, table: pa.Table | None = None) -> pa.Table:
-        shard = key[0].as_py()
-        if shard < 0 or not len(received):
-            return parcel.table([])
-        questions = open_parcels(received)
-        answers = answer(list(questions.values()), list(open_parcels(table).values()) if table else [])
-        return parcel.table([post(shard, zip(questions, answers, strict=True))])
-
-    def assemble(key: tuple, notes: pa.Table, answers: pa.Table) -> pa.Table:
-        if key[0].as_py() >= 0:
-            return result.table([])
-        asked, *outline = unpack(notes["content"][0].as_py())
-        if len(notes) > 1 or asked[0] != len(answers):
-            raise RuntimeError("the documents changed while they were read; write them to a table first")
-        return result.table([finish(outline, list(open_parcels(answers).values()))])
-
-    # Sorting makes a task that is run again cut the same blocks. Both readers of `sent` share one shuffle.
-    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, parcel.struct).groupBy("address")
-    if stored is None:
-        replies = sent.applyInArrow(lambda key, received: reply(key, received), parcel.struct)
-    else:
-        replies = sent.cogroup(stored.groupBy("address")).applyInArrow(reply, parcel.struct)
-    return sent.cogroup(replies.groupBy("address")).applyInArrow(assemble, result.struct)
+    return [
+        pa.concat_arrays(arrays) if isinstance(arrays[0], pa.Array) else np.concatenate(arrays)
+        for arrays in zip(*parts, strict=True)
+    ]

@@ -121,8 +121,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def sequence_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit a training sequence."""
+    return cut_pieces(documents, Vocabulary(tokenizer_file(WORD_TOKENIZER)), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+
+
 def packing_layout(documents: DataFrame) -> DataFrame:
     """`packed_pieces` for any documents."""
-    pieces = cut_pieces(documents, Vocabulary(tokenizer_file(WORD_TOKENIZER)), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    pieces = sequence_pieces(documents)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digests, SEQUENCE_TOKENS)

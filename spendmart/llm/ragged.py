@@ -1,5 +1,8 @@
 """Rows of unequal length, held as one flat array of `values` and the `offsets` at which rows begin and end."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -40,6 +43,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The value of each run of equal integers, and the slice that it takes up."""
+    for start, end in pairwise([*np.flatnonzero(run_starts(values)).tolist(), len(values)]):
+        yield int(values[start]), slice(start, end)
+
+
 def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> Ragged:
     """Each row sorted and without repeats."""
     values = values.copy()
@@ -58,9 +67,7 @@ def filter_rows(values: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> Ra
 
 def take_rows(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> Ragged:
     """The rows numbered in `picks`, in that order."""
-    rows = to_strings(values.view(np.uint8), offsets * values.itemsize)
-    taken, byte_offsets = from_strings(rows.take(picks))
-    return taken.view(values.dtype), byte_offsets // values.itemsize
+    return from_strings(to_strings(values, offsets).take(picks), values.dtype)
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -72,17 +79,18 @@ def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def to_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
-    """Rows of bytes as an Arrow array, without copying them."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+def to_strings(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each row as an Arrow array, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def from_strings(strings: pa.Array) -> Ragged:
-    """The bytes of an array of strings or binaries without nulls, without copying them."""
+def from_strings(strings: pa.Array, dtype: np.dtype | type = np.uint8) -> Ragged:
+    """Strings or binaries without nulls as rows of `dtype`, without copying them."""
     strings = strings.cast(pa.large_binary())
     if not len(strings):
-        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize

@@ -11,17 +11,18 @@ Documents are dealt into blocks once. Each pass reads those blocks and exchanges
 The sketch stays sharded, so it grows with the corpus without ever being collected or broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
 from spendmart.llm.blocks import BLOCK_BYTES, Layout, part_count, texts_of, weigh
-from spendmart.llm.parcels import PARCEL, concatenate, gaps, open_parcels, post, shares
+from spendmart.llm.parcels import PARCEL, Mail, Route
 from spendmart.llm.ragged import from_strings, offsets_of, ranges, row_sums, run_starts, to_strings
 from spendmart.llm.words import Words, hash_spans, hash_words, split_words
 
@@ -48,19 +49,28 @@ def remove_repeated_passages(
     carried = [name for name in carry if name.lower() not in ("doc_id", "text", *COUNTS)]
     texts = texts_of(documents, F.struct(F.lit(0).alias("n_words"), *map(_quoted, carried)).alias("carried"))
     total, spark = weigh(texts), documents.sparkSession
-    passes = _Passes(window, part_count(spark, total, 2 * block_bytes), texts.schema)
-    block = -1 - F.pmod(F.xxhash64("doc_id"), F.lit(part_count(spark, total, block_bytes)))
+    block_count, shard_count = (part_count(spark, total, size) for size in (block_bytes, 2 * block_bytes))
+    to_blocks, to_shards, passes = Route(block_count), Route(shard_count), _Passes(window, shard_count)
+    result = Layout(StructType([*texts.schema]).add("n_words", "long").add("n_removed", "long"))
     # All three passes share one shuffle of the texts.
-    blocks = texts.withColumn("address", block).groupBy("address")
+    blocks = texts.withColumn("address", -1 - F.pmod(F.xxhash64("doc_id"), F.lit(block_count))).groupBy("address")
 
-    def exchange(parcels: DataFrame, shard_work):
-        return blocks.cogroup(parcels.groupBy("address").applyInArrow(shard_work, PARCEL).groupBy("address"))
+    def answered(posted: DataFrame, answer: Callable[[Mail], Mail]) -> PandasCogroupedOps:
+        shards = to_shards.deliver(posted)
+        replies = shards.applyInArrow(lambda key, parcels: to_blocks.send(answer(Mail.open(parcels)), key), PARCEL)
+        return blocks.cogroup(to_blocks.deliver(replies))
 
-    sketches = blocks.applyInArrow(lambda key, rows: passes.sketch(key, rows), PARCEL)
-    estimated = exchange(sketches, lambda key, parcels: passes.estimate(key, parcels))
-    suspects = estimated.applyInArrow(lambda key, rows, parcels: passes.fingerprint(key, rows, parcels), PARCEL)
-    judged = exchange(suspects, lambda key, parcels: passes.group(key, parcels))
-    kept = judged.applyInArrow(lambda rows, parcels: passes.cut(rows, parcels), passes.result.struct)
+    def sketch(key: tuple, rows: pa.Table) -> pa.Table:
+        return to_shards.send(passes.sketch(key[0].as_py(), rows), key)
+
+    def fingerprint(key: tuple, rows: pa.Table, flags: pa.Table) -> pa.Table:
+        return to_shards.send(passes.fingerprint(key[0].as_py(), rows, Mail.open(flags)) if flags else None, key)
+
+    def cut(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
+        return result.table([passes.cut(rows, Mail.open(verdicts).columns[0] if verdicts else np.zeros(0, np.int32))])
+
+    suspects = answered(blocks.applyInArrow(sketch, PARCEL), _flag_repeats).applyInArrow(fingerprint, PARCEL)
+    kept = answered(suspects, _name_later_ones).applyInArrow(cut, result.struct)
     return kept.select("doc_id", "text", *(F.col("carried")[name].alias(name) for name in carried), *COUNTS)
 
 
@@ -75,68 +85,57 @@ def count_min_estimates(keys: np.ndarray) -> np.ndarray:
     return estimates
 
 
+def _flag_repeats(sketches: Mail) -> Mail:
+    return sketches.reply(sketches.columns, only=count_min_estimates(*sketches.columns) >= 2)
+
+
+def _name_later_ones(suspects: Mail) -> Mail:
+    high, low, doc_ids, starts, later = suspects.columns
+    order = np.flatnonzero(~later)
+    order = order[np.lexsort((doc_ids[order], low[order], high[order]))]
+    later[order] = ~run_starts(high[order], low[order])
+    return suspects.reply([starts], only=later)
+
+
 class _Passes:
-    """What blocks and shards do in turn. Within a block, a window is known by the number of its first word."""
+    """What a block does in each pass. Within a block, a window is known by the number of its first word."""
 
-    def __init__(self, window: int, shard_count: int, columns: StructType):
+    def __init__(self, window: int, shard_count: int):
         self._window, self._shard_count = window, shard_count
-        self._parcel = Layout(PARCEL)
-        self.result = Layout(StructType([*columns]).add("n_words", "long").add("n_removed", "long"))
 
-    def sketch(self, key: tuple, rows: pa.Table) -> pa.Table:
+    def sketch(self, address: int, rows: pa.Table) -> Mail:
         words, starts = self._windows(_in_order(rows))
         codes = np.sort(self._codes(self._hashes(words, starts, lane=0)))
         # The block's counters stop at two, which is all that the filter asks.
         codes = np.delete(codes, 2 + np.flatnonzero(codes[2:] == codes[:-2]))
-        keys = codes.astype(np.uint32)
-        return self._send(key, ((shard, [gaps(keys[share])]) for shard, share in shares(codes >> 32)))
-
-    def estimate(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        sent = {block: np.cumsum(keys, dtype=np.uint32) for block, (keys,) in open_parcels(parcels).items()}
-        repeated = count_min_estimates(np.concatenate([*sent.values()])) >= 2
-        verdicts = zip(sent.items(), np.split(repeated, np.cumsum([*map(len, sent.values())])[:-1]))
-        return self._send(key, ((block, [gaps(keys[hit])]) for (block, keys), hit in verdicts if hit.any()))
-
-    def fingerprint(self, key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        if not len(parcels):
-            return self._parcel.table([])
-        flagged = [np.cumsum(keys, dtype=np.uint64) | shard << 32 for shard, (keys,) in open_parcels(parcels).items()]
+        return Mail.write(address, codes >> 32, [codes.astype(np.uint32)])
+
+    def fingerprint(self, address: int, rows: pa.Table, flags: Mail) -> Mail:
         block = _in_order(rows)
         words, starts = self._windows(block)
         high = self._hashes(words, starts, lane=0)
-        suspect = pd.Index(self._codes(high)).isin(np.concatenate(flagged))
+        flagged = np.repeat(flags.senders, flags.sizes).astype(np.uint64) << 32 | flags.columns[0]
+        suspect = pd.Index(self._codes(high)).isin(flagged)
         starts, high = starts[suspect], high[suspect]
         low = self._hashes(words, starts, lane=1)
 
         order = np.lexsort((low, high))
         starts, high, low = starts[order].astype(np.int32), high[order], low[order]
         doc_ids = block["doc_id"].to_numpy()[np.searchsorted(words.offsets, starts, "right") - 1]
+        # Only the block's first occurrence of a window competes. The others are later for sure, and only pass through
+        # any shard on their way to the last pass, so that a very common window loads none more than the rest.
         first = run_starts(high, low)
+        shards = np.where(first, (self._codes(high) >> 32).astype(np.int64), (starts - address) % self._shard_count)
+        order = np.lexsort((~first, shards))
+        columns = (high * first, low * first, doc_ids * first, starts, ~first)
+        return Mail.write(address, shards[order], [column[order] for column in columns])
 
-        def letter(share: slice) -> list[np.ndarray]:
-            """Only the block's first occurrence of a window competes; its others have lost already."""
-            rivals = [column[share][first[share]] for column in (high, low, doc_ids, starts)]
-            return [*rivals, gaps(np.sort(starts[share][~first[share]]))]
-
-        return self._send(key, ((shard, letter(share)) for shard, share in shares(self._codes(high) >> 32)))
-
-    def group(self, key: tuple, parcels: pa.Table) -> pa.Table:
-        sent = open_parcels(parcels)
-        high, low, doc_ids = concatenate(arrays[:3] for arrays in sent.values())
-        order = np.lexsort((doc_ids, low, high))
-        later = np.empty(len(order), bool)
-        later[order] = ~run_starts(high[order], low[order])
-        verdicts = zip(sent.items(), np.split(later, np.cumsum([len(arrays[0]) for arrays in sent.values()])[:-1]))
-        lost = ((block, np.append(starts[late], np.cumsum(beaten))) for (block, (*_, starts, beaten)), late in verdicts)
-        return self._send(key, ((block, [gaps(np.sort(at).astype(np.int32))]) for block, at in lost if len(at)))
-
-    def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+    def cut(self, rows: pa.Table, later_starts: np.ndarray) -> list:
         block = _in_order(rows)
         words = split_words(block["text"])
         depth = np.zeros(len(words.starts) + 1, np.int32)
-        for (starts,) in open_parcels(parcels).values():
-            depth[np.cumsum(starts)] += 1
-            depth[np.cumsum(starts) + self._window] -= 1
+        depth[later_starts] += 1
+        depth[later_starts + self._window] -= 1
         removed = np.cumsum(depth[:-1]) > 0
 
         _, bounds = from_strings(block["text"])
@@ -145,8 +144,7 @@ class _Passes:
         cut_lengths = np.where(removed, next_starts - words.starts, 0)
         data = np.delete(words.data, ranges(words.starts[removed], cut_lengths[removed]))
         texts = to_strings(data, bounds - offsets_of(cut_lengths)[words.offsets])
-        n_removed = row_sums(removed, words.offsets, np.int64)
-        return self.result.table([[block["doc_id"], texts, block["carried"], counts, n_removed]])
+        return [block["doc_id"], texts, block["carried"], counts, row_sums(removed, words.offsets, np.int64)]
 
     def _windows(self, block: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         words = split_words(block["text"])
@@ -159,9 +157,6 @@ class _Passes:
         """A window's shard, which rises with its hash, above its 32-bit key in that shard's sketch."""
         return (hashes >> 32) * self._shard_count >> 32 << 32 | hashes & 0xFFFFFFFF
 
-    def _send(self, key: tuple, letters) -> pa.Table:
-        return self._parcel.table([post(key[0].as_py(), letters)])
-
 
 def _in_order(rows: pa.Table) -> pa.RecordBatch:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches()[0]

@@ -54,8 +54,8 @@ def write_token_store(
         written = 0
         for block in cut_blocks(batches, "text", TOKEN_BLOCK_BYTES):
             ids, offsets = vocabulary.encode(block["text"], end_id)
-            shard = np.full(len(block), TaskContext.get().partitionId())
-            yield layout.batch([shard, block["doc_id"], written + offsets[:-1], np.diff(offsets), to_lists(ids, offsets)])
+            shard, starts = np.full(len(block), TaskContext.get().partitionId()), written + offsets[:-1]
+            yield layout.batch([shard, block["doc_id"], starts, np.diff(offsets), to_lists(ids, offsets)])
             written += len(ids)
 
     ranged = texts.repartitionByRange(part_count(spark, weigh(texts), file_text_bytes), "doc_id")

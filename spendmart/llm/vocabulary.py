@@ -38,13 +38,14 @@ class Vocabulary:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         added = {token["content"].encode(): token["id"] for token in description["added_tokens"]}
 
+        self.pieces = _piece_table(ids, word_end, added)
+        self.id_type = np.min_scalar_type(len(self.pieces))
         self._splitter = WordSplitter(Tokenizer.from_str(content), description)
-        self._byte_ids = np.array([ids[character] for character in byte_alphabet()], np.int32)
-        self._last_byte_ids = np.array([ids[character + word_end] for character in byte_alphabet()], np.int32)
+        self._byte_ids = np.array([ids[character] for character in byte_alphabet()], self.id_type)
+        self._last_byte_ids = np.array([ids[character + word_end] for character in byte_alphabet()], self.id_type)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
-        self._added, self._added_ids = pa.array(added, pa.large_binary()), np.array([*added.values()], np.int32)
-        self.pieces = _piece_table(ids, word_end, added)
+        self._merged_ids = np.array([ids[left + right] for left, right in merges], self.id_type)
+        self._added, self._added_ids = pa.array(added, pa.large_binary()), np.array([*added.values()], self.id_type)
 
     def distinct_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct words of `texts`, which of them stands at each position, and each text's offset in those."""
@@ -56,7 +57,7 @@ class Vocabulary:
         """The ids of each text, followed by `end_id` if there is one."""
         words, positions, offsets = self.distinct_words(texts)
         ids, word_offsets = take_rows(*self.encode_words(words), positions)
-        offsets = word_offsets[offsets]
+        ids, offsets = ids.astype(np.int32), word_offsets[offsets]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -1,6 +1,7 @@
 import pytest
 from tokenizers import Tokenizer
 
+from spendmart.llm import parcels
 from spendmart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from spendmart.llm.vocabulary import Vocabulary, tokenizer_file
 
@@ -23,3 +24,9 @@ def byte_bpe() -> Tokenizers:
 @pytest.fixture(scope="session")
 def word_bpe() -> Tokenizers:
     return Tokenizers(tokenizer_file(WORD_TOKENIZER))
+
+
+@pytest.fixture(params=[parcels.FAN_OUT, 2], ids=["direct", "relayed"])
+def any_route(request, monkeypatch):
+    """Run a test with parcels that go straight to their recipients, and again with relays as in a large corpus."""
+    monkeypatch.setattr(parcels, "FAN_OUT", request.param)

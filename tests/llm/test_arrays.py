@@ -4,9 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendmart.llm.blocks import cut_blocks
-from spendmart.llm.parcels import pack, unpack
+from spendmart.llm.parcels import FAN_OUT, Mail, Route, ShardedJoin, pack, unpack
 from spendmart.llm.words import hash_spans, hash_words, split_words
 from tests.llm.corpus import words_of
+from tests.support.compare import rows_of
 
 
 @settings(deadline=None, database=None)
@@ -28,8 +29,27 @@ def test_a_spans_hash_depends_on_its_words_and_their_order_but_not_its_place():
 
 def test_parcels_keep_values_and_types():
     arrays = [np.array([-(2**63), 5]), np.zeros(0, np.uint32), np.arange(100_000, dtype=np.int32)[::2]]
-    for sent, received in zip(arrays, unpack(pack(arrays)), strict=True):
-        assert sent.dtype == received.dtype and sent.tolist() == received.tolist()
+    arrays += [np.array([2**64 - 1, 0, 7], np.uint64), pa.array([b"cut", b"", b"x" * 999], pa.large_binary())[1:]]
+    assert list(map(pa.array, unpack(pack(arrays)))) == list(map(pa.array, arrays))
+
+
+def test_however_many_shards_there_are_a_task_sends_few_parcels(spark):
+    shards = np.arange(0, 10**7, 50)
+    addresses, _ = Route(10**7).post(Mail.write(-1, shards, [shards]), origin=-1)
+    assert 100 < len(addresses) <= FAN_OUT
+
+
+def test_every_block_gets_its_own_answers_in_order(spark, any_route):
+    def ask(block):
+        ids = block["doc_id"].to_numpy()
+        return [ids], np.repeat(np.arange(9), len(ids)), [(ids + np.arange(9)[:, None]).ravel()]
+
+    def finish(outline, answers):
+        return [*outline, answers[0].reshape(9, -1).T.tolist()]
+
+    join = ShardedJoin(ask, lambda asked, _: [-asked[0]], finish, "id bigint, found array<bigint>", 9, block_bytes=300)
+    found = join.run(spark.range(60).selectExpr("id AS doc_id", "'' AS text"), text_bytes=60 * 64)
+    assert rows_of(found) == [(number, [-number - shard for shard in range(9)]) for number in range(60)]
 
 
 def test_blocks_are_bounded_and_hold_every_row_whole():

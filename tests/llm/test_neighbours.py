@@ -15,8 +15,8 @@ def cloud(spark):
     """Clustered vectors of unequal length around a centre that is far from the origin, with their table and index."""
     random = np.random.default_rng(0)
     centres = random.standard_normal((8, 50))
-    points = (1 + centres[random.integers(8, size=3000)] + random.standard_normal((3000, 50))) * random.uniform(0.8, 1.2, (3000, 1))
-    points = points.astype(np.float32).astype(float)
+    points = 1 + centres[random.integers(8, size=3000)] + random.standard_normal((3000, 50))
+    points = (points * random.uniform(0.8, 1.2, (3000, 1))).astype(np.float32).astype(float)
     table = documents(spark, enumerate(points.tolist()), COLUMNS)
     return points, table, build_index(table)
 
@@ -26,7 +26,7 @@ def recall(points: np.ndarray, found: list[tuple]) -> float:
     np.fill_diagonal(scores, -np.inf)
     truth = {(query, int(other)) for query in range(0, len(points), 20) for other in np.argsort(-scores[query])[:20]}
     assert len(found) == len(truth)
-    assert [score for *_, score in found] == pytest.approx([scores[query, other] for query, _, other, _ in found], 1e-12)
+    assert all(score == pytest.approx(scores[query, other], 1e-12) for query, _, other, score in found)
     return len(truth & {(query, other) for query, _, other, _ in found}) / len(truth)
 
 

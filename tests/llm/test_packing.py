@@ -46,7 +46,7 @@ def test_sequences_hold_all_ids_with_little_padding(spark, word_bpe, many_partit
     rows.append(rows[20])
     pieces = cut_pieces(documents(spark, [*rows, (None, "no id")]), word_bpe.vocabulary, 2, 128)
     placed = pack_pieces(pieces.selectExpr("*", "'other' AS offset", "'other' AS rank"), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    sequences = {row[0]: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
 
     expected = []
     for doc_id, text in rows:

@@ -1,3 +1,5 @@
+import numpy as np
+
 import corpus_pipeline
 from spendmart.llm.documents import one_row_per_id, without_ids
 from spendmart.operators import joins
@@ -30,7 +32,7 @@ def write_tables(spark, folder, texts: dict) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, word_bpe, tmp_path):
     folder = write_tables(spark, tmp_path, CLEAN | PLANTED)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, present, lost, results = docs.dtypes, {*CLEAN, *PLANTED}, {}, {}
@@ -51,10 +53,14 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, tmp_pat
     expected = {doc_id: (CLEAN | PLANTED)[doc_id][0] for doc_id in present} | {1006: prose(1006, 100) + "\n"}
     texts = rows_of(results["repeated_passages"], "doc_id", "text", "n_chars")
     assert texts == sorted((doc_id, text, len(text)) for doc_id, text in expected.items())
+    packed = b"".join(ids for *_, ids in rows_of(results["packing"], "doc_id", "start", "ids"))
+    all_ids = [each for _, text, _ in texts for each in (*word_bpe.expected_ids(text), 2)]
+    assert np.frombuffer(packed, "<u4").tolist() == all_ids
 
 
 def test_every_stage_copes_with_odd_rows_of_its_own(spark, tmp_path):
-    folder = write_tables(spark, tmp_path, {-1: ("a few words", None), -2: (None, None), -3: (" ", None), None: ("x", None)})
+    texts = {-1: "a few words", -2: None, -3: " ", None: "no id"}
+    folder = write_tables(spark, tmp_path, {doc_id: (text, None) for doc_id, text in texts.items()})
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = [rows_of(stage(spark, docs, folder), "doc_id") for _, stage in corpus_pipeline.STAGES]
     assert kept == [[(-1,)]] * 4 + [[(-3,), (-2,), (-1,)]]

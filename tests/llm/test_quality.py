@@ -53,8 +53,9 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 50, 0, 10).tolist() == discounts(100, 1, 50, 1).tolist() == [0, *DEFAULT_DISCOUNTS]
 
 
-@pytest.mark.parametrize(("order", "waves"), [(1, 1), (2, 2), (3, 1)])
-def test_sharded_perplexities_are_those_of_the_textbook(spark, order, waves):
+@pytest.mark.parametrize(("order", "waves", "fan_out"), [(1, 1, 256), (2, 2, 256), (3, 1, 3)])
+def test_sharded_perplexities_are_those_of_the_textbook(spark, monkeypatch, order, waves, fan_out):
+    monkeypatch.setattr("spendmart.llm.parcels.FAN_OUT", fan_out)
     trusted = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(40)), prose(0, 300)]
     plain = PlainModel(trusted, order)
     vocabulary = [*plain.followers[()], "unknown"]

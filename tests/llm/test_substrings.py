@@ -40,7 +40,7 @@ def test_the_sketch_never_underestimates_and_filters_most_unique_keys():
     assert 0 < (estimates[counts[inverse] == 1] > 1).mean() < 0.03
 
 
-def test_many_blocks_and_shards_cut_what_brute_force_cuts(spark, many_partitions):
+def test_many_blocks_and_shards_cut_what_brute_force_cuts(spark, many_partitions, any_route):
     rows = [*ROWS, ROWS[0], (ROWS[1][0], PASSAGE)]
     cut = remove_repeated_passages(documents(spark, [*rows, (None, PASSAGE)]), window=5, block_bytes=8000)
     found = [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in cut.collect()]

@@ -74,7 +74,7 @@ def test_broken_utf8_counts_as_replacement_characters(spark, byte_bpe):
     assert rows_of(count_tokens(broken, byte_bpe.vocabulary)) == [(1, 5, len(byte_bpe.expected_ids("a�b")))]
 
 
-def test_the_word_table_gives_the_ids_of_the_library_and_they_decode_to_the_text(spark, byte_bpe, many_partitions):
+def test_the_word_table_gives_the_librarys_ids_which_decode_to_the_text(spark, byte_bpe, many_partitions, any_route):
     ids = encode_documents(documents(spark, [*WITH_REPEATS, NO_ID]), byte_bpe.vocabulary, shard_bytes=50_000)
     decoded = decode_documents(ids.selectExpr("*", "ids AS copy"), byte_bpe.vocabulary)
     assert rows_of(decoded) == in_order(
