@@ -6,6 +6,8 @@ without a word go. Of rows that repeat a `doc_id`, each stage first keeps the on
 give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from spendmart.llm.documents import one_row_per_id, without_ids
 from spendmart.llm.language import UNDETERMINED, identify_languages, train_language_model
 from spendmart.llm.near_duplicates import find_near_duplicates
 from spendmart.llm.quality import classify_quality
-from spendmart.llm.queries import packing_layout, read_table, trusted_ids
+from spendmart.llm.queries import packing_layout, read_table, sequence_pieces, trusted_ids
 from spendmart.llm.substrings import remove_repeated_passages
+from spendmart.operators.joins import broadcast_if_few
+from spendmart.session import build_session
 from spendmart.storage.scratch import Workspace, checkpoint
 
 
@@ -54,8 +58,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences of 4096. Any empty text that gets this far is just its end token."""
-    return packing_layout(one_row_per_id(docs))
+    """The documents' token `ids` in pieces, each with its `sequence_id` and `offset` in sequences of 4096.
+
+    Any empty text that gets this far is just its end token. The plan needs only lengths, and encoding the texts a
+    second time costs less than carrying their ids through its shuffles.
+    """
+    docs = one_row_per_id(docs)
+    layout = broadcast_if_few(checkpoint(packing_layout(docs)))
+    return layout.join(sequence_pieces(docs).select("doc_id", "start", "ids"), ["doc_id", "start"])
 
 
 STAGES = [
@@ -74,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = workspace.stage(stage(spark, docs, sf_dir))
         return checkpoint(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
