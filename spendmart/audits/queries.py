@@ -42,14 +42,14 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
         check = gates.check_unique_key(dimension.table.name, dimension.build(raw))
         return state, check.table_name, check.row_count, check.distinct_keys, check.null_keys, check.passed
 
-    def judge(state: str, mart: Mart, updated: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
-        raw = read_input(spark, data_dir, mart.source) if state == "stored" else workspace.stage(updated(spark, data_dir))
+    def judge(state: str, mart: Mart, merge: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
+        raw = read_input(spark, data_dir, mart.source) if state == "stored" else workspace.stage(merge(spark, data_dir))
         return run_together(spark, [partial(verdict, state, dimension, raw) for dimension in mart.dimensions])
 
     feeds = ((rides_mart(), _updated_rides), (expenses_mart(), _updated_expenses))
+    cases = [partial(judge, state, *feed) for state in ("updated", "stored") for feed in feeds]
     with Workspace(spark) as workspace:
-        judged = run_together(spark, [partial(judge, state, *feed) for state in ("updated", "stored") for feed in feeds])
-    verdicts = chain.from_iterable(judged)
+        verdicts = chain.from_iterable(run_together(spark, cases))
     counts = "row_count bigint, distinct_keys bigint, null_keys bigint"
     return small_table(spark, verdicts, f"state string, table_name string, {counts}, passed boolean")
 

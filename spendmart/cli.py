@@ -78,6 +78,7 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--output": {"help": "a new folder to write the result to as Parquet; by default its first rows are shown"},
 }
+EXPENSE_RUN = ("--run-date", "--warehouse", "--max-errors", "--grain", "--strict-hierarchy")
 
 
 class Invocation(argparse.Namespace):
@@ -239,16 +240,14 @@ def rides_daily(args: Invocation) -> object:
     return daily.run_rides_daily(archives, args.warehouse, budget, args.member, args.mart("rides"))
 
 
-@command("--pages", "--run-date", "--warehouse", "--max-errors", "--grain", "--strict-hierarchy")
+@command("--pages", *EXPENSE_RUN)
 def expenses_daily(args: Invocation) -> object:
     """The whole daily expense run: ingest the run date's month, then rebuild the mart."""
     responses, budget = args.responses(), EXPENSES.budget(args.max_errors)
     return daily.run_expenses_daily(responses, args.warehouse, args.run_date, budget, args.mart("expenses"))
 
 
-@command(
-    "--url", "--organisations", "--run-date", "--connections", "--warehouse", "--max-errors", "--grain", "--strict-hierarchy"
-)
+@command("--url", "--organisations", "--connections", *EXPENSE_RUN)
 def live_expenses_daily(args: Invocation) -> object:
     """The whole daily expense run against the service: fetch, land and load the run date's month, then the mart."""
     service = HttpTransport(args.url), args.organisation_table()

@@ -135,7 +135,8 @@ def _load(transaction: Transaction, fetches: DataFrame, records: DataFrame, max_
     if transaction.folders(LEDGER.log, INCOMPLETE):
         still_waiting = transaction.read(LEDGER.log, INCOMPLETE).join(fetches, list(FETCH_KEY), "anti")
         transaction.replace_partitions(LEDGER.log, INCOMPLETE, still_waiting)
-    loads = fetches.selectExpr("*", f"nullif(outcome, '{COMPLETE}') AS failure", "pages_read + unused_responses AS responses")
+    failure = F.nullif(F.col("outcome"), F.lit(COMPLETE))
+    loads = fetches.withColumns({"failure": failure, "responses": F.col("pages_read") + F.col("unused_responses")})
     accepted, report = admit(transaction, LEDGER, loads, records, max_errors)
     # Fetches of one instant form one batch, even if they are completed in different runs.
     RAW_EXPENSES.load(transaction, accepted, at="fetched_at", partial=True)

@@ -7,6 +7,7 @@ the files load as expense records. An item that is no object stands under the ke
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ FETCH_IN_LINE = r'\A\{"_fetch":(\{(?:"(?:[^"\\]++|\\.)*+"|[^"}]++)*+\})'
 
 
 def land_fetches(transaction: Transaction, fetches: DataFrame, items: DataFrame) -> set[Partition]:
-    """Let each of the complete `fetches` replace its organisation's month with its `items`, unless a later one is there.
+    """Let each of the complete `fetches` replace its organisation's month with its `items`, if it is the latest.
 
     Returns the partitions of those months. No other is read or written.
     """
@@ -46,7 +47,8 @@ def land_fetches(transaction: Transaction, fetches: DataFrame, items: DataFrame)
         current = lines.join(broadcast_if_few(latest), latest.columns, "semi")
         transaction.replace_partitions(LANDED_MONTHS, months, current)
 
-    run_together(transaction.spark, [write_lines, lambda: transaction.replace_partitions(LANDED_FETCHES, months, latest)])
+    list_fetches = partial(transaction.replace_partitions, LANDED_FETCHES, months, latest)
+    run_together(transaction.spark, [write_lines, list_fetches])
     return months
 
 

@@ -95,7 +95,9 @@ def mirror_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_e
     return report
 
 
-def replay_ride_quarantine(warehouse: Warehouse, ledger: Ledger = RIDE_FILES.ledger, target: Table = RIDE_FILES.rows) -> int:
+def replay_ride_quarantine(
+    warehouse: Warehouse, ledger: Ledger = RIDE_FILES.ledger, target: Table = RIDE_FILES.rows
+) -> int:
     """Read the quarantined records of `ledger` again, accepting local forms. Returns how many that recovers.
 
     They move from the quarantine to `target` in one commit, so each is loaded exactly once. The others stay, with the

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 JSON_LINES = Table("json_lines", "value string", format="text")
 # Where each line came from. Lines are told by their fingerprint, since text files do not number them.
-LINE_ORIGINS = Table("json_line_origins", "file_id bigint, record_number bigint, line struct<high: bigint, low: bigint>")
+LINE_ORIGINS = Table("json_line_origins", "file_id bigint, record_number bigint, line struct<high:bigint, low:bigint>")
 UNREADABLE_RESTS = Table("json_unreadable_rests", "file_id bigint, record_number bigint, record string")
 
 

@@ -75,7 +75,7 @@ def admit(
     )
 
     def write_log() -> tuple[DataFrame, LoadReport]:
-        logged = transaction.append(ledger.log, outcomes)
+        logged = transaction.append(ledger.log, outcomes, clustered=True)
         return logged, Counter(dict(logged.groupBy("status").count().collect()))
 
     (logged, report), _ = run_together(

@@ -75,7 +75,8 @@ def ingest_rides(
         unzipped = unzip_csv(pending, workspace, member)
 
         def load() -> LoadReport:
-            loads = stack([one_per_archive(unzipped.blocks), unzipped.unreadable.withColumn("failure", F.lit(UNREADABLE))])
+            failed = unzipped.unreadable.withColumn("failure", F.lit(UNREADABLE))
+            loads = stack([one_per_archive(unzipped.blocks), failed])
             records = workspace.stage(_records(unzipped.blocks))
             accepted, report = admit(transaction, RAW_RIDES.ledger, loads, records, max_errors)
             RAW_RIDES.load(transaction, accepted, at="downloaded_at")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.numbers import sum_or_zero
 from spendmart.operators.joins import lookup, stack
-from spendmart.storage.scratch import Workspace, checkpoint
+from spendmart.storage.scratch import checkpoint
 from spendmart.storage.warehouse import Partition, Table, Transaction
 
 # The bytes that a key takes in a broadcast besides its text: the version and the row's own layout.
 KEY_OVERHEAD = 96
 
-RANKING = ("_is_new", "_rank", "_own_load")
+RANKING = ("_rank", "_own_load")
 
 
 @dataclass(frozen=True)
@@ -41,45 +41,39 @@ class Upsert:
         """The rows after all loads in `incoming`."""
         stored, incoming = self._ranked(stored), self._ranked(incoming, is_new=True)
         few_keys = incoming.agg(sum_or_zero(self._key_bytes())).first()[0] <= self.broadcast_limit
-        standings = self._standings(stored, incoming, few_keys).where("_contested")
-        if few_keys:
-            return self._survivors(stack([stored, incoming]), standings, fits=True)
-        standings = checkpoint(standings)
-        fits = standings.agg(sum_or_zero(self._key_bytes())).first()[0] <= self.broadcast_limit
-        return self._survivors(stack([stored, incoming]), standings, fits)
+        winners, _ = self._winners(stored, incoming, few_keys)
+        return self._survivors(stack([stored, incoming]), winners)
 
     def apply(
         self, transaction: Transaction, table: Table, incoming: DataFrame, search: Collection[Partition] | None = None
     ) -> set[Partition]:
         """Merge into a partitioned table, and return the partitions that may have changed.
 
-        Only partitions that hold a delivered key are rewritten; new rows are appended to the others. A caller that
-        knows which partitions can hold such a key names them in `search`, and no other is opened.
+        Only partitions that can hold a delivered key are rewritten; new rows are appended to the others. Where the key
+        does not fix the partition, those are looked for: in the whole table, or only in the partitions in `search`.
         """
         incoming = self._ranked(incoming, is_new=True)
         key_bytes, delivered = incoming.agg(F.sum(self._key_bytes()), F.collect_set(table.partition_column())).first()
         if not delivered:
             return set()
+        few_keys, delivered = key_bytes <= self.broadcast_limit, set(map(tuple, delivered))
         if table.partition_sources <= set(self.keys):
-            search = set(map(tuple, delivered))
-        searched, few_keys = self._ranked(transaction.read(table, search)), key_bytes <= self.broadcast_limit
-        places = F.collect_set(F.struct(table.partition_column().alias("partition"), "_is_new")).alias("_places")
-        with Workspace(transaction.spark) as workspace:
-            standings = workspace.stage(self._standings(searched, incoming, few_keys, places))
-            contested_bytes = F.when(F.col("_contested"), self._key_bytes()).otherwise(0)
-            sizes = standings.select(F.inline("_places"), contested_bytes.alias("bytes"))
-            sizes = sizes.groupBy("partition", "_is_new").sum("bytes").collect()
-
-            rewritten = {tuple(partition) for partition, is_new, _ in sizes if not is_new}
-            stored = self._ranked(transaction.read(table, rewritten))
-            fits = few_keys or sum(size for *_, size in sizes) <= self.broadcast_limit
-            if fits:
-                kept, added = (self._survivors(rows, standings, fits) for rows in (stored, incoming))
-                merged = stack([kept, table.clustered(added)])
-            else:
-                merged = self._survivors(stack([stored, incoming]), standings, fits)
-            transaction.replace_partitions(table, rewritten, merged, clustered=fits)
-        return {tuple(partition) for partition, *_ in sizes}
+            rewritten = delivered
+        elif transaction.folders(table, search):
+            searched = self._ranked(transaction.read(table, search))
+            rewritten = table.partitions_of(self._rivals(searched, incoming, few_keys))
+        else:
+            rewritten = set()
+
+        stored = self._ranked(transaction.read(table, rewritten))
+        winners, fits = self._winners(stored, incoming, few_keys)
+        if fits:
+            kept, added = (self._survivors(rows, winners) for rows in (stored, incoming))
+            merged = stack([kept, table.clustered(added)])
+        else:
+            merged = self._survivors(stack([stored, incoming]), winners)
+        transaction.replace_partitions(table, rewritten, merged, clustered=fits)
+        return rewritten | delivered
 
     @property
     def _group(self) -> list[str]:
@@ -91,23 +85,30 @@ class Upsert:
         version, has_null = ", ".join(self.version), " OR ".join(f"{key} IS NULL" for key in self.keys)
         return rows.selectExpr(
             "*",
-            f"{is_new} AS _is_new",
             f"struct({version}, {is_new and not self.partial} AS wins_ties) AS _rank",
             f"CASE WHEN {has_null} THEN string(struct({version})) END AS _own_load",
         )
 
-    def _standings(self, stored: DataFrame, incoming: DataFrame, few_keys: bool, *aggregates: Column) -> DataFrame:
-        """For every delivered key, the winning rank and whether any row loses to it."""
+    def _rivals(self, stored: DataFrame, incoming: DataFrame, few_keys: bool) -> DataFrame:
+        """The stored rows with a delivered key."""
         keys = incoming.select(*self._group)
-        rivals = lookup(stored, F.broadcast(keys) if few_keys else keys.distinct(), self._group, "left_semi")
-        contenders, newest = stack([rivals, incoming]).groupBy(*self._group), F.max("_rank")
-        return contenders.agg(newest.alias("_newest"), (F.min("_rank") < newest).alias("_contested"), *aggregates)
+        return lookup(stored, F.broadcast(keys) if few_keys else keys.distinct(), self._group, "left_semi")
+
+    def _winners(self, stored: DataFrame, incoming: DataFrame, few_keys: bool) -> tuple[DataFrame, bool]:
+        """The winning rank of each delivered key under which some row loses, and whether they are broadcast."""
+        contenders = stack([self._rivals(stored, incoming, few_keys), incoming]).groupBy(*self._group)
+        ranks = contenders.agg(F.max("_rank").alias("_newest"), F.min("_rank").alias("_oldest"))
+        winners = ranks.where("_oldest < _newest").drop("_oldest")
+        if not few_keys:
+            winners = checkpoint(winners)
+            if winners.agg(sum_or_zero(self._key_bytes())).first()[0] > self.broadcast_limit:
+                return winners.hint("merge"), False
+        return F.broadcast(winners), True
 
     def _key_bytes(self) -> Column:
         """What one row's key would add to a broadcast."""
         return F.octet_length(F.concat_ws("", *self.keys)) + KEY_OVERHEAD
 
-    def _survivors(self, rows: DataFrame, standings: DataFrame, fits: bool) -> DataFrame:
-        winners = standings.where("_contested").select(*self._group, "_newest")
-        matched = lookup(rows, F.broadcast(winners) if fits else winners.hint("merge"), self._group)
+    def _survivors(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+        matched = lookup(rows, winners, self._group)
         return matched.where("_newest IS NULL OR _rank = _newest").drop(*RANKING, "_newest")

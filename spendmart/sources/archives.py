@@ -85,11 +85,14 @@ def verified_digests(blocks: DataFrame, *keys: str) -> DataFrame:
     """
     numbered = F.concat(F.format_string("%d:", "block").cast("binary"), "content")
     members = blocks.groupBy(*keys).agg(
-        F.sum(F.length("content")).alias("csv_bytes"), F.sum(F.crc32(numbered)).alias("sum"), F.max("whole").alias("whole")
+        F.sum(F.length("content")).alias("csv_bytes"),
+        F.sum(F.crc32(numbered)).alias("sum"),
+        F.max("whole").alias("whole"),
     )
     intact = (F.col("csv_bytes") == F.col("whole.size")) & (F.col("sum") == F.col("whole.checksum"))
     damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged snapshot:"), *keys))
-    return members.select(*keys, "csv_bytes", F.when(intact, F.col("whole.sha256")).otherwise(damaged).alias("csv_sha256"))
+    digest = F.when(intact, F.col("whole.sha256")).otherwise(damaged)
+    return members.select(*keys, "csv_bytes", digest.alias("csv_sha256"))
 
 
 def cut_records(stream: BinaryIO, size: int) -> Iterator[tuple[bytes, int | None]]:

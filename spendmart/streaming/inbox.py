@@ -18,7 +18,7 @@ BATCH_BYTES = 8 * 2**30
 def watch_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of every Parquet file that arrives in `folder` or below it. A backlog comes in `batch_bytes` at a time."""
+    """The rows of every Parquet file that arrives in `folder` or below it, about `batch_bytes` at a time."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 

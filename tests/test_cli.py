@@ -57,7 +57,7 @@ def test_json_files_are_reframed_and_ride_versions_recorded(run, warehouse, samp
 def test_commands_on_an_empty_warehouse_have_nothing_to_do(run, warehouse):
     assert run("rebuild-raw", "expenses", "--warehouse", warehouse.root) == (0, {})
     assert run("replay-quarantine", "--warehouse", warehouse.root) == (0, {"recovered": 0})
-    assert run("resume-fetches", "--url", "https://feed.invalid", "--warehouse", warehouse.root) == (0, {"responses": 0})
+    assert run("resume-fetches", "--url=https://feed.invalid", "--warehouse", warehouse.root) == (0, {"responses": 0})
 
 
 def test_queries_are_described_and_can_be_written_out(spark, run, sample_dir, tmp_path):

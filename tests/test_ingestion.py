@@ -4,7 +4,6 @@ import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from spendmart.jobs.daily import run_live_expenses_daily, run_rides_daily
 from spendmart.jobs.expense_fetching import RECORDED_PAGES, interrupted_fetches, new_fetches, record_feed
@@ -104,7 +103,8 @@ def test_a_reset_and_reload_is_one_commit(spark, warehouse):
 
 def test_a_withdrawn_ride_is_gone_after_a_rebuild_and_stays_gone(spark, warehouse):
     rides = [ride(qru_corrida=number) for number in (1, None, 2)]
-    archives = table(spark, "ride_archives", [archive(1, "2023-01-02", rides), archive(2, "2023-01-03", [*rides[:2], ["x"]])])
+    snapshots = [archive(1, "2023-01-02", rides), archive(2, "2023-01-03", [*rides[:2], ["x"]])]
+    archives = table(spark, "ride_archives", snapshots)
     ingest_rides(archives, warehouse)
     for _ in range(2):
         assert rebuild_rides(warehouse, warehouse) == {"loaded": 1}
@@ -120,9 +120,11 @@ def test_a_rebuild_in_which_every_load_fails_keeps_the_table(spark, warehouse, t
     import_history(RAW_RIDES, table(spark, "raw_rides", [ride(qru_corrida=9)]), warehouse)
     import_history(RAW_EXPENSES, table(spark, "raw_expenses", [expense(me_referencia=9)]), warehouse)
     assert rebuild_rides(landing, warehouse, 1) == rebuild_expenses(landing, warehouse, 1) == {"over_budget": 1}
-    assert rows_of(RAW_RIDES.read(warehouse), "qru_corrida") == rows_of(RAW_EXPENSES.read(warehouse), "me_referencia") == [(9,)]
+    assert rows_of(RAW_RIDES.read(warehouse), "qru_corrida") == [(9,)]
+    assert rows_of(RAW_EXPENSES.read(warehouse), "me_referencia") == [(9,)]
 
-    land_expense_fetches(table(spark, "expense_pages", [response(2, 0, [], False, fetched_at=moment("2023-02-01"))]), landing)
+    cleared = response(2, 0, [], False, fetched_at=moment("2023-02-01"))
+    land_expense_fetches(table(spark, "expense_pages", [cleared]), landing)
     assert rebuild_expenses(landing, warehouse, 1) == {"loaded": 1}
     assert RAW_EXPENSES.read(warehouse).count() == 0
 
@@ -131,8 +133,9 @@ def test_landed_and_reframed_files_load_like_the_originals(spark, warehouse):
     items = [expense(no_situacao_icc='a "b"\n},{'), expense(va_custo="12345678901234.56"), {}, {"va_custo": True}]
     files = table(spark, "expense_files", [{"file_id": 1, "file_name": "a", "content": json_text(items)}])
     write_json_lines(files, warehouse)
+    responses = table(spark, "expense_pages", [response(1, 0, items, False, organizacao='"}\\')])
     for _ in range(2):
-        land_expense_fetches(table(spark, "expense_pages", [response(1, 0, items, False, organizacao='"}\\')]), warehouse)
+        land_expense_fetches(responses, warehouse)
 
     def loaded(files) -> list[tuple]:
         return rows_of(read_json_records(files.select("file_id", "content"), EXPENSES), "reason", *EXPENSES.columns)
@@ -159,16 +162,18 @@ def test_a_touched_file_loads_nothing_and_a_changed_one_replaces_its_rows(spark,
 
 
 def test_a_replay_recovers_local_forms_once_and_keeps_the_rest(spark, warehouse):
-    recoverable = [{"km_total": "7,35"}, {"km_total": "R$ -41.905"}, {"km_total": "R$ 3", "data_final": "31/12/2022 23:59"}]
+    recoverable = [{"km_total": "7,35"}, {"km_total": "R$ -41.905"}]
+    recoverable += [{"km_total": "R$ 3", "data_final": "31/12/2022 23:59"}]
     hopeless = [{"km_total": text} for text in ("1.234,56", "R$ ", "R$7", "7,", "R$ 1" + "0" * 14)]
     hopeless += [{"km_total": "1,5", "data_final": text} for text in ("30/02/2022 10:00", "1/2/2022 10:00")]
     records = [list((ride(origem_uf="R$ 7,35") | texts).values()) for texts in recoverable + hopeless]
     contents = [csv_text([ride(), *records]), csv_text(records * 2)]
     files = [{"file_id": number, "file_name": "a", "content": content} for number, content in enumerate(contents)]
-    assert load_files(RIDE_FILES, table(spark, "ride_csv_files", files), warehouse, 11) == {"loaded": 1, "over_budget": 1}
+    report = load_files(RIDE_FILES, table(spark, "ride_csv_files", files), warehouse, max_errors=11)
+    assert report == {"loaded": 1, "over_budget": 1}
 
     assert [replay_ride_quarantine(warehouse) for _ in range(2)] == [3, 0]
-    rows = warehouse.read(RIDE_FILES.rows).select("record_number", F.col("km_total").cast("string"), "data_final", "origem_uf")
+    rows = warehouse.read(RIDE_FILES.rows).selectExpr("record_number", "string(km_total)", "data_final", "origem_uf")
     assert rows_of(rows) == [
         (1, "5.00", None, ""),
         (2, "7.35", None, "R$ 7,35"),

@@ -30,9 +30,8 @@ def tidy_dir(tmp_path_factory) -> str:
 
 def checked_rows(spark, name: str, data_dir: str) -> list[dict]:
     """The rows of a query, once they have been found equal to its independent statement."""
-    expected = run_sql(DEFINITIONS[name], data_dir).fetchall() if name in DEFINITIONS else brute_force.EXPECTED[name](data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, expected)
+    result, sql = QUERIES[name](spark, data_dir), DEFINITIONS.get(name)
+    assert_same_rows(result, run_sql(sql, data_dir).fetchall() if sql else brute_force.EXPECTED[name](data_dir))
     return [row.asDict() for row in result.collect()]
 
 
