@@ -9,8 +9,10 @@ from spendmart.functions.numbers import ratio, total, total_or_zero
 from spendmart.functions.text import canonical
 from spendmart.operators.joins import lookup
 from spendmart.operators.ranking import exact_percentiles
+from spendmart.operators.sequences import running_total
 from spendmart.plans.rides import distinct_rides, with_id
 from spendmart.schemas import TOTAL
+from spendmart.storage.scratch import checkpoint
 
 
 def monthly_spend(rides: DataFrame, requests: DataFrame) -> DataFrame:
@@ -26,12 +28,18 @@ def monthly_spend(rides: DataFrame, requests: DataFrame) -> DataFrame:
         total("distance").alias("total_distance"),
         ratio(F.sum("cost"), priced_distance).alias("cost_per_km"),
     )
-    month = Window.partitionBy("month")
-    return spend.withColumns(
-        {
-            "cost_share": ratio("total_cost", F.sum("total_cost").over(month)),
-            "cost_rank": F.rank().over(month.orderBy(F.desc("total_cost"))),
-        }
+    return _with_share_and_rank(checkpoint(spend))
+
+
+def _with_share_and_rank(spend: DataFrame) -> DataFrame:
+    """Ranks come from a running count in parallel blocks, so that no task holds all agencies of a month."""
+    levels = spend.groupBy("month", "total_cost").agg(F.count("*").alias("tied"))
+    reached = running_total(levels, ["month"], [F.desc("total_cost")], "tied", "reached")
+    month_costs = spend.groupBy("month").agg(F.sum("total_cost").alias("month_cost"))
+    return lookup(lookup(spend, reached, ["month", "total_cost"]), month_costs, ["month"]).select(
+        *spend.columns,
+        ratio("total_cost", "month_cost").alias("cost_share"),
+        (F.col("reached") - F.col("tied") + 1).cast("int").alias("cost_rank"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendmart.catalog import all_queries
 from spendmart.jobs.raw_tables import RAW_EXPENSES, import_history, read_expense_months
-from spendmart.operators import joins
+from spendmart.operators import gates, joins
 from spendmart.operators.joins import lookup
 from spendmart.operators.merge import Upsert
 from tests.support.compare import rows_of
@@ -45,6 +45,18 @@ def test_rides_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark, sa
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial.*PushedFilters: .*GreaterThan\(km_total", plan, re.DOTALL)
 
 
+def test_the_key_gate_builds_no_merged_table_more_than_once(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def note_plan(name, dimension):
+        plans.append(plan_text(dimension))
+        return gates.UniqueKeyCheck(name, "id", 0, 0, 0, True)
+
+    monkeypatch.setattr(gates, "check_unique_key", note_plan)
+    QUERIES["check_unique_key"](spark, sample_dir)
+    assert len(plans) == 12 and not any("Join" in plan for plan in plans)
+
+
 def test_a_range_of_months_opens_no_file_of_another(spark, warehouse):
     import_history(RAW_EXPENSES, table(spark, "raw_expenses", [expense(), expense(me_referencia=3)]), warehouse)
     [file] = read_expense_months(warehouse, (2021, 11), (2022, 2)).inputFiles()
