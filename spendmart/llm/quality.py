@@ -1,6 +1,6 @@
 """A quality filter: reject documents that a language model of trusted text finds too surprising for their language."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.blocks import clean_text, scratch
@@ -56,8 +56,7 @@ def classify_quality(
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each `lang`'s number of `documents`, and the `bound` that `quantile` of their perplexities do not exceed."""
-    histogram = scored.groupBy("lang", F.ceil(F.log("perplexity") * BINS_PER_UNIT).alias("bin")).count()
-    language = Window.partitionBy("lang")
-    running = {"so_far": F.sum("count").over(language.orderBy("bin")), "documents": F.sum("count").over(language)}
-    reached = histogram.withColumns(running).where(F.col("so_far") >= quantile * F.col("documents"))
-    return reached.groupBy("lang", "documents").agg(F.exp(F.min("bin") / BINS_PER_UNIT).alias("bound"))
+    # A percentile keeps one count per distinct value, so on bins its state is bounded however large a language is.
+    binned = scored.select("lang", F.ceil(F.log("perplexity") * BINS_PER_UNIT).alias("bin"))
+    bound = F.expr(f"exp(percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin) / {BINS_PER_UNIT})")
+    return binned.groupBy("lang").agg(F.count("*").alias("documents"), bound.alias("bound"))
