@@ -38,6 +38,8 @@ def sample_dir() -> str:
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # On so few rows, the optimising compiler costs more time than it wins.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any expression that treats a wall-clock time as an instant.
