@@ -31,12 +31,11 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert rows_of(frame) == tolerant
 
 
-def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
-    """Run `sql` on a data set's tables, with any of them `replaced`."""
+def run_sql(sql: str, data_dir: str, **given: pa.Table) -> duckdb.DuckDBPyConnection:
+    """Run `sql` on the `given` tables and a data set's others."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        if name in replaced:
-            connection.register(name, replaced[name])
-        else:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for name, rows in given.items():
+        connection.register(name, rows)
+    for name in INPUT_TABLES.keys() - given.keys():
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection.execute(sql)
