@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.blocks import clean_text, map_blocks, texts_of
@@ -26,7 +26,7 @@ BATCH_EXAMPLES = 16
 LEARNING_RATE = 1.0
 # The model learns from excerpts of these many characters, so that it also knows how sure to be about short texts.
 EXCERPT_CHARS = (8, 16, 32, 64, 128, 256)
-CALIBRATION_SHARE = 0.2
+HELD_OUT_EVERY = 5
 SHARPNESS_GRID = np.geomspace(1 / 16, 64, 21)
 HALFWAY_GRID = (0, 10, 30, 100, 300, 1000)
 
@@ -68,12 +68,13 @@ def train_language_model(
     Stochastic gradient descent makes `updates` steps. A fifth of the sample is held out to calibrate probabilities,
     and to find the lowest threshold from 0.5 to 0.9 above which `precision` of the predictions are right.
     """
-    sample = _sample(labelled, max_documents).toArrow().sort_by([("turn", "ascending"), ("lang", "ascending")])
+    sample = _sample(labelled, max_documents).toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << BUCKET_BITS), np.float32), np.zeros((1, 1)))
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    rank_in_language = np.arange(1, len(labels) + 1) - np.searchsorted(labels, labels)
+    held_out = np.repeat(rank_in_language % HELD_OUT_EVERY == 0, len(EXCERPT_CHARS))
     excerpts, labels = sample["excerpts"].combine_chunks().flatten(), np.repeat(labels, len(EXCERPT_CHARS))
-    held_out = np.repeat(sample["turn"].to_numpy() % round(1 / CALIBRATION_SHARE) == 0, len(EXCERPT_CHARS))
 
     embeddings, weights = _descend(excerpts.filter(~held_out), labels[~held_out], len(languages), updates, seed)
     # With fewer languages than dimensions, the same logits can be had from shorter embeddings.
@@ -104,24 +105,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
-    """Rows of `lang`, `excerpts` and `turn`: the languages take turns to give a document until there are enough."""
+    """Rows of `lang`, `hash` and `excerpts`: the languages take turns to give a document until there are enough."""
     usable = labelled.select(F.col("lang").cast("string"), clean_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = usable.withColumns({"hash": F.xxhash64("text"), "chars": F.length("text")})
     distinct = hashed.select("lang", "hash").distinct()
 
-    # Each language is thinned by hash to about twice the bound, so that no task has to sort all of it.
+    # Hashes are uniform, so this is about a row's rank within its language, and no task has to sort a language.
+    turn = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
     counted = lookup(distinct, distinct.groupBy("lang").count(), ["lang"], "inner")
-    thinned = counted.where((F.col("hash") / 2.0**64 + 0.5) * F.col("count") <= 2 * max_documents)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    turns = thinned.select("lang", "hash", turn.alias("turn"))
-    chosen = hashed.join(F.broadcast(turns.orderBy("turn", "lang").limit(max_documents)), ["lang", "hash"])
+    chosen = hashed.join(F.broadcast(counted.orderBy(turn, "lang", "hash").limit(max_documents)), ["lang", "hash"])
 
     def excerpt(size: int) -> Column:
         place = F.pmod(F.xxhash64("hash", F.lit(size)), F.greatest(F.col("chars") - size, F.lit(0)) + 1)
         return F.substring("text", place.cast("int") + 1, F.lit(size))
 
-    return chosen.select("lang", "turn", F.array(*map(excerpt, EXCERPT_CHARS)).alias("excerpts")).distinct()
+    return chosen.select("lang", "hash", F.array(*map(excerpt, EXCERPT_CHARS)).alias("excerpts")).distinct()
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
