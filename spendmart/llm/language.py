@@ -29,6 +29,7 @@ EXCERPT_CHARS = (8, 16, 32, 64, 128, 256)
 HELD_OUT_EVERY = 5
 SHARPNESS_GRID = np.geomspace(1 / 16, 64, 21)
 HALFWAY_GRID = (0, 10, 30, 100, 300, 1000)
+THRESHOLD_GRID = np.linspace(0.5, 0.99, 50)
 
 
 @dataclass(frozen=True)
@@ -59,14 +60,14 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_documents: int = 6000, updates: int = 4000, precision: float = 0.99, seed: int = 0
+    labelled: DataFrame, max_documents: int = 6000, updates: int = 4000, error_cost: float = 1.5, seed: int = 0
 ) -> LanguageModel:
     """Fit a model to the `text` and `lang` of at most `max_documents` rows, shared evenly among the languages.
 
     Rows are sampled by the hash of their text, so the model depends on neither ids, order nor partitioning. Rows with
     a null `lang` or no letter are ignored, and copies count once; if none is left, the model knows no language.
     Stochastic gradient descent makes `updates` steps. A fifth of the sample is held out to calibrate probabilities,
-    and to find the lowest threshold from 0.5 to 0.9 above which `precision` of the predictions are right.
+    and to find the threshold that pays best if a wrong prediction costs `error_cost` times what a right one gains.
     """
     sample = _sample(labelled, max_documents).toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
     if not len(sample):
@@ -82,7 +83,7 @@ def train_language_model(
     raw = LanguageModel(tuple(languages), np.ascontiguousarray((embeddings @ basis).T), weights)
     if not held_out.any():
         return raw
-    calibration = _calibrate(*raw.logits(excerpts.filter(held_out)), labels[held_out], precision)
+    calibration = _calibrate(*raw.logits(excerpts.filter(held_out)), labels[held_out], error_cost)
     return LanguageModel(raw.languages, raw.embeddings, raw.weights, *calibration)
 
 
@@ -169,9 +170,9 @@ def _descend(
 
 
 def _calibrate(
-    logits: np.ndarray, counts: np.ndarray, labels: np.ndarray, precision: float
+    logits: np.ndarray, counts: np.ndarray, labels: np.ndarray, error_cost: float
 ) -> tuple[float, float, float]:
-    """The sharpness and halfway point under which `labels` are likeliest, and the threshold for `precision`."""
+    """The sharpness and halfway point under which `labels` are likeliest, and the best threshold."""
 
     def log_likelihood(setting: tuple[float, float]) -> float:
         return np.log(_calibrated(logits, counts, *setting)[np.arange(len(labels)), labels] + 1e-3).sum()
@@ -179,9 +180,8 @@ def _calibrate(
     sharpness, halfway = max(product(SHARPNESS_GRID, HALFWAY_GRID), key=log_likelihood)
     probabilities = _calibrated(logits, counts, sharpness, halfway)
     scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
-    bars = np.linspace(0.5, 0.9, 41)
-    precise = (bar for bar in bars if right[scores >= bar].sum() >= precision * (scores >= bar).sum())
-    return float(sharpness), float(halfway), float(next(precise, bars[-1]))
+    threshold = max(THRESHOLD_GRID, key=lambda bar: np.where(right, 1, -error_cost)[scores >= bar].sum())
+    return float(sharpness), float(halfway), float(threshold)
 
 
 def _calibrated(logits: np.ndarray, counts: np.ndarray, sharpness: float, halfway: float) -> np.ndarray:

@@ -43,6 +43,16 @@ def test_scores_of_short_texts_match_how_often_they_are_right(spark):
     assert 0.1 < accepted.mean() < 0.9 and right[accepted].mean() > 0.9
 
 
+def test_a_foreign_passage_does_not_get_a_document_rejected(spark):
+    def mixed(seed: int, own: str) -> str:
+        return f"{prose(seed, 70, own)} {prose(seed, 15, 'aa' if own == 'bb' else 'bb')}"
+
+    rows = [(seed, mixed(seed, lang), lang) for seed in range(100) for lang in ("aa", "bb")]
+    corpus = documents(spark, rows, COLUMNS)
+    found = identify_languages(corpus, train_language_model(corpus, updates=500))
+    assert rows_of(found, "doc_id", "lang_pred", "accepted") == [(seed, lang, True) for seed, _, lang in rows]
+
+
 def test_odd_texts_have_defined_results(spark, model):
     mostly_late = prose(1, 300, "aa") + " " + prose(1, 40_000, "bb")
     rows = numbered([None, "", "12 + 3 = 15!", prose(500, 20, "cc").upper(), mostly_late, "中文字符 " * 30])
