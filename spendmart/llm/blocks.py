@@ -18,6 +18,8 @@ from spendmart.storage.scratch import Workspace
 BLOCK_BYTES = 4 << 20
 # What a row weighs besides its text, so that blocks of empty texts are bounded too.
 ROW_BYTES = 64
+# A batch is held several times on its way to Python, and Spark's default is far more than a block needs.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12_000_000
 FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -27,7 +29,12 @@ def clean_text(column: str = "text") -> Column:
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
-    """The `doc_id`, `text` and `more` of each row that has an id."""
+    """The `doc_id`, `text` and `more` of each row that has an id.
+
+    If the session has not chosen a size for Arrow batches, this sets one. It stays, since results are computed later.
+    """
+    if documents.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        documents.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     identified = documents.where(F.col("doc_id").isNotNull())
     return identified.select(F.col("doc_id").cast("bigint"), clean_text().alias("text"), *more)
 
@@ -72,7 +79,9 @@ def cut_blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Ite
         length_of = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         weights = length_of(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
         _, starts, counts = np.unique((np.cumsum(weights) - weights) // size, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, counts)
+        for start, count in zip(starts, counts):
+            yield batch.slice(start, count)
+            pa.default_memory_pool().release_unused()
 
 
 def map_blocks(

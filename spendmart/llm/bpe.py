@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 from spendmart.llm.blocks import map_blocks, part_count, texts_of, weigh
 from spendmart.llm.parcels import Arrays, ShardedJoin
 from spendmart.llm.ragged import from_lists, from_strings, to_lists, to_strings
-from spendmart.llm.vocabulary import TOKEN_BLOCK_BYTES, Vocabulary
+from spendmart.llm.vocabulary import Vocabulary
 from spendmart.llm.words import Words, hash_words
 
 # A shard of the word table serves this much text, so it holds no more than that even if no word repeats.
 SHARD_TEXT_BYTES = 16 << 20
+# Words repeat, so a larger block has fewer distinct ones to send per byte.
+SPLIT_BLOCK_BYTES = 6 << 20
 DECODE_BLOCK_IDS = 1 << 20
 
 
@@ -47,7 +49,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, shard_bytes:
         ids, word_offsets = from_strings(in_place, vocabulary.id_type)
         return [doc_ids, to_lists(ids, word_offsets[offsets])]
 
-    join = ShardedJoin(ask, answer, finish, "doc_id bigint, ids array<int>", shard_count, TOKEN_BLOCK_BYTES)
+    join = ShardedJoin(ask, answer, finish, "doc_id bigint, ids array<int>", shard_count, SPLIT_BLOCK_BYTES)
     return join.run(texts, text_bytes)
 
 

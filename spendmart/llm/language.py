@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 18
 # Subwords are runs of these many bytes of a lower-case word with a space on each side.
 SUBWORD_BYTES = (2, 3, 5)
+SUBWORD_BLOCK_BYTES = 3 << 19
 DIMENSIONS = 16
 BATCH_EXAMPLES = 16
 LEARNING_RATE = 1.0
@@ -102,7 +103,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scores = np.where(names != UNDETERMINED, probabilities.max(axis=1), 0)
         return [block["doc_id"], names, scores, scores >= model.threshold]
 
-    return map_blocks(texts_of(documents), identify, "doc_id bigint, lang_pred string, score double, accepted boolean")
+    columns = "doc_id bigint, lang_pred string, score double, accepted boolean"
+    return map_blocks(texts_of(documents), identify, columns, size=SUBWORD_BLOCK_BYTES)
 
 
 def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:

@@ -14,8 +14,8 @@ from spendmart.llm.pretokens import WordSplitter, byte_alphabet
 from spendmart.llm.ragged import Ragged, from_lists, from_strings, offsets_of, ranges, take_rows
 
 NO_RANK = np.iinfo(np.uint32).max
-# Words repeat, so larger blocks have less to merge per byte.
-TOKEN_BLOCK_BYTES = 6 << 20
+# Encoding a block takes about twenty times its size in memory.
+TOKEN_BLOCK_BYTES = 3 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -72,7 +72,7 @@ class Vocabulary:
         return self._merge(symbols, offsets)
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> Ragged:
-        """In each round every word merges its own lowest-ranked pair; words with no ranked pair leave the arrays."""
+        """In each step every word merges its own lowest-ranked pair; words with no ranked pair leave the arrays."""
         result, result_lengths = np.empty_like(symbols), np.diff(offsets)
         words, lengths = np.arange(len(offsets) - 1), np.diff(offsets)
         ranks, changed = np.full(len(symbols), NO_RANK, np.uint32), np.ones(len(symbols), bool)
