@@ -80,16 +80,15 @@ def add_fingerprints(
     A lexicon of up to `broadcast_terms` terms goes to every task. A larger one is joined with the texts' terms.
     """
     columns = columns or {"text": "fingerprint"}
-    others = rows.drop(*columns, *columns.values())
-    carried = F.struct(F.lit(0), *(others[at] for at in range(len(others.columns))))
     slots = [f"text_{number}" for number in range(len(columns))]
+    carried = _with_fields(F.struct("*"), dict.fromkeys(columns, F.lit("")))
     boxed = rows.select(carried.alias("carried"), *(clean_text(name).alias(slot) for name, slot in zip(columns, slots)))
     if lexicon.size <= broadcast_terms:
         done = _by_broadcast(boxed, lexicon, slots)
     else:
         done = _by_join(boxed, lexicon, slots)
-    unboxed = done.select(*(F.col("carried")[name] for name in others.columns), *slots)
-    return unboxed.toDF(*others.columns, *columns.values())
+    filled = _with_fields(F.col("carried"), dict(zip(columns.values(), map(F.col, slots))))
+    return done.select(filled.alias("row")).select("row.*").drop(*columns.keys() - columns.values())
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -102,16 +101,19 @@ def likeness(one: Column, other: Column) -> Column:
     reached = (1 - (1 - DENSITIES) ** sizes[:, None]).sum(axis=1)
     terms_behind = F.lit(np.interp(np.minimum(np.arange(SUBSETS + 1), SUBSETS - 0.5), reached, sizes).tolist())
 
-    def hash_at(fingerprint: Column, at: Column) -> Column:
-        return F.substring(fingerprint.cast("binary"), at, F.lit(HASH_DIGITS))
-
-    places = F.sequence(F.lit(1), F.lit(SUBSETS * HASH_DIGITS), F.lit(HASH_DIGITS))
-    equal = F.filter(places, lambda at: hash_at(one, at) == hash_at(other, at))
-    both_empty = F.filter(equal, lambda at: hash_at(one, at) == F.lit(EMPTY_HASH.encode()))
+    ones, others = (F.regexp_extract_all(each, F.lit(f".{{{HASH_DIGITS}}}"), 0) for each in (one, other))
+    equal = F.array_compact(F.zip_with(ones, others, lambda mine, theirs: F.when(mine == theirs, mine)))
+    both_empty = F.filter(equal, lambda common: common == EMPTY_HASH)
     differing, together = (terms_behind[SUBSETS - F.size(subsets)] for subsets in (equal, both_empty))
     return F.when(one == other, 1.0).otherwise(1 - differing / together)
 
 
+def _with_fields(struct: Column, fields: Mapping[str, Column]) -> Column:
+    for name, value in fields.items():
+        struct = struct.withField(name, value)
+    return struct
+
+
 def _by_broadcast(boxed: DataFrame, lexicon: Lexicon, slots: list[str]) -> DataFrame:
     known = pd.Index(lexicon.terms.toArrow()["term"].to_numpy().view(np.uint64))
 

@@ -29,7 +29,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own intermediate or resulting columns.
 CLASHING = (
     "id address sender content group item root rank count hash row carried piece length start ids shard term n_words "
-    "n_tokens score kept keep held_out turn weight one _block"
+    "n_tokens score kept keep held_out turn weight one _block col1 dotted.name"
 ).split()
 
 
