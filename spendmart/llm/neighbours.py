@@ -148,7 +148,7 @@ class _Tile:
 
     def _scores(self, picks: np.ndarray, point: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        return (self._vectors[picks] * point).sum(axis=1)
+        return np.einsum("ij,j->i", self._vectors.take(picks, axis=0), point)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
