@@ -32,6 +32,8 @@ WORD_BITS, KEY_BITS = 48, 56
 SHARD_TEXT_BYTES = 6 << 20
 # For orders with too few n-grams to estimate the discounts of counts of one, two and more.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# When the model adapts to a document, it weighs as much as this many occurrences of a history in that document.
+PRIOR_WEIGHT = 10
 FIELDS = COUNT, TOTAL, ONCE, TWICE, MORE = range(5)
 
 
@@ -88,7 +90,10 @@ def train_ngram_model(trusted: DataFrame, order: int = 2, shard_bytes: int = SHA
 def perplexities(
     documents: DataFrame, model: NgramModel, waves: int = 1, shard_bytes: int = SHARD_TEXT_BYTES
 ) -> DataFrame:
-    """Each document's `doc_id`, `n_words` and `perplexity` per token, the end mark included.
+    """Each document's `doc_id`, `n_words`, `perplexity` per token, the end mark included, and `repetition`.
+
+    `repetition` is the factor by which the text's surprisal shrinks if the model also learns from it as it reads. That
+    is about 1 for prose, under 2 for a text that is said twice, and far more for one that keeps saying the same.
 
     A block of documents asks the shards for the records of its distinct n-grams, and interpolates them token by token.
     That shuffles about twice the size of the texts. Scoring the documents in several `waves` gives the same result
@@ -122,10 +127,13 @@ def perplexities(
 
     def finish(outline: Arrays, fields: Arrays) -> list:
         doc_ids, lengths, places = outline
-        log_probabilities = np.log(_interpolate(fields, places, lengths, all_discounts))
-        return [doc_ids, lengths, np.exp(-row_sums(log_probabilities, offsets_of(lengths + 1)) / (lengths + 1))]
+        probabilities = _interpolate(fields, places, lengths, all_discounts)
+        surprisal = _surprisal(probabilities, lengths)
+        adapted = _surprisal(_adapt(probabilities, places, lengths, order), lengths)
+        return [doc_ids, lengths, np.exp(surprisal / (lengths + 1)), (1 + surprisal) / (1 + adapted)]
 
-    join = ShardedJoin(ask, answer, finish, "doc_id bigint, n_words bigint, perplexity double", replicas * shard_count)
+    columns = "doc_id bigint, n_words bigint, perplexity double, repetition double"
+    join = ShardedJoin(ask, answer, finish, columns, replicas * shard_count)
 
     def score(wave: int) -> DataFrame:
         return join.run(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), wave_bytes, stored)
@@ -216,3 +224,25 @@ def _interpolate(fields: Arrays, places: np.ndarray, lengths: np.ndarray, all_di
         smoothed = (counts - discount[np.minimum(counts, 3)] + freed * probabilities) / np.maximum(totals, 1)
         probabilities, history = np.where(totals > 0, smoothed, probabilities), ending_at[predicted - 1]
     return probabilities
+
+
+def _adapt(probabilities: np.ndarray, places: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """Each token's probability from the n-grams before it in its own text, with `probabilities` as their prior."""
+    predicted, texts = _predicted(lengths, order), np.repeat(np.arange(len(lengths)), lengths + 1)
+    by_order = places[1:].reshape(order, -1)
+    histories = by_order[-2][predicted - 1] if order > 1 else np.zeros_like(predicted)
+    counts, totals = _seen_before(by_order[-1][predicted], texts), _seen_before(histories, texts)
+    return (counts + PRIOR_WEIGHT * probabilities) / (totals + PRIOR_WEIGHT)
+
+
+def _seen_before(grams: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How often each of the numbered `grams` occurred earlier in the same one of the ascending `texts`."""
+    positions = np.arange(len(grams), dtype=np.int32)
+    order = np.sort(grams.astype(np.int64) << 32 | positions).astype(np.int32)
+    seen = np.empty_like(positions)
+    seen[order] = positions - np.maximum.accumulate(positions * run_starts(grams[order], texts[order]))
+    return seen
+
+
+def _surprisal(probabilities: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return -row_sums(np.log(probabilities), offsets_of(lengths + 1))

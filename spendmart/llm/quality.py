@@ -1,6 +1,10 @@
-"""A quality filter: reject documents that a language model of trusted text finds too surprising for their language."""
+"""A quality filter: reject documents that a language model of trusted text finds too surprising for their language.
 
-from pyspark.sql import DataFrame
+A text that repeats a few common words surprises no fixed model. It shows in how far its perplexity falls once the
+model adapts to it, so that is held against the trusted text of its language too.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.blocks import clean_text, scratch
@@ -10,8 +14,9 @@ from spendmart.storage.scratch import checkpoint
 
 # One trusted document in this many is kept out of the model, to show how it scores good text that it has not seen.
 HELD_OUT_EVERY = 5
-# Quantiles come from a histogram of the logarithm of the perplexity, and so are rounded up by at most 0.1%.
+# Quantiles come from a histogram of the logarithm of a measure, and so are rounded up by at most 0.1%.
 BINS_PER_UNIT = 1000
+MEASURES = ("perplexity", "repetition")
 
 
 def classify_quality(
@@ -20,17 +25,21 @@ def classify_quality(
     order: int = 2,
     quantile: float = 0.99,
     tolerance: float = 1.25,
+    repetition_tolerance: float = 2.0,
     min_held_out: int = 20,
     waves: int = 4,
 ) -> DataFrame:
-    """Each document's `doc_id`, `lang`, `n_words`, `perplexity`, its language's `threshold`, and whether to `keep` it.
+    """Each document's `doc_id`, `lang`, `n_words`, `perplexity`, its language's `threshold`, whether to `keep` it, and
+    its `repetition` with the `repetition_threshold`. A document is kept if it exceeds neither threshold.
 
     The model counts all documents whose `doc_id` is in `trusted_ids`, but for a fifth that is held out by the hash of
     its text. A language's threshold is `tolerance` times the `quantile` of its held-out perplexities. That bounds the
     loss of good text whatever share of the corpus is junk. A language, null included, with fewer than `min_held_out`
-    such documents gets the highest threshold of any language. `order` and `waves` are explained in `kneser_ney`.
+    such documents gets the highest threshold of any language. The threshold for repetition is found likewise; the
+    default `repetition_tolerance` spares prose that is said twice, which is better cut than dropped. `repetition`,
+    `order` and `waves` are explained in `kneser_ney`.
 
-    A perplexity equal to the threshold is kept. With no held-out document the threshold is null and rejects nothing.
+    A value equal to its threshold is kept. With no held-out document the thresholds are null and reject nothing.
     Null and empty texts are always rejected. Rows that repeat an id each get a result, under the least of their
     languages. Rows without an id are left out.
     """
@@ -46,17 +55,25 @@ def classify_quality(
         scored = workspace.stage(perplexities(documents, model, waves).join(roles, "doc_id"))
 
         quantiles = workspace.stage(_quantiles(scored.where("held_out AND n_words > 0"), quantile))
-        highest = quantiles.select(F.max("bound")).first()[0]
+        highest = quantiles.select(*(F.max(f"usual.{measure}").alias(measure) for measure in MEASURES)).first()
+        usual = {measure: F.coalesce(f"usual.{measure}", F.lit(highest[measure])) for measure in MEASURES}
+        thresholds = {
+            "threshold": tolerance * usual["perplexity"],
+            "repetition_threshold": repetition_tolerance * usual["repetition"],
+        }
         own = broadcast_if_few(quantiles.where(F.col("documents") >= min_held_out))
-        bound = F.coalesce("bound", F.lit(highest).cast("double"))
-        judged = scored.join(own, "lang", "left").withColumn("threshold", tolerance * bound)
-        keep = "n_words > 0 AND coalesce(perplexity <= threshold, true) AS keep"
-        return checkpoint(judged.selectExpr("doc_id", "lang", "n_words", "perplexity", "threshold", keep))
+        judged = scored.join(own, "lang", "left").withColumns(thresholds)
+        keep = "n_words > 0 AND coalesce(perplexity <= threshold AND repetition <= repetition_threshold, true) AS keep"
+        columns = "doc_id", "lang", "n_words", "perplexity", "threshold", keep, "repetition", "repetition_threshold"
+        return checkpoint(judged.selectExpr(*columns))
 
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """Each `lang`'s number of `documents`, and the `bound` that `quantile` of their perplexities do not exceed."""
-    # A percentile keeps one count per distinct value, so on bins its state is bounded however large a language is.
-    binned = scored.select("lang", F.ceil(F.log("perplexity") * BINS_PER_UNIT).alias("bin"))
-    bound = F.expr(f"exp(percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin) / {BINS_PER_UNIT})")
-    return binned.groupBy("lang").agg(F.count("*").alias("documents"), bound.alias("bound"))
+    """Each `lang`'s number of `documents`, and as `usual` the measures that `quantile` of them do not exceed."""
+
+    def bound(measure: str) -> Column:
+        # A percentile keeps one count per distinct value, so on bins its state is bounded however large a language is.
+        percentile = f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY ceil(ln({measure}) * {BINS_PER_UNIT}))"
+        return F.exp(F.expr(percentile) / BINS_PER_UNIT).alias(measure)
+
+    return scored.groupBy("lang").agg(F.count("*").alias("documents"), F.struct(*map(bound, MEASURES)).alias("usual"))

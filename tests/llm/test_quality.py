@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from spendmart.llm import queries
-from spendmart.llm.kneser_ney import DEFAULT_DISCOUNTS, discounts, perplexities, train_ngram_model
+from spendmart.llm.kneser_ney import DEFAULT_DISCOUNTS, PRIOR_WEIGHT, discounts, perplexities, train_ngram_model
 from spendmart.llm.quality import classify_quality
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -47,6 +47,15 @@ class PlainModel:
     def perplexity(self, text: str | None) -> float:
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
 
+    def repetition(self, text: str | None) -> float:
+        seen, fixed, adapted = Counter(), 1, 1
+        for gram in self.grams(text):
+            prior = self.probability(gram)
+            fixed -= math.log(prior)
+            adapted -= math.log((seen[gram] + PRIOR_WEIGHT * prior) / (seen[gram[:-1]] + PRIOR_WEIGHT))
+            seen.update([gram, gram[:-1]])
+        return fixed / adapted
+
 
 def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 50, 20, 10).tolist() == pytest.approx([0, 0.5, 1.4, 2.0])
@@ -66,7 +75,8 @@ def test_sharded_perplexities_are_those_of_the_textbook(spark, monkeypatch, orde
     model = train_ngram_model(documents(spark, numbered(trusted)), order, shard_bytes=10_000)
     found = perplexities(documents(spark, [*rows, (None, "no id")]), model, waves, shard_bytes=5000)
     assert model.shard_count > 1
-    assert_same_rows(found, [(doc_id, len(words_of(text)), plain.perplexity(text)) for doc_id, text in rows])
+    expected = [(doc_id, len(words_of(text)), plain.perplexity(text), plain.repetition(text)) for doc_id, text in rows]
+    assert_same_rows(found, expected)
 
 
 def test_each_language_is_judged_by_its_own_trusted_text(spark):
@@ -84,15 +94,25 @@ def test_each_language_is_judged_by_its_own_trusted_text(spark):
     assert len(found) == 406 and all(keep for _, keep in found[:-5])
 
 
+def test_a_text_that_keeps_saying_the_same_goes_however_fluent_it_is(spark):
+    trusted = [(n, prose(n, 150), "aa") for n in range(200)]
+    # Junk that is made up for the test, then prose with a repeated passage, and very long prose.
+    others = ["th " * 300, f"{prose(500, 6)}\n" * 200, f"{prose(501, 90)} " * 2, prose(502, 30_000)]
+    corpus = documents(spark, [*trusted, *((1000 + n, text, "aa") for n, text in enumerate(others))], COLUMNS)
+    found = classify_quality(corpus, corpus.where("doc_id < 200"), waves=1).where("doc_id >= 1000")
+    assert [keep for _, keep in rows_of(found, "doc_id", "keep")] == [False, False, True, True]
+    assert found.where("doc_id = 1000 AND perplexity < threshold").count() == 1
+
+
 def test_labelled_junk_of_the_sample_goes_and_good_text_stays(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     verdicts = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     kept = dict(verdicts.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect())
-    assert kept[1] > 0.98 and kept[0] < 0.5
+    assert kept[1] > 0.98 and kept[0] < 0.1
 
 
 def test_without_trusted_text_only_empty_documents_go(spark):
     nothing, corpus = documents(spark, [], COLUMNS), documents(spark, [(1, "any text", None), (2, " ", "aa")], COLUMNS)
     found = classify_quality(corpus, nothing, waves=1)
-    assert rows_of(found) == [(1, None, 2, 1.0, None, True), (2, "aa", 0, 1.0, None, False)]
+    assert rows_of(found) == [(1, None, 2, 1.0, None, True, 1.0, None), (2, "aa", 0, 1.0, None, False, 1.0, None)]
     assert rows_of(classify_quality(nothing, nothing, waves=1)) == []
