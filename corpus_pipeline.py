@@ -35,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_fluent_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are far more perplexing than the trusted documents of their language."""
+    """Drop documents that are far more perplexing, or repetitive, than the trusted documents of their language."""
     docs = one_row_per_id(docs)
     return without_ids(docs, classify_quality(docs, trusted_ids(spark, sf_dir)).where("NOT keep"))
 
