@@ -55,6 +55,7 @@ ARGUMENTS = {
     "--warehouse": {"dest": "folder", "required": True, "help": "the warehouse folder, on any Hadoop filesystem"},
     "--source": {"required": True, "help": "the input, as a Parquet table"},
     "--files": {"action": "store_true", "help": "the source is a folder of the files themselves"},
+    "--pattern": {"default": "*.jsonl", "help": "the names of the files to read"},
     "--pages": {"help": "a Parquet table of responses to read instead of those that fetch-expenses recorded"},
     "--raw": {"help": "a Parquet table to build from instead of the warehouse's raw table"},
     "--max-errors": {"type": int, "help": "invalid records that fail a load (default: 100 for rides, 20 for expenses)"},
@@ -196,6 +197,12 @@ def load_files(args: Invocation) -> object:
     return load(source, args.text_files(pattern), args.warehouse, args.max_errors)
 
 
+@command("--source", "--pattern", "--warehouse", "--max-errors")
+def load_json_lines(args: Invocation) -> object:
+    """Like load-files, for a source folder of expense files of any size with one record per line."""
+    return file_loads.mirror_json_lines(args.source, args.warehouse, args.max_errors, args.pattern)
+
+
 @command("--warehouse")
 def replay_quarantine(args: Invocation) -> object:
     """Load the rejected records of ride files that failed only on local number or date formats."""

@@ -12,7 +12,8 @@ from spendmart.operators.joins import IdSet, stack
 from spendmart.operators.validation import LOADED, invalid, valid
 from spendmart.schemas import EXPENSES, RIDES, Feed
 from spendmart.sources.csv_records import parse_csv_records, read_csv_records
-from spendmart.sources.json_records import read_json_records
+from spendmart.sources.files import read_line_folder, read_text_folder
+from spendmart.sources.json_records import read_json_lines, read_json_records
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
 
@@ -41,6 +42,31 @@ class FileFeed:
         """Every record of every file, valid or not."""
         return self.reader(files.select("file_id", "content"), self.feed)
 
+    def staged_records(self, files: DataFrame, workspace: Workspace) -> DataFrame:
+        return workspace.stage(self.records(files))
+
+    def digests_of(self, files: DataFrame) -> DataFrame:
+        return files.select("file_id", "file_name", F.sha2("content", 256).alias("sha256"))
+
+
+@dataclass(frozen=True)
+class LineFeed(FileFeed):
+    """A feed of JSON Lines files. It reads their `lines`, and never the whole content of one."""
+
+    lines: DataFrame
+
+    def staged_records(self, files: DataFrame, workspace: Workspace) -> DataFrame:
+        return read_json_lines(self._lines_of(files), self.feed, workspace)
+
+    def digests_of(self, files: DataFrame) -> DataFrame:
+        """Sums of the lines' hashes, which depend neither on their order nor on how a file is split."""
+        sums = [F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(28, 0)")).cast("string") for seed in range(2)]
+        digests = self._lines_of(files).groupBy("file_id").agg(F.concat_ws(" ", *sums).alias("content"))
+        return super().digests_of(files.drop("content").join(digests, "file_id", "left").fillna("", "content"))
+
+    def _lines_of(self, files: DataFrame) -> DataFrame:
+        return IdSet(files.select("file_id")).keep(self.lines)
+
 
 def file_feed(prefix: str, feed: Feed, reader: Callable[[DataFrame, Feed], DataFrame]) -> FileFeed:
     rows = Table(f"{prefix}_rows", f"file_id bigint, record_number bigint, {feed.ddl}, recovered boolean")
@@ -60,7 +86,7 @@ def append_files(transaction: Transaction, source: FileFeed, files: DataFrame, m
     if pending is None:
         return LoadReport()
     with Workspace(transaction.spark) as workspace:
-        records = workspace.stage(source.records(pending))
+        records = source.staged_records(pending, workspace)
         accepted, report = admit(transaction, source.ledger, pending.drop("content"), records, max_errors)
         transaction.append(source.rows, accepted.withColumn("recovered", F.lit(False)))
     return report
@@ -82,7 +108,7 @@ def mirror_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_e
         written = unlisted(files, transaction, source.digests, "file_id")
         if written is None:
             return LoadReport()
-        digests = workspace.stage(written.select("file_id", "file_name", F.sha2("content", 256).alias("sha256")))
+        digests = workspace.stage(source.digests_of(written))
         known, earlier_loads = transaction.read(source.digests), transaction.read(source.ledger.log)
         changed = IdSet(digests.join(known, ["file_name", "sha256"], "anti").select("file_id"))
         transaction.replace(source.digests, stack([known.join(digests, "file_name", "anti"), digests]))
@@ -95,6 +121,14 @@ def mirror_files(source: FileFeed, files: DataFrame, warehouse: Warehouse, max_e
     return report
 
 
+def mirror_json_lines(
+    folder: str, warehouse: Warehouse, max_errors: int | None = None, pattern: str = "*.jsonl"
+) -> LoadReport:
+    """`mirror_files` for the expense files under `folder` that hold one record per line, and may be of any size."""
+    source = LineFeed(**vars(EXPENSE_FILES), lines=read_line_folder(warehouse.spark, folder, pattern))
+    return mirror_files(source, read_text_folder(warehouse.spark, folder, pattern), warehouse, max_errors)
+
+
 def replay_ride_quarantine(
     warehouse: Warehouse, ledger: Ledger = RIDE_FILES.ledger, target: Table = RIDE_FILES.rows
 ) -> int:

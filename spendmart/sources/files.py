@@ -44,7 +44,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     The base name names the export and the modification time, in UTC, is the download time. A file that is
     downloaded again to the same path is therefore a new archive.
     """
-    return _whole_files(spark, folder, "*.zip").select(
+    return _listed(spark, folder, "*.zip").select(
         F.col("file_id").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.expr(
@@ -56,13 +56,23 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The UTF-8 files under `folder` that match `pattern`, as a `ride_csv_files` or `expense_files` table."""
-    return _whole_files(spark, folder, pattern).select(
+    return _listed(spark, folder, pattern).select(
         "file_id", F.col("path").alias("file_name"), F.col("content").cast("string")
     )
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_line_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each `line` of the files of `read_text_folder`, with its `file_id` and the byte at which its `split` starts.
+
+    Many tasks share one file, so it may be of any size.
+    """
+    return _listed(spark, folder, pattern, "text").select(
+        "file_id", F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
+    )
+
+
+def _listed(spark: SparkSession, folder: str, pattern: str, file_format: str = "binaryFile") -> DataFrame:
     """A file's id changes whenever it is written. It comes from the listing, so a filter on it opens no other file."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    files = spark.read.format(file_format).options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     listed = (f"_metadata.{name}" for name in ("file_path", "file_modification_time", "file_size"))
     return files.withColumn("file_id", F.xxhash64(*listed))

@@ -8,14 +8,18 @@ written. Blanks, types and widths are then judged by Spark.
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.functions.text import blank_sql
+from spendmart.operators.joins import broadcast_if_few, lookup
 from spendmart.operators.validation import blanks_as_null, enforce_schema, without_valid_text
 from spendmart.schemas import Feed
 from spendmart.sources.arrow import expand_column
+from spendmart.storage.scratch import Workspace
 
 UNREADABLE = "unreadable"
 NOT_JSON = (ValueError, RecursionError)
@@ -53,6 +57,32 @@ def read_json_records(files: DataFrame, feed: Feed) -> DataFrame:
     return without_valid_text(check_bound(bound, feed))
 
 
+def read_json_lines(lines: DataFrame, feed: Feed, workspace: Workspace) -> DataFrame:
+    """`read_json_records` for the `lines` of `read_line_folder`, staged in `workspace`.
+
+    Blank lines are no records. Any other line that is not exactly one object is 'unreadable', and spoils no other.
+    Each split is parsed where it is read, and only the splits' sizes meet to number the records of a file.
+    """
+    names = feed.columns
+
+    def parse(line: str) -> list[tuple]:
+        values = [value for _, _, value in islice(_objects(line), 2)]
+        return [(line, *bind(values[0] if len(values) == 1 else None, names))]
+
+    # A task reads a split from start to end, also when it is run again, so the places within one are consecutive.
+    placed = lines.where(f"NOT ({blank_sql('line')})").select(
+        "file_id", "split", F.monotonically_increasing_id().alias("place"), F.make_valid_utf8("line").alias("line")
+    )
+    bound = expand_column(placed, "line", parse, f"record string, {bound_columns(names)}")
+    records = workspace.stage(without_valid_text(check_bound(bound, feed)))
+
+    splits = records.groupBy("file_id", "split").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    last_number = F.sum("size").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = workspace.stage(splits.select("file_id", "split", (last_number - F.col("last")).alias("shift")))
+    numbered = lookup(records, broadcast_if_few(shifts), ["file_id", "split"], "inner")
+    return numbered.withColumn("record_number", F.col("place") + F.col("shift")).drop("split", "place", "shift")
+
+
 def parse_json_column(rows: DataFrame, column: str, feed: Feed) -> DataFrame:
     """Replace a column that holds one JSON value per row with the feed's checked columns."""
     names = feed.columns

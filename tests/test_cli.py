@@ -54,6 +54,13 @@ def test_json_files_are_reframed_and_ride_versions_recorded(run, warehouse, samp
     assert warehouse.find("json_lines").count() == 1 and warehouse.find("ride_versions").where("version > 1").count()
 
 
+def test_json_lines_are_loaded_within_the_given_budget(run, warehouse, tmp_path):
+    (tmp_path / "good.jsonl").write_text(json_text(expense()))
+    (tmp_path / "bad.jsonl").write_text(json_text(expense()) + "\n{}")
+    outcome = run("load-json-lines", "--source", tmp_path, "--max-errors=1", "--warehouse", warehouse.root)
+    assert outcome == (0, {"loaded": 1, "over_budget": 1})
+
+
 def test_commands_on_an_empty_warehouse_have_nothing_to_do(run, warehouse):
     assert run("rebuild-raw", "expenses", "--warehouse", warehouse.root) == (0, {})
     assert run("replay-quarantine", "--warehouse", warehouse.root) == (0, {"recovered": 0})

@@ -9,14 +9,21 @@ from spendmart.jobs.daily import run_live_expenses_daily, run_rides_daily
 from spendmart.jobs.expense_fetching import RECORDED_PAGES, interrupted_fetches, new_fetches, record_feed
 from spendmart.jobs.expense_ingestion import ingest_expenses, land_expense_fetches, land_then_load, rebuild_expenses
 from spendmart.jobs.expense_landing import LANDED_MONTHS
-from spendmart.jobs.file_loads import RIDE_FILES, load_files, mirror_files, replay_ride_quarantine
+from spendmart.jobs.file_loads import (
+    EXPENSE_FILES,
+    RIDE_FILES,
+    load_files,
+    mirror_files,
+    mirror_json_lines,
+    replay_ride_quarantine,
+)
 from spendmart.jobs.json_lines import JSON_LINES, write_json_lines
 from spendmart.jobs.raw_tables import RAW_EXPENSES, RAW_RIDES, import_history
 from spendmart.jobs.ride_ingestion import ingest_rides, land_ride_archives, rebuild_rides
 from spendmart.operators.gates import DataQualityError
 from spendmart.schemas import EXPENSES
 from spendmart.session import small_table
-from spendmart.sources.files import read_archive_folder, read_text_folder
+from spendmart.sources.files import read_archive_folder, read_line_folder, read_text_folder
 from spendmart.sources.json_records import read_json_records
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Warehouse
@@ -161,6 +168,32 @@ def test_a_touched_file_loads_nothing_and_a_changed_one_replaces_its_rows(spark,
     assert warehouse.read(RIDE_FILES.ledger.quarantine).count() == 0
 
 
+def test_json_lines_are_read_in_splits_and_numbered_through_the_file(spark, warehouse, tmp_path, settings):
+    lines = [json_text(expense(va_custo=str(number))) for number in range(1, 41)]
+    lines[9], lines[19], lines[29] = lines[9][:-5], lines[19] * 2, "{}"
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    (folder / "large.jsonl").write_text("\r\n \n".join(lines))
+    (folder / "empty.jsonl").write_text("\n")
+    settings({"spark.sql.files.maxPartitionBytes": str(7 * len(lines[0]))})
+    assert read_line_folder(spark, str(folder), "*.jsonl").select("split").distinct().count() > 4
+
+    assert mirror_json_lines(str(folder), warehouse) == {"loaded": 2}
+    rows = rows_of(warehouse.read(EXPENSE_FILES.rows), "record_number", "va_custo")
+    assert rows == [(number, number) for number in range(1, 41) if number not in (10, 20, 30)]
+    rejects = rows_of(warehouse.read(EXPENSE_FILES.ledger.quarantine), "record_number", "reason", "record")
+    assert rejects == [(10, "unreadable", lines[9]), (20, "unreadable", lines[19]), (30, "missing", "{}")]
+
+    os.utime(folder / "large.jsonl", (1000, 1000))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert mirror_json_lines(str(folder), warehouse) == {}
+    (folder / "large.jsonl").write_text(lines[4])
+    # A wrong checksum file makes Hadoop refuse to read the settled file.
+    (folder / ".empty.jsonl.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(64))
+    assert mirror_json_lines(str(folder), warehouse) == {"loaded": 1}
+    assert rows_of(warehouse.read(EXPENSE_FILES.rows), "record_number", "va_custo") == [(1, 5)]
+
+
 def test_a_replay_recovers_local_forms_once_and_keeps_the_rest(spark, warehouse):
     recoverable = [{"km_total": "7,35"}, {"km_total": "R$ -41.905"}]
     recoverable += [{"km_total": "R$ 3", "data_final": "31/12/2022 23:59"}]
