@@ -13,7 +13,7 @@ from spendmart.operators.validation import LOADED, invalid, valid
 from spendmart.schemas import EXPENSES, RIDES, Feed
 from spendmart.sources.csv_records import parse_csv_records, read_csv_records
 from spendmart.sources.files import read_line_folder, read_text_folder
-from spendmart.sources.json_records import read_json_lines, read_json_records
+from spendmart.sources.json_records import read_json_records, read_line_records
 from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Transaction, Warehouse
 
@@ -56,7 +56,7 @@ class LineFeed(FileFeed):
     lines: DataFrame
 
     def staged_records(self, files: DataFrame, workspace: Workspace) -> DataFrame:
-        return read_json_lines(self._lines_of(files), self.feed, workspace)
+        return read_line_records(self._lines_of(files), self.feed, workspace)
 
     def digests_of(self, files: DataFrame) -> DataFrame:
         """Sums of the lines' hashes, which depend neither on their order nor on how a file is split."""

@@ -19,12 +19,13 @@ from spendmart.jobs.file_loads import (
     FileFeed,
     backfill_expenses,
     load_files,
+    mirror_json_lines,
     quarantine_files,
     replay_ride_quarantine,
 )
 from spendmart.jobs.incremental_expenses import LIVE_MONTHLY_EXPENSES, build_monthly_expenses, refresh_monthly_expenses
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, build_daily_rides, refresh_daily_rides
-from spendmart.jobs.json_lines import read_json_lines, write_json_lines
+from spendmart.jobs.json_lines import JSON_LINES, read_json_lines, write_json_lines
 from spendmart.jobs.marts import Mart, draft_dimensions, expenses_mart, rebuild_mart, rides_mart
 from spendmart.jobs.raw_tables import (
     RAW_EXPENSES,
@@ -287,6 +288,14 @@ def reframe_expense_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_load_reframed_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid line of the expense files, after they were rewritten as JSON Lines and those loaded in splits."""
+    warehouse = Warehouse.temporary(spark)
+    write_json_lines(read_input(spark, data_dir, "expense_files"), warehouse)
+    mirror_json_lines(f"{warehouse.root}/{JSON_LINES.name}", warehouse, NO_BUDGET, pattern="part-*")
+    return warehouse.read(EXPENSE_FILES.rows).select(*EXPENSE_FILES.feed.columns)
+
+
 def upsert_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ride table after all deliveries."""
     warehouse = _holding(spark, data_dir, RAW_RIDES)

@@ -57,7 +57,7 @@ def read_json_records(files: DataFrame, feed: Feed) -> DataFrame:
     return without_valid_text(check_bound(bound, feed))
 
 
-def read_json_lines(lines: DataFrame, feed: Feed, workspace: Workspace) -> DataFrame:
+def read_line_records(lines: DataFrame, feed: Feed, workspace: Workspace) -> DataFrame:
     """`read_json_records` for the `lines` of `read_line_folder`, staged in `workspace`.
 
     Blank lines are no records. Any other line that is not exactly one object is 'unreadable', and spoils no other.

@@ -3,6 +3,9 @@
 import pytest
 
 from spendmart.catalog import all_queries
+from spendmart.jobs.file_loads import EXPENSE_FILES
+from spendmart.operators.validation import valid
+from spendmart.sources.files import read_input
 from tests.support import brute_force, tidy
 from tests.support.compare import DEFINITIONS, assert_same_rows, rows_of, run_sql
 
@@ -70,3 +73,9 @@ def test_reframed_objects_survive_the_round_trip(spark, data_dir):
         assert "\n" not in line and "\r" not in line
         assert brute_force.DECODER.decode(line) == original
         assert (key_count, detail) == (len(original), description if type(description) is str else None)
+
+
+def test_reframed_files_load_the_valid_lines_of_the_originals(spark, data_dir):
+    originals = valid(EXPENSE_FILES.records(read_input(spark, data_dir, "expense_files")))
+    loaded = QUERIES["job_load_reframed_expenses"](spark, data_dir)
+    assert rows_of(loaded) == rows_of(originals, *EXPENSE_FILES.feed.columns)
