@@ -7,6 +7,9 @@ give an empty result.
 """
 
 import argparse
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +18,12 @@ from spendmart.llm.documents import one_row_per_id, without_ids
 from spendmart.llm.language import UNDETERMINED, identify_languages, train_language_model
 from spendmart.llm.near_duplicates import find_near_duplicates
 from spendmart.llm.quality import classify_quality
-from spendmart.llm.queries import packing_layout, read_table, sequence_pieces, trusted_ids
+from spendmart.llm.queries import packing_layout, sequence_pieces, trusted_ids
+from spendmart.llm.stages import run_stages
 from spendmart.llm.substrings import remove_repeated_passages
 from spendmart.operators.joins import broadcast_if_few
 from spendmart.session import build_session
-from spendmart.storage.scratch import Workspace, checkpoint
+from spendmart.storage.scratch import Workspace, checkpoint, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,20 +79,29 @@ STAGES = [
     ("repeated_passages", cut_repeated_passages),
     ("packing", pack_sequences),
 ]
+# What the stages read besides the documents.
+SIDE_TABLES = ("labels",)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`. Each one's result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
     with Workspace(spark) as workspace:
-        for _, stage in STAGES:
-            docs = workspace.stage(stage(spark, docs, sf_dir))
-        return checkpoint(docs)
+        results = run_stages(spark, STAGES, sf_dir, workspace.folder, SIDE_TABLES)
+        return checkpoint(spark.read.parquet(results[-1].path))
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, keep their results, and print as JSON where each lies and how many rows it has."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    parser.add_argument("--work", help="where to keep each stage's result; name it again to resume a stopped run")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    results = run_stages(spark, STAGES, args.data, args.work or new_folder(spark, "stages"), SIDE_TABLES)
+    spark.read.parquet(results[-1].path).write.parquet(args.output)
+    print(json.dumps([asdict(result) for result in results], indent=1))
+
+
+if __name__ == "__main__":
+    main()
