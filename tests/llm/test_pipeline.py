@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 
 import corpus_pipeline
@@ -71,6 +73,16 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert "sequence_id" in packed.columns and rows_of(packed) == []
 
 
+def test_the_command_reports_each_stage_and_resumes_from_its_work_folder(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("repeated_passages", corpus_pipeline.cut_repeated_passages)])
+    folder = write_tables(spark, tmp_path, {0: CLEAN[0], 1: CLEAN[1], 2: CLEAN[0]})
+    for output, reused in (("first", False), ("second", True)):
+        corpus_pipeline.main(["--data", folder, "--work", f"{folder}/work", "--output", f"{folder}/{output}"])
+        [report] = json.loads(capsys.readouterr().out)
+        assert (report["name"], report["rows"], report["reused"]) == ("repeated_passages", 2, reused)
+        assert rows_of(spark.read.parquet(f"{folder}/{output}"), "doc_id") == [(0,), (1,)]
+
+
 def test_decisions_take_effect_when_there_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     docs = one_row_per_id(documents(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]))
