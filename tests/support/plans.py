@@ -1,10 +1,11 @@
 """Looking at the plans that a job runs, and at the files that it needs."""
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_text(frame: DataFrame) -> str:
@@ -23,3 +24,19 @@ def spoil(files: Iterable[str]) -> dict[Path, bytes]:
     for path, content in contents.items():
         path.write_bytes(bytes(len(content)))
     return contents
+
+
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """Run `action`, and return the bytes that its Spark jobs shuffled and those that they wrote to files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    assert stages
+    return sum(stage.shuffleWriteBytes() for stage in stages), sum(stage.outputBytes() for stage in stages)
