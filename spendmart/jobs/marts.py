@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.functions.calendar import WEEKEND
 from spendmart.operators.gates import Check, UniqueKeyCheck, check_not_empty, check_unique_key, require
@@ -18,9 +18,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dimension:
+    """`check_first` marks one whose key the input can easily break. It must pass before the others are stored."""
+
     table: Table
     build: Callable[[DataFrame], DataFrame]
     unique_columns: tuple[str, ...] = ("id",)
+    check_first: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def rides_mart(weekend_days: Sequence[int] = WEEKEND, cost_basis: rides.CostBasi
     return Mart(
         source="raw_rides",
         dimensions=(
-            Dimension(rides.DIM_REQUESTS, rides.dim_requests),
+            Dimension(rides.DIM_REQUESTS, rides.dim_requests, check_first=True),
             Dimension(rides.DIM_RIDES, rides.dim_rides),
             Dimension(rides.DIM_DATES, partial(rides.dim_dates, weekend_days=weekend_days)),
         ),
@@ -81,35 +84,68 @@ def rebuild_mart(mart: Mart, raw: DataFrame | None, warehouse: Warehouse, run_id
     has_input = check_not_empty(mart.source, raw)
     if not has_input.passed:
         require(has_input)
-    draft = warehouse.snapshot().marks.get(mart.draft_mark, {})
+    draft, keys = warehouse.snapshot().marks.get(mart.draft_mark, {}), []
     if run_id is not None and draft.get("run_id") == run_id:
         log.info("resuming run %s from its stored dimensions", run_id)
     else:
-        draft_dimensions(mart, raw, warehouse, run_id)
-    checks = [has_input, *publish_draft(mart, warehouse)]
-    require(*checks)
-    return checks
+        keys = draft_dimensions(mart, raw, warehouse, run_id)
+    if all(check.passed for check in keys):
+        keys = publish_draft(mart, warehouse, keys)
+    require(has_input, *keys)
+    return [has_input, *keys]
+
 
+def draft_dimensions(
+    mart: Mart, raw: DataFrame, warehouse: Warehouse, run_id: str | None = None
+) -> list[UniqueKeyCheck]:
+    """The first half of a rebuild: write the dimensions where no reader looks yet, and note where they are.
 
-def draft_dimensions(mart: Mart, raw: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
-    """The first half of a rebuild: write the dimensions where no reader looks yet, and note where they are."""
+    Returns the checks made on the way. If a `check_first` dimension fails, nothing can be published. The others are
+    then built and checked without being stored, and no draft is left.
+    """
+    first = [dimension for dimension in mart.dimensions if dimension.check_first]
+    others = [dimension for dimension in mart.dimensions if not dimension.check_first]
+    spark, folders = warehouse.spark, {}
     with warehouse.transaction() as transaction:
-        writes = [partial(transaction.write, dimension.table, dimension.build(raw)) for dimension in mart.dimensions]
-        transaction.marks[mart.draft_mark] = {"run_id": run_id, "folders": run_together(warehouse.spark, writes)}
 
+        def store(dimension: Dimension) -> DataFrame:
+            folders[dimension.table.name] = transaction.write(dimension.table, dimension.build(raw))
+            return transaction.read_folders(dimension.table, folders[dimension.table.name])
+
+        checks = _check_keys(spark, [(dimension, store(dimension)) for dimension in first])
+        if not all(check.passed for check in checks):
+            transaction.marks.pop(mart.draft_mark, None)
+            return checks + _check_keys(spark, [(dimension, dimension.build(raw)) for dimension in others])
+        run_together(spark, [partial(store, dimension) for dimension in others])
+        drafted = [folders[dimension.table.name] for dimension in mart.dimensions]
+        transaction.marks[mart.draft_mark] = {"run_id": run_id, "folders": drafted}
+    return checks
+
+
+def publish_draft(mart: Mart, warehouse: Warehouse, known: Sequence[UniqueKeyCheck] = ()) -> list[UniqueKeyCheck]:
+    """The second half: check the drafted dimensions, and if all pass publish them with their fact; else drop them.
 
-def publish_draft(mart: Mart, warehouse: Warehouse) -> list[UniqueKeyCheck]:
-    """The second half: check the drafted dimensions, and if all pass publish them with their fact; else drop them."""
+    Dimensions whose checks are already `known` from drafting are not checked again.
+    """
     with warehouse.transaction() as transaction:
         drafts = list(zip(mart.dimensions, transaction.marks.pop(mart.draft_mark)["folders"], strict=True))
-        gates = [
-            partial(check_unique_key, dimension.table.name, transaction.read_folders(dimension.table, folders), column)
+        unchecked = [
+            (dimension, transaction.read_folders(dimension.table, folders))
             for dimension, folders in drafts
-            for column in dimension.unique_columns
+            if all(check.table_name != dimension.table.name for check in known)
         ]
-        checks = run_together(warehouse.spark, gates)
+        checks = [*known, *_check_keys(warehouse.spark, unchecked)]
         if all(check.passed for check in checks):
             for dimension, folders in drafts:
                 transaction.publish(dimension.table, folders)
             transaction.replace(mart.fact, mart.build_fact(*map(transaction.read, mart.fact_inputs)))
     return checks
+
+
+def _check_keys(spark: SparkSession, built: Sequence[tuple[Dimension, DataFrame]]) -> list[UniqueKeyCheck]:
+    gates = [
+        partial(check_unique_key, dimension.table.name, rows, column)
+        for dimension, rows in built
+        for column in dimension.unique_columns
+    ]
+    return run_together(spark, gates)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.keys import packed, unpacked
+from spendmart.functions.numbers import sum_or_zero
+from spendmart.operators.joins import KeySet, are_few
 
 log = logging.getLogger(__name__)
 
@@ -52,14 +53,20 @@ def check_not_empty(table_name: str, table: DataFrame | None) -> NotEmptyCheck:
 
 
 def check_unique_key(table_name: str, table: DataFrame, column: str = "id") -> UniqueKeyCheck:
-    """Whether `column` identifies the table's rows, exactly and in one pass. One null key fails; no rows pass."""
-    key = F.col(column)
-    parts = [key]
-    if table.select(key).dtypes[0][1] == "string":
-        # A hashed id is shuffled as its bytes, which loses nothing and halves its size.
-        is_hex = (unpacked(packed(key)) == key).eqNullSafe(True)
-        parts = [is_hex, F.when(is_hex, packed(key)).otherwise(key.cast("binary"))]
-    rows, keys, distinct = table.agg(F.count("*"), F.count(key), F.count_distinct(*parts)).first()
+    """Whether `column` identifies the table's rows, exactly. One null key fails; no rows pass.
+
+    Keys with different hashes differ, so eight bytes a key are shuffled. Only keys that share a hash are then compared
+    themselves.
+    """
+    hashed = table.select(F.col(column).alias("key")).selectExpr("key", "nvl2(key, xxhash64(key), NULL) AS hash")
+    counts = hashed.groupBy("hash").count()
+    is_shared = F.col("hash").isNotNull() & (F.col("count") > 1)
+    rows, keys, distinct, shared = counts.agg(
+        sum_or_zero("count"), sum_or_zero(F.expr("nvl2(hash, count, 0)")), F.count("hash"), F.count_if(is_shared)
+    ).first()
+    if shared:
+        doubtful = KeySet(counts.where(is_shared).select("hash"), are_few(shared)).keep(hashed)
+        distinct += doubtful.select("key").distinct().count() - shared
     return UniqueKeyCheck(table_name, column, rows, distinct, null_keys=rows - keys, passed=rows == distinct)
 
 
