@@ -5,16 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.jobs.daily import run_rides_daily
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, LIVE_RIDES, build_daily_rides, refresh_daily_rides
 from spendmart.jobs.raw_tables import RAW_RIDES, import_history
 from spendmart.operators import joins
 from spendmart.operators.merge import Upsert
-from spendmart.plans.rides import DIM_RIDES, daily_rides, dim_rides
+from spendmart.plans.rides import DIM_RIDES, FACT_DAILY_RIDES, daily_rides, dim_rides
 from spendmart.session import small_table
 from spendmart.storage.warehouse import Table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import bytes_moved
-from tests.support.rows import day, ride, table
+from tests.support.rows import archive, day, ride, table
 
 ROWS = 20_000
 
@@ -75,3 +76,11 @@ def test_history_is_shuffled_only_if_its_files_would_be_small(spark, warehouse):
     assert shuffled < ROWS == RAW_RIDES.read(warehouse).count()
     import_history(RAW_RIDES, many_rides(spark).repartition(20), warehouse)
     assert len(warehouse.read(RAW_RIDES.table).inputFiles()) == 1
+
+
+def test_the_daily_ride_run_moves_few_bytes_a_ride(spark, warehouse):
+    import_history(RAW_RIDES, many_rides(spark), warehouse)
+    archives = table(spark, "ride_archives", [archive(1, "2023-01-02", [ride(nome_orgao="Other", valor_corrida="7")])])
+    shuffled, written = bytes_moved(spark, lambda: run_rides_daily(archives, warehouse))
+    assert rows_of(warehouse.read(FACT_DAILY_RIDES)) == rows_of(daily_rides(RAW_RIDES.read(warehouse)))
+    assert shuffled + written < 600 * ROWS
