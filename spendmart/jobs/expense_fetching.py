@@ -10,9 +10,10 @@ from spendmart.jobs.expense_ingestion import LEDGER, land_then_load
 from spendmart.jobs.loading import LoadReport
 from spendmart.operators.ranking import first_per_key
 from spendmart.schemas import EXPENSES
-from spendmart.sources.feed_client import Transport, fetch_pages
+from spendmart.sources.feed_client import CONNECTIONS, Transport, fetch_pages, in_waves
 from spendmart.sources.files import INPUT_TABLES
 from spendmart.sources.paged_feed import MONTH_KEY
+from spendmart.storage.scratch import Workspace
 from spendmart.storage.warehouse import Table, Warehouse
 
 # These months are the ones that were asked for, so they need no guard against implausible values.
@@ -38,19 +39,24 @@ def interrupted_fetches(warehouse: Warehouse) -> DataFrame:
     return latest.where("resume_offset IS NOT NULL")
 
 
-def record_feed(fetches: DataFrame, transport: Transport, warehouse: Warehouse, **options) -> DataFrame:
+def record_feed(
+    fetches: DataFrame, transport: Transport, warehouse: Warehouse, connections: int = CONNECTIONS, **options
+) -> DataFrame:
     """Make or resume `fetches`, append every response to `expense_pages` and return the new ones.
 
-    `options` go to `fetch_pages`. Response ids keep growing from run to run.
+    Many fetches are made in waves of `connections` tasks, which are committed together. `options` go to `fetch_pages`.
+    Response ids keep growing from wave to wave and from run to run.
     """
-    with warehouse.transaction() as transaction:
-        first_id = transaction.marks.get(NEXT_ID_MARK, 1)
-        responses = fetch_pages(fetches, transport, **options)
-        numbered = responses.withColumn("response_id", F.col("response_id") + first_id)
-        # A task that is run again may get other answers, so its rows must not pass through a shuffle.
-        recorded = transaction.append(RECORDED_PAGES, numbered, clustered=True)
-        transaction.marks[NEXT_ID_MARK] = recorded.agg(F.max("response_id") + 1).first()[0] or first_id
-    return recorded
+    with Workspace(warehouse.spark) as workspace, warehouse.transaction() as transaction:
+        earlier = set(transaction.folders(RECORDED_PAGES))
+        for wave in in_waves(fetches, workspace, connections):
+            first_id = transaction.marks.get(NEXT_ID_MARK, 1)
+            responses = fetch_pages(wave, transport, connections, **options)
+            numbered = responses.withColumn("response_id", F.col("response_id") + first_id)
+            # A task that is run again may get other answers, so its rows must not pass through a shuffle.
+            recorded = transaction.append(RECORDED_PAGES, numbered, clustered=True)
+            transaction.marks[NEXT_ID_MARK] = recorded.agg(F.max("response_id") + 1).first()[0] or first_id
+    return transaction.read_folders(RECORDED_PAGES, sorted(set(transaction.folders(RECORDED_PAGES)) - earlier))
 
 
 def fetch_and_load_expenses(

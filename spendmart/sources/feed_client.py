@@ -1,6 +1,7 @@
 """Fetching many organisations and months from the remote paged expense service at once."""
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendmart.sources.arrow import expand_column
 from spendmart.sources.paged_feed import FETCH_KEY, parse_page
+from spendmart.storage.scratch import Workspace
 
 # Takes one request, which is the key of its fetch and an `offset`. Gives the HTTP status and the body, both None if no
 # answer came.
@@ -21,6 +23,10 @@ Transport = Callable[[Mapping[str, object]], tuple[int | None, str | None]]
 # Client errors other than these will not go away by asking again.
 RETRYABLE_CLIENT_ERRORS = (408, 429)
 
+CONNECTIONS = 8
+# A task holds its responses until it has made all its fetches, and makes them all again if it fails.
+FETCHES_PER_TASK = 1500
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -43,8 +49,27 @@ class HttpTransport:
             return None, None
 
 
+def in_waves(fetches: DataFrame, workspace: Workspace, connections: int = CONNECTIONS) -> list[DataFrame]:
+    """Divide `fetches` into waves in which each of `connections` tasks makes up to about `FETCHES_PER_TASK`.
+
+    Made one after another, the waves keep tasks short without more load on the service. Every fetch is in exactly one.
+    A wave holds neighbouring months, so that it fills few files.
+    """
+    starts = workspace.stage(_starts(fetches))
+    waves = math.ceil(starts.count() / (connections * FETCHES_PER_TASK))
+    if waves <= 1:
+        return [starts]
+    by_month = starts.repartitionByRange(waves, "ano", "mes", "organizacao", "fetched_at")
+    numbered = workspace.stage(by_month.withColumn("wave", F.spark_partition_id()))
+    return [numbered.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
+
+
 def fetch_pages(
-    fetches: DataFrame, transport: Transport, connections: int = 8, attempts: int = 4, backoff_seconds: float = 1.0
+    fetches: DataFrame,
+    transport: Transport,
+    connections: int = CONNECTIONS,
+    attempts: int = 4,
+    backoff_seconds: float = 1.0,
 ) -> DataFrame:
     """Page through each of `fetches`, and return every response as `expense_pages`.
 
@@ -71,8 +96,7 @@ def fetch_pages(
             if failures:
                 time.sleep(backoff_seconds * 2 ** (failures - 1))
 
-    start = F.col("resume_offset") if "resume_offset" in fetches.columns else F.lit(0)
-    starts = fetches.groupBy(*FETCH_KEY).agg(F.min(start).alias("offset"))
+    starts = _starts(fetches).withColumnRenamed("resume_offset", "offset")
     # On the bare key Spark would reuse the shuffle of `groupBy`, and then merge its few rows into a single task.
     spread = starts.repartition(connections, F.xxhash64(*FETCH_KEY))
     requests = spread.select(*FETCH_KEY, F.struct(*FETCH_KEY, "offset").alias("request"))
@@ -82,3 +106,9 @@ def fetch_pages(
     return responses.select(
         F.monotonically_increasing_id().alias("response_id"), *FETCH_KEY, "page_offset", "status_code", "body"
     )
+
+
+def _starts(fetches: DataFrame) -> DataFrame:
+    """Each fetch once, with the `resume_offset` of its first request."""
+    start = F.col("resume_offset") if "resume_offset" in fetches.columns else F.lit(0)
+    return fetches.groupBy(*FETCH_KEY).agg(F.min(start).alias("resume_offset"))

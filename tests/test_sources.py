@@ -242,3 +242,22 @@ def test_fetches_are_spread_over_all_connections(spark):
     wanted = new_fetches(small_table(spark, [("A",)], "organizacao string"), (2001, 1), (2020, 12))
     responses = fetch_pages(wanted, service, connections=8)
     assert (responses.count(), responses.select("body").distinct().count()) == (240, 8)
+
+
+def test_more_fetches_make_more_tasks_but_no_more_connections(spark, warehouse):
+    def service(_):
+        # The answers are made up for the test. Each names the task that asked.
+        task = TaskContext.get()
+        return 404, f"{task.stageId()} {task.partitionId()}"
+
+    names = spark.range(1000).selectExpr("string(id) AS organizacao")
+    wanted = new_fetches(names, (2022, 1), (2022, 10)).selectExpr("*", "mes * 5 AS resume_offset")
+    recorded = record_feed(wanted.union(wanted), service, warehouse, connections=2)
+
+    asked = rows_of(recorded, "organizacao", "mes", "page_offset")
+    assert asked == rows_of(wanted, "organizacao", "mes", "resume_offset")
+    assert recorded.select("response_id").distinct().count() == 10_000
+    assert max(row["count"] for row in recorded.groupBy("body").count().collect()) < 2500
+    stages, connections = zip(*(map(int, row.body.split()) for row in recorded.orderBy("response_id").collect()))
+    assert list(stages) == sorted(stages) and set(connections) == {0, 1}
+    assert warehouse.snapshot().version == 1
