@@ -6,24 +6,35 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendmart.functions.calendar import WEEKEND
 from spendmart.operators.gates import Check, UniqueKeyCheck, check_not_empty, check_unique_key, require
 from spendmart.plans import expenses, rides
-from spendmart.session import run_together
-from spendmart.storage.warehouse import Table, Warehouse
+from spendmart.session import lent_settings, run_together
+from spendmart.storage.warehouse import SORTABLE_SPLITS, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# So many hex digits of a hashed id nearly always tell a billion ids apart.
+ID_PREFIX_DIGITS = 16
+
 
 @dataclass(frozen=True)
 class Dimension:
-    """`check_first` marks one whose key the input can easily break. It must pass before the others are stored."""
+    """`check_first` marks one whose key the input can easily break. It must pass before the others are stored.
+
+    `build_sifted` gives the same rows as `build`, with more scans of the raw table and smaller shuffles.
+    """
 
     table: Table
     build: Callable[[DataFrame], DataFrame]
     unique_columns: tuple[str, ...] = ("id",)
     check_first: bool = False
+    build_sifted: Callable[[DataFrame], DataFrame] | None = None
+
+    def from_stored(self, raw: DataFrame) -> DataFrame:
+        return (self.build_sifted or self.build)(raw)
 
 
 @dataclass(frozen=True)
@@ -49,13 +60,18 @@ def rides_mart(weekend_days: Sequence[int] = WEEKEND, cost_basis: rides.CostBasi
     return Mart(
         source="raw_rides",
         dimensions=(
-            Dimension(rides.DIM_REQUESTS, rides.dim_requests, check_first=True),
-            Dimension(rides.DIM_RIDES, rides.dim_rides),
+            Dimension(
+                rides.DIM_REQUESTS,
+                rides.dim_requests,
+                check_first=True,
+                build_sifted=partial(rides.dim_requests, sifted=True),
+            ),
+            Dimension(rides.DIM_RIDES, rides.dim_rides, build_sifted=partial(rides.dim_rides, sifted=True)),
             Dimension(rides.DIM_DATES, partial(rides.dim_dates, weekend_days=weekend_days)),
         ),
         fact=rides.FACT_DAILY_RIDES,
         fact_inputs=(rides.DIM_RIDES, rides.DIM_REQUESTS),
-        build_fact=partial(rides.fact_daily_rides, cost_basis=cost_basis),
+        build_fact=partial(_ride_fact, cost_basis=cost_basis),
     )
 
 
@@ -106,16 +122,16 @@ def draft_dimensions(
     first = [dimension for dimension in mart.dimensions if dimension.check_first]
     others = [dimension for dimension in mart.dimensions if not dimension.check_first]
     spark, folders = warehouse.spark, {}
-    with warehouse.transaction() as transaction:
+    with lent_settings(spark, SORTABLE_SPLITS), warehouse.transaction() as transaction:
 
         def store(dimension: Dimension) -> DataFrame:
-            folders[dimension.table.name] = transaction.write(dimension.table, dimension.build(raw))
+            folders[dimension.table.name] = transaction.write(dimension.table, dimension.from_stored(raw))
             return transaction.read_folders(dimension.table, folders[dimension.table.name])
 
         checks = _check_keys(spark, [(dimension, store(dimension)) for dimension in first])
         if not all(check.passed for check in checks):
             transaction.marks.pop(mart.draft_mark, None)
-            return checks + _check_keys(spark, [(dimension, dimension.build(raw)) for dimension in others])
+            return checks + _check_keys(spark, [(dimension, dimension.from_stored(raw)) for dimension in others])
         run_together(spark, [partial(store, dimension) for dimension in others])
         drafted = [folders[dimension.table.name] for dimension in mart.dimensions]
         transaction.marks[mart.draft_mark] = {"run_id": run_id, "folders": drafted}
@@ -142,6 +158,19 @@ def publish_draft(mart: Mart, warehouse: Warehouse, known: Sequence[UniqueKeyChe
     return checks
 
 
+def _ride_fact(dim_rides: DataFrame, dim_requests: DataFrame, cost_basis: rides.CostBasis) -> DataFrame:
+    """The daily fact of two dimensions that were built from one raw table, so that every ride's request is there.
+
+    Ids are most of what the fact shuffles. If their first digits tell all requests apart, those pair exactly the same
+    rows as the whole ids, and are shuffled instead.
+    """
+    shortened = dim_requests.withColumn("id", F.substring("id", 1, ID_PREFIX_DIGITS))
+    if check_unique_key(rides.DIM_REQUESTS.name, shortened).passed:
+        dim_rides = dim_rides.withColumn("request_id", F.substring("request_id", 1, ID_PREFIX_DIGITS))
+        dim_requests = shortened
+    return rides.fact_daily_rides(dim_rides, dim_requests, cost_basis)
+
+
 def _check_keys(spark: SparkSession, built: Sequence[tuple[Dimension, DataFrame]]) -> list[UniqueKeyCheck]:
     gates = [
         partial(check_unique_key, dimension.table.name, rows, column)

@@ -5,12 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from spendmart.jobs import marts
 from spendmart.jobs.daily import run_rides_daily
 from spendmart.jobs.incremental_rides import LIVE_DAILY_RIDES, LIVE_RIDES, build_daily_rides, refresh_daily_rides
 from spendmart.jobs.raw_tables import RAW_RIDES, import_history
 from spendmart.operators import joins
 from spendmart.operators.merge import Upsert
-from spendmart.plans.rides import DIM_RIDES, FACT_DAILY_RIDES, daily_rides, dim_rides
+from spendmart.plans.rides import DIM_RIDES, FACT_DAILY_RIDES, daily_rides, dim_requests, dim_rides
 from spendmart.session import small_table
 from spendmart.storage.warehouse import Table
 from tests.support.compare import assert_same_rows, rows_of
@@ -84,3 +85,30 @@ def test_the_daily_ride_run_moves_few_bytes_a_ride(spark, warehouse):
     shuffled, written = bytes_moved(spark, lambda: run_rides_daily(archives, warehouse))
     assert rows_of(warehouse.read(FACT_DAILY_RIDES)) == rows_of(daily_rides(RAW_RIDES.read(warehouse)))
     assert shuffled + written < 600 * ROWS
+
+
+def test_the_ride_mart_shuffles_neither_whole_rows_nor_whole_ids(spark, warehouse):
+    import_history(RAW_RIDES, many_rides(spark), warehouse)
+    raw = RAW_RIDES.read(warehouse)
+    shuffled, _ = bytes_moved(spark, lambda: marts.rebuild_mart(marts.rides_mart(), raw, warehouse))
+    assert rows_of(warehouse.read(FACT_DAILY_RIDES)) == rows_of(daily_rides(raw))
+    assert shuffled < 200 * ROWS
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+@pytest.mark.parametrize("build", [dim_requests, dim_rides])
+def test_sifting_leaves_a_dimension_as_it_is(spark, monkeypatch, build, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    singles = [ride(qru_corrida=number, nome_orgao=f"Agency {number}") for number in range(100, 200)]
+    rivals = [ride(qru_corrida=number, valor_corrida=cost) for number in (7, None) for cost in ("9", "8", None)]
+    undated = [ride(data_abertura=None, nome_orgao=name) for name in ("Agency", "AGENCY", None, None)]
+    raw = table(spark, "raw_rides", [*singles, *rivals, *undated, *singles[:30]])
+    assert_same_rows(build(raw, sifted=True), map(tuple, build(raw).collect()))
+
+
+def test_requests_whose_ids_begin_alike_stay_apart_in_the_fact(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(marts, "ID_PREFIX_DIGITS", 2)
+    raw = table(spark, "raw_rides", [ride(qru_corrida=number, nome_orgao=f"Agency {number}") for number in range(300)])
+    marts.rebuild_mart(marts.rides_mart(), raw, warehouse)
+    assert rows_of(warehouse.read(FACT_DAILY_RIDES), "ride_requests_count") == [(300,)]
+    assert rows_of(warehouse.read(FACT_DAILY_RIDES)) == rows_of(daily_rides(raw))
